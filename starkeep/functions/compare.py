@@ -1,4 +1,8 @@
-"""Change tests and other predicates over several columns."""
+"""Change tests and other expressions over several columns.
+
+These are built anew for every batch. Each is handed to Spark as one SQL text, which takes one
+call to the JVM where a tree of `Column` operators takes dozens.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +13,19 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkeep.functions.text import folded, unpadded
-from starkeep.spec import Attribute, Compare
+from starkeep.spec import Attribute, Compare, quoted
+
+_COMPARABLE_FORMS = {
+    Compare.TEXT: "lower(rtrim(coalesce({}, '')))",
+    Compare.CASE_SENSITIVE_TEXT: "rtrim(coalesce({}, ''))",
+    Compare.NULL_AS_ZERO: "coalesce({}, 0)",
+    Compare.EXACT: "{}",
+}
 
 
-def comparable(value: Column, rule: Compare) -> Column:
+def comparable(column: str, rule: Compare) -> Column:
     """The form in which two values are equal exactly when `rule` calls them the same."""
-    match rule:
-        case Compare.TEXT:
-            return folded(value)
-        case Compare.CASE_SENSITIVE_TEXT:
-            return unpadded(value)
-        case Compare.NULL_AS_ZERO:
-            return F.coalesce(value, F.lit(0))
-        case Compare.EXACT:
-            return value
+    return F.expr(_COMPARABLE_FORMS[rule].format(quoted(column)))
 
 
 def state(attributes: Iterable[Attribute], within: str | None = None) -> Column:
@@ -32,9 +34,11 @@ def state(attributes: Iterable[Attribute], within: str | None = None) -> Column:
     Two states are unequal exactly when some attribute changed; the test is never null.
     """
     prefix = f"{within}." if within else ""
-    return F.struct(
-        *(comparable(F.col(prefix + it.name), it.compare).alias(it.name) for it in attributes)
+    fields = (
+        f"{_COMPARABLE_FORMS[it.compare].format(quoted(prefix + it.name))} AS {quoted(it.name)}"
+        for it in attributes
     )
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def differs(attribute: Attribute, left: str, right: str) -> Column:
@@ -42,14 +46,32 @@ def differs(attribute: Attribute, left: str, right: str) -> Column:
     return state([attribute], left) != state([attribute], right)
 
 
+def replaced_from(struct: str, columns: Iterable[str]) -> dict[str, Column]:
+    """New values for `columns`: the fields of `struct`, nulls included, unless it is null."""
+    source = quoted(struct)
+    return {
+        name: F.expr(f"IF({source} IS NULL, {quoted(name)}, {source}.{quoted(name)})")
+        for name in columns
+    }
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in columns)
+    return _any(f"{quoted(name)} IS NULL" for name in columns)
+
+
+def none_null(columns: Iterable[str]) -> Column:
+    """Unlike `dropna`, this condition is pushed down to Parquet scans."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def too_long(widths: Mapping[str, int]) -> Column:
     """Whether any column has more code points than its width allows; nulls fit."""
-    return any_of(F.length(name) > width for name, width in widths.items()).eqNullSafe(True)
+    return _any(f"(length({quoted(name)}) > {width}) IS TRUE" for name, width in widths.items())
+
+
+def _any(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")

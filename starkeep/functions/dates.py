@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkeep.spec import END_DATE, IS_CURRENT, TIMESTAMP, EndDate
+from starkeep.spec import END_DATE, IS_CURRENT, EndDate
 
 # The end date of a version that nothing has replaced yet.
 OPEN_END = "9999-12-31"
@@ -20,11 +20,11 @@ def as_utc(moment: datetime) -> datetime:
 
 def timestamp(moment: datetime) -> Column:
     """A literal load time that no session or machine time zone can shift."""
-    return F.lit(as_utc(moment).isoformat()).cast(TIMESTAMP)
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
 def day_of(column: str) -> Column:
-    return F.col(column).cast("date")
+    return F.to_date(column)
 
 
 def month_start(day: Column | str) -> Column:
@@ -42,12 +42,12 @@ def month_end(number: Column) -> Column:
 
 
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("date")
+    return F.expr(f"DATE '{OPEN_END}'")
 
 
 def is_current() -> Column:
     """The current flag, with null read as false."""
-    return F.col(IS_CURRENT).eqNullSafe(True)
+    return F.expr(f"{IS_CURRENT} IS TRUE")
 
 
 def first_invalid_day(convention: EndDate) -> Column:
@@ -58,4 +58,4 @@ def first_invalid_day(convention: EndDate) -> Column:
 def ending(successor_start: Column, convention: EndDate) -> dict[str, Column]:
     """The end date and flag of a version, given when the next one starts (null for never)."""
     end_date = F.date_sub(successor_start, convention.days_to_successor)
-    return {END_DATE: F.coalesce(end_date, open_end()), IS_CURRENT: successor_start.isNull()}
+    return {END_DATE: F.coalesce(end_date, open_end()), IS_CURRENT: F.isnull(successor_start)}

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starkeep.functions.compare import comparable
+from starkeep.spec import Compare
 
-def unpadded(value: Column | str) -> Column:
-    """Without trailing spaces, and null as the empty text."""
-    return F.rtrim(F.coalesce(value, F.lit("")))
 
-
-def folded(value: Column | str) -> Column:
-    """Text as loads compare it and reports group it: `unpadded`, in lower case."""
-    return F.lower(unpadded(value))
+def folded(column: str) -> Column:
+    """Text as loads compare it: in lower case, without trailing spaces, and null as empty."""
+    return comparable(column, Compare.TEXT)
 
 
 def cleaned(value: Column | str) -> Column:

@@ -6,9 +6,8 @@ Beside the dimension, a load appends to `<table>_changes`, its audit trail, and
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -41,15 +40,20 @@ LOAD_LOG_COLUMNS = {
     "outcome": "string",
 }
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many members each action affected. A batch that was loaded before is `repeated`."""
+    """The stored `changes` of a load, which are absent if its batch had been loaded before."""
+
+    changes: DataFrame | None = None
+
+    @property
+    def repeated(self) -> bool:
+        return self.changes is None
 
-    actions: dict[str, int] = field(default_factory=dict)
-    repeated: bool = False
+    def action_counts(self) -> dict[str, int]:
+        """How many members each action affected; empty if the load changed nothing."""
+        return {} if self.repeated else dict(self.changes.groupBy(ACTION).count().collect())
 
 
 def load_dimension(
@@ -63,18 +67,16 @@ def load_dimension(
     warehouse = Warehouse(batch.sparkSession, location)
     with warehouse.begin() as load:
         if load.has_batch(spec.table, loaded_at):
-            return LoadReport(repeated=True)
+            return LoadReport()
         load.declare(spec.table, spec.columns)
         staged = stage(load, batch, spec, loaded_at)
     try:
         with warehouse.begin() as load:
-            report = merge_into(load, staged, spec, [loaded_at])
-    except BatchRefused:
+            return merge_into(load, staged, spec, [loaded_at])
+    except BatchRefused as refusal:
         with warehouse.begin() as load:
-            _log_attempt(load, _prepared(staged, spec), spec)
+            load.append(LOAD_LOG, refusal.log_entries)
         raise
-    log.info("%s took the batch of %s: %s", spec.table, loaded_at, report.actions)
-    return report
 
 
 def load_backlog(staged: DataFrame, spec: Dimension, location: str) -> LoadReport:
@@ -86,7 +88,7 @@ def load_backlog(staged: DataFrame, spec: Dimension, location: str) -> LoadRepor
         load.declare(spec.table, spec.columns)
         pending = sorted(set(staging.load_times(staged)) - set(load.batches(spec.table)))
         if not pending:
-            return LoadReport(repeated=True)
+            return LoadReport()
         return merge_into(load, staging.batch_at(staged, *pending), spec, pending)
 
 
@@ -96,7 +98,7 @@ def load_snapshot(
     """Merge a batch that lists all members, and retire the members that it no longer lists."""
     with Warehouse(snapshot.sparkSession, location).begin() as load:
         if load.has_batch(spec.table, loaded_at):
-            return LoadReport(repeated=True)
+            return LoadReport()
         staged = stage(load, snapshot, spec, loaded_at)
         report = merge_into(load, staged, spec, [loaded_at])
         current = load.read(spec.table, [CURRENT])
@@ -110,35 +112,33 @@ def merge_into(
 ) -> LoadReport:
     """Check and merge the batches in `staged` as part of `load`, without publishing."""
     load.declare(spec.table, spec.columns)
-    staged = _prepared(staged, spec)
+    staged = staging.conform(staged, spec.staging_columns)
+    if spec.clean_text:
+        staged = staging.clean_text(staged)
     if spec.on_fault is OnFault.REFUSE:
-        refused = _log_attempt(load, staged, spec).where("outcome = 'rolled_back'").first()
-        if refused:
-            raise BatchRefused(", ".join(f"{it}={refused[it]}" for it in refused.asDict()))
+        _validate(load, staged, spec)
     _record_in_order(load, spec, load_times)
 
     merge = _merge_type1 if isinstance(spec, Type1Dimension) else _merge_type2
     if spec.on_fault is OnFault.REFUSE:
-        return merge(load, staged, spec)
-    accepted, quarantined = staging.screen(staged, spec)
-    report, _ = run_together(
+        return LoadReport(merge(load, staged, spec))
+    changes, _ = run_together(
         load.spark,
-        lambda: merge(load, accepted, spec),
-        lambda: load.append(spec.quarantine_table, quarantined),
+        lambda: merge(load, staging.accepted_rows(staged, spec), spec),
+        lambda: load.append(spec.quarantine_table, staging.quarantined_rows(staged, spec)),
     )
-    return report
+    return LoadReport(changes)
 
 
-def _prepared(staged: DataFrame, spec: Dimension) -> DataFrame:
-    staged = staging.conform(staged, spec.staging_columns)
-    return staging.clean_text(staged) if spec.clean_text else staged
-
-
-def _log_attempt(load: Load, staged: DataFrame, spec: Dimension) -> DataFrame:
-    outcome = F.when(F.col("sound"), "committed").otherwise("rolled_back")
+def _validate(load: Load, staged: DataFrame, spec: Dimension) -> None:
+    """Log every batch with its faults, and refuse the load if any has one."""
+    outcome = F.expr("IF(sound, 'committed', 'rolled_back')")
     faults = staging.batch_faults(staged, spec)
     entries = faults.withColumns({"table_name": F.lit(spec.table), "outcome": outcome})
-    return load.append(LOAD_LOG, entries.select(*LOAD_LOG_COLUMNS))
+    refused = load.append(LOAD_LOG, entries.select(*LOAD_LOG_COLUMNS))
+    refused = refused.where("outcome = 'rolled_back'")
+    if entry := refused.first():
+        raise BatchRefused(", ".join(f"{name}={entry[name]}" for name in LOAD_LOG_COLUMNS), refused)
 
 
 def _record_in_order(load: Load, spec: Dimension, load_times: Sequence[datetime]) -> None:
@@ -148,34 +148,28 @@ def _record_in_order(load: Load, spec: Dimension, load_times: Sequence[datetime]
     load.record_batches(spec.table, load_times)
 
 
-def _merge_type1(load: Load, accepted: DataFrame, spec: Type1Dimension) -> LoadReport:
+def _merge_type1(load: Load, accepted: DataFrame, spec: Type1Dimension) -> DataFrame:
     dimension = load.read(spec.table)
     changes = type1.find_changes(dimension, accepted, spec)
     if spec.surrogate_key:
         changes, last = type1.key_changes(changes, spec, last_key(load, spec))
         set_last_key(load, spec, last)
-    changes, report = _store_changes(load, changes, spec)
-    if report.actions:
+    # Once stored, the changes have a known size, and Spark broadcasts them if they are few.
+    changes = load.append(spec.changes_table, changes)
+    if not changes.isEmpty():
         load.replace(spec.table, type1.apply_changes(dimension, changes, spec))
-    return report
+    return changes
 
 
-def _merge_type2(load: Load, accepted: DataFrame, spec: Type2Dimension) -> LoadReport:
-    current = load.read(spec.table, [CURRENT])
-    changes = type2.find_changes(current, accepted, spec)
-    changes, last = type2.key_changes(changes, spec, last_key(load, spec))
+def _merge_type2(load: Load, accepted: DataFrame, spec: Type2Dimension) -> DataFrame:
+    current, after = load.read(spec.table, [CURRENT]), last_key(load, spec)
+    changes, last = type2.key_changes(type2.find_changes(current, accepted, spec), spec, after)
     set_last_key(load, spec, last)
-    changes, report = _store_changes(load, changes, spec)
+    changes = load.append(spec.changes_table, changes)
     if spec.overwritten:
         merged = type2.apply_changes(load.read(spec.table), changes, spec)
         load.replace(spec.table, type2.overwrite_untracked(merged, accepted, spec), by_standing())
-    elif report.actions:
+    elif last > after or not changes.isEmpty():
         merged = type2.apply_changes(current, changes, spec)
         load.rewrite(spec.table, [CURRENT], merged, by_standing())
-    return report
-
-
-def _store_changes(load: Load, changes: DataFrame, spec: Dimension) -> tuple[DataFrame, LoadReport]:
-    """Once stored, the changes have a known size, and Spark broadcasts them if they are few."""
-    stored = load.append(spec.changes_table, changes)
-    return stored, LoadReport(dict(stored.groupBy(ACTION).count().collect()))
+    return changes

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkeep.errors import BrokenForeignKey
 from starkeep.jobs.tables import (
@@ -63,19 +62,20 @@ def append_into(
     """
     load.declare(fact.table, fact.columns)
     dimensions = read_dimensions(load, fact)
-    bound, accepted = bind(staged, fact, dimensions), F.col(ACCEPTED)
+    bound = bind(staged, fact, dimensions)
     order = [LOADED_AT, fact.date, *fact.business_keys, fact.quantity]
-    rows, last = assign_keys(bound, fact.surrogate_key, order, last_key(load, fact), accepted)
+    rows, last = assign_keys(bound, fact.surrogate_key, order, last_key(load, fact), ACCEPTED)
     set_last_key(load, fact, last)
 
-    facts = rows.where(accepted).select(*fact.columns)
-    rejects = rows.where(~accepted).drop(fact.surrogate_key, ACCEPTED)
-    stored, _ = run_together(
+    facts = rows.where(ACCEPTED).select(*fact.columns)
+    rejects = rows.where(f"NOT {ACCEPTED}").drop(fact.surrogate_key, ACCEPTED)
+    orphans = broken_foreign_keys(facts, fact, dimensions).groupBy("column_name").count()
+    stored, _, broken = run_together(
         load.spark,
         lambda: load.append(fact.table, facts, _filing(fact)),
         lambda: load.append(fact.rejects_table, rejects),
+        orphans.collect,
     )
-    broken = broken_foreign_keys(stored, fact, dimensions).groupBy("column_name").count().collect()
     if broken:
         raise BrokenForeignKey(f"New rows of {fact.table} point at nothing: {dict(broken)}")
     return stored

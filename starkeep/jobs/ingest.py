@@ -47,7 +47,8 @@ def ingest_files(
     files = lines.select(FILE_NAME).distinct().withColumn(LOADED_AT, timestamp(loaded_at))
     with Warehouse(spark, location).begin() as load:
         if load.has_batch(feed.staging_table, loaded_at):
-            files = checkpointed(files.join(load.read(feed.files_table), files.columns, "left_anti"))
+            ingested = load.read(feed.files_table)
+            files = checkpointed(files.join(ingested, files.columns, "left_anti"))
             if files.isEmpty():
                 return False
             lines = lookup(lines, files, [FILE_NAME], "left_semi")

@@ -109,7 +109,7 @@ def archive_versions(
 
 
 def add_attributes(values: DataFrame, spec: Type2Dimension, location: str) -> DataFrame:
-    """Widen the dimension by the columns of `values` that it lacks; closed versions stay on file."""
+    """Widen the dimension by the columns of `values` that it lacks, rewriting current rows."""
     with Warehouse(values.sparkSession, location).begin() as load:
         missing = [name for name in values.columns if name not in load.columns(spec.table)]
         if missing:

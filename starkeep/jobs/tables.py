@@ -7,18 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import is_current, month_start
+from starkeep.functions.dates import month_start
 from starkeep.operators.keys import largest_key
 from starkeep.operators.staging import conform
 from starkeep.sources.warehouse import Load, Partitioning, Snapshot
-from starkeep.spec import Dimension, Fact
+from starkeep.spec import IS_CURRENT, Dimension, Fact
 
 CURRENT = "current"
 
 
 def by_standing() -> Partitioning:
     """Current versions apart from closed ones, which a merge need neither read nor rewrite."""
-    return Partitioning("standing", F.when(is_current(), CURRENT).otherwise("closed"))
+    return Partitioning("standing", F.expr(f"IF({IS_CURRENT}, '{CURRENT}', 'closed')"))
 
 
 def by_month(date: str, name: str = "month") -> Partitioning:

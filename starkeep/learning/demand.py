@@ -46,7 +46,7 @@ def forecast_daily(
 
 
 def price_response(sales: DataFrame, product: str) -> DataFrame:
-    """Per product sold at several prices, the sums that give the slope of log quantity on log price.
+    """Per product sold at several prices, the sums for the slope of log quantity on log price.
 
     `sales` has a positive `unit_price` and `quantity`. Both logarithms are centred on the
     product's own means, so the sum of `xy` over the sum of `xx` is an elasticity for any group of

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, state
+from starkeep.functions.compare import none_null, state
 from starkeep.functions.dates import day_of, ending
 from starkeep.operators.keys import Keyed, assign_keys
 from starkeep.operators.relational import greatest_per_key, lookup, union_all
@@ -63,7 +63,7 @@ def daily_versions(
     `order` ranks the records and begins with their time; records without a key or a time are
     skipped. Each version keeps all columns of the record that opened it.
     """
-    daily = _last_per_day(records.where(~any_null([*spec.keys, order[0]])), spec, order)
+    daily = _last_per_day(records.where(none_null([*spec.keys, order[0]])), spec, order)
     ordered = Sequences.bounded(daily, spec.keys, [START_DATE])
     versions = _spells(ordered, spec.tracked, START_DATE, deleted)
     return versions.withColumns(ending(F.col("_until"), spec.end_date)).drop("_until")
@@ -73,8 +73,8 @@ def backfill(log: DataFrame, spec: Type2Dimension, after: int = 0) -> Keyed:
     """A whole Type 2 dimension from the log, each version with the `change_id` that opened it."""
     versions = daily_versions(_records(log, spec), spec, deleted=F.col(IS_DELETED))
     versions = versions.drop(CHANGED_AT, IS_DELETED)
-    keyed = assign_keys(versions, spec.surrogate_key, [*spec.keys, START_DATE], after)
-    return keyed._replace(rows=keyed.rows.select(*spec.columns, CHANGE_ID))
+    versions, last = assign_keys(versions, spec.surrogate_key, [*spec.keys, START_DATE], after)
+    return Keyed(versions.select(*spec.columns, CHANGE_ID), last)
 
 
 def exact_stays(log: DataFrame, keys: Sequence[str], attributes: Sequence[Attribute]) -> DataFrame:
@@ -116,11 +116,10 @@ def splice(dimension: DataFrame, log: DataFrame, spec: Type2Dimension, after: in
         .where(~(is_change & values.eqNullSafe(F.col("_before"))))
         .with_next("_next_start", F.col(START_DATE))
         .rows.withColumns(ending(F.col("_next_start"), spec.end_date))
-        .select(*columns)
+        .select(*columns, "_is_change")
     )
-    keyed = assign_keys(spliced, "_new_key", [*spec.keys, START_DATE], after, F.col(key).isNull())
-    spliced = keyed.rows.withColumn(key, F.coalesce(key, "_new_key"))
-    return keyed._replace(rows=union_all([versions.where(~affected), spliced]).select(*columns))
+    spliced, last = assign_keys(spliced, key, [*spec.keys, START_DATE], after, "_is_change")
+    return Keyed(union_all([versions.where(~affected), spliced]).select(*columns), last)
 
 
 def _records(log: DataFrame, spec: Dimension) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, too_long
+from starkeep.functions.compare import any_null, none_null, too_long
 from starkeep.functions.money import MONEY_SUM, total
 from starkeep.functions.text import folded
 from starkeep.operators.relational import lookup, union_all
@@ -34,7 +34,7 @@ def null_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Non-null keys that occur more than once; `conflicting` unless their rows are identical."""
     return (
-        rows.where(~any_null(keys))
+        rows.where(none_null(keys))
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
@@ -65,7 +65,7 @@ def width_violations(
 
 def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose `key` is in no row of `parent`. A null key passes."""
-    return rows.where(~any_null(key)).join(parent.select(*key), list(key), "left_anti")
+    return rows.where(none_null(key)).join(parent.select(*key), list(key), "left_anti")
 
 
 def broken_foreign_keys(
@@ -123,7 +123,7 @@ def text_profile(staged: DataFrame) -> DataFrame:
             total(F.when(blank, rows)).alias("blank_rows"),
             total(F.when(~blank & (F.trim(value) != value), rows)).alias("padded_rows"),
             F.count(value).alias("distinct_raw"),
-            F.count_distinct(folded(value)).alias("distinct_compared"),
+            F.count_distinct(folded("value")).alias("distinct_compared"),
             F.max(F.length(value)).alias("max_length"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null
+from starkeep.functions.compare import none_null, replaced_from
 from starkeep.functions.dates import day_of, open_end
 from starkeep.operators.keys import Keyed, assign_keys
 from starkeep.operators.relational import lookup, union_all
@@ -22,6 +22,7 @@ from starkeep.spec import (
     Dimension,
     Fact,
     Type2Dimension,
+    quoted,
 )
 
 ARRIVED_AT = "arrived_at"
@@ -52,12 +53,8 @@ def early_rows(
     staged: DataFrame, members: DataFrame, arrivals: DataFrame, spec: Dimension
 ) -> DataFrame:
     """The staged facts whose member is not in `members` and had not arrived by their batch."""
-    unknown = lookup(
-        staged.where(~any_null(spec.keys)),
-        members.select(*spec.keys).distinct(),
-        spec.keys,
-        "left_anti",
-    )
+    known = members.select(*spec.keys).distinct()
+    unknown = lookup(staged.where(none_null(spec.keys)), known, spec.keys, "left_anti")
     timed = lookup(unknown, arrivals.select(*spec.keys, ARRIVED_AT), spec.keys)
     in_time = (F.col(ARRIVED_AT) <= F.col(LOADED_AT)).eqNullSafe(True)
     return timed.where(~in_time).drop(ARRIVED_AT)
@@ -87,9 +84,9 @@ def placeholders(
         )
         .join(arrivals.withColumnRenamed(ARRIVED_AT, COMPLETED_AT), spec.keys, "left")
     )
-    keyed = assign_keys(members, "_new_key", [INFERRED_AT, *spec.keys], after, F.col(key).isNull())
-    rows = keyed.rows.withColumn(key, F.coalesce(key, "_new_key"))
-    return keyed._replace(rows=rows.select(*placeholder_columns(spec)))
+    is_new = f"{quoted(key)} IS NULL"
+    members, last = assign_keys(members, key, [INFERRED_AT, *spec.keys], after, is_new)
+    return Keyed(members.select(*placeholder_columns(spec)), last)
 
 
 def with_placeholders(
@@ -97,11 +94,9 @@ def with_placeholders(
 ) -> DataFrame:
     """The dimension with stored placeholders filled in place, and those above `after` added."""
     key, names = spec.surrogate_key, spec.attribute_names
-    is_new, untouched = F.col(key) > after, F.col("_values").isNull()
+    is_new = F.col(key) > after
     values = members.where(~is_new).select(key, F.struct(*names).alias("_values"))
-    filled = dimension.join(values, key, "left").withColumns(
-        {it: F.when(untouched, F.col(it)).otherwise(F.col(f"_values.{it}")) for it in names}
-    )
+    filled = dimension.join(values, key, "left").withColumns(replaced_from("_values", names))
     added = members.where(is_new).withColumns(
         {START_DATE: day_of(INFERRED_AT), END_DATE: open_end(), IS_CURRENT: F.lit(True)}
     )

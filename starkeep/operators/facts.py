@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.compare import any_null, any_of
 from starkeep.functions.money import as_money, overflows
 from starkeep.operators.relational import lookup
 from starkeep.operators.temporal import lookup_as_of
-from starkeep.spec import IS_CURRENT, REASON, Dimension, Fact, Type2Dimension
+from starkeep.spec import IS_CURRENT, REASON, Dimension, Fact, Type2Dimension, quoted
 
 ACCEPTED = "accepted"
 AMOUNT_OVERFLOW = "amount_overflow"
@@ -31,13 +31,10 @@ def bind_current(staged: DataFrame, fact: Fact, dimensions: Mapping[str, DataFra
     rows = staged
     for role, spec in fact.dimensions.items():
         members = _standing_members(dimensions[role], spec, _priced_columns(fact, role))
-        fault = (
-            F.when(any_null(spec.keys), "null")
-            .when(F.col("_is_current").isNull(), "unknown")
-            .when(~F.col("_is_current"), "not_current")
-        )
-        rows = lookup(rows, members, spec.keys).withColumn(f"{role}_fault", fault)
-        rows = rows.drop("_is_current")
+        missing = F.when(any_null(spec.keys), "null")
+        unmatched = F.expr("IF(_current IS NULL, 'unknown', IF(_current, NULL, 'not_current'))")
+        rows = lookup(rows, members, spec.keys)
+        rows = rows.withColumn(f"{role}_fault", F.coalesce(missing, unmatched)).drop("_current")
     return _priced(rows, fact)
 
 
@@ -97,23 +94,23 @@ def _priced_columns(fact: Fact, role: str) -> list[str]:
 def _standing_members(dimension: DataFrame, spec: Dimension, columns: list[str]) -> DataFrame:
     """One row per member: whether it is current, and the values of its highest current key."""
     if not isinstance(spec, Type2Dimension):
-        return dimension.select(*spec.keys, *columns, F.lit(True).alias("_is_current"))
-    current_key = F.when(F.col(IS_CURRENT), F.col(spec.surrogate_key))
+        return dimension.select(*spec.keys, *columns, F.expr("true AS _current"))
+    current_key = f"IF({IS_CURRENT}, {quoted(spec.surrogate_key)}, NULL)"
+    wanted = map(quoted, [spec.surrogate_key, *columns])
     return dimension.groupBy(*spec.keys).agg(
-        F.max(current_key).alias(spec.surrogate_key),
-        *(F.max_by(name, current_key).alias(name) for name in columns),
-        F.max(current_key).isNotNull().alias("_is_current"),
+        *(F.expr(f"max_by({name}, {current_key}) AS {name}") for name in wanted),
+        F.expr(f"bool_or({IS_CURRENT} IS TRUE) AS _current"),
     )
 
 
 def _priced(rows: DataFrame, fact: Fact) -> DataFrame:
-    exact = F.col(fact.quantity) * F.col(fact.price)
-    faults: list[Column] = [F.concat(F.lit(f"{it}_"), f"{it}_fault") for it in fact.dimensions]
-    faulty = any_of(F.col(f"{role}_fault").isNotNull() for role in fact.dimensions)
-    overflow = F.col(AMOUNT_OVERFLOW)
-    reason = F.concat_ws(",", *faults, F.when(overflow, AMOUNT_OVERFLOW))
+    exact = F.try_multiply(fact.quantity, fact.price)
+    faults = [F.concat(F.lit(f"{role}_"), f"{role}_fault") for role in fact.dimensions]
+    faults.append(F.when(F.col(AMOUNT_OVERFLOW), AMOUNT_OVERFLOW))
+    first_fault = F.coalesce(*faults)
+    reason = F.when(F.isnotnull(first_fault), F.concat_ws(",", *faults))
     return (
         rows.withColumns({fact.amount: as_money(exact), AMOUNT_OVERFLOW: overflows(exact)})
-        .withColumns({ACCEPTED: ~(faulty | overflow), REASON: F.when(faulty | overflow, reason)})
+        .withColumns({ACCEPTED: F.isnull(first_fault), REASON: reason})
         .drop(fact.price)
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, any_of, state
+from starkeep.functions.compare import any_null, any_of, replaced_from, state
 from starkeep.functions.dates import ending, first_invalid_day, is_current, open_end
 from starkeep.operators.relational import lookup
 from starkeep.operators.sequences import Sequences
@@ -87,13 +87,8 @@ def merge_runs(marked: DataFrame, spec: Type2Dimension) -> DataFrame:
     is_first = F.col(key) == F.col(KEPT_KEY)
     last = F.max_by(F.struct(END_DATE, IS_CURRENT), F.struct(*spec.version_order)).alias("_last")
     ends = marked.where(~is_first).groupBy(KEPT_KEY).agg(last)
-    alone = F.col("_last").isNull()
-    extended = {
-        name: F.when(alone, F.col(name)).otherwise(F.col(f"_last.{name}"))
-        for name in (END_DATE, IS_CURRENT)
-    }
-    firsts = marked.where(is_first).join(ends, KEPT_KEY, "left")
-    return firsts.withColumns(extended).drop(KEPT_KEY, "_last")
+    runs = marked.where(is_first).join(ends, KEPT_KEY, "left")
+    return runs.withColumns(replaced_from("_last", [END_DATE, IS_CURRENT])).drop(KEPT_KEY, "_last")
 
 
 def undo_after(dimension: DataFrame, spec: Type2Dimension, day: date) -> DataFrame:

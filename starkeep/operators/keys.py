@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starkeep.session import checkpointed
 
-# `monotonically_increasing_id` is the partition number followed by this many bits of row number.
-_ROW_BITS = 33
+# `monotonically_increasing_id` is the partition number followed by 33 bits of row number.
+_RANGE = "int(shiftright(_place, 33))"
+_ROW_IN_RANGE = f"_place % {2**33}"
 
 
 class Keyed(NamedTuple):
@@ -31,31 +31,26 @@ def assign_keys(
     name: str,
     order_by: Sequence[Column | str],
     after: int = 0,
-    where: Column | None = None,
+    where: str = "true",
 ) -> Keyed:
     """Number `rows` in ascending order, nulls first, from `after + 1` and without gaps.
 
-    Rows that fail `where` get a null key. The result is checkpointed and in key order.
+    Rows that fail the SQL condition `where` keep the key they have, if any. The result is
+    checkpointed, and in the order of the new keys.
 
     Spark sorts the rows into ranges, and each range numbers its own rows; only one count per
     range is collected, to tell where each starts. Equal rows are ranged by the partition they
     come from, so that a huge set of copies is spread over many ranges too.
     """
     ranged = checkpointed(
-        rows.withColumns(
-            {
-                "_skipped": F.lit(False) if where is None else ~where.eqNullSafe(True),
-                "_origin": F.spark_partition_id(),
-            }
-        )
-        .orderBy(*([] if where is None else ["_skipped"]), *order_by, "_origin")
-        .withColumn("_place", F.monotonically_increasing_id())
-        .select(*rows.columns, F.when(~F.col("_skipped"), F.col("_place")).alias("_place"))
+        rows.selectExpr("*", f"({where}) IS NOT TRUE AS _skip", "spark_partition_id() AS _origin")
+        .orderBy("_skip", *order_by, "_origin")
+        .selectExpr("*", "IF(_skip, NULL, monotonically_increasing_id()) AS _place")
+        .drop("_skip", "_origin")
     )
-    range_number = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(ranged.where("_place IS NOT NULL").groupBy(range_number).count().collect())
+    sizes = dict(ranged.where("_place IS NOT NULL").groupBy(F.expr(_RANGE)).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_keys = json.dumps(list(accumulate(in_order, initial=after + 1)))
-    first_key = F.get(F.from_json(F.lit(first_keys), "array<bigint>"), range_number)
-    key = first_key + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return Keyed(ranged.withColumn(name, key).drop("_place"), after + sum(sizes.values()))
+    first_keys = f"from_json('{list(accumulate(in_order, initial=after + 1))}', 'array<bigint>')"
+    key = F.expr(f"{first_keys}[{_RANGE}] + {_ROW_IN_RANGE}")
+    keyed = ranged.withColumn(name, F.coalesce(key, name) if name in rows.columns else key)
+    return Keyed(keyed.drop("_place"), after + sum(sizes.values()))

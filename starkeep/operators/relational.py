@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null
+from starkeep.functions.compare import none_null
+from starkeep.spec import quoted
 
 BROADCAST_ROWS = 500_000
 
@@ -35,11 +36,11 @@ def lookup(
     when it finds it small.
     """
     if not nulls_match:
-        table = table.where(~any_null(on))
+        table = table.where(none_null(on))
         if how in ("inner", "left_semi"):
-            rows = rows.where(~any_null(on))
+            rows = rows.where(none_null(on))
     theirs = {name: f"_lookup_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(theirs[name])}" for name in on))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

@@ -4,35 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, too_long
+from starkeep.functions.compare import any_null, none_null, too_long
 from starkeep.functions.dates import timestamp
 from starkeep.functions.money import total
 from starkeep.functions.text import cleaned
 from starkeep.operators.relational import lookup, union_all
-from starkeep.spec import LOADED_AT, REASON, Columns, Dimension
+from starkeep.spec import LOADED_AT, REASON, Columns, Dimension, quoted
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
 OVER_LONG_TEXT = "over_long_text"
 
 
-class Screening(NamedTuple):
-    """`accepted` has one row per member and batch; `quarantined` has every row set aside."""
-
-    accepted: DataFrame
-    quarantined: DataFrame
-
-
 def conform(rows: DataFrame, columns: Columns, loaded_at: datetime | None = None) -> DataFrame:
     """Exactly the declared columns, bound by name and cast, stamped with `loaded_at` if given."""
     if loaded_at is not None:
         rows = rows.withColumn(LOADED_AT, timestamp(loaded_at))
-    return rows.selectExpr(*(f"CAST(`{name}` AS {columns[name]}) AS `{name}`" for name in columns))
+    casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+    return rows.selectExpr(*casts)
 
 
 def clean_text(rows: DataFrame) -> DataFrame:
@@ -64,14 +57,14 @@ def members_per_batch(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     which is so exactly when the least differs from the greatest. That takes one aggregation,
     reduced on the map side, however often a member is sent.
     """
-    values = F.struct(*(name for name in staged.columns if name not in (*keys, LOADED_AT)))
+    values = ", ".join(quoted(name) for name in staged.columns if name not in (*keys, LOADED_AT))
     return (
-        staged.where(~any_null(keys))
+        staged.where(none_null(keys))
         .groupBy(*keys, LOADED_AT)
         .agg(
-            F.max(values).alias("_greatest"),
-            (F.min(values) != F.max(values)).alias("conflicting"),
-            F.count("*").alias("staged_rows"),
+            F.expr(f"max(struct({values})) AS _greatest"),
+            F.expr(f"min(struct({values})) != max(struct({values})) AS conflicting"),
+            F.expr("count(*) AS staged_rows"),
         )
         .select(*keys, "_greatest.*", LOADED_AT, "staged_rows", "conflicting")
     )
@@ -89,26 +82,28 @@ def latest_members(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def screen(staged: DataFrame, spec: Dimension) -> Screening:
-    """Split any number of batches into loadable members and quarantined rows with their reason.
+def accepted_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
+    """One row per member and batch that is not quarantined; identical rows count once."""
+    members = members_per_batch(staged.select(*spec.staging_columns), spec.keys)
+    sound = members.where("NOT conflicting").where(~too_long(spec.widths))
+    return sound.drop("staged_rows", "conflicting")
+
+
+def quarantined_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
+    """Every staged row that a load sets aside, with its `reason`.
 
-    Identical rows count once. Rows without a key are set aside, and so is a member whose rows in
-    one batch disagree or hold over-long text, since no choice among them would be safe.
+    These are rows without a key, and the rows of a member that disagree within one batch or hold
+    over-long text, since no choice among them would be safe.
     """
-    staged = staged.select(*spec.staging_columns)
-    members = members_per_batch(staged, spec.keys)
-    over_long = too_long(spec.widths)
-    accepted = members.where(~F.col("conflicting") & ~over_long).select(*staged.columns)
-
-    member = [*spec.keys, LOADED_AT]
-    conflicts = members.where("conflicting").select(*member, "conflicting")
-    reason = (
-        F.when(any_null(spec.keys), NULL_KEY)
-        .when(F.col("conflicting"), CONFLICTING_ROWS)
-        .when(over_long, OVER_LONG_TEXT)
+    staged, member = staged.select(*spec.staging_columns), [*spec.keys, LOADED_AT]
+    conflicts = members_per_batch(staged, spec.keys).where("conflicting")
+    reason = F.coalesce(
+        F.when(any_null(spec.keys), NULL_KEY),
+        F.when(F.col("conflicting"), CONFLICTING_ROWS),
+        F.when(too_long(spec.widths), OVER_LONG_TEXT),
     )
-    judged = lookup(staged, conflicts, member).select(*staged.columns, reason.alias(REASON))
-    return Screening(accepted, judged.where(F.col(REASON).isNotNull()))
+    judged = lookup(staged, conflicts.select(*member, "conflicting"), member)
+    return judged.withColumn(REASON, reason).where(F.isnotnull(REASON)).drop("conflicting")
 
 
 def batch_faults(staged: DataFrame, spec: Dimension) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A merge first finds the changes, which are few, and then applies them, so a small batch never
 makes Spark shuffle a large dimension. `accepted` has one row per member and batch (see
-`staging.screen`), and may hold many batches: the result is that of applying them in order.
+`staging.accepted_rows`), and may hold many batches: the result is that of applying them in order.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import state
+from starkeep.functions.compare import replaced_from, state
 from starkeep.operators.keys import Keyed, assign_keys, largest_key
 from starkeep.operators.relational import union_all
 from starkeep.spec import ACTION, CREATED_AT, INSERT, LOADED_AT, MODIFIED_AT, UPDATE, Type1Dimension
@@ -31,30 +31,31 @@ def find_changes(dimension: DataFrame, accepted: DataFrame, spec: Type1Dimension
     batch changes the member again, and `inserted_at` if the dimension lacks the member.
     """
     values = F.struct(*spec.attribute_names)
-    stored = dimension.join(accepted, spec.keys, "left_semi")
-    rows = accepted.join(stored.select(*spec.keys, values.alias("_stored")), spec.keys, "left")
+    stored = dimension.join(accepted, spec.keys, "left_semi").withColumn("_stored", values)
+    rows = accepted.join(stored.select(*spec.keys, "_stored"), spec.keys, "left")
 
     by_batch = Window.partitionBy(*spec.keys).orderBy(LOADED_AT)
-    before = F.coalesce(F.lag(values).over(by_batch), F.col("_stored"))
-    is_insert = F.col("before").isNull()
+    before = F.coalesce(F.lag(values).over(by_batch), "_stored")
+    is_insert = F.isnull("_before")
     if spec.change_test:
         # An unchanged row equals the stored one, so the next row may be compared with either.
-        changed = state(spec.attributes) != state(spec.attributes, "before")
-        rows = rows.withColumn("before", before).where(is_insert | changed)
-    changes = rows.select(
-        *spec.staging_columns,
-        before.alias("before"),
-        F.lead(LOADED_AT).over(by_batch).isNull().alias("is_last"),
-        F.when(F.col("_stored").isNull(), F.first(LOADED_AT).over(by_batch)).alias("inserted_at"),
+        changed = state(spec.attributes) != state(spec.attributes, "_before")
+        rows = rows.withColumn("_before", before).where(is_insert | changed)
+    changes = rows.withColumns(
+        {
+            "_before": before,
+            "is_last": F.isnull(F.lead(LOADED_AT).over(by_batch)),
+            "inserted_at": F.when(F.isnull("_stored"), F.first(LOADED_AT).over(by_batch)),
+        }
     )
-    old_values = {f"old_{name}": F.col(f"before.{name}") for name in spec.attribute_names}
+    old_values = {f"old_{name}": F.col(f"_before.{name}") for name in spec.attribute_names}
     action = F.when(is_insert, INSERT).otherwise(UPDATE)
-    return changes.withColumns({ACTION: action, **old_values}).drop("before")
+    return changes.withColumns({ACTION: action, **old_values}).drop("_before", "_stored")
 
 
 def key_changes(changes: DataFrame, spec: Type1Dimension, after: int) -> Keyed:
     """Give new members surrogate keys, by batch and then by business key."""
-    is_new = F.col("is_last") & F.col("inserted_at").isNotNull()
+    is_new = "is_last AND inserted_at IS NOT NULL"
     return assign_keys(changes, spec.surrogate_key, ["inserted_at", *spec.keys], after, is_new)
 
 
@@ -63,15 +64,11 @@ def apply_changes(dimension: DataFrame, changes: DataFrame, spec: Type1Dimension
     final = changes.where("is_last").withColumnsRenamed(
         {"inserted_at": CREATED_AT, LOADED_AT: MODIFIED_AT}
     )
-    is_new = F.col(CREATED_AT).isNotNull()
     written = [*spec.attribute_names, *([MODIFIED_AT] if spec.audit else [])]
-    updates = final.where(~is_new).select(*spec.keys, F.struct(*written).alias("_update"))
-    untouched = F.col("_update").isNull()
-    updated = dimension.join(updates, spec.keys, "left").withColumns(
-        {it: F.when(untouched, F.col(it)).otherwise(F.col(f"_update.{it}")) for it in written}
-    )
-    inserted = final.where(is_new).select(*spec.columns)
-    return union_all([updated.select(*dimension.columns), inserted])
+    updates = final.where(F.isnull(CREATED_AT)).withColumn("_update", F.struct(*written))
+    updated = dimension.join(updates.select(*spec.keys, "_update"), spec.keys, "left")
+    updated = updated.withColumns(replaced_from("_update", written)).select(*dimension.columns)
+    return union_all([updated, final.where(F.isnotnull(CREATED_AT)).select(*spec.columns)])
 
 
 def action_summary(changes: DataFrame) -> DataFrame:

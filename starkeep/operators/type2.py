@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import state
+from starkeep.functions.compare import replaced_from, state
 from starkeep.functions.dates import day_of, ending, is_current
 from starkeep.operators.keys import Keyed, assign_keys, largest_key
 from starkeep.operators.relational import lookup, union_all
@@ -21,6 +21,8 @@ from starkeep.spec import ACTION, INSERT, IS_CURRENT, LOADED_AT, START_DATE, UPD
 # A staged row that equals one current version of its member closes the others and opens none.
 EXPIRE = "EXPIRE"
 
+_OPENS_A_VERSION = f"{ACTION} != '{EXPIRE}'"
+
 
 def merge(dimension: DataFrame, accepted: DataFrame, spec: Type2Dimension) -> DataFrame:
     """The dimension after all batches of `accepted`. On an empty one, this is the initial load."""
@@ -35,59 +37,60 @@ def find_changes(dimension: DataFrame, accepted: DataFrame, spec: Type2Dimension
     `action_taken` is INSERT for a member without a current version, UPDATE for a successor, or
     EXPIRE. `is_first` marks a member's first change, and `superseded_at` is the time of its next.
     """
-    member = [*spec.keys, LOADED_AT]
-    staged = accepted.withColumn("_state", state(spec.tracked))
-    current = dimension.where(IS_CURRENT).select(*spec.keys, state(spec.tracked).alias("_stored"))
-    same = F.col("_state") == F.col("_stored")
+    values = state(spec.tracked)
+    staged = accepted.withColumn("_state", values)
+    current = dimension.where(IS_CURRENT).select(*spec.keys, values.alias("_stored"))
+    # Only a member's first row is judged by the stored versions. After it, all of the member's
+    # current versions equal the row before.
     verdicts = (
-        lookup(current, staged.select(*member, "_state"), spec.keys, "inner")
-        .groupBy(*member)
-        .agg(F.bool_or(same).alias("_equals_any"), F.bool_and(same).alias("_equals_all"))
-    )
-    against_stored = (
-        F.when(F.col("_equals_any").isNull(), INSERT)
-        .when(~F.col("_equals_any"), UPDATE)
-        .when(~F.col("_equals_all"), EXPIRE)
+        lookup(current, staged, spec.keys, "inner")
+        .groupBy(*spec.keys)
+        .agg(
+            F.expr(f"min({LOADED_AT}) FILTER (WHERE _state = _stored) AS _first_match"),
+            F.expr(f"min({LOADED_AT}) FILTER (WHERE _state != _stored) AS _first_mismatch"),
+        )
     )
-    # After a member's first row, all its current versions equal the row before.
+    action = f"""CASE
+        WHEN _before IS NOT NULL THEN IF(_before = _state, NULL, '{UPDATE}')
+        WHEN _first_match = {LOADED_AT} THEN IF(_first_mismatch = {LOADED_AT}, '{EXPIRE}', NULL)
+        WHEN _first_mismatch = {LOADED_AT} THEN '{UPDATE}'
+        ELSE '{INSERT}'
+    END"""
     by_batch = Window.partitionBy(*spec.keys).orderBy(LOADED_AT)
-    before = F.lag("_state").over(by_batch)
-    action = F.when(before.isNull(), against_stored).when(before != F.col("_state"), UPDATE)
     return (
-        staged.join(verdicts, member, "left")
-        .withColumn(ACTION, action)
-        .where(F.col(ACTION).isNotNull())
-        .select(
-            *spec.staging_columns,
-            ACTION,
-            F.lag(LOADED_AT).over(by_batch).isNull().alias("is_first"),
-            F.lead(LOADED_AT).over(by_batch).alias("superseded_at"),
+        # The windows need the rows shuffled by member anyway, so a broadcast would only add work.
+        staged.join(verdicts.hint("merge"), spec.keys, "left")
+        .withColumn("_before", F.lag("_state").over(by_batch))
+        .select(*spec.staging_columns, F.expr(f"{action} AS {ACTION}"))
+        .where(F.isnotnull(ACTION))
+        .withColumns(
+            {
+                "is_first": F.isnull(F.lag(LOADED_AT).over(by_batch)),
+                "superseded_at": F.lead(LOADED_AT).over(by_batch),
+            }
         )
     )
 
 
 def key_changes(changes: DataFrame, spec: Type2Dimension, after: int) -> Keyed:
     """Give new versions surrogate keys: by batch, new members before successors, then by key."""
-    order = [LOADED_AT, F.col(ACTION) == UPDATE, *spec.keys]
-    return assign_keys(changes, spec.surrogate_key, order, after, F.col(ACTION) != EXPIRE)
+    order = [LOADED_AT, F.expr(f"{ACTION} = '{UPDATE}'"), *spec.keys]
+    return assign_keys(changes, spec.surrogate_key, order, after, _OPENS_A_VERSION)
 
 
 def apply_changes(dimension: DataFrame, changes: DataFrame, spec: Type2Dimension) -> DataFrame:
     """The dimension after keyed `changes`. Undeclared columns are kept, and null in new rows."""
-    first_changes = changes.where("is_first").select(
-        *spec.keys,
-        state(spec.tracked).alias("_state"),
-        day_of(LOADED_AT).alias("_first_day"),
-        day_of("superseded_at").alias("_second_day"),
-    )
-    survives_first = state(spec.tracked) == F.col("_state")
-    closed_on = F.when(survives_first, F.col("_second_day")).otherwise(F.col("_first_day"))
-    stored = _close(lookup(dimension, first_changes, spec.keys), closed_on, spec)
-
-    opened = changes.where(F.col(ACTION) != EXPIRE).withColumns(
+    values = state(spec.tracked)
+    change = F.struct(values.alias("state"), LOADED_AT, "superseded_at").alias("_first")
+    first_changes = changes.where("is_first").select(*spec.keys, change)
+    survives = F.when(values == F.col("_first.state"), day_of("_first.superseded_at"))
+    closed_on = survives.otherwise(day_of(f"_first.{LOADED_AT}"))
+    stored = _close(lookup(dimension, first_changes, spec.keys), closed_on, spec).drop("_first")
+
+    opened = changes.where(_OPENS_A_VERSION).withColumns(
         {START_DATE: day_of(LOADED_AT), **ending(day_of("superseded_at"), spec.end_date)}
     )
-    return union_all([stored.select(*dimension.columns), opened.select(*spec.columns)])
+    return union_all([stored, opened.select(*spec.columns)])
 
 
 def overwrite_untracked(
@@ -97,13 +100,8 @@ def overwrite_untracked(
     if not spec.overwritten:
         return dimension
     newest = F.max_by(F.struct(*spec.overwritten), LOADED_AT).alias("_newest")
-    absent = F.col("_newest").isNull()
-    values = {
-        name: F.when(absent, F.col(name)).otherwise(F.col(f"_newest.{name}"))
-        for name in spec.overwritten
-    }
-    staged = accepted.groupBy(*spec.keys).agg(newest)
-    return lookup(dimension, staged, spec.keys).withColumns(values).drop("_newest")
+    versions = lookup(dimension, accepted.groupBy(*spec.keys).agg(newest), spec.keys)
+    return versions.withColumns(replaced_from("_newest", spec.overwritten)).drop("_newest")
 
 
 def retire_absent(
@@ -134,10 +132,10 @@ def label_versions(
 
 def _close(versions: DataFrame, day: Column, spec: Type2Dimension) -> DataFrame:
     """End the current versions for which `day`, their first day out of force, is not null."""
-    closes = is_current() & day.isNotNull()
-    return versions.withColumns(
-        {
-            name: F.when(closes, value).otherwise(F.col(name))
-            for name, value in ending(day, spec.end_date).items()
-        }
+    closed = ending(F.col("_closed_on"), spec.end_date)
+    stays = F.isnull("_closed_on")
+    return (
+        versions.withColumn("_closed_on", F.when(is_current(), day))
+        .withColumns({name: F.when(stays, F.col(name)).otherwise(closed[name]) for name in closed})
+        .drop("_closed_on")
     )

@@ -51,7 +51,8 @@ states AS (
         SELECT step,
             (SELECT coalesce(max(version_sk), 0) FROM compared)
                 + row_number() OVER (ORDER BY all_closed NULLS FIRST, product_id),
-            product_id, product_name, category, brand, supplier, price, load_day, DATE '9999-12-31', true
+            product_id, product_name, category, brand, supplier, price,
+            load_day, DATE '9999-12-31', true
         FROM accepted
         LEFT JOIN standing USING (product_id)
         WHERE step = (SELECT max(step) FROM compared) AND coalesce(all_closed, true)

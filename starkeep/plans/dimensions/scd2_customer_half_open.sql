@@ -50,7 +50,8 @@ states AS (
         SELECT step,
             (SELECT coalesce(max(customer_sk), 0) FROM compared)
                 + row_number() OVER (ORDER BY all_closed NULLS FIRST, customer_id),
-            customer_id, full_name, city, email, load_day, DATE '9999-12-31', true
+            customer_id, full_name, city, email,
+            load_day, DATE '9999-12-31', true
         FROM accepted
         LEFT JOIN standing USING (customer_id)
         WHERE step = (SELECT max(step) FROM compared) AND coalesce(all_closed, true)

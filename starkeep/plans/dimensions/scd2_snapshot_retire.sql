@@ -30,7 +30,8 @@ judged AS (
     LEFT JOIN accepted s ON s.product_id = d.product_id
 )
 SELECT version_sk, product_id, product_name, category, brand, price, start_date,
-    if(action_taken = 'kept', end_date, (SELECT min(loaded_at)::DATE - 1 FROM snapshot)) AS end_date,
+    if(action_taken = 'kept', end_date, (SELECT min(loaded_at)::DATE - 1 FROM snapshot))
+        AS end_date,
     is_current AND action_taken = 'kept' AS is_current,
     action_taken
 FROM judged

@@ -47,7 +47,8 @@ states AS (
         SELECT step,
             (SELECT coalesce(max(store_sk), 0) FROM compared)
                 + row_number() OVER (ORDER BY all_closed NULLS FIRST, store_id),
-            store_id, store_name, city, load_day, DATE '9999-12-31', true
+            store_id, store_name, city,
+            load_day, DATE '9999-12-31', true
         FROM accepted
         LEFT JOIN standing USING (store_id)
         WHERE step = (SELECT max(step) FROM compared) AND coalesce(all_closed, true)

@@ -25,7 +25,8 @@ def scd1_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_warehouse(spark, data_dir, "dim_products")
     for loaded_at, batch in staging.batches(read_table(spark, data_dir, "stg_products")):
         try:
-            load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, loaded_at)
+            report = load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, loaded_at)
+            log.info("Batch of %s committed: %s", loaded_at, report.action_counts())
         except BatchRefused as refusal:
             log.error("Batch refused: %s", refusal)
     return warehouse.read("dim_products")
@@ -61,7 +62,7 @@ def scd1_product_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product each batch inserts or updates, with its price before and after."""
     tables, spec = open_tables(spark, data_dir), AUDITED_PRODUCTS.without_widths()
-    accepted = staging.screen(tables.read("stg_products"), spec).accepted
+    accepted = staging.accepted_rows(tables.read("stg_products"), spec)
     changes = type1.find_changes(tables.read("dim_products"), accepted, spec)
     return changes.selectExpr(LOADED_AT, "product_id", ACTION, "old_price", "price AS new_price")
 

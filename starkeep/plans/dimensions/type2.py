@@ -31,7 +31,7 @@ PRODUCT_HISTORY_WITH_SUPPLIER = replace(
 
 
 def scd2_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a customer history from nothing; a replaced version ends the day before its successor."""
+    """Build a customer history from nothing; a version ends the day before its successor."""
     history = _load_each_batch(working_warehouse(spark, data_dir), data_dir, CUSTOMER_HISTORY)
     register_customer_views(history)
     return history
@@ -46,7 +46,7 @@ def scd2_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_customer_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue the star's customer history, where a version ends on the day its successor starts."""
+    """Continue the star's customer history, where a version ends as its successor starts."""
     warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
     return _load_each_batch(warehouse, data_dir, CUSTOMERS)
 

@@ -27,7 +27,7 @@ from starkeep.spec import TIMESTAMP, Dimension, Type2Dimension
 
 
 def fact_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer that is first heard of in a sale a placeholder; returns the placeholders."""
+    """Give each customer first heard of in a sale a placeholder; returns the placeholders."""
     tables = open_tables(spark, data_dir)
     warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
     sales, customers = tables.read("stg_sales"), tables.read("stg_customers")

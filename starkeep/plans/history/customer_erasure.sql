@@ -1,7 +1,9 @@
 WITH last_changes AS (
     SELECT *
     FROM customer_change_log
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC
+    ) = 1
 ),
 marked AS (
     SELECT *, customer_id IN (SELECT customer_id FROM last_changes WHERE is_deleted) AS erased

@@ -2,13 +2,17 @@ WITH earlier AS (
     SELECT *
     FROM dim_product_history
     WHERE DATE '2024-06-30' BETWEEN start_date AND end_date
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY start_date DESC, version_sk DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY start_date DESC, version_sk DESC
+    ) = 1
 ),
 later AS (
     SELECT *
     FROM dim_product_history
     WHERE DATE '2025-06-30' BETWEEN start_date AND end_date
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY start_date DESC, version_sk DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY start_date DESC, version_sk DESC
+    ) = 1
 )
 SELECT product_id,
     CASE

@@ -7,7 +7,9 @@ WITH current_customers AS (
 last_changes AS (
     SELECT *
     FROM customer_change_log
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC
+    ) = 1
 ),
 applied AS (
     SELECT l.*

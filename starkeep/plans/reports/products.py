@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import state
+from starkeep.functions.compare import none_null, state
 from starkeep.functions.dates import month_start
 from starkeep.operators.relational import lookup, union_all
 from starkeep.operators.sequences import Sequences
@@ -38,7 +38,7 @@ def price_change_impact(spark: SparkSession, data_dir: str, days: int = 28) -> D
     calendar = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
     around = (
         union_all([sold, start_days])
-        .dropna(subset=["product_id", "day"])
+        .where(none_null(["product_id", "day"]))
         .groupBy("product_id", "day")
         .agg(F.sum("quantity").alias("units"))
         .select(
@@ -97,5 +97,5 @@ def version_churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_predecessor(history: DataFrame) -> DataFrame:
     """The dated versions, with the comparable state of the version before each as `before`."""
     spec = PRODUCT_HISTORY
-    ordered = Sequences.of(history.dropna(subset=[START_DATE]), spec.keys, spec.version_order)
+    ordered = Sequences.of(history.where(none_null([START_DATE])), spec.keys, spec.version_order)
     return ordered.with_previous("before", state(spec.attributes)).rows

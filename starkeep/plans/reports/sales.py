@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starkeep.functions.compare import none_null
 from starkeep.functions.dates import month_number, month_start
 from starkeep.functions.money import MONEY_SUM, WIDE_MONEY_SUM, total
 from starkeep.functions.text import folded
@@ -117,7 +118,7 @@ def top_products_by_store_city(spark: SparkSession, data_dir: str, top: int = 5)
     sales = sales_with(tables, store=[folded("city").alias("store_city")])
     ranking = Window.partitionBy("store_city", "sale_year").orderBy(F.desc("revenue"), "product_id")
     return (
-        sales.dropna(subset=["sale_date", "total_amount"])
+        sales.where(none_null(["sale_date", "total_amount"]))
         .groupBy("store_city", F.year("sale_date").alias("sale_year"), "product_id")
         .agg(total("total_amount", MONEY_SUM).alias("revenue"), F.count("*").alias("sale_count"))
         .join(tables.read("dim_products"), "product_id")

@@ -39,7 +39,7 @@ def latest_staged_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer as new, changed, unchanged, absent or in conflict, by its newest staged rows."""
+    """Each customer as new, changed, unchanged, absent or in conflict, by its newest batch."""
     tables, names = open_tables(spark, data_dir), CUSTOMERS.attribute_names
     staged = staging.latest_members(tables.read("stg_customers"), CUSTOMERS.keys)
     staged = staged.select("customer_id", "conflicting", F.struct(*names).alias("staged"))
@@ -64,16 +64,16 @@ def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each batch does to each customer's history: a first version, a successor, or an expiry."""
+    """What each batch does to each customer: a first version, a successor, or only an expiry."""
     tables = open_tables(spark, data_dir)
-    accepted = staging.screen(tables.read("stg_customers"), CUSTOMERS).accepted
+    accepted = staging.accepted_rows(tables.read("stg_customers"), CUSTOMERS)
     changes = type2.find_changes(tables.read("dim_customers"), accepted, CUSTOMERS)
     return changes.select(LOADED_AT, "customer_id", ACTION, "superseded_at")
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged customer rows that the star's load sets aside, each with its reason."""
-    return staging.screen(read_table(spark, data_dir, "stg_customers"), CUSTOMERS).quarantined
+    return staging.quarantined_rows(read_table(spark, data_dir, "stg_customers"), CUSTOMERS)
 
 
 def comparison_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

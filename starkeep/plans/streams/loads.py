@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starkeep.functions.compare import none_null
 from starkeep.functions.money import WIDE_MONEY_SUM
 from starkeep.operators import staging
 from starkeep.operators.relational import lookup, union_all
@@ -88,7 +89,7 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "dim_products").select("product_id", "price")
 
     def start(sales: DataFrame) -> StreamingQuery:
-        priced = lookup(sales.dropna(subset=["store_id", "sale_date"]), prices, ["product_id"])
+        priced = lookup(sales.where(none_null(["store_id", "sale_date"])), prices, ["product_id"])
         rows = priced.selectExpr(
             "store_id",
             "sale_date",
@@ -126,7 +127,7 @@ def stream_sales_await_customer(
     known = read_table(spark, data_dir, "dim_customers").select(*keys).distinct()
 
     def start(sales: DataFrame, customers: DataFrame) -> StreamingQuery:
-        unknown = lookup(sales.dropna(subset=keys), known, keys, "left_anti")
+        unknown = lookup(sales.where(none_null(keys)), known, keys, "left_anti")
         return start_await_members(unknown, customers, keys, patience, table, warehouse.location)
 
     _replay(spark, data_dir, start, "stg_sales", "stg_customers")

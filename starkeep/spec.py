@@ -26,9 +26,14 @@ Columns = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
 
+def quoted(column: str) -> str:
+    """A column name, or a dotted path into a struct, as it is written in SQL."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in column.split("."))
+
+
 def ddl(columns: Columns) -> str:
     """The schema string that Spark readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 class Compare(Enum):

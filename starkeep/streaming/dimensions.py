@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.functions.compare import any_null
+from starkeep.functions.compare import none_null
 from starkeep.jobs.dimensions import merge_into
 from starkeep.operators import changelog, staging
 from starkeep.operators.relational import broadcast_if_small, greatest_per_key, lookup
@@ -65,7 +65,7 @@ def start_latest_wins(
 
     def apply(load: Load, rows: DataFrame) -> None:
         load.declare(table, dict(rows.dtypes))
-        rows, stored = rows.where(~any_null(keys)), load.read(table)
+        rows, stored = rows.where(none_null(keys)), load.read(table)
         touched = _touched(rows, keys)
         rivals = stored.join(touched, list(keys), "left_semi").unionByName(rows)
         winners = greatest_per_key(rivals, keys, [LOADED_AT, *tie_break])

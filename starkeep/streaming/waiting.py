@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.functions.compare import any_null
+from starkeep.functions.compare import none_null
 from starkeep.functions.dates import timestamp
 from starkeep.operators.relational import lookup
 from starkeep.sources.warehouse import Load, Partitioning
@@ -42,7 +42,7 @@ def start_await_members(
     sightings, within = f"{table}_sightings", F.lit(patience)
 
     def apply(load: Load, rows: DataFrame) -> None:
-        seen = load.append(sightings, part(rows, "members").where(~any_null(keys)).distinct())
+        seen = load.append(sightings, part(rows, "members").where(none_null(keys)).distinct())
         (members_until,) = seen.agg(F.max(LOADED_AT)).first()
 
         arrived = part(rows, "facts")

@@ -14,10 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep import Warehouse
+from starkeep.operators.sequences import HOT_KEY_SETTING
 from starkeep.spec import Columns, ddl
 
 OPEN = date(9999, 12, 31)
 
+STRAINED = {
+    HOT_KEY_SETTING: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
