@@ -12,7 +12,7 @@ from starkeep.jobs.dimensions import merge_into
 from starkeep.jobs.facts import append_into
 from starkeep.jobs.tables import stage
 from starkeep.session import run_together
-from starkeep.sources.catalog import create_namespace, expose_tables
+from starkeep.sources.catalog import expose_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import Dimension, Fact
 
@@ -22,12 +22,11 @@ def set_up_star(spark: SparkSession, fact: Fact, location: str, namespace: str)
     warehouse = Warehouse(spark, location)
     with warehouse.begin() as load:
         declare_star(load, fact)
-    create_namespace(warehouse, namespace)
-    expose_tables(warehouse.snapshot(), namespace)
+    expose_tables(warehouse, namespace)
 
 
 def declare_star(load: Load, fact: Fact) -> None:
-    for spec in (*fact.dimensions.values(), fact):
+    for spec in fact.by_staging_table.values():
         load.declare(spec.staging_table, spec.staging_columns)
         load.declare(spec.table, spec.columns)
 
@@ -40,13 +39,11 @@ def refresh_star(
     The dimensions and the fact are published together, so a reader never finds a fact without
     its versions, and a stopped refresh can simply be started again.
     """
-    if not batch:
-        return False
+    specs = fact.by_staging_table
+    if not batch or batch.keys() - specs.keys():
+        raise ValueError(f"A batch holds some of {list(specs)}, not {list(batch)}")
     spark = next(iter(batch.values())).sparkSession
     with Warehouse(spark, location).begin() as load:
-        specs = {spec.staging_table: spec for spec in (*fact.dimensions.values(), fact)}
-        if unknown := batch.keys() - specs.keys():
-            raise ValueError(f"{fact.table} has no staging table {sorted(unknown)}")
         new = [name for name in batch if not load.has_batch(specs[name].table, loaded_at)]
         declare_star(load, fact)
 

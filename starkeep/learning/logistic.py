@@ -15,25 +15,19 @@ from starkeep.session import checkpointed
 _STABLE_DIGITS = 4
 
 
-def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None
-) -> Column:
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability that the boolean `label` is true, as an expression over numeric `features`.
 
     Unless both outcomes occur there is nothing to learn, and it is the smoothed base rate.
     """
-    examples = checkpointed(
-        examples.select(
-            *(F.col(name).cast("double") for name in (*features, label)),
-            (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
-        )
-    )
-    outcomes = dict(examples.groupBy(label).sum("_weight").collect())
+    numbers = (F.col(name).cast("double") for name in (*features, label))
+    examples = checkpointed(examples.select(*numbers))
+    outcomes = dict(examples.groupBy(label).count().collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(labelCol=label, weightCol="_weight", regParam=1e-3).fit(vectors)
+    model = LogisticRegression(labelCol=label, regParam=1e-3).fit(vectors)
     log_odds = F.lit(round(model.intercept, _STABLE_DIGITS))
     for name, coefficient in zip(features, model.coefficients.toArray(), strict=True):
         log_odds += F.col(name).cast("double") * round(float(coefficient), _STABLE_DIGITS)

@@ -1,7 +1,8 @@
 """Recognising known people who turn up under a new id.
 
-No labelled pairs are needed. Staged rows of known ids show how a person's record agrees with
-their own history, and how far it agrees with strangers by chance.
+This is the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969), and needs no
+labelled pairs. Staged rows of known ids show how often each field agrees with a person's own
+history, and how often it agrees with a stranger by chance.
 """
 
 from __future__ import annotations
@@ -11,17 +12,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null
+from starkeep.functions.compare import none_null
 from starkeep.functions.text import match_form
-from starkeep.learning.logistic import fit_probability
 from starkeep.operators.identity import MOST_HOLDERS, one_edit_apart
 from starkeep.operators.relational import lookup, union_all
 from starkeep.session import checkpointed, run_together
 
-EVIDENCE = ("same_name", "similar_name", "same_city", "same_email", "same_mailbox")
+SAME, SIMILAR, DIFFERENT = "same", "similar", "different"
+EVIDENCE = ("name_agreement", "city_agreement", "email_agreement")
 
 # Every combination of fields on which two records may agree. A city alone suggests nothing.
-_AGREEMENTS = [
+_BLOCKINGS = [
     [*name, *city, *email]
     for name, city, email in product([["name"], []], [["city"], []], [["email"], ["mailbox"], []])
     if name or email
@@ -32,31 +33,28 @@ def match_newcomers(records: DataFrame, versions: DataFrame, key: str) -> DataFr
     """For each of `records` whose `key` has no version: the likeliest known person, if any.
 
     Both tables have `full_name`, `city` and `email`; `records` has one row per key. Returns `key`,
-    `matched_<key>`, the evidence, and `match_score`: the probability of being that person, given
-    even odds beforehand. A similar name is at most one edit away, and the mailbox is the part of
-    an address before the `@`.
+    `matched_<key>`, how each field agrees, and `match_score`: the probability of being that
+    person, given even odds of being known at all. Names are similar if they are one edit apart,
+    and addresses if they are the same before the `@`.
     """
-    spark, matched = records.sparkSession, f"matched_{key}"
     known = versions.select(key).distinct().withColumn("is_known", F.lit(True))
     records, versions = run_together(
-        spark,
+        records.sparkSession,
         lambda: checkpointed(_profiles(records, key).join(known, key, "left")),
         lambda: checkpointed(_without_placeholders(_profiles(versions, key).distinct(), key)),
     )
     pairs = checkpointed(_candidates(records, versions, key))
 
-    same_person = (F.col(key) == F.col("candidate")).alias("same_person")
-    examples = pairs.where("is_known").groupBy(*EVIDENCE, same_person).count()
-    score = fit_probability(examples, EVIDENCE, "same_person", "count").alias("match_score")
-
-    verdict = F.struct(F.col("candidate").alias(matched), *EVIDENCE, score)
-    is_new = F.col("is_known").isNull()
+    odds = _fit_odds(pairs.where("is_known"), versions, key)
+    score = (odds / (1 + odds * F.col("lookalikes"))).alias("match_score")
+    verdict = F.struct(F.col("candidate").alias(f"matched_{key}"), *EVIDENCE, score)
+    is_new = F.isnull("is_known")
     best = pairs.where(is_new).groupBy(key).agg(F.min_by(verdict, F.struct(-score, "candidate")))
     return (
         records.where(is_new)
         .join(best.toDF(key, "_best"), key, "left")
         .select(key, "_best.*")
-        .fillna({**dict.fromkeys(EVIDENCE, False), "match_score": 0.0})
+        .fillna({"match_score": 0.0})
     )
 
 
@@ -72,61 +70,99 @@ def _without_placeholders(profiles: DataFrame, key: str) -> DataFrame:
     for field in ("email", "mailbox"):
         holders = profiles.groupBy(field).agg(F.count_distinct(key).alias("_holders"))
         rows = lookup(rows, holders.where(F.col("_holders") > MOST_HOLDERS), [field])
-        rows = rows.withColumn(field, F.when(F.col("_holders").isNull(), F.col(field)))
-        rows = rows.drop("_holders")
+        rows = rows.withColumn(field, F.when(F.isnull("_holders"), F.col(field))).drop("_holders")
     return rows
 
 
 def _candidates(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """Pairs of a record and a known `candidate`, with the evidence for them.
+    """Pairs of a record and a known `candidate`, with the evidence and how many share it.
 
     People who agree with a record on the same fields are equally likely matches. So the lowest
     and highest id of each such block stand for it, one of which is never the record's own, and
     the strongest agreement is found without listing the pairs of a common name or city.
     """
     blocks = (
-        versions.select(key, _blocks())
-        .where(F.col("block").isNotNull())
+        _blocked(versions)
         .groupBy("block")
-        .agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("candidates"))
+        .agg(
+            F.array_distinct(F.array(F.min(key), F.max(key))).alias("candidates"),
+            F.when(F.min(key) == F.max(key), 1).otherwise(F.count("*")).alias("holders"),
+        )
     )
-    probes = _with_similar_names(records, versions).select(key, "is_known", "respelled", _blocks())
-    agrees = {
-        "same_name": F.col("on_name") & ~F.col("respelled"),
-        "similar_name": F.col("on_name"),
-        "same_city": F.col("on_city"),
-        "same_email": F.col("on_email"),
-        "same_mailbox": F.col("on_email") | F.col("on_mailbox"),
-    }
+
+    def met_on(field: str) -> Column:
+        return F.col("blocking").isin([at for at, it in enumerate(_BLOCKINGS) if field in it])
+
+    def agreement(same: Column, similar: Column) -> Column:
+        return F.when(F.bool_or(same), SAME).when(F.bool_or(similar), SIMILAR).otherwise(DIFFERENT)
+
+    probes = _blocked(_with_similar_names(records, versions))
     # Spark's size estimate ignores the explosion into blocks, so a broadcast is ruled out by hand.
     return (
         lookup(probes, blocks.hint("merge"), ["block"], "inner")
         .withColumn("candidate", F.explode("candidates"))
         .groupBy(key, "is_known", "candidate")
-        .agg(*(F.bool_or(agrees[name]).alias(name) for name in EVIDENCE))
+        .agg(
+            agreement(met_on("name") & ~F.col("respelled"), met_on("name")).alias("name_agreement"),
+            agreement(met_on("city"), F.lit(False)).alias("city_agreement"),
+            agreement(met_on("email"), met_on("mailbox")).alias("email_agreement"),
+            F.min("holders").alias("lookalikes"),
+        )
     )
 
 
-def _blocks() -> Column:
-    """One row per agreement: a hash of its fields, null if any is missing, and which they are."""
-    blocks = (
-        F.struct(
-            F.when(~any_null(fields), F.xxhash64(F.lit(number), *fields)).alias("block"),
-            *(F.lit(it in fields).alias(f"on_{it}") for it in ("name", "city", "email", "mailbox")),
-        )
-        for number, fields in enumerate(_AGREEMENTS)
+def _blocked(profiles: DataFrame) -> DataFrame:
+    """One row per profile and `blocking` whose fields it has, with their hash as `block`."""
+    hashes = (
+        F.when(none_null(fields), F.xxhash64(F.lit(number), *fields))
+        for number, fields in enumerate(_BLOCKINGS)
     )
-    return F.inline(F.array(*blocks))
+    blocked = profiles.select("*", F.posexplode(F.array(*hashes)).alias("blocking", "block"))
+    return blocked.where(F.isnotnull("block"))
 
 
 def _with_similar_names(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each record, and a `respelled` copy for every name of its city that is one edit away."""
-    names = union_all([records, versions]).select("city", "name").dropna().distinct()
+    """Each record, and a `respelled` copy for every name in use that is one edit from its own."""
+    names = union_all([records, versions]).select("name").dropna().distinct()
     names = checkpointed(names.withColumn("spelling", F.monotonically_increasing_id()))
-    pairs = one_edit_apart(names, "spelling", "name", ["city"])
-    both_ways = pairs.union(pairs.select("other_spelling", "spelling"))
-    others = names.select("spelling", "name").toDF("other_spelling", "similar")
-    similar = both_ways.join(names, "spelling").join(others, "other_spelling")
-    copies = lookup(records, similar.select("city", "name", "similar"), ["city", "name"], "inner")
+    pairs = one_edit_apart(names, "spelling", "name")
+    both_ways = F.array(F.array("name", "other_name"), F.array("other_name", "name"))
+    similar = pairs.select(F.explode(both_ways)).selectExpr("col[0] AS name", "col[1] AS similar")
+    copies = lookup(records, similar, ["name"], "inner")
     copies = copies.withColumns({"name": F.col("similar"), "respelled": F.lit(True)})
     return records.withColumn("respelled", F.lit(False)).unionByName(copies.drop("similar"))
+
+
+def _fit_odds(pairs: DataFrame, versions: DataFrame, key: str) -> Column:
+    """The odds that a candidate is the same person, learned from the `pairs` of known ids."""
+    tallies = pairs.groupBy(*EVIDENCE, (F.col(key) == F.col("candidate")).alias("own")).count()
+    tallies, people, same_city = run_together(
+        pairs.sparkSession,
+        tallies.collect,
+        lambda: max(versions.select(key).distinct().count(), 1),
+        lambda: _chance_of_same_city(versions),
+    )
+
+    def seen(own: bool, field: str, level: str) -> int:
+        """One more than counted, so that nothing is taken to be impossible."""
+        return 1 + sum(row["count"] for row in tallies if (row.own, row[field]) == (own, level))
+
+    odds = F.lit(1 / people)
+    for field in EVIDENCE:
+        own = {level: seen(True, field, level) for level in (SAME, SIMILAR, DIFFERENT)}
+        examples = sum(own.values())
+        by_chance = {level: seen(False, field, level) / (examples * people) for level in own}
+        # Strangers who share no name or address are never paired, so their rates are set apart.
+        by_chance[DIFFERENT] = 1.0
+        if field == "city_agreement":
+            by_chance |= {SAME: same_city, DIFFERENT: 1 - same_city}
+        ratios = ((level, own[level] / examples / by_chance[level]) for level in own)
+        odds *= F.create_map(*(F.lit(item) for ratio in ratios for item in ratio))[F.col(field)]
+    return odds
+
+
+def _chance_of_same_city(versions: DataFrame) -> float:
+    sizes = versions.where(F.isnotnull("city")).groupBy("city").count()
+    size = F.col("count").cast("decimal(18,0)")
+    alike, located = sizes.agg(F.sum(size * size), F.sum(size)).first()
+    return float(((alike or 0) + 1) / ((located or 0) ** 2 + 2))

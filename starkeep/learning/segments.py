@@ -51,8 +51,8 @@ def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[f
     cells = rows.select(*snapped).toDF(*axes).groupBy(*axes).count()
     # The seeded start of k-means depends on partitions and their order, so both are fixed.
     cells = checkpointed(cells.repartition(_CELL_PARTITIONS, *axes).sortWithinPartitions(*axes))
-    if cells.isEmpty():
-        return [[0.0] * len(axes)]
+    if cells.count() <= segments:
+        return [list(cell) for cell in cells.select(*axes).collect()] or [[0.0] * len(axes)]
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
     model = KMeans(k=segments, weightCol="count", seed=0, tol=0.01, maxIter=40).fit(vectors)
     return [centre.round(_STABLE_DIGITS).tolist() for centre in model.clusterCenters()]

@@ -66,11 +66,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def one_edit_apart(texts: DataFrame, key: str, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """The pairs (`key`, `other_<key>`) of distinct, non-empty texts that one edit makes equal.
+    """The pairs of distinct, non-empty texts that agree on `within` and that one edit makes equal.
 
-    Only texts that agree on `within` are paired. Two texts are one edit apart exactly if deleting
-    the same position from both, or one position from the longer, makes them equal. So texts meet
-    on a hash of each such variant, and unrelated ones are never compared.
+    Returns `key` and `text` of one, and of the other as `other_<key>` and `other_<text>`.
+
+    Two texts are one edit apart exactly if deleting the same position from both, or one position
+    from the longer, makes them equal. So texts meet on a hash of each such variant, and unrelated
+    ones are never compared.
     """
     other, cut, other_cut = f"other_{key}", F.col("cut"), F.col("other_cut")
     variant = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
@@ -89,9 +91,8 @@ def one_edit_apart(texts: DataFrame, key: str, text: str, within: Sequence[str]
     )
     return (
         candidates.join(texts.select(key, text), key)
-        .join(texts.select(key, text).toDF(other, "_other_text"), other)
-        .where(F.levenshtein(text, "_other_text", 1) == 1)
-        .select(key, other)
+        .join(texts.select(key, text).toDF(other, f"other_{text}"), other)
+        .where(F.levenshtein(text, f"other_{text}", 1) == 1)
     )
 
 

@@ -19,7 +19,7 @@ from starkeep.retail import SALES
 from starkeep.sources.catalog import expose_tables
 from starkeep.sources.warehouse import Snapshot
 
-STAR_STAGING = tuple(spec.staging_table for spec in (*SALES.dimensions.values(), SALES))
+STAR_STAGING = tuple(SALES.by_staging_table)
 
 ORDER_SALES = replace(
     SALES, dimensions={role: spec.without_widths() for role, spec in SALES.dimensions.items()}
@@ -51,7 +51,7 @@ def retail_star_first_load(
     if loaded_at := min(staging.load_times(*staged.values()), default=None):
         batch = {name: staging.batch_at(rows, loaded_at) for name, rows in staged.items()}
         refresh_star(batch, SALES, warehouse.location, loaded_at)
-        expose_tables(warehouse.snapshot(), namespace)
+        expose_tables(warehouse, namespace)
     return star_report(spark, warehouse.location)
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from starkeep.session import run_together
 from starkeep.sources.warehouse import Snapshot, Warehouse
+from starkeep.spec import quoted
 
 
 def register_view(rows: DataFrame, name: str) -> DataFrame:
@@ -13,17 +17,20 @@ def register_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def create_namespace(warehouse: Warehouse, namespace: str) -> None:
-    """Create the catalog database of a warehouse, unless it exists."""
+def expose_tables(warehouse: Warehouse, namespace: str) -> None:
+    """Show what is published now as views `<namespace>.<table>`; call it again after each load.
+
+    The namespace is a database of Spark's catalog, and is created if it is missing.
+    """
+    spark, snapshot = warehouse.spark, warehouse.snapshot()
     location = f"{warehouse.location}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION '{location}'")
 
+    def expose(table: str) -> None:
+        view = quoted(f"{namespace}.{table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_stored(snapshot, table)}")
 
-def expose_tables(snapshot: Snapshot, namespace: str, tables: list[str] | None = None) -> None:
-    """Point the views `<namespace>.<table>` at `snapshot`; call it again after each load."""
-    for table in snapshot.tables if tables is None else tables:
-        view = f"{_quoted(namespace)}.{_quoted(table)}"
-        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_stored(snapshot, table)}")
+    run_together(spark, *(partial(expose, table) for table in snapshot.tables))
 
 
 def _select_stored(snapshot: Snapshot, table: str) -> str:
@@ -31,16 +38,13 @@ def _select_stored(snapshot: Snapshot, table: str) -> str:
 
     def select(present: list[str]) -> str:
         return "SELECT " + ", ".join(
-            f"CAST({_quoted(name) if name in present else 'NULL'} AS {kind}) AS {_quoted(name)}"
+            f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
             for name, kind in snapshot.columns(table).items()
         )
 
     scans = [
-        f"{select(snapshot.spark.read.parquet(folder).columns)} FROM parquet.{_quoted(folder)}"
+        f"{select(snapshot.spark.read.parquet(folder).columns)} "
+        f"FROM parquet.`{folder.replace('`', '``')}`"
         for folder in snapshot.folders(table)
     ]
     return " UNION ALL ".join(scans) or f"{select([])} WHERE false"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -14,6 +14,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme, and absolute, so that it means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in `folder`, without the hidden ones that Spark also skips."""
         path = self._path(folder)
@@ -44,3 +48,7 @@ class Files:
         if self._system.exists(path) or not self._system.rename(self._path(source), path):
             error = FileExistsError if self._system.exists(path) else OSError
             raise error(f"Cannot move {source} to {target}")
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a working folder that the caller has just made under a name of its own."""
+        self._system.delete(self._path(folder), True)

@@ -22,7 +22,9 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.schema(f"{RAW_TEXT} string").text(folder)
     if FILE_NAME not in lines.columns:
-        return lines.select(f"_metadata.{FILE_NAME}", RAW_TEXT)
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+        return lines.select(name.alias(FILE_NAME), RAW_TEXT)
     parts = spark.read.schema(f"{RAW_TEXT} string, {FILE_NAME} string").text(folder, lineSep="\n")
     # A folder name cannot tell the empty name from null.
     return parts.select(F.coalesce(FILE_NAME, F.lit("")).alias(FILE_NAME), RAW_TEXT)

@@ -193,15 +193,17 @@ class Load(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, by: Partitioning | None) -> dict[str, str | None]:
         home, write = f"{self._warehouse.location}/{table}", uuid.uuid4().hex
+        folder = f"{home}/{write}"
         if by is None:
-            rows.write.parquet(f"{home}/{write}")
-            return {f"{home}/{write}": None}
+            rows.write.parquet(folder)
+            return {folder: None}
         # Spark writes to a folder of its own first: two jobs in one folder spoil each other.
-        rows.withColumn(by.name, by.value).write.partitionBy(by.name).parquet(f"{home}/{write}")
+        rows.withColumn(by.name, by.value).write.partitionBy(by.name).parquet(folder)
         files, written = self._warehouse.files, {}
-        for partition in files.names_in(f"{home}/{write}"):
-            files.move(f"{home}/{write}/{partition}", f"{home}/{partition}/{write}")
+        for partition in files.names_in(folder):
+            files.move(f"{folder}/{partition}", f"{home}/{partition}/{write}")
             written[f"{home}/{partition}/{write}"] = partition.removeprefix(f"{by.name}=")
+        files.remove_own(folder)
         return written
 
 
@@ -210,8 +212,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.files = Files(spark, self.location)
+        self.files = Files(spark, location)
+        self.location = self.files.qualified(location)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self._newest_manifest())

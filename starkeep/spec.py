@@ -238,6 +238,11 @@ class Fact:
         if pricing is None or self.price not in pricing.attribute_names:
             raise ValueError(f"{self.table} finds no {self.price} in role {self.priced_by!r}")
 
+    @property
+    def by_staging_table(self) -> dict[str, Dimension | Fact]:
+        """The whole star, dimensions first, by the names of its staging tables."""
+        return {spec.staging_table: spec for spec in (*self.dimensions.values(), self)}
+
     @property
     def business_keys(self) -> Columns:
         specs = self.dimensions.values()

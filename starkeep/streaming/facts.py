@@ -43,7 +43,7 @@ def start_star_refresh(
     processed. What has arrived together is worked off by load time, dimensions before facts, so
     that a backlog is not priced at its newest prices, and is published at once.
     """
-    specs = [spec for spec in (*fact.dimensions.values(), fact) if spec.staging_table in streams]
+    specs = [fact.by_staging_table[name] for name in streams]
 
     def apply(load: Load, rows: DataFrame) -> None:
         def stage_part(spec: Dimension | Fact) -> list:
