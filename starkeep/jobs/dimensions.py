@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from starkeep.functions.dates import as_utc
 from starkeep.jobs.tables import CURRENT, by_standing, last_key, set_last_key, stage
 from starkeep.operators import staging, type1, type2
 from starkeep.session import run_together
+from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import (
     ACTION,
@@ -119,15 +121,14 @@ def merge_into(
         _validate(load, staged, spec)
     _record_in_order(load, spec, load_times)
 
-    merge = _merge_type1 if isinstance(spec, Type1Dimension) else _merge_type2
     if spec.on_fault is OnFault.REFUSE:
-        return LoadReport(merge(load, staged, spec))
-    changes, _ = run_together(
+        return _merge(load, staged, spec)
+    report, _ = run_together(
         load.spark,
-        lambda: merge(load, staging.accepted_rows(staged, spec), spec),
+        lambda: _merge(load, staging.accepted_rows(staged, spec), spec),
         lambda: load.append(spec.quarantine_table, staging.quarantined_rows(staged, spec)),
     )
-    return LoadReport(changes)
+    return report
 
 
 def _validate(load: Load, staged: DataFrame, spec: Dimension) -> None:
@@ -148,28 +149,39 @@ def _record_in_order(load: Load, spec: Dimension, load_times: Sequence[datetime]
     load.record_batches(spec.table, load_times)
 
 
-def _merge_type1(load: Load, accepted: DataFrame, spec: Type1Dimension) -> DataFrame:
-    dimension = load.read(spec.table)
-    changes = type1.find_changes(dimension, accepted, spec)
-    if spec.surrogate_key:
-        changes, last = type1.key_changes(changes, spec, last_key(load, spec))
-        set_last_key(load, spec, last)
-    # Once stored, the changes have a known size, and Spark broadcasts them if they are few.
-    changes = load.append(spec.changes_table, changes)
-    if not changes.isEmpty():
-        load.replace(spec.table, type1.apply_changes(dimension, changes, spec))
-    return changes
-
-
-def _merge_type2(load: Load, accepted: DataFrame, spec: Type2Dimension) -> DataFrame:
-    current, after = load.read(spec.table, [CURRENT]), last_key(load, spec)
-    changes, last = type2.key_changes(type2.find_changes(current, accepted, spec), spec, after)
-    set_last_key(load, spec, last)
-    changes = load.append(spec.changes_table, changes)
-    if spec.overwritten:
-        merged = type2.apply_changes(load.read(spec.table), changes, spec)
-        load.replace(spec.table, type2.overwrite_untracked(merged, accepted, spec), by_standing())
-    elif last > after or not changes.isEmpty():
-        merged = type2.apply_changes(current, changes, spec)
+def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> LoadReport:
+    operators = type1 if isinstance(spec, Type1Dimension) else type2
+    changes = operators.find_changes(load.read(spec.table, [CURRENT]), accepted, spec)
+    with scratch_tables(load.spark) as keep:
+        if spec.surrogate_key:
+            after = last_key(load, spec)
+            changes, last = operators.key_changes(changes, spec, after, keep)
+            set_last_key(load, spec, last)
+            any_change = last > after or not changes.isEmpty()
+        else:
+            changes = keep(changes)
+            any_change = not changes.isEmpty()
+
+        def apply() -> None:
+            if isinstance(spec, Type2Dimension) and spec.overwritten:
+                _apply_to_all_versions(load, changes, accepted, spec)
+            elif any_change:
+                _apply_to_current_rows(load, changes, spec)
+
+        log = partial(load.append, spec.changes_table, changes)
+        return LoadReport(run_together(load.spark, log, apply)[0])
+
+
+def _apply_to_current_rows(load: Load, changes: DataFrame, spec: Dimension) -> None:
+    if isinstance(spec, Type1Dimension):
+        load.replace(spec.table, type1.apply_changes(load.read(spec.table), changes, spec))
+    else:
+        merged = type2.apply_changes(load.read(spec.table, [CURRENT]), changes, spec)
         load.rewrite(spec.table, [CURRENT], merged, by_standing())
-    return changes
+
+
+def _apply_to_all_versions(
+    load: Load, changes: DataFrame, accepted: DataFrame, spec: Type2Dimension
+) -> None:
+    merged = type2.apply_changes(load.read(spec.table), changes, spec)
+    load.replace(spec.table, type2.overwrite_untracked(merged, accepted, spec), by_standing())

@@ -76,7 +76,7 @@ def infer_members(
         real = load.read(spec.table).join(pending, spec.surrogate_key, "left_anti")
         arrivals = early.first_arrivals(staging.conform(staged_members, spec.staging_columns), spec)
         rows = staging.conform(staging.batch_at(staged_facts, *new_batches), fact.staging_columns)
-        rows = checkpointed(early.early_rows(rows, real, arrivals, spec))
+        rows = checkpointed(early.early_rows(rows, early.known_since(real, arrivals, spec), spec))
         members, last = early.placeholders(rows, pending, arrivals, spec, after)
         set_last_key(load, spec, last)
 

@@ -20,6 +20,7 @@ from starkeep.operators.checks import broken_foreign_keys
 from starkeep.operators.facts import ACCEPTED, bind_current, find_misbound, rebind
 from starkeep.operators.keys import assign_keys
 from starkeep.session import run_together
+from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Partitioning, Warehouse
 from starkeep.spec import LOADED_AT, Fact
 
@@ -62,22 +63,26 @@ def append_into(
     """
     load.declare(fact.table, fact.columns)
     dimensions = read_dimensions(load, fact)
-    bound = bind(staged, fact, dimensions)
+    bound, after = bind(staged, fact, dimensions), last_key(load, fact)
     order = [LOADED_AT, fact.date, *fact.business_keys, fact.quantity]
-    rows, last = assign_keys(bound, fact.surrogate_key, order, last_key(load, fact), ACCEPTED)
-    set_last_key(load, fact, last)
-
-    facts = rows.where(ACCEPTED).select(*fact.columns)
-    rejects = rows.where(f"NOT {ACCEPTED}").drop(fact.surrogate_key, ACCEPTED)
-    orphans = broken_foreign_keys(facts, fact, dimensions).groupBy("column_name").count()
-    stored, _, broken = run_together(
-        load.spark,
-        lambda: load.append(fact.table, facts, _filing(fact)),
-        lambda: load.append(fact.rejects_table, rejects),
-        orphans.collect,
-    )
+    with scratch_tables(load.spark) as keep:
+        rows, last = assign_keys(bound, fact.surrogate_key, order, after, ACCEPTED, keep)
+        set_last_key(load, fact, last)
+        facts = rows.where(ACCEPTED).select(*fact.columns)
+        rejects = rows.where(f"NOT {ACCEPTED}").drop(fact.surrogate_key, ACCEPTED)
+
+        def count_orphans() -> dict[str, int]:
+            orphans = broken_foreign_keys(facts, fact, dimensions)
+            return dict(orphans.groupBy("column_name").count().collect())
+
+        stored, _, broken = run_together(
+            load.spark,
+            lambda: load.append(fact.table, facts, _filing(fact)),
+            lambda: load.append(fact.rejects_table, rejects),
+            count_orphans,
+        )
     if broken:
-        raise BrokenForeignKey(f"New rows of {fact.table} point at nothing: {dict(broken)}")
+        raise BrokenForeignKey(f"New rows of {fact.table} point at nothing: {broken}")
     return stored
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starkeep.functions.dates import timestamp
 from starkeep.operators.lines import parse_lines
 from starkeep.operators.relational import lookup
-from starkeep.session import checkpointed, run_together
+from starkeep.session import run_together
 from starkeep.sources.landing import FILE_NAME, RAW_TEXT, read_delivery
+from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.sources.warehouse import Warehouse
 from starkeep.spec import LOADED_AT, REASON, TIMESTAMP, Feed
 
@@ -22,10 +23,10 @@ def reload_staging(
     spark: SparkSession, delivery: str, feed: Feed, location: str, loaded_at: datetime
 ) -> bool:
     """Replace the staging table with the files in `delivery`; false if it was loaded before."""
-    with Warehouse(spark, location).begin() as load:
+    with Warehouse(spark, location).begin() as load, scratch_tables(spark) as keep:
         if load.has_batch(feed.staging_table, loaded_at):
             return False
-        good, bad = _sort_lines(read_delivery(spark, delivery), feed, loaded_at)
+        good, bad = _sort_lines(read_delivery(spark, delivery), feed, loaded_at, keep)
         run_together(
             spark,
             lambda: load.replace(feed.staging_table, good.drop(FILE_NAME)),
@@ -45,16 +46,16 @@ def ingest_files(
     """
     lines = read_delivery(spark, delivery)
     files = lines.select(FILE_NAME).distinct().withColumn(LOADED_AT, timestamp(loaded_at))
-    with Warehouse(spark, location).begin() as load:
+    with Warehouse(spark, location).begin() as load, scratch_tables(spark) as keep:
         if load.has_batch(feed.staging_table, loaded_at):
             ingested = load.read(feed.files_table)
-            files = checkpointed(files.join(ingested, files.columns, "left_anti"))
+            files = keep(files.join(ingested, files.columns, "left_anti"))
             if files.isEmpty():
                 return False
             lines = lookup(lines, files, [FILE_NAME], "left_semi")
         else:
             load.record_batches(feed.staging_table, [loaded_at])
-        good, bad = _sort_lines(lines, feed, loaded_at)
+        good, bad = _sort_lines(lines, feed, loaded_at, keep)
         run_together(
             spark,
             lambda: load.append(feed.staging_table, good),
@@ -64,9 +65,11 @@ def ingest_files(
         return True
 
 
-def _sort_lines(lines: DataFrame, feed: Feed, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
+def _sort_lines(
+    lines: DataFrame, feed: Feed, loaded_at: datetime, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
     """The typed rows and the bad lines, from a single pass of parsing."""
-    parsed = checkpointed(
+    parsed = keep(
         parse_lines(lines, feed, RAW_TEXT).withColumns(
             {
                 RAW_TEXT: F.when(F.col(REASON).isNotNull(), F.col(RAW_TEXT)),

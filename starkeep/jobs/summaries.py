@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
 from starkeep.jobs.tables import by_month, gathered_by_month
-from starkeep.session import checkpointed
+from starkeep.operators.relational import lookup
+from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import Summary
 
@@ -33,12 +34,23 @@ def start_summary(rows: DataFrame, summary: Summary, location: str) -> None:
 
 
 def fold_into(load: Load, rows: DataFrame, summary: Summary) -> None:
-    """Add `rows`, which have the summary's columns, rewriting only the months that they reach."""
-    added, filing = checkpointed(_totals(rows, summary)), by_month(summary.date)
-    months = [month for (month,) in added.select(filing.value).distinct().collect()]
-    load.declare(summary.table, dict(added.dtypes))
-    merged = _totals(load.read(summary.table, months).unionByName(added), summary)
-    load.rewrite(summary.table, months, gathered_by_month(merged, summary.date), filing)
+    """Add `rows`, which have the summary's columns, rewriting only the months that they reach.
+
+    While the added totals are few enough to broadcast, only the stored rows that they change are
+    shuffled, and the rest of these months is copied from file to file.
+    """
+    grain, filing = [summary.date, *summary.keys], by_month(summary.date)
+    with scratch_tables(load.spark) as keep:
+        added = keep(_totals(rows, summary))
+        months = [month for (month,) in added.select(filing.value).distinct().collect()]
+        load.declare(summary.table, dict(added.dtypes))
+        stored = load.read(summary.table, months)
+        touched, untouched = (
+            lookup(stored, added.select(*grain), grain, how, nulls_match=True)
+            for how in ("left_semi", "left_anti")
+        )
+        changed = gathered_by_month(_totals(touched.unionByName(added), summary), summary.date)
+        load.rewrite(summary.table, months, untouched.unionByName(changed), filing)
 
 
 def _totals(rows: DataFrame, summary: Summary) -> DataFrame:

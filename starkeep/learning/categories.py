@@ -1,6 +1,6 @@
 """Naive Bayes over the words of a text, as joins and aggregates.
 
-The model is a table of word and label counts, so neither a large vocabulary nor many labels has
+The model is a table of word and label weights, so neither a large vocabulary nor many labels has
 to fit on one machine.
 """
 
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.relational import lookup
+from starkeep.operators.relational import broadcast_if_small, lookup
 from starkeep.session import checkpointed
 
-_SMOOTHING = 0.1
+# A word is used if some label's share among its rows exceeds the label's overall share by this.
+# The others, such as common adjectives, would add only noise, and do so for every label.
+_TELLING_EXCESS = 0.1
 
 
 def predict_labels(
@@ -20,33 +22,34 @@ def predict_labels(
 ) -> DataFrame:
     """Add `prediction` to `rows`: the likeliest `label` of `training`, given the words of `text`.
 
-    Labels compete for a row if they share a word with it. Without any, the most frequent label
-    is predicted, and null only if there is no training row at all.
+    Labels compete for a row if they share a telling word with it. Without any, the most frequent
+    label is predicted, and null only if there is no training row at all.
     """
-    counts = checkpointed(training.select(label, _words(text)).groupBy(label, "word").count())
-    labels = training.groupBy(label).agg(F.count("*").alias("examples"))
-    vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    unseen_word = _SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary)
-    baselines = labels.join(counts.groupBy(label).agg(F.sum("count").alias("words")), label).select(
-        label, _log(F.col("examples")).alias("prior"), _log(unseen_word).alias("per_word")
-    )
-    # A word counts for a label by how much likelier it is there than a word never seen there.
-    gains = counts.select("word", label, _log(1 + F.col("count") / _SMOOTHING).alias("gain"))
-
-    words = rows.select(key, _words(text))
-    known = lookup(words, counts.select("word").distinct(), ["word"], "left_semi")
-    lengths = known.groupBy(key).agg(F.count("*").alias("length"))
-    evidence = lookup(words, gains, ["word"], "inner").groupBy(key, label).agg(F.sum("gain"))
-    score = F.col("prior") + F.col("length") * F.col("per_word") + F.col("sum(gain)")
+    sizes = checkpointed(training.groupBy(label).count())
+    most_frequent = F.max_by(label, F.struct("count", label))
+    examples, fallback = sizes.agg(F.sum("count"), most_frequent).first()
+    priors = sizes.select(label, (F.col("count") / (examples or 1)).alias("prior"))
+
+    counts = training.select(label, _words(text)).groupBy(label, "word").count()
+    counts = checkpointed(lookup(counts, priors, [label], "inner"))
+    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    excess = F.col("count") / F.col("uses") - F.col("prior")
+    telling = lookup(counts, uses, ["word"], "inner").where(excess >= _TELLING_EXCESS)
+    # Smoothed with the prior, a word makes a label this much likelier than one never seen with it.
+    gain = _log(1 + F.col("count") / F.col("prior"))
+    model = checkpointed(counts.join(telling, "word", "left_semi").withColumn("gain", gain))
+
+    # Shuffled by key while there is one row per text, the scores are summed where they arise.
+    rows = rows.repartition(key)
     best = (
-        lookup(evidence, baselines, [label], "inner")
-        .join(lengths, key)
+        lookup(rows.select(key, _words(text)), broadcast_if_small(model), ["word"], "inner")
+        .groupBy(key, label)
+        .agg((_log(F.max("prior")) + F.sum("gain")).alias("score"))
         .groupBy(key)
-        .agg(F.max_by(label, F.struct(score, label)).alias("prediction"))
+        .agg(F.max_by(label, F.struct("score", label)).alias("prediction"))
     )
-    most_frequent = labels.agg(F.max_by(label, F.struct("examples", label))).scalar()
     predicted = rows.join(best, key, "left")
-    return predicted.withColumn("prediction", F.coalesce("prediction", most_frequent))
+    return predicted.withColumn("prediction", F.coalesce("prediction", F.lit(fallback)))
 
 
 def _words(text: str) -> Column:

@@ -2,55 +2,68 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.money import total
 from starkeep.learning.logistic import fit_probability
+from starkeep.session import checkpointed
 
-_FEATURES = ("recency", "tenure", "frequency", "recent_frequency", "missed_purchases")
 
+def score_lapses(
+    purchases: DataFrame, customer: str, known: Column, cut_off: date, quiet_days: int
+) -> DataFrame:
+    """For each buyer before `cut_off`: the probability of buying nothing in the next `quiet_days`.
 
-def lapse_scores(purchases: DataFrame, customer: str, cut_off: date, quiet_days: int) -> DataFrame:
-    """Each earlier buyer's probability, `lapse_score`, of buying nothing for `quiet_days`.
-
-    `purchases` has one row per purchase, with its `day`. Nothing dated on or after `cut_off` is
-    used: the model learns from the same question, asked `quiet_days` earlier, when the answer is
-    already known.
+    `purchases` has one row per purchase, with its `day`. `lapse_score` rests only on those before
+    the cut-off that were `known` by then, and is one half for a buyer without any. The model
+    learns from the same question, asked `quiet_days` earlier, whose answer was in by the cut-off.
+    `prior_sales` and `lapsed` come from all purchases, and tell how good the scores were.
     """
-    past = purchases.where(F.col("day") < F.lit(cut_off))
-    rehearsal = _habits(past, customer, cut_off - timedelta(quiet_days), quiet_days)
-    probability = fit_probability(rehearsal, _FEATURES, "silent_since")
-    habits = _habits(past, customer, cut_off, quiet_days)
-    return habits.select(customer, probability.alias("lapse_score"))
-
-
-def _habits(purchases: DataFrame, customer: str, today: date, recent_days: int) -> DataFrame:
-    """The features of everyone who had bought before `today`, and whether they bought no more."""
-    age = F.datediff(F.lit(today), "day")
-    before = F.when(age > 0, age)
-    newest, oldest, count = F.col("newest"), F.col("oldest"), F.col("count")
-    # The usual pace is damped by `recent_days`, or a single purchase would look like a daily habit.
-    pace = count / (oldest - newest + recent_days)
-    return (
+    age = F.datediff(F.lit(cut_off), "day")
+    known_age = F.when(known & (age > 0), age)
+    buyers = checkpointed(
         purchases.groupBy(customer)
         .agg(
-            F.min(before).alias("newest"),
-            F.max(before).alias("oldest"),
-            F.count(before).alias("count"),
-            total(F.when(before <= recent_days, 1)).alias("recent"),
-            (F.min(age) > 0).alias("silent_since"),
-        )
-        .where(count > 0)
-        .withColumns(
-            {
-                "recency": F.log1p(newest),
-                "tenure": F.log1p(oldest),
-                "frequency": F.log1p(count),
-                "recent_frequency": F.log1p("recent"),
-                "missed_purchases": F.log1p(pace * newest),
-            }
+            F.count_if(age > 0).alias("prior_sales"),
+            (F.count_if(age.between(1 - quiet_days, 0)) == 0).alias("lapsed"),
+            _habits(known_age, quiet_days).alias("now"),
+            _habits(known_age - quiet_days, quiet_days).alias("earlier"),
         )
+        .where("prior_sales > 0")
     )
+    features = _features("earlier", quiet_days)
+    rehearsal = buyers.where("earlier.purchases > 0").withColumns(features)
+    rehearsal = rehearsal.withColumn("fell_silent", F.col("now.recent") == 0)
+    probability = fit_probability(rehearsal, list(features), "fell_silent")
+
+    score = F.when(F.col("now.purchases") > 0, probability).otherwise(0.5)
+    scored = buyers.withColumns(_features("now", quiet_days))
+    return scored.select(customer, "prior_sales", "lapsed", score.alias("lapse_score"))
+
+
+def _habits(age: Column, recent_days: int) -> Column:
+    """An aggregate of the purchases whose `age` in days is positive."""
+    past = F.when(age > 0, age)
+    return F.struct(
+        F.min(past).alias("newest"),
+        F.max(past).alias("oldest"),
+        F.count(past).alias("purchases"),
+        F.count_if(past <= recent_days).alias("recent"),
+    )
+
+
+def _features(habits: str, recent_days: int) -> dict[str, Column]:
+    newest, oldest, purchases, recent = (
+        F.col(f"{habits}.{name}") for name in ("newest", "oldest", "purchases", "recent")
+    )
+    # The usual pace is damped by `recent_days`, or a single purchase would look like a daily habit.
+    pace = purchases / (oldest - newest + recent_days)
+    return {
+        "recency": F.log1p(newest),
+        "tenure": F.log1p(oldest),
+        "frequency": F.log1p(purchases),
+        "recent_frequency": F.log1p(recent),
+        "missed_purchases": F.log1p(pace * newest),
+    }

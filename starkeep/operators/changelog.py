@@ -17,6 +17,7 @@ from starkeep.operators.keys import Keyed, assign_keys
 from starkeep.operators.relational import greatest_per_key, lookup, union_all
 from starkeep.operators.sequences import Sequences
 from starkeep.operators.views import current_members
+from starkeep.session import checkpointed
 from starkeep.spec import START_DATE, Attribute, Dimension, Type2Dimension
 
 CHANGE_ID = "change_id"
@@ -109,7 +110,7 @@ def splice(dimension: DataFrame, log: DataFrame, spec: Type2Dimension, after: in
     is_change, values = F.col("_is_change"), state(spec.tracked)
     entries = union_all([versions.where(affected).drop("_changed"), changes])
     columns = entries.columns
-    entries = entries.withColumn("_is_change", F.col(key).isNull())
+    entries = checkpointed(entries.withColumn("_is_change", F.isnull(key)))
     spliced = (
         Sequences.of(entries, spec.keys, [START_DATE, "_is_change", key])
         .with_previous("_before", values)

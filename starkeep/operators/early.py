@@ -49,15 +49,19 @@ def mark_ready(staged: DataFrame, fact: Fact, known: Mapping[str, DataFrame]) ->
     return rows
 
 
-def early_rows(
-    staged: DataFrame, members: DataFrame, arrivals: DataFrame, spec: Dimension
-) -> DataFrame:
-    """The staged facts whose member is not in `members` and had not arrived by their batch."""
-    known = members.select(*spec.keys).distinct()
-    unknown = lookup(staged.where(none_null(spec.keys)), known, spec.keys, "left_anti")
-    timed = lookup(unknown, arrivals.select(*spec.keys, ARRIVED_AT), spec.keys)
-    in_time = (F.col(ARRIVED_AT) <= F.col(LOADED_AT)).eqNullSafe(True)
-    return timed.where(~in_time).drop(ARRIVED_AT)
+def known_since(members: DataFrame, arrivals: DataFrame, spec: Dimension) -> DataFrame:
+    """The keys of `members` and `arrivals`, once each; `arrived_at` is null for the former."""
+    keys = union_all([members.select(*spec.keys), arrivals.select(*spec.keys, ARRIVED_AT)])
+    since = F.when(F.bool_and(F.isnotnull(ARRIVED_AT)), F.min(ARRIVED_AT))
+    return keys.groupBy(*spec.keys).agg(since.alias(ARRIVED_AT))
+
+
+def early_rows(staged: DataFrame, known: DataFrame, spec: Dimension) -> DataFrame:
+    """The staged facts that name a member which, by `known_since`, their batch does not know."""
+    known = known.withColumn("_known", F.lit(True))
+    timed = lookup(staged.where(none_null(spec.keys)), known, spec.keys)
+    is_early = F.isnull("_known") | (F.col(ARRIVED_AT) > F.col(LOADED_AT))
+    return timed.where(is_early).select(*staged.columns)
 
 
 def placeholder_columns(spec: Type2Dimension) -> Columns:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.relational import lookup, union_all
-from starkeep.session import new_folder
+from starkeep.session import checkpointed
+from starkeep.sources.scratch import scratch_tables
 
 # An identifier held by more members than this is a placeholder, and says nothing about identity.
 MOST_HOLDERS = 10
@@ -50,17 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of the
     longest chain. Each pass is written out, which also resets Spark's size estimates.
     """
-    spark = links.sparkSession
-    folder = new_folder(spark, "components")
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where("high != low").distinct()
-    for number in count():
-        edges.write.parquet(f"{folder}/pass-{number}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/pass-{number}")
-        if _only_stars(edges):
-            break
-        edges = _small_star(_large_star(edges))
+    with scratch_tables(links.sparkSession) as keep:
+        edges = keep(edges.where("high != low").distinct())
+        while not _only_stars(edges):
+            edges = keep(_small_star(_large_star(edges)))
+        edges = checkpointed(edges)
     centres = edges.select("low").distinct().withColumn("high", F.col("low"))
     return edges.unionByName(centres).toDF("node", "smallest")
 
@@ -104,9 +100,9 @@ def near_duplicates(rows: DataFrame, member: str, text: str, within: Sequence[st
     tile by tile, spread over all tasks.
     """
     spelling = [*within, text]
-    rows = rows.select(member, *spelling).dropna()
+    rows = checkpointed(rows.select(member, *spelling).dropna())
     groups = rows.groupBy(*spelling).agg(F.min(member).alias("group"), F.count("*").alias("size"))
-    groups = groups.withColumn("tiles", F.ceil(F.col("size") / _TILE_MEMBERS))
+    groups = checkpointed(groups.withColumn("tiles", F.ceil(F.col("size") / _TILE_MEMBERS)))
     tile = F.pmod(F.xxhash64(member), F.col("tiles")).alias("tile")
     members = lookup(rows, groups, spelling, "inner").select("group", tile, member, *within)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.session import checkpointed
+from starkeep.sources.scratch import Keep
 
 # `monotonically_increasing_id` is the partition number followed by 33 bits of row number.
 _RANGE = "int(shiftright(_place, 33))"
@@ -32,17 +33,18 @@ def assign_keys(
     order_by: Sequence[Column | str],
     after: int = 0,
     where: str = "true",
+    keep: Keep = checkpointed,
 ) -> Keyed:
     """Number `rows` in ascending order, nulls first, from `after + 1` and without gaps.
 
-    Rows that fail the SQL condition `where` keep the key they have, if any. The result is
-    checkpointed, and in the order of the new keys.
+    Rows that fail the SQL condition `where` keep the key they have, if any. The sorted rows are
+    stored with `keep`; from a checkpoint, they come in the order of the new keys.
 
     Spark sorts the rows into ranges, and each range numbers its own rows; only one count per
     range is collected, to tell where each starts. Equal rows are ranged by the partition they
     come from, so that a huge set of copies is spread over many ranges too.
     """
-    ranged = checkpointed(
+    ranged = keep(
         rows.selectExpr("*", f"({where}) IS NOT TRUE AS _skip", "spark_partition_id() AS _origin")
         .orderBy("_skip", *order_by, "_origin")
         .selectExpr("*", "IF(_skip, NULL, monotonically_increasing_id()) AS _place")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.compare import none_null
 from starkeep.spec import quoted
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +19,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """`union_all`, led by a column `label` that names the part each row comes from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -32,8 +37,8 @@ def lookup(
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. An aggregate on the same key
     before or after a plain join silently defeats it. A null-safe condition is partitioned by
-    expressions of its own, so the split is always possible. Spark still broadcasts `table`
-    when it finds it small.
+    expressions of its own, so the split stays possible; only two lookups in a row on the same key
+    share theirs, and should be made one. Spark still broadcasts `table` when it finds it small.
     """
     if not nulls_match:
         table = table.where(none_null(on))
@@ -45,12 +50,15 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a table of a few fixed-width columns, and have it broadcast only if it is small.
+    """Measure a table of flat columns; have it broadcast if it is small, and merge-joined if not.
 
-    Left to itself, Spark shuffles the large side of a join before it learns that an aggregated
-    side is small.
+    Spark cannot size a derived table beforehand. It would shuffle the large side of the join
+    before it learns that this one is small, or broadcast that side after an explosion.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in texts)
+    (size,) = rows.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns))))).first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows.hint("merge")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

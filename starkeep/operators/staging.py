@@ -44,6 +44,10 @@ def batch_at(staged: DataFrame, *times: datetime) -> DataFrame:
     return staged.where(F.col(LOADED_AT).isin([timestamp(loaded_at) for loaded_at in times]))
 
 
+def oldest_batch(staged: DataFrame) -> DataFrame:
+    return batch_at(staged, *load_times(staged)[:1])
+
+
 def batches(staged: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
     """Each batch with its load time, oldest first."""
     for loaded_at in load_times(staged):

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from starkeep.functions.compare import replaced_from, state
 from starkeep.operators.keys import Keyed, assign_keys, largest_key
 from starkeep.operators.relational import union_all
+from starkeep.session import checkpointed
+from starkeep.sources.scratch import Keep
 from starkeep.spec import ACTION, CREATED_AT, INSERT, LOADED_AT, MODIFIED_AT, UPDATE, Type1Dimension
 
 
@@ -20,7 +22,8 @@ def merge(dimension: DataFrame, accepted: DataFrame, spec: Type1Dimension) -> Da
     """The dimension after all batches of `accepted`. An empty dimension is seeded."""
     changes = find_changes(dimension, accepted, spec)
     if spec.surrogate_key:
-        changes = key_changes(changes, spec, largest_key(dimension, spec.surrogate_key)).rows
+        after = largest_key(dimension, spec.surrogate_key)
+        changes = key_changes(changes, spec, after, checkpointed).rows
     return apply_changes(dimension, changes, spec)
 
 
@@ -53,10 +56,10 @@ def find_changes(dimension: DataFrame, accepted: DataFrame, spec: Type1Dimension
     return changes.withColumns({ACTION: action, **old_values}).drop("_before", "_stored")
 
 
-def key_changes(changes: DataFrame, spec: Type1Dimension, after: int) -> Keyed:
+def key_changes(changes: DataFrame, spec: Type1Dimension, after: int, keep: Keep) -> Keyed:
     """Give new members surrogate keys, by batch and then by business key."""
-    is_new = "is_last AND inserted_at IS NOT NULL"
-    return assign_keys(changes, spec.surrogate_key, ["inserted_at", *spec.keys], after, is_new)
+    order, is_new = ["inserted_at", *spec.keys], "is_last AND inserted_at IS NOT NULL"
+    return assign_keys(changes, spec.surrogate_key, order, after, is_new, keep)
 
 
 def apply_changes(dimension: DataFrame, changes: DataFrame, spec: Type1Dimension) -> DataFrame:

@@ -16,6 +16,8 @@ from starkeep.functions.compare import replaced_from, state
 from starkeep.functions.dates import day_of, ending, is_current
 from starkeep.operators.keys import Keyed, assign_keys, largest_key
 from starkeep.operators.relational import lookup, union_all
+from starkeep.session import checkpointed
+from starkeep.sources.scratch import Keep
 from starkeep.spec import ACTION, INSERT, IS_CURRENT, LOADED_AT, START_DATE, UPDATE, Type2Dimension
 
 # A staged row that equals one current version of its member closes the others and opens none.
@@ -26,8 +28,8 @@ _OPENS_A_VERSION = f"{ACTION} != '{EXPIRE}'"
 
 def merge(dimension: DataFrame, accepted: DataFrame, spec: Type2Dimension) -> DataFrame:
     """The dimension after all batches of `accepted`. On an empty one, this is the initial load."""
-    changes = find_changes(dimension, accepted, spec)
-    changes = key_changes(changes, spec, largest_key(dimension, spec.surrogate_key)).rows
+    after = largest_key(dimension, spec.surrogate_key)
+    changes = key_changes(find_changes(dimension, accepted, spec), spec, after, checkpointed).rows
     return overwrite_untracked(apply_changes(dimension, changes, spec), accepted, spec)
 
 
@@ -72,10 +74,10 @@ def find_changes(dimension: DataFrame, accepted: DataFrame, spec: Type2Dimension
     )
 
 
-def key_changes(changes: DataFrame, spec: Type2Dimension, after: int) -> Keyed:
+def key_changes(changes: DataFrame, spec: Type2Dimension, after: int, keep: Keep) -> Keyed:
     """Give new versions surrogate keys: by batch, new members before successors, then by key."""
     order = [LOADED_AT, F.expr(f"{ACTION} = '{UPDATE}'"), *spec.keys]
-    return assign_keys(changes, spec.surrogate_key, order, after, _OPENS_A_VERSION)
+    return assign_keys(changes, spec.surrogate_key, order, after, _OPENS_A_VERSION, keep)
 
 
 def apply_changes(dimension: DataFrame, changes: DataFrame, spec: Type2Dimension) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.relational import greatest_per_key
 from starkeep.operators.sequences import Sequences
-from starkeep.spec import IS_CURRENT, Fact, Type2Dimension
+from starkeep.spec import IS_CURRENT, Dimension, Fact, Type2Dimension
 
 
 def current_rows(dimension: DataFrame) -> DataFrame:
@@ -18,6 +18,11 @@ def current_rows(dimension: DataFrame) -> DataFrame:
     return dimension.where(IS_CURRENT)
 
 
+def standing_rows(dimension: DataFrame, spec: Dimension) -> DataFrame:
+    """The rows that a new fact can be bound to: all of Type 1, and the current ones of Type 2."""
+    return current_rows(dimension) if isinstance(spec, Type2Dimension) else dimension
+
+
 def current_members(dimension: DataFrame, spec: Type2Dimension, *columns: str) -> DataFrame:
     """Keys and `columns` of one current version per member: of several, the highest key."""
     current = current_rows(dimension).select(*spec.keys, spec.surrogate_key, *columns)

@@ -12,11 +12,19 @@ from starkeep.jobs.dimensions import load_backlog, load_dimension
 from starkeep.operators import staging, type1
 from starkeep.plans.inputs import open_tables, read_table, working_warehouse
 from starkeep.retail import AUDITED_CUSTOMERS, AUDITED_PRODUCTS, CLEANED_PRODUCTS, PRODUCTS
+from starkeep.sources.warehouse import empty_table
 from starkeep.spec import ACTION, LOADED_AT
 
 log = logging.getLogger(__name__)
 
 
+def scd1_product_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited product dimension that the oldest batch's sound rows seed, keyed from 1."""
+    spec = AUDITED_PRODUCTS
+    batch = staging.oldest_batch(read_table(spark, data_dir, "stg_products"))
+    return type1.merge(empty_table(spark, spec.columns), staging.accepted_rows(batch, spec), spec)
+
+
 def scd1_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each product batch as one transaction; returns the final dimension.
 

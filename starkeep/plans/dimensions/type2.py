@@ -12,7 +12,7 @@ from starkeep.operators import staging, type2
 from starkeep.plans.dimensions.views import register_customer_views, register_product_view
 from starkeep.plans.inputs import open_tables, read_table, working_warehouse
 from starkeep.retail import CUSTOMER_HISTORY, CUSTOMERS, PRODUCT_HISTORY, STORES
-from starkeep.sources.warehouse import Warehouse
+from starkeep.sources.warehouse import Warehouse, empty_table
 from starkeep.spec import Type2Dimension, money, text
 
 CUSTOMERS_BY_CITY = replace(
@@ -30,6 +30,13 @@ PRODUCT_HISTORY_WITH_SUPPLIER = replace(
 )
 
 
+def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product history after its first batch: one open version per product, keyed from 1."""
+    spec = PRODUCT_HISTORY
+    batch = staging.oldest_batch(read_table(spark, data_dir, "stg_products"))
+    return type2.merge(empty_table(spark, spec.columns), staging.accepted_rows(batch, spec), spec)
+
+
 def scd2_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a customer history from nothing; a version ends the day before its successor."""
     history = _load_each_batch(working_warehouse(spark, data_dir), data_dir, CUSTOMER_HISTORY)

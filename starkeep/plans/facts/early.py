@@ -16,14 +16,13 @@ from starkeep.jobs.early import (
     placeholders_table,
 )
 from starkeep.operators import staging
-from starkeep.operators.early import ARRIVED_AT, EARLY_ROWS, first_arrivals
-from starkeep.operators.relational import union_all
-from starkeep.operators.views import current_rows
+from starkeep.operators.early import ARRIVED_AT, EARLY_ROWS, first_arrivals, known_since
+from starkeep.operators.views import standing_rows
 from starkeep.plans.inputs import open_tables, working_warehouse
 from starkeep.retail import CUSTOMERS, SALES
 from starkeep.session import run_together
 from starkeep.sources.warehouse import Snapshot
-from starkeep.spec import TIMESTAMP, Dimension, Type2Dimension
+from starkeep.spec import TIMESTAMP, Dimension
 
 
 def fact_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +58,5 @@ def fact_reject_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _known_ids(tables: Snapshot, spec: Dimension) -> DataFrame:
     """Every id that a sale can be bound to at some time; `arrived_at` is null if from the start."""
-    dimension = tables.read(spec.table)
-    standing = current_rows(dimension) if isinstance(spec, Type2Dimension) else dimension
-    arrivals = first_arrivals(tables.read(spec.staging_table), spec).select(*spec.keys, ARRIVED_AT)
-    since = F.when(F.bool_and(F.col(ARRIVED_AT).isNotNull()), F.min(ARRIVED_AT))
-    ids = union_all([standing.select(*spec.keys), arrivals])
-    return ids.groupBy(*spec.keys).agg(since.alias(ARRIVED_AT))
+    standing = standing_rows(tables.read(spec.table), spec)
+    return known_since(standing, first_arrivals(tables.read(spec.staging_table), spec), spec)

@@ -21,7 +21,7 @@ from starkeep.jobs.tables import read_dimensions
 from starkeep.operators import staging
 from starkeep.operators.facts import ACCEPTED, AMOUNT_OVERFLOW, bind_as_of, bind_current
 from starkeep.operators.keys import assign_keys, largest_key
-from starkeep.operators.relational import union_all
+from starkeep.operators.relational import labelled, union_all
 from starkeep.plans.inputs import STAR_DIMENSIONS, open_tables, read_table, working_warehouse
 from starkeep.retail import CUSTOMERS, PRODUCT_HISTORY, SALES, STORES
 from starkeep.spec import LOADED_AT, TIMESTAMP, Summary
@@ -109,7 +109,7 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_rows": after.read_added(SALES.table, before).select(LOADED_AT, SALES.amount),
         "rejected_rows": after.read(SALES.rejects_table).select(LOADED_AT),
     }
-    rows = union_all(rows.withColumn("place", F.lit(place)) for place, rows in places.items())
+    rows = labelled(places, "place")
     return rows.groupBy(LOADED_AT).agg(
         *(F.count_if(F.col("place") == place).alias(place) for place in places),
         total(SALES.amount, MONEY_SUM).alias(SALES.amount),

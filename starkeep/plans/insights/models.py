@@ -12,7 +12,7 @@ from starkeep.functions.money import MONEY_SUM
 from starkeep.functions.text import folded, match_form
 from starkeep.learning.categories import predict_labels
 from starkeep.learning.demand import forecast_daily, price_response
-from starkeep.learning.lapse import lapse_scores
+from starkeep.learning.lapse import score_lapses
 from starkeep.learning.segments import with_segments
 from starkeep.plans.inputs import open_tables, read_table
 from starkeep.plans.reports.sales import sales_by_category, sales_with
@@ -93,16 +93,9 @@ def learned_customer_lapse(
     and scores one half.
     """
     sales = sales_with(open_tables(spark, data_dir), customer=["customer_id", START_DATE])
-    days_after = F.datediff("sale_date", F.lit(cut_off))
-    outcomes = sales.groupBy("customer_id").agg(
-        F.count_if(days_after < 0).alias("prior_sales"),
-        (F.count_if(days_after.between(0, quiet_days - 1)) == 0).alias("lapsed"),
-    )
-    known_then = sales.where(F.col(START_DATE) < F.lit(cut_off))
-    purchases = known_then.select("customer_id", F.col("sale_date").alias("day"))
-    scores = lapse_scores(purchases, "customer_id", cut_off, quiet_days)
-    buyers = outcomes.where(F.col("prior_sales") > 0)
-    return buyers.join(scores, "customer_id", "left").fillna({"lapse_score": 0.5})
+    purchases = sales.withColumnRenamed("sale_date", "day")
+    known_then = F.col(START_DATE) < F.lit(cut_off)
+    return score_lapses(purchases, "customer_id", known_then, cut_off, quiet_days)
 
 
 def learned_customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starkeep.jobs.tables import read_dimensions
 from starkeep.operators import checks
-from starkeep.operators.relational import union_all
+from starkeep.operators.relational import labelled, union_all
+from starkeep.operators.views import standing_rows
 from starkeep.plans.inputs import open_tables, working_warehouse
-from starkeep.retail import SALES, STAGING_WIDTHS
+from starkeep.retail import PRODUCT_HISTORY, SALES, STAGING_WIDTHS
 from starkeep.session import run_together
 from starkeep.spec import LOADED_AT
 
@@ -21,9 +22,7 @@ STAGED_IDS = {spec.staging_table: spec.keys[0] for spec in SALES.dimensions.valu
 
 def by_table(findings: Mapping[str, DataFrame]) -> DataFrame:
     """The findings of several tables as one, led by `table_name`."""
-    return union_all(
-        rows.select(F.lit(table).alias("table_name"), "*") for table, rows in findings.items()
-    )
+    return labelled(findings, "table_name")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +50,22 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table({table: repeated(table) for table in STAGED_IDS})
 
 
+def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys that are stored twice, and business keys with more than one current row."""
+    tables = open_tables(spark, data_dir)
+
+    def repeated(rows: DataFrame, key: str) -> DataFrame:
+        found = checks.duplicate_keys(rows.select(F.col(key).alias("key_value")), ["key_value"])
+        return found.select(F.lit(key).alias("column_name"), "key_value", "row_count")
+
+    findings = {SALES.table: repeated(tables.read(SALES.table), SALES.surrogate_key)}
+    for spec in (*SALES.dimensions.values(), PRODUCT_HISTORY):
+        rows = tables.read(spec.table)
+        members = repeated(standing_rows(rows, spec), *spec.keys)
+        findings[spec.table] = union_all([repeated(rows, spec.surrogate_key), members])
+    return by_table(findings)
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer, product or store key of a fact that points at no dimension row."""
     tables = open_tables(spark, data_dir)

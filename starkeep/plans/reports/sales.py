@@ -11,6 +11,7 @@ from starkeep.functions.compare import none_null
 from starkeep.functions.dates import month_number, month_start
 from starkeep.functions.money import MONEY_SUM, WIDE_MONEY_SUM, total
 from starkeep.functions.text import folded
+from starkeep.operators.cubes import cube_with_members
 from starkeep.operators.relational import lookup
 from starkeep.operators.temporal import lookup_as_of
 from starkeep.operators.views import current_members, star_join
@@ -96,17 +97,14 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         product=[folded("category").alias("category")],
         store=[folded("city").alias("store_city")],
     )
-    return (
-        sales.where(F.col("sale_date").isNotNull())
-        .withColumn("sale_month", month_start("sale_date"))
-        .cube("sale_month", "category", "store_city")
-        .agg(
-            F.count("*").alias("sale_count"),
-            total("quantity").alias("units"),
-            total("total_amount", MONEY_SUM).alias("revenue"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
+    sales = sales.where("sale_date IS NOT NULL").withColumn("sale_month", month_start("sale_date"))
+    sums = {
+        "sale_count": (F.lit(1), "bigint"),
+        "units": (F.col("quantity"), "bigint"),
+        "revenue": (F.col("total_amount"), MONEY_SUM),
+    }
+    cube = cube_with_members(sales, ("sale_month", "category", "store_city"), sums, "customer_id")
+    return cube.withColumnRenamed("members", "customers")
 
 
 def top_products_by_store_city(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

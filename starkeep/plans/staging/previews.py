@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from starkeep.functions.compare import differs, state
 from starkeep.functions.dates import day_of, month_start
 from starkeep.functions.money import total
-from starkeep.operators import staging, type2
-from starkeep.operators.views import current_members
+from starkeep.operators import checks, staging, type2
+from starkeep.operators.relational import labelled
+from starkeep.operators.views import current_members, standing_rows
 from starkeep.plans.inputs import open_tables, read_table
-from starkeep.retail import AUDITED_PRODUCTS, CUSTOMERS
+from starkeep.retail import AUDITED_PRODUCTS, CUSTOMERS, SALES
 from starkeep.sources.catalog import register_view
-from starkeep.spec import ACTION, LOADED_AT, Compare
+from starkeep.spec import ACTION, LOADED_AT, Compare, Dimension
 
 # Candidate change tests, from the strictest to the most lenient: for text, and for the price.
 COMPARISON_RULES = {
@@ -32,6 +33,24 @@ def clean_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_view(staging.clean_text(staged), "stg_products_clean")
 
 
+def distinct_staged_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's different store rows, with how often the feed sent them."""
+    staged = read_table(spark, data_dir, "stg_stores")
+    return staged.groupBy(*staged.columns).agg(F.count("*").alias("times_sent"))
+
+
+def new_staged_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ids that the star has no current row for, and the first batch to name each."""
+    tables = open_tables(spark, data_dir)
+
+    def unknown(spec: Dimension) -> DataFrame:
+        staged = tables.read(spec.staging_table).groupBy(*spec.keys).agg(F.min(LOADED_AT))
+        known = standing_rows(tables.read(spec.table), spec).select(*spec.keys).distinct()
+        return checks.orphans(staged, known, spec.keys).toDF("business_id", "first_staged_at")
+
+    return labelled({spec.table: unknown(spec) for spec in SALES.dimensions.values()}, "table_name")
+
+
 def latest_staged_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest staged row; of several that disagree, always the same one."""
     latest = staging.latest_members(read_table(spark, data_dir, "stg_customers"), CUSTOMERS.keys)

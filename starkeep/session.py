@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A staged value that does not fit its declared type then fails the load instead of vanishing.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Long-running loads checkpoint with every batch; let Spark drop what is no longer in use.

@@ -36,7 +36,9 @@ def restore_deliveries(lines: DataFrame, folder: str) -> dict[datetime, str]:
     A large file is written in several parts, so that it needs no single task.
     """
     delivery = F.translate(F.col(LOADED_AT).cast("string"), " -:", "T").alias("delivery")
-    files = lines.select(delivery, FILE_NAME, RAW_TEXT).hint("rebalance", "delivery", FILE_NAME)
+    # Readers drop a byte order mark that opens a file; an empty line before it keeps it.
+    line = F.regexp_replace(RAW_TEXT, "^\ufeff", "\n\ufeff").alias(RAW_TEXT)
+    files = lines.select(delivery, FILE_NAME, line).hint("rebalance", "delivery", FILE_NAME)
     files.write.partitionBy("delivery", FILE_NAME).text(folder, lineSep="\n")
     return {
         datetime.fromisoformat(name.removeprefix("delivery=")): f"{folder}/{name}"

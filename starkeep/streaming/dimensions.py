@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.functions.compare import none_null
 from starkeep.jobs.dimensions import merge_into
 from starkeep.operators import changelog, staging
-from starkeep.operators.relational import broadcast_if_small, greatest_per_key, lookup
-from starkeep.session import checkpointed
+from starkeep.operators.relational import greatest_per_key, lookup
+from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load
 from starkeep.spec import LOADED_AT, REASON, Attribute, Dimension
 from starkeep.streaming.sink import start_load
@@ -62,15 +62,16 @@ def start_latest_wins(
 
     Ties go to the greatest row by `tie_break`. Stored rows without a load time lose to any other.
     """
+    order = [LOADED_AT, *tie_break]
 
     def apply(load: Load, rows: DataFrame) -> None:
         load.declare(table, dict(rows.dtypes))
         rows, stored = rows.where(none_null(keys)), load.read(table)
-        touched = _touched(rows, keys)
-        rivals = stored.join(touched, list(keys), "left_semi").unionByName(rows)
-        winners = greatest_per_key(rivals, keys, [LOADED_AT, *tie_break])
-        merged = stored.join(touched, list(keys), "left_anti").unionByName(winners)
-        load.replace(table, merged.select(*stored.columns))
+        with scratch_tables(load.spark) as keep:
+            arrived = keep(greatest_per_key(rows, keys, order))
+            rivals = stored.join(arrived, list(keys), "left_semi").unionByName(arrived)
+            untouched = stored.join(arrived, list(keys), "left_anti").select(*stored.columns)
+            load.replace(table, untouched.unionByName(greatest_per_key(rivals, keys, order)))
 
     return start_load(stream, table, location, apply, every)
 
@@ -92,16 +93,13 @@ def start_stay_history(
     records = f"{table}_records"
 
     def apply(load: Load, rows: DataFrame) -> None:
-        touched = _touched(load.append(records, rows), keys)
-        known = lookup(load.read(records), touched, keys, "left_semi")
-        stays = changelog.exact_stays(known, keys, attributes)
-        load.declare(table, dict(stays.dtypes))
-        load.replace(table, lookup(load.read(table), touched, keys, "left_anti").unionByName(stays))
+        with scratch_tables(load.spark) as keep:
+            touched = keep(load.append(records, rows).select(*keys).distinct())
+            known = lookup(load.read(records), touched, keys, "left_semi")
+            stays = changelog.exact_stays(known, keys, attributes)
+            load.declare(table, dict(stays.dtypes))
+            untouched = lookup(load.read(table), touched, keys, "left_anti")
+            load.replace(table, untouched.unionByName(stays))
 
     narrow = log.select(*keys, *changelog.LOG_ORDER, changelog.IS_DELETED, *names)
     return start_load(narrow, table, location, apply, every)
-
-
-def _touched(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys in a micro-batch. While they are few, the stored table is not shuffled."""
-    return broadcast_if_small(checkpointed(rows.select(*keys).distinct()))

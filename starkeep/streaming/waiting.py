@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.functions.compare import none_null
 from starkeep.functions.dates import timestamp
 from starkeep.operators.relational import lookup
+from starkeep.session import run_together
 from starkeep.sources.warehouse import Load, Partitioning
 from starkeep.spec import LOADED_AT, TIMESTAMP
 from starkeep.streaming.sink import combine, part, start_load
@@ -32,28 +33,37 @@ def start_await_members(
 ) -> StreamingQuery:
     """Keep every fact in `table` with `seen_at`: when its member was first staged near its time.
 
-    Near means at most `patience` before or after the fact's `loaded_at`. Members must arrive in
-    ascending `loaded_at`; how the two streams interleave does not matter. A fact waits until it
-    is matched or the member stream has passed its deadline, and is then never touched again.
+    Near means at most `patience` before or after the fact's `loaded_at`. Each stream must come in
+    ascending `loaded_at`; how the two interleave does not matter. A fact waits until it is matched
+    or the members have passed its deadline, and is then never touched again. Likewise, a sighting
+    of a member is kept only until the facts have passed it by.
 
     A stream-to-stream outer join would repeat a fact for each match, and withhold the unmatched
     ones for as long as a stream is quiet.
     """
-    sightings, within = f"{table}_sightings", F.lit(patience)
+    sightings = f"{table}_sightings"
 
     def apply(load: Load, rows: DataFrame) -> None:
-        seen = load.append(sightings, part(rows, "members").where(none_null(keys)).distinct())
-        (members_until,) = seen.agg(F.max(LOADED_AT)).first()
-
         arrived = part(rows, "facts")
+        staged = part(rows, "members").where(none_null(keys))
         load.declare(table, {**dict(arrived.dtypes), SEEN_AT: TIMESTAMP})
+        load.declare(sightings, dict(staged.dtypes))
         waiting = load.read(table, [_WAITING]).drop(SEEN_AT).unionByName(arrived)
-        matches = _first_sightings(waiting, load.read(sightings), keys, patience)
-        settled = F.col(SEEN_AT).isNotNull()
-        if members_until:
-            settled |= F.col(LOADED_AT) + within < timestamp(members_until)
-        filing = Partitioning("state", F.when(settled, "settled").otherwise(_WAITING))
-        load.rewrite(table, [_WAITING], lookup(waiting, matches, [*keys, LOADED_AT]), filing)
+        seen = load.read(sightings).unionByName(staged.distinct())
+
+        progress = rows.agg(F.max(f"facts.{LOADED_AT}"), F.max(f"members.{LOADED_AT}")).first()
+        passed_by_facts, passed_by_members = (
+            F.col(LOADED_AT) < timestamp(until - patience) if until else F.lit(False)
+            for until in progress
+        )
+        matches = _first_sightings(waiting, seen, keys, patience)
+        matched = lookup(waiting, matches, [*keys, LOADED_AT])
+        state = F.when(F.isnotnull(SEEN_AT) | passed_by_members, "settled").otherwise(_WAITING)
+        run_together(
+            load.spark,
+            lambda: load.rewrite(table, [_WAITING], matched, Partitioning("state", state)),
+            lambda: load.replace(sightings, seen.where(~passed_by_facts)),
+        )
 
     streams = combine({"facts": facts, "members": members.select(*keys, LOADED_AT)})
     return start_load(streams, table, location, apply, every)

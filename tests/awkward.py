@@ -182,7 +182,7 @@ class _Draw(random.Random):
         rows = []
         for feed in (SALES_FILES, PRODUCT_FILES):
             for name in ("007", f"{feed.name} 50%.csv", f"a/b={feed.name}", f"_{feed.name}"):
-                lines = [feed.header, "", " ", feed.header, "1,2\r3"]
+                lines = ["\ufeff" + feed.header, "", " ", feed.header, "1,2\r3"]
                 for _ in range(60):
                     fields = (self.rarely(odd, odd[0], 0.3) for odd in layouts[feed.name])
                     line = ",".join(fields)

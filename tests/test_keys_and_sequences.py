@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.sequences import HOT_KEY_SETTING, Sequences
+from starkeep.plans.dimensions.views import customer_version_history
 from tests.support import configured, in_order, table, tuples
 
 
@@ -37,6 +38,11 @@ def test_rows_that_need_no_key_keep_the_one_they_have(spark):
     assert (tuples(keyed.rows), keyed.last_key) == ([("a", 10), ("b", 4), ("c", 11)], 11)
 
 
+def test_a_version_listing_comes_out_in_its_own_order(spark, strained, awkward_dir):
+    listing = customer_version_history(spark, awkward_dir).collect()
+    assert [row.listing_position for row in listing] == list(range(1, 121))
+
+
 @pytest.mark.parametrize("hot_key_rows", [10, 10_000], ids=["sliced", "plain"])
 def test_sequences_agree_with_a_loop(spark, hot_key_rows):
     draw = random.Random(0)

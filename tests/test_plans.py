@@ -18,6 +18,8 @@ DEFINITIONS = {
 # Streams that keep in step with each other refresh the star just as the batch job does.
 DEFINITIONS["stream_star_refresh"] = DEFINITIONS["retail_star_refresh"]
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
@@ -29,6 +31,8 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[d
         with configured(session, STRAINED if tables == "awkward" else {}):
             result = PLANS[name](session, folders[tables])
             assert_matches_sql(result, DEFINITIONS[name], folders[tables])
+            executed = result._jdf.queryExecution().executedPlan().toString()
+            assert not [step for step in UNSCALABLE_STEPS if step in executed]
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])

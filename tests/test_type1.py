@@ -4,12 +4,13 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
-from starkeep import BatchRefused
+from starkeep import BatchRefused, load_dimension
 from starkeep.jobs.dimensions import LOAD_LOG
 from starkeep.retail import AUDITED_CUSTOMERS, AUDITED_PRODUCTS, CLEANED_PRODUCTS, PRODUCTS
 from tests.samples import ANIL, ANIL_NEW_EMAIL, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3, T4, load
-from tests.support import tuples
+from tests.support import table, tuples
 
 
 def product(key: int, price: str | None, name: str | None = "Kettle") -> tuple:
@@ -84,6 +85,14 @@ def test_a_refused_batch_changes_nothing_and_is_logged(warehouse, faulty, counts
     assert logged == [("committed", 0, 0, 0), ("rolled_back", *counts)]
 
 
+def test_a_price_beyond_its_declared_type_fails_the_load(spark, warehouse):
+    columns = {**AUDITED_PRODUCTS.member_columns, "price": "double"}
+    batch = table(spark, columns, [(1, "Pan", None, 1e8, None)])
+    with pytest.raises(ArithmeticException):
+        load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, T1)
+    assert warehouse.snapshot().tables == []
+
+
 def test_without_a_change_test_every_respelling_is_stored(warehouse):
     spec = replace(PRODUCTS, surrogate_key=None, audit=False)
     load(warehouse, spec, T1, (1, "Pan", None, None), (2, "Pot", None, None))
