@@ -10,7 +10,8 @@ from datetime import UTC, datetime
 
 from starkeep import retail
 from starkeep.errors import LoadError
-from starkeep.jobs.dimensions import load_dimension
+from starkeep.jobs.dimensions import load_backlog, load_dimension
+from starkeep.jobs.facts import load_fact_backlog
 from starkeep.jobs.ingest import ingest_files, reload_staging
 from starkeep.jobs.star import refresh_star, set_up_star
 from starkeep.plans.index import all_plans
@@ -67,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load-dimension", _load_dimension, stored, timed)
     load.add_argument("dimension", choices=DIMENSIONS)
-    load.add_argument("batch", help="a Parquet file or folder")
+    load.add_argument("batch", nargs="?", help="Parquet data (default: what has been ingested)")
+
+    command("load-sales", _load_sales, stored)
 
     refresh = command("refresh-star", _refresh_star, stored, timed)
     refresh.add_argument("batch", help="a folder with any of the four stg_*.parquet tables")
@@ -83,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_plan)
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet")
+    run.add_argument("--warehouse", help="where a plan that loads tables works, or resumes")
     run.add_argument("--output", help="write the result to this new folder instead of showing it")
     return parser
 
@@ -93,14 +97,26 @@ def _set_up(options: argparse.Namespace) -> None:
 
 
 def _load_dimension(options: argparse.Namespace) -> None:
-    """Merge one batch into a Type 1 or Type 2 dimension."""
-    batch, spec = build_session().read.parquet(options.batch), DIMENSIONS[options.dimension]
-    report = load_dimension(batch, spec, options.warehouse, options.loaded_at)
+    """Merge a batch into a Type 1 or Type 2 dimension."""
+    spark, spec = build_session(), DIMENSIONS[options.dimension]
+    if options.batch:
+        batch = spark.read.parquet(options.batch)
+        report = load_dimension(batch, spec, options.warehouse, options.loaded_at)
+    else:
+        ingested = Warehouse(spark, options.warehouse).read(spec.staging_table)
+        report = load_backlog(ingested, spec, options.warehouse)
+        report.raise_if_refused()
     _print_outcome(not report.repeated)
     for action, members in sorted(report.action_counts().items()):
         print(f"{action}\t{members}")
 
 
+def _load_sales(options: argparse.Namespace) -> None:
+    """Append the ingested sales batches that are not loaded yet to the fact."""
+    ingested = Warehouse(build_session(), options.warehouse).read(retail.SALES.staging_table)
+    _print_outcome(load_fact_backlog(ingested, retail.SALES, options.warehouse))
+
+
 def _refresh_star(options: argparse.Namespace) -> None:
     """Load one batch into the star's dimensions and its fact."""
     spark = build_session()
@@ -138,7 +154,11 @@ def _list_plans(_options: argparse.Namespace) -> None:
 
 def _run_plan(options: argparse.Namespace) -> None:
     """Run a ready-made job or report; its input is not changed."""
-    result = all_plans()[options.plan](build_session(), options.data_dir)
+    plan = all_plans()[options.plan]
+    where = {"location": options.warehouse} if options.warehouse else {}
+    if where.keys() - inspect.signature(plan).parameters.keys():
+        sys.exit(f"{options.plan} takes no --warehouse")
+    result = plan(build_session(), options.data_dir, **where)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 
 class LoadError(Exception):
     """A load was given up before it published anything."""
@@ -12,10 +10,6 @@ class LoadError(Exception):
 class BatchRefused(LoadError):
     """A batch has null keys, repeated keys or over-long text, and its dimension allows none."""
 
-    def __init__(self, message: str, log_entries: DataFrame) -> None:
-        super().__init__(message)
-        self.log_entries = log_entries
-
 
 class BatchOutOfOrder(LoadError):
     """A batch is older than one that its dimension has already taken in."""

@@ -1,7 +1,7 @@
 """Loading staged batches into a stored dimension of either type.
 
 Beside the dimension, a load appends to `<table>_changes`, its audit trail, and to
-`<table>_quarantine`, or to `load_log` if the dimension refuses faulty batches.
+`<table>_quarantine`, or to `<table>_load_log` if the dimension refuses faulty batches.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starkeep.errors import BatchOutOfOrder, BatchRefused
@@ -31,9 +31,7 @@ from starkeep.spec import (
     Type2Dimension,
 )
 
-LOAD_LOG = "load_log"
 LOAD_LOG_COLUMNS = {
-    "table_name": "string",
     LOADED_AT: TIMESTAMP,
     "staged_rows": "bigint",
     "null_id_rows": "bigint",
@@ -45,17 +43,23 @@ LOAD_LOG_COLUMNS = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The stored `changes` of a load, which are absent if its batch had been loaded before."""
+    """The logged `changes`, if a batch was merged, and the log entries of `refused` ones."""
 
     changes: DataFrame | None = None
+    refused: Sequence[Row] = ()
 
     @property
     def repeated(self) -> bool:
-        return self.changes is None
+        """Whether there was nothing to do, because all of it had been loaded before."""
+        return self.changes is None and not self.refused
 
     def action_counts(self) -> dict[str, int]:
         """How many members each action affected; empty if the load changed nothing."""
-        return {} if self.repeated else dict(self.changes.groupBy(ACTION).count().collect())
+        return {} if self.changes is None else dict(self.changes.groupBy(ACTION).count().collect())
+
+    def raise_if_refused(self) -> None:
+        for entry in self.refused:
+            raise BatchRefused(", ".join(f"{name}={entry[name]}" for name in LOAD_LOG_COLUMNS))
 
 
 def load_dimension(
@@ -72,25 +76,20 @@ def load_dimension(
             return LoadReport()
         load.declare(spec.table, spec.columns)
         staged = stage(load, batch, spec, loaded_at)
-    try:
-        with warehouse.begin() as load:
-            return merge_into(load, staged, spec, [loaded_at])
-    except BatchRefused as refusal:
-        with warehouse.begin() as load:
-            load.append(LOAD_LOG, refusal.log_entries)
-        raise
+    with warehouse.begin() as load:
+        report = merge_into(load, staged, spec, [loaded_at])
+    report.raise_if_refused()
+    return report
 
 
 def load_backlog(staged: DataFrame, spec: Dimension, location: str) -> LoadReport:
     """Merge all batches of `staged` that are not loaded yet, in one pass over the dimension.
 
-    The result is that of loading them one by one, but only the final state is published.
+    The result is that of loading them one by one, but only the final state is published. Refused
+    batches are reported, and do not hold up the others.
     """
     with Warehouse(staged.sparkSession, location).begin() as load:
-        load.declare(spec.table, spec.columns)
-        pending = sorted(set(staging.load_times(staged)) - set(load.batches(spec.table)))
-        if not pending:
-            return LoadReport()
+        pending = load.new_batches(spec.table, staging.load_times(staged))
         return merge_into(load, staging.batch_at(staged, *pending), spec, pending)
 
 
@@ -103,53 +102,64 @@ def load_snapshot(
             return LoadReport()
         staged = stage(load, snapshot, spec, loaded_at)
         report = merge_into(load, staged, spec, [loaded_at])
-        current = load.read(spec.table, [CURRENT])
-        remaining = type2.retire_absent(current, staged, spec, as_utc(loaded_at).date())
-        load.rewrite(spec.table, [CURRENT], remaining, by_standing())
-        return report
+        if not report.refused:
+            current = load.read(spec.table, [CURRENT])
+            remaining = type2.retire_absent(current, staged, spec, as_utc(loaded_at).date())
+            load.rewrite(spec.table, [CURRENT], remaining, by_standing())
+    report.raise_if_refused()
+    return report
 
 
 def merge_into(
     load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
 ) -> LoadReport:
-    """Check and merge the batches in `staged` as part of `load`, without publishing."""
+    """Check and merge `staged`, which holds the batches of `load_times`, as part of `load`."""
     load.declare(spec.table, spec.columns)
+    if not load_times:
+        return LoadReport()
     staged = staging.conform(staged, spec.staging_columns)
     if spec.clean_text:
         staged = staging.clean_text(staged)
-    if spec.on_fault is OnFault.REFUSE:
-        _validate(load, staged, spec)
-    _record_in_order(load, spec, load_times)
+    merge = _merge_sound_batches if spec.on_fault is OnFault.REFUSE else _merge_sound_members
+    return merge(load, staged, spec, [as_utc(loaded_at) for loaded_at in load_times])
 
-    if spec.on_fault is OnFault.REFUSE:
-        return _merge(load, staged, spec)
-    report, _ = run_together(
+
+def _merge_sound_members(
+    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+) -> LoadReport:
+    _record_in_order(load, spec, load_times)
+    changes, _ = run_together(
         load.spark,
         lambda: _merge(load, staging.accepted_rows(staged, spec), spec),
         lambda: load.append(spec.quarantine_table, staging.quarantined_rows(staged, spec)),
     )
-    return report
+    return LoadReport(changes)
 
 
-def _validate(load: Load, staged: DataFrame, spec: Dimension) -> None:
-    """Log every batch with its faults, and refuse the load if any has one."""
+def _merge_sound_batches(
+    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+) -> LoadReport:
     outcome = F.expr("IF(sound, 'committed', 'rolled_back')")
-    faults = staging.batch_faults(staged, spec)
-    entries = faults.withColumns({"table_name": F.lit(spec.table), "outcome": outcome})
-    refused = load.append(LOAD_LOG, entries.select(*LOAD_LOG_COLUMNS))
-    refused = refused.where("outcome = 'rolled_back'")
-    if entry := refused.first():
-        raise BatchRefused(", ".join(f"{name}={entry[name]}" for name in LOAD_LOG_COLUMNS), refused)
+    entries = staging.batch_faults(staged, spec).withColumn("outcome", outcome)
+    entries = load.append(spec.log_table, entries.select(*LOAD_LOG_COLUMNS))
+    refused = entries.where("outcome = 'rolled_back'").collect()
+    sound = sorted(set(load_times) - {entry[LOADED_AT] for entry in refused})
+    if not sound:
+        return LoadReport(refused=refused)
+    _record_in_order(load, spec, sound)
+    accepted = staging.batch_at(staged, *sound) if refused else staged
+    return LoadReport(_merge(load, accepted, spec), refused)
 
 
 def _record_in_order(load: Load, spec: Dimension, load_times: Sequence[datetime]) -> None:
-    oldest, loaded = min(map(as_utc, load_times)), load.batches(spec.table)
+    oldest, loaded = min(load_times), load.batches(spec.table)
     if loaded and oldest <= loaded[-1]:
         raise BatchOutOfOrder(f"{spec.table} stands at {loaded[-1]} and cannot go back to {oldest}")
     load.record_batches(spec.table, load_times)
 
 
-def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> LoadReport:
+def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> DataFrame:
+    """Find the changes, key them, and then log and apply them; returns them as logged."""
     operators = type1 if isinstance(spec, Type1Dimension) else type2
     changes = operators.find_changes(load.read(spec.table, [CURRENT]), accepted, spec)
     with scratch_tables(load.spark) as keep:
@@ -162,14 +172,12 @@ def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> LoadReport:
             changes = keep(changes)
             any_change = not changes.isEmpty()
 
-        def apply() -> None:
-            if isinstance(spec, Type2Dimension) and spec.overwritten:
-                _apply_to_all_versions(load, changes, accepted, spec)
-            elif any_change:
-                _apply_to_current_rows(load, changes, spec)
-
-        log = partial(load.append, spec.changes_table, changes)
-        return LoadReport(run_together(load.spark, log, apply)[0])
+        writes = [partial(load.append, spec.changes_table, changes)]
+        if isinstance(spec, Type2Dimension) and spec.overwritten:
+            writes.append(partial(_apply_to_all_versions, load, changes, accepted, spec))
+        elif any_change:
+            writes.append(partial(_apply_to_current_rows, load, changes, spec))
+        return run_together(load.spark, *writes)[0]
 
 
 def _apply_to_current_rows(load: Load, changes: DataFrame, spec: Dimension) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import timestamp
-from starkeep.jobs.tables import CURRENT, by_standing, last_key, set_last_key
+from starkeep.jobs.tables import CURRENT, WAITING, by_standing, by_waiting, last_key, set_last_key
 from starkeep.operators import early, staging
 from starkeep.operators.relational import lookup
 from starkeep.session import checkpointed, run_together
@@ -18,8 +18,6 @@ from starkeep.spec import TIMESTAMP, Dimension, Fact
 
 RELEASED_AT = "released_at"
 
-_WAITING = "waiting"
-
 
 def held_table(fact: Fact) -> str:
     return f"{fact.staging_table}_held"
@@ -33,6 +31,10 @@ def placeholders_table(spec: Dimension) -> str:
     return f"{spec.table}_placeholders"
 
 
+def by_completion() -> Partitioning:
+    return by_waiting(settled=F.isnotnull(early.COMPLETED_AT))
+
+
 def hold_until_known(
     batch: DataFrame, known: Mapping[str, DataFrame], fact: Fact, location: str, loaded_at: datetime
 ) -> DataFrame:
@@ -47,11 +49,11 @@ def hold_until_known(
     with Warehouse(batch.sparkSession, location).begin() as load:
         if not load.has_batch(table, loaded_at):
             load.declare(table, {**fact.staging_columns, RELEASED_AT: TIMESTAMP})
-            waiting = early.mark_ready(load.read(table, [_WAITING]).drop(RELEASED_AT), fact, known)
+            waiting = early.mark_ready(load.read(table, [WAITING]).drop(RELEASED_AT), fact, known)
             held = waiting.unionByName(batch.where(~ready))
             held = held.withColumn(RELEASED_AT, F.when(ready, timestamp(loaded_at)))
-            state = F.when(F.col(RELEASED_AT).isNull(), _WAITING).otherwise("released")
-            load.rewrite(table, [_WAITING], held.drop(early.READY), Partitioning("state", state))
+            filing = by_waiting(settled=F.isnotnull(RELEASED_AT))
+            load.rewrite(table, [WAITING], held.drop(early.READY), filing)
             load.record_batches(table, [loaded_at])
         released = load.read(table).where(F.col(RELEASED_AT) == timestamp(loaded_at))
     return batch.where(ready).drop(early.READY).unionByName(released.drop(RELEASED_AT))
@@ -68,10 +70,10 @@ def infer_members(
     spec = fact.dimensions[role]
     register, bound = placeholders_table(spec), early_table(fact, role)
     with Warehouse(staged_facts.sparkSession, location).begin() as load:
-        new_batches = sorted(set(staging.load_times(staged_facts)) - set(load.batches(bound)))
+        new_batches = load.new_batches(bound, staging.load_times(staged_facts))
         load.record_batches(bound, new_batches)
         load.declare(register, early.placeholder_columns(spec))
-        pending, after = load.read(register, [_WAITING]), last_key(load, spec)
+        pending, after = load.read(register, [WAITING]), last_key(load, spec)
 
         real = load.read(spec.table).join(pending, spec.surrogate_key, "left_anti")
         arrivals = early.first_arrivals(staging.conform(staged_members, spec.staging_columns), spec)
@@ -80,8 +82,7 @@ def infer_members(
         members, last = early.placeholders(rows, pending, arrivals, spec, after)
         set_last_key(load, spec, last)
 
-        state = F.when(F.col(early.COMPLETED_AT).isNull(), _WAITING).otherwise("completed")
-        members = load.rewrite(register, [_WAITING], members, Partitioning("state", state))
+        members = load.rewrite(register, [WAITING], members, by_completion())
         versions = early.with_placeholders(load.read(spec.table, [CURRENT]), members, spec, after)
         keys = members.select(*spec.keys, spec.surrogate_key)
         run_together(

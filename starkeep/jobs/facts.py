@@ -45,19 +45,20 @@ def load_facts(
 
 def load_fact_backlog(
     staged: DataFrame, fact: Fact, location: str, bind: Binder = bind_current
-) -> DataFrame:
-    """Append all batches of `staged` that are not loaded yet in one pass; returns the new facts."""
+) -> bool:
+    """Append all batches of `staged` not loaded yet in one pass; false if there is none."""
     with Warehouse(staged.sparkSession, location).begin() as load:
-        pending = sorted(set(staging.load_times(staged)) - set(load.batches(fact.table)))
-        load.record_batches(fact.table, pending)
-        rows = staging.conform(staging.batch_at(staged, *pending), fact.staging_columns)
-        return append_into(load, rows, fact, bind)
+        pending = load.new_batches(fact.table, staging.load_times(staged))
+        load.declare(fact.table, fact.columns)
+        if pending:
+            rows = staging.conform(staging.batch_at(staged, *pending), fact.staging_columns)
+            append_into(load, rows, fact, bind)
+            load.record_batches(fact.table, pending)
+        return bool(pending)
 
 
-def append_into(
-    load: Load, staged: DataFrame, fact: Fact, bind: Binder = bind_current
-) -> DataFrame:
-    """Append facts and rejects as part of `load`, and return the new facts as stored.
+def append_into(load: Load, staged: DataFrame, fact: Fact, bind: Binder = bind_current) -> None:
+    """Append facts and rejects as part of `load`, and check the new facts' foreign keys.
 
     New facts are numbered by batch and date, which also clusters their files by date.
     """
@@ -75,7 +76,7 @@ def append_into(
             orphans = broken_foreign_keys(facts, fact, dimensions)
             return dict(orphans.groupBy("column_name").count().collect())
 
-        stored, _, broken = run_together(
+        *_, broken = run_together(
             load.spark,
             lambda: load.append(fact.table, facts, _filing(fact)),
             lambda: load.append(fact.rejects_table, rejects),
@@ -83,7 +84,6 @@ def append_into(
         )
     if broken:
         raise BrokenForeignKey(f"New rows of {fact.table} point at nothing: {broken}")
-    return stored
 
 
 def refile_facts(spark: SparkSession, fact: Fact, location: str) -> None:

@@ -11,7 +11,8 @@ from starkeep.functions.dates import timestamp
 from starkeep.operators.lines import parse_lines
 from starkeep.operators.relational import lookup
 from starkeep.session import run_together
-from starkeep.sources.landing import FILE_NAME, RAW_TEXT, read_delivery
+from starkeep.sources.files import Files
+from starkeep.sources.landing import FILE_NAME, RAW_TEXT, delivered_files, delivered_lines
 from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.sources.warehouse import Warehouse
 from starkeep.spec import LOADED_AT, REASON, TIMESTAMP, Feed
@@ -26,7 +27,7 @@ def reload_staging(
     with Warehouse(spark, location).begin() as load, scratch_tables(spark) as keep:
         if load.has_batch(feed.staging_table, loaded_at):
             return False
-        good, bad = _sort_lines(read_delivery(spark, delivery), feed, loaded_at, keep)
+        good, bad = _sort_lines(delivered_lines(spark, delivery), feed, loaded_at, keep)
         run_together(
             spark,
             lambda: load.replace(feed.staging_table, good.drop(FILE_NAME)),
@@ -41,20 +42,17 @@ def ingest_files(
 ) -> bool:
     """Append the files in `delivery` that are not yet ingested to staging; false if there are none.
 
-    A file is known by its name and load time, so a delivery may be ingested again after more
-    files have reached it.
+    A file is known by its folder and name, so a folder that keeps filling may be ingested again
+    and again, each time as a new batch.
     """
-    lines = read_delivery(spark, delivery)
-    files = lines.select(FILE_NAME).distinct().withColumn(LOADED_AT, timestamp(loaded_at))
+    origin = F.lit(Files(spark, delivery).qualified(delivery))
+    files = delivered_files(spark, delivery).withColumn("delivery", origin)
     with Warehouse(spark, location).begin() as load, scratch_tables(spark) as keep:
-        if load.has_batch(feed.staging_table, loaded_at):
-            ingested = load.read(feed.files_table)
-            files = keep(files.join(ingested, files.columns, "left_anti"))
-            if files.isEmpty():
-                return False
-            lines = lookup(lines, files, [FILE_NAME], "left_semi")
-        else:
-            load.record_batches(feed.staging_table, [loaded_at])
+        load.declare(feed.files_table, dict(files.dtypes))
+        files = keep(files.join(load.read(feed.files_table), files.columns, "left_anti"))
+        if files.isEmpty():
+            return False
+        lines = lookup(delivered_lines(spark, delivery), files, [FILE_NAME], "left_semi")
         good, bad = _sort_lines(lines, feed, loaded_at, keep)
         run_together(
             spark,

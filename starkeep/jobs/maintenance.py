@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.jobs.early import by_completion, placeholders_table
 from starkeep.jobs.facts import replace_facts
 from starkeep.jobs.tables import CURRENT, by_standing, last_key, set_last_key
 from starkeep.operators import changelog, history
@@ -52,12 +53,14 @@ def erase_members(
 
     Earlier states stay on disk until someone removes `Warehouse.unused_folders` of these tables.
     """
-    copies = [spec.staging_table, spec.changes_table, spec.quarantine_table]
-    copies += [archive_table(spec), listing_table(spec)]
+    plain = (spec.staging_table, spec.changes_table, spec.quarantine_table)
+    copies = dict.fromkeys([*plain, archive_table(spec), listing_table(spec)])
+    copies[placeholders_table(spec)] = by_completion()
     with Warehouse(members.sparkSession, location).begin() as load:
-        for table in sorted(set(copies) & set(load.tables)):
+        for table in sorted(copies.keys() & set(load.tables)):
             held = [name for name in columns if name in load.columns(table)]
-            load.replace(table, history.erase(load.read(table), members, spec, held).drop("erased"))
+            rows = history.erase(load.read(table), members, spec, held).drop("erased")
+            load.replace(table, rows, copies[table])
         erased = history.erase(load.read(spec.table), members, spec, columns)
         return _store(load, erased, spec, "erased")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starkeep.jobs.dimensions import merge_into
 from starkeep.jobs.facts import append_into
 from starkeep.jobs.tables import stage
+from starkeep.operators.staging import conform
 from starkeep.session import run_together
 from starkeep.sources.catalog import expose_tables
 from starkeep.sources.warehouse import Load, Warehouse
@@ -47,13 +48,15 @@ def refresh_star(
         new = [name for name in batch if not load.has_batch(specs[name].table, loaded_at)]
         declare_star(load, fact)
 
-        def take_in(spec: Dimension | Fact) -> None:
+        def load_members(spec: Dimension) -> None:
             staged = stage(load, batch[spec.staging_table], spec, loaded_at)
-            if spec is not fact:
-                merge_into(load, staged, spec, [loaded_at])
+            merge_into(load, staged, spec, [loaded_at]).raise_if_refused()
 
-        run_together(spark, *(partial(take_in, specs[name]) for name in new))
+        dimensions = [specs[name] for name in new if name != fact.staging_table]
+        run_together(spark, *(partial(load_members, spec) for spec in dimensions))
         if fact.staging_table in new:
-            append_into(load, load.read(fact.staging_table), fact)
+            # Facts are the bulk of a batch, so they are read where they are, not staged anew.
+            rows = conform(batch[fact.staging_table], fact.staging_columns, loaded_at)
+            append_into(load, rows, fact)
             load.record_batches(fact.table, [loaded_at])
         return bool(new)

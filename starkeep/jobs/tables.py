@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import month_start
@@ -14,6 +14,7 @@ from starkeep.sources.warehouse import Load, Partitioning, Snapshot
 from starkeep.spec import IS_CURRENT, Dimension, Fact
 
 CURRENT = "current"
+WAITING = "waiting"
 
 
 def by_standing() -> Partitioning:
@@ -21,6 +22,11 @@ def by_standing() -> Partitioning:
     return Partitioning("standing", F.expr(f"IF({IS_CURRENT}, '{CURRENT}', 'closed')"))
 
 
+def by_waiting(settled: Column) -> Partitioning:
+    """Rows that still wait for something apart from the `settled`, which are not touched again."""
+    return Partitioning("state", F.when(settled, "settled").otherwise(WAITING))
+
+
 def by_month(date: str, name: str = "month") -> Partitioning:
     """One folder per calendar month, and one for rows without a date."""
     return Partitioning(name, F.coalesce(month_start(date).cast("string"), F.lit("undated")))
@@ -41,21 +47,17 @@ def last_key(load: Load, spec: Dimension | Fact) -> int:
 
     The number outlives rows that are archived or undone, so no key is ever used twice.
     """
-    if load.mark(_key_mark(spec)) is None:
+    if load.mark(spec.table) is None:
         stored = load.folders(spec.table)
         largest = largest_key(load.read(spec.table), spec.surrogate_key) if stored else 0
         set_last_key(load, spec, largest)
-    return load.mark(_key_mark(spec))
+    return load.mark(spec.table)
 
 
 def set_last_key(load: Load, spec: Dimension | Fact, key: int) -> None:
-    load.set_mark(_key_mark(spec), key)
+    load.set_mark(spec.table, key)
 
 
 def read_dimensions(tables: Snapshot, fact: Fact) -> dict[str, DataFrame]:
     """The rows of each of the fact's dimensions, by role."""
     return {role: tables.read(spec.table) for role, spec in fact.dimensions.items()}
-
-
-def _key_mark(spec: Dimension | Fact) -> str:
-    return f"{spec.table}.{spec.surrogate_key}"

@@ -1,6 +1,9 @@
 """Ready-made jobs and reports for the retail warehouse, each a function of `(spark, data_dir)`.
 
 `data_dir` is a folder of Parquet tables or a published warehouse, and is only read. A plan that
-loads or reworks tables does so in a new warehouse in the shared folder, and returns what it finds
-stored there at the end. A `.sql` file beside a plan states the same result in plain SQL.
+loads or reworks tables does so in the warehouse at its `location`, and returns what it finds stored
+there at the end. Given the same location again, it resumes where it stopped; given none, it starts
+a new warehouse in the shared folder.
+
+A `.sql` file beside a plan states the same result in plain SQL.
 """

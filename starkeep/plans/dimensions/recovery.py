@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import BatchRefused
 from starkeep.functions.dates import timestamp
-from starkeep.jobs.dimensions import LOAD_LOG, LOAD_LOG_COLUMNS, load_dimension, merge_into
+from starkeep.jobs.dimensions import LOAD_LOG_COLUMNS, load_dimension, merge_into
 from starkeep.operators import staging
 from starkeep.operators.relational import union_all
 from starkeep.plans.inputs import read_table, working_warehouse
@@ -25,7 +25,7 @@ def failed_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt each product batch; returns the load log, with the dimension's size after each."""
     warehouse = working_warehouse(spark, data_dir, "dim_products")
     with warehouse.begin() as load:
-        load.declare(LOAD_LOG, LOAD_LOG_COLUMNS)
+        load.declare(AUDITED_PRODUCTS.log_table, LOAD_LOG_COLUMNS)
     sizes = [empty_table(spark, {LOADED_AT: TIMESTAMP, "dimension_rows": "bigint"})]
     for loaded_at, batch in staging.batches(read_table(spark, data_dir, "stg_products")):
         try:
@@ -34,7 +34,7 @@ def failed_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
             log.error("Batch refused: %s", refusal)
         size = warehouse.read("dim_products").agg(F.count("*").alias("dimension_rows"))
         sizes.append(size.withColumn(LOADED_AT, timestamp(loaded_at)))
-    return warehouse.read(LOAD_LOG).drop("table_name").join(union_all(sizes), LOADED_AT)
+    return warehouse.read(AUDITED_PRODUCTS.log_table).join(union_all(sizes), LOADED_AT)
 
 
 def scd2_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

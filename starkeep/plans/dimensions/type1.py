@@ -25,12 +25,12 @@ def scd1_product_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type1.merge(empty_table(spark, spec.columns), staging.accepted_rows(batch, spec), spec)
 
 
-def scd1_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_product_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each product batch as one transaction; returns the final dimension.
 
     A batch with any fault is refused and reported, and later batches still apply.
     """
-    warehouse = working_warehouse(spark, data_dir, "dim_products")
+    warehouse = working_warehouse(spark, data_dir, "dim_products", at=location)
     for loaded_at, batch in staging.batches(read_table(spark, data_dir, "stg_products")):
         try:
             report = load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, loaded_at)
@@ -40,9 +40,11 @@ def scd1_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("dim_products")
 
 
-def scd1_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_customer_load(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Seed an empty customer dimension with the oldest batch, and upsert each later one."""
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     with warehouse.begin() as load:
         load.declare(AUDITED_CUSTOMERS.table, AUDITED_CUSTOMERS.columns)
     for loaded_at, batch in staging.batches(read_table(spark, data_dir, "stg_customers")):
@@ -50,17 +52,21 @@ def scd1_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(AUDITED_CUSTOMERS.table)
 
 
-def scd1_cleaned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_cleaned_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Upsert products from trimmed staging, so that padding and blanks cause no updates."""
-    warehouse = working_warehouse(spark, data_dir, "dim_products")
+    warehouse = working_warehouse(spark, data_dir, "dim_products", at=location)
     load_backlog(read_table(spark, data_dir, "stg_products"), CLEANED_PRODUCTS, warehouse.location)
     return warehouse.read("dim_products")
 
 
-def scd1_product_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_product_overwrite(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Overwrite a plain product table with every staged row, with no change test."""
     spec = replace(PRODUCTS, surrogate_key=None, audit=False)
-    warehouse = working_warehouse(spark, data_dir, spec.table)
+    warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
     with warehouse.begin() as load:
         load.drop_columns(spec.table, *load.columns(spec.table).keys() - spec.columns.keys())
     load_backlog(read_table(spark, data_dir, "stg_products"), spec, warehouse.location)

@@ -37,57 +37,69 @@ def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return type2.merge(empty_table(spark, spec.columns), staging.accepted_rows(batch, spec), spec)
 
 
-def scd2_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customer_load(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Build a customer history from nothing; a version ends the day before its successor."""
-    history = _load_each_batch(working_warehouse(spark, data_dir), data_dir, CUSTOMER_HISTORY)
+    warehouse = working_warehouse(spark, data_dir, at=location)
+    history = _load_each_batch(warehouse, data_dir, CUSTOMER_HISTORY)
     register_customer_views(history)
     return history
 
 
-def scd2_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_product_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Continue the history of each product's name, category, brand and price."""
-    warehouse = working_warehouse(spark, data_dir, PRODUCT_HISTORY.table)
+    warehouse = working_warehouse(spark, data_dir, PRODUCT_HISTORY.table, at=location)
     history = _load_each_batch(warehouse, data_dir, PRODUCT_HISTORY)
     register_product_view(history)
     return history
 
 
-def scd2_customer_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_customer_half_open(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Continue the star's customer history, where a version ends as its successor starts."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     return _load_each_batch(warehouse, data_dir, CUSTOMERS)
 
 
-def scd2_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_store_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Continue the store history from a feed that sends the same row several times."""
-    return _load_each_batch(working_warehouse(spark, data_dir, STORES.table), data_dir, STORES)
+    warehouse = working_warehouse(spark, data_dir, STORES.table, at=location)
+    return _load_each_batch(warehouse, data_dir, STORES)
 
 
-def scd_hybrid_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd_hybrid_customer_load(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep history of the city only, and overwrite name and e-mail on every version."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     staged = read_table(spark, data_dir, "stg_customers")
     load_backlog(staged, CUSTOMERS_BY_CITY, warehouse.location)
     return warehouse.read(CUSTOMERS.table)
 
 
-def scd2_add_tracked_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_add_tracked_column(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Start tracking the supplier: fill it in on current versions, publish, and then load."""
     tables, spec = open_tables(spark, data_dir), PRODUCT_HISTORY_WITH_SUPPLIER
-    warehouse = working_warehouse(spark, data_dir, spec.table)
+    warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
     suppliers = tables.read("dim_products").select("product_id", "supplier")
     add_attributes(suppliers, spec, warehouse.location)
     load_backlog(tables.read("stg_products"), spec, warehouse.location)
     return warehouse.read(spec.table).select(*spec.columns)
 
 
-def scd2_snapshot_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_snapshot_retire(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Merge the oldest product batch as a full snapshot, retiring the products that it lacks.
 
     Returns every version with what the load did to it: kept, expired, retired or inserted.
     """
     tables, spec = open_tables(spark, data_dir), PRODUCT_HISTORY.without_widths()
-    warehouse = working_warehouse(spark, data_dir, spec.table)
+    warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
     staged = tables.read("stg_products")
     loaded_at, snapshot = next(staging.batches(staged), (None, staged))
     if loaded_at:

@@ -42,7 +42,9 @@ def store_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_listing(read_table(spark, data_dir, "dim_stores"), STORES)
 
 
-def product_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_listing_export(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Export the product dimension as files sorted by id, and return the rows as read back."""
-    warehouse = working_warehouse(spark, data_dir, "dim_products")
+    warehouse = working_warehouse(spark, data_dir, "dim_products", at=location)
     return export_listing(spark, AUDITED_PRODUCTS, warehouse.location)

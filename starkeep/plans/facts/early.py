@@ -25,22 +25,25 @@ from starkeep.sources.warehouse import Snapshot
 from starkeep.spec import TIMESTAMP, Dimension
 
 
-def fact_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_inferred_members(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Give each customer first heard of in a sale a placeholder; returns the placeholders."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     sales, customers = tables.read("stg_sales"), tables.read("stg_customers")
     infer_members(sales, customers, SALES, "customer", warehouse.location)
     placeholders = warehouse.read(placeholders_table(CUSTOMERS))
     return placeholders.withColumnRenamed(EARLY_ROWS, "early_sales")
 
 
-def fact_reject_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_reject_retry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Hold sales with an unknown member, and release them with the batch that brings the last one.
 
     Returns every sale that had to wait, with the time of its release, if any.
     """
-    tables, warehouse = open_tables(spark, data_dir), working_warehouse(spark, data_dir)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     specs = SALES.dimensions.values()
     with warehouse.begin() as load:
         load.declare(held_table(SALES), {**SALES.staging_columns, RELEASED_AT: TIMESTAMP})

@@ -22,7 +22,7 @@ from starkeep.operators import staging
 from starkeep.operators.facts import ACCEPTED, AMOUNT_OVERFLOW, bind_as_of, bind_current
 from starkeep.operators.keys import assign_keys, largest_key
 from starkeep.operators.relational import labelled, union_all
-from starkeep.plans.inputs import STAR_DIMENSIONS, open_tables, read_table, working_warehouse
+from starkeep.plans.inputs import STAR_TABLES, open_tables, read_table, working_warehouse
 from starkeep.retail import CUSTOMERS, PRODUCT_HISTORY, SALES, STORES
 from starkeep.spec import LOADED_AT, TIMESTAMP, Summary
 
@@ -53,34 +53,43 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("sale_id", *SALES.staging_columns)
 
 
-def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bind staged sales to current versions, price them and append them; returns the new facts."""
-    warehouse = working_warehouse(spark, data_dir, SALES.table, *STAR_DIMENSIONS)
-    staged = read_table(spark, data_dir, "stg_sales")
-    return load_fact_backlog(staged, SALES, warehouse.location).drop(LOADED_AT)
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
+    tables = open_tables(spark, data_dir)
+    load_fact_backlog(tables.read("stg_sales"), SALES, warehouse.location)
+    return warehouse.snapshot().read_added(SALES.table, since=tables).drop(LOADED_AT)
 
 
-def fact_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_rejects(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store and return the staged sales that the fact load would lose, each with its faults."""
     tables = open_tables(spark, data_dir)
     bound = bind_current(tables.read("stg_sales"), SALES, read_dimensions(tables, SALES))
     faults = [f"{role}_fault" for role in SALES.dimensions]
     rejects = bound.where(~F.col(ACCEPTED)).select(*SALES.staging_columns, *faults, AMOUNT_OVERFLOW)
-    with working_warehouse(spark, data_dir).begin() as load:
-        return load.append(SALES.rejects_table, rejects)
+    with working_warehouse(spark, data_dir, at=location).begin() as load:
+        return load.replace("unloadable_sales", rejects)
 
 
-def fact_load_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_load_point_in_time(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load sales against the customer, store and price of their own date, so late ones bind right.
 
     Returns the stored facts and rejects together, one row per staged sale.
     """
     fact = SALES_AS_SOLD
-    warehouse = working_warehouse(spark, data_dir, *(it.table for it in fact.dimensions.values()))
+    histories = [spec.table for spec in fact.dimensions.values()]
+    warehouse = working_warehouse(spark, data_dir, *histories, at=location)
+    with warehouse.begin() as load:
+        load.declare(fact.rejects_table, fact.staging_columns)
     staged = read_table(spark, data_dir, "stg_sales")
-    facts = load_fact_backlog(staged, fact, warehouse.location, bind_as_of)
+    load_fact_backlog(staged, fact, warehouse.location, bind_as_of)
+    facts = warehouse.read(fact.table).withColumn(ACCEPTED, F.lit(True))
     rejects = warehouse.read(fact.rejects_table).withColumn(ACCEPTED, F.lit(False))
-    stored = union_all([facts.withColumn(ACCEPTED, F.lit(True)), rejects])
+    stored = union_all([facts, rejects])
     return stored.select(*SALES.staging_columns, *fact.foreign_keys, fact.amount, ACCEPTED)
 
 
@@ -89,7 +98,7 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, per batch, the staged rows beside the facts and rejects stored at the end.
     """
-    warehouse = working_warehouse(spark, data_dir, SALES.table, *STAR_DIMENSIONS)
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES)
     with warehouse.begin() as load:
         load.declare(SALES.table, SALES.columns)
         load.declare(SALES.rejects_table, SALES.staging_columns)
@@ -116,31 +125,40 @@ def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File the fact by sale month, append the staged sales, and total each stored month."""
+def fact_month_partitions(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """File the fact by sale month, append the staged sales, and total each stored month.
+
+    Old rows are those from before facts had a load time. The table is refiled only while some
+    folder of it belongs to no month.
+    """
     fact = MONTHLY_SALES
-    warehouse = working_warehouse(spark, data_dir, fact.table, *STAR_DIMENSIONS)
-    refile_facts(spark, fact, warehouse.location)
-    old = warehouse.read(fact.table).withColumn("appended", F.lit(False))
-    new = load_fact_backlog(read_table(spark, data_dir, "stg_sales"), fact, warehouse.location)
-    stored = union_all([old, new.withColumn("appended", F.lit(True))])
-    return stored.groupBy(month_start(fact.date).alias(fact.month)).agg(
-        F.count_if(~F.col("appended")).alias("old_rows"),
-        F.count_if("appended").alias("appended_rows"),
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
+    if warehouse.snapshot().folders(fact.table, partitions=[]):
+        refile_facts(spark, fact, warehouse.location)
+    load_fact_backlog(read_table(spark, data_dir, "stg_sales"), fact, warehouse.location)
+    months = warehouse.read(fact.table).groupBy(month_start(fact.date).alias(fact.month))
+    return months.agg(
+        F.count_if(F.isnull(LOADED_AT)).alias("old_rows"),
+        F.count(LOADED_AT).alias("appended_rows"),
         total(fact.quantity).alias("units"),
         total(fact.amount, MONEY_SUM).alias(fact.amount),
     )
 
 
-def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_rekey(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Repoint facts at the versions in force on their sale date; returns those that moved."""
-    warehouse = working_warehouse(spark, data_dir, SALES.table, *STAR_DIMENSIONS)
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
     return rekey_facts(spark, SALES, warehouse.location)
 
 
-def daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_incremental(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Summarise the fact per day and product once, then fold in each batch of staged sales."""
-    tables, warehouse = open_tables(spark, data_dir), working_warehouse(spark, data_dir)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     old_facts = tables.read(SALES.table).withColumn(LOADED_AT, F.lit(None).cast(TIMESTAMP))
     start_summary(_as_daily_sales(old_facts), DAILY_PRODUCT_SALES, warehouse.location)
 

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import as_money
 from starkeep.jobs.star import declare_star, refresh_star, set_up_star
-from starkeep.jobs.tables import read_dimensions
+from starkeep.jobs.tables import read_dimensions, stage
 from starkeep.operators import staging
 from starkeep.operators.views import star_join
-from starkeep.plans.inputs import STAR_DIMENSIONS, open_tables, working_warehouse
+from starkeep.plans.inputs import STAR_STAGING, STAR_TABLES, open_tables, working_warehouse
 from starkeep.retail import SALES
 from starkeep.sources.catalog import expose_tables
 from starkeep.sources.warehouse import Snapshot
 
-STAR_STAGING = tuple(SALES.by_staging_table)
+# An order system keeps no history, so its members are loaded as if they had always been so.
+SINCE_ALWAYS = datetime(1970, 1, 1)
 
 ORDER_SALES = replace(
     SALES, dimensions={role: spec.without_widths() for role, spec in SALES.dimensions.items()}
@@ -37,37 +38,41 @@ def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_star_first_load(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Set up an empty warehouse, load the oldest batch, and return the report on the stored star.
 
     SQL users find the tables in `namespace`, which is a new one unless it is given.
     """
-    tables, warehouse = open_tables(spark, data_dir), working_warehouse(spark, data_dir)
+    tables = open_tables(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     namespace = namespace or f"retail_{uuid.uuid4().hex[:12]}"
     set_up_star(spark, SALES, warehouse.location, namespace)
 
     staged = {name: tables.read(name) for name in STAR_STAGING}
     if loaded_at := min(staging.load_times(*staged.values()), default=None):
         batch = {name: staging.batch_at(rows, loaded_at) for name, rows in staged.items()}
+        with warehouse.begin() as load:
+            batch["stg_sales"] = stage(load, batch["stg_sales"], SALES, loaded_at)
         refresh_star(batch, SALES, warehouse.location, loaded_at)
         expose_tables(warehouse, namespace)
     return star_report(spark, warehouse.location)
 
 
-def retail_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_star_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Refresh the existing star with every batch in turn; returns the new facts, described."""
     tables = open_tables(spark, data_dir)
-    warehouse = working_warehouse(spark, data_dir, SALES.table, *STAR_DIMENSIONS)
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
     with warehouse.begin() as load:
         declare_star(load, SALES)
-    before = warehouse.snapshot()
 
     staged = {name: tables.read(name) for name in STAR_STAGING}
     for loaded_at in staging.load_times(*staged.values()):
         batch = {name: staging.batch_at(rows, loaded_at) for name, rows in staged.items()}
         refresh_star(batch, SALES, warehouse.location, loaded_at)
-    return new_sales_report(warehouse.snapshot(), since=before)
+    return new_sales_report(warehouse.snapshot(), since=tables)
 
 
 def new_sales_report(tables: Snapshot, since: Snapshot) -> DataFrame:
@@ -84,11 +89,11 @@ def new_sales_report(tables: Snapshot, since: Snapshot) -> DataFrame:
     return sales.select("sale_id", *SALES.staging_columns, *names, "total_amount")
 
 
-def order_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_star_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the same star from a normalised order system; returns its facts with ids and cities."""
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     batch = _orders_as_batch(spark, data_dir)
-    refresh_star(batch, ORDER_SALES, warehouse.location, datetime.now(UTC))
+    refresh_star(batch, ORDER_SALES, warehouse.location, SINCE_ALWAYS)
     tables = warehouse.snapshot()
     sales = star_join(
         tables.read(SALES.table),

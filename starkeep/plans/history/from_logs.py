@@ -20,25 +20,32 @@ SUPPLY_TERMS = Type2Dimension(
 )
 
 
-def scd2_backfill_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_backfill_from_log(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Build a whole customer history from the change log, one version per real daily change."""
+    warehouse = working_warehouse(spark, data_dir, at=location)
     log = read_table(spark, data_dir, "customer_change_log")
-    return maintenance.backfill_history(log, CUSTOMERS, working_warehouse(spark, data_dir).location)
+    return maintenance.backfill_history(log, CUSTOMERS, warehouse.location)
 
 
-def scd2_late_change_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_late_change_splice(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Insert the logged customer changes into the existing history at their true dates."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     log = read_table(spark, data_dir, "customer_change_log")
     return maintenance.splice_changes(log, CUSTOMERS, warehouse.location)
 
 
-def scd1_change_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_change_log_apply(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish one row per living customer, after the log's inserts, updates and deletes."""
     tables = open_tables(spark, data_dir)
     log = tables.read("customer_change_log")
     customers = changelog.current_state(tables.read(CUSTOMERS.table), log, CUSTOMERS)
-    with working_warehouse(spark, data_dir).begin() as load:
+    with working_warehouse(spark, data_dir, at=location).begin() as load:
         return load.replace("current_customers", customers)
 
 

@@ -16,18 +16,20 @@ from starkeep.retail import CUSTOMERS, PRODUCT_HISTORY, SALES
 PERSONAL_COLUMNS = ("full_name", "email")
 
 
-def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_repair(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the customers' end dates and flags from their start dates, and publish the result."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     return maintenance.repair_history(spark, CUSTOMERS, warehouse.location)
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Merge consecutive customer versions that say the same, and repoint their facts.
 
     Returns the remaining versions, each with the number of versions and facts that it took over.
     """
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, SALES.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, SALES.table, at=location)
     versions = maintenance.compact_history(spark, CUSTOMERS, [SALES], warehouse.location)
     published = warehouse.snapshot()
     absorbed = published.read(maintenance.key_map_table(CUSTOMERS)).groupBy(KEPT_KEY).count()
@@ -41,24 +43,29 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_archive(
-    spark: SparkSession, data_dir: str, ended_before: date = date(2025, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    ended_before: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Archive old customer versions that no fact needs; returns all, with where each is stored."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, SALES.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, SALES.table, at=location)
     live = maintenance.archive_versions(spark, CUSTOMERS, [SALES], warehouse.location, ended_before)
     archive = warehouse.read(maintenance.archive_table(CUSTOMERS))
     archive = archive.withColumn("stored_in", F.lit("archive"))
     return live.withColumn("stored_in", F.lit("live")).unionByName(archive)
 
 
-def scd2_load_undo(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 31)) -> DataFrame:
+def scd2_load_undo(
+    spark: SparkSession, data_dir: str, location: str | None = None, day: date = date(2025, 3, 31)
+) -> DataFrame:
     """Take the product history back to `day`, reopening the versions that later loads closed."""
-    warehouse = working_warehouse(spark, data_dir, PRODUCT_HISTORY.table)
+    warehouse = working_warehouse(spark, data_dir, PRODUCT_HISTORY.table, at=location)
     return maintenance.undo_loads(spark, PRODUCT_HISTORY, warehouse.location, day)
 
 
-def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_erasure(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Erase name and e-mail from all versions of the customers whose account stays deleted."""
-    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table)
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
     deleted = deleted_members(read_table(spark, data_dir, "customer_change_log"), CUSTOMERS)
     return maintenance.erase_members(deleted, CUSTOMERS, warehouse.location, PERSONAL_COLUMNS)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.retail import SALES, TABLES
 from starkeep.session import new_folder
-from starkeep.sources.warehouse import Manifest, Snapshot, Warehouse
+from starkeep.sources.warehouse import Snapshot, Warehouse
 
 STAR_DIMENSIONS = tuple(spec.table for spec in SALES.dimensions.values())
+STAR_TABLES = (*STAR_DIMENSIONS, SALES.table)
+STAR_STAGING = tuple(SALES.by_staging_table)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -16,8 +18,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     published = Warehouse(spark, data_dir).snapshot()
     if published.tables:
         return published
-    folders = {name: {f"{data_dir}/{name}.parquet": None} for name in TABLES}
-    return Snapshot(spark, Manifest(columns=dict(TABLES), folders=folders))
+    return Snapshot.of_parquet(spark, {it: f"{data_dir}/{it}.parquet" for it in TABLES}, TABLES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,11 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return open_tables(spark, data_dir).read(name)
 
 
-def working_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A new warehouse that starts with the given input tables, by sharing their files."""
-    inputs = open_tables(spark, data_dir)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+def working_warehouse(
+    spark: SparkSession, data_dir: str, *tables: str, at: str | None = None
+) -> Warehouse:
+    """The warehouse `at` a location, or a new one. Any of `tables` that it lacks is adopted."""
+    warehouse = Warehouse(spark, at or new_folder(spark, "warehouse"))
     with warehouse.begin() as load:
-        for table in tables:
-            load.adopt(table, inputs.columns(table), *inputs.folders(table))
+        load.adopt(open_tables(spark, data_dir), *tables)
     return warehouse

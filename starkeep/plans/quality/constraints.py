@@ -25,7 +25,7 @@ def by_table(findings: Mapping[str, DataFrame]) -> DataFrame:
     return labelled(findings, "table_name")
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Count the null ids per staging table, column and batch, and store the rows that have one."""
     tables = open_tables(spark, data_dir)
     required = {table: [key] for table, key in STAGED_IDS.items()}
@@ -33,8 +33,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = {table: tables.read(table) for table in required}
 
     violations = {it: checks.null_violations(staged[it], required[it]) for it in required}
-    with working_warehouse(spark, data_dir).begin() as load:
-        writes = (partial(load.append, f"{it}_null_keys", violations[it]) for it in required)
+    with working_warehouse(spark, data_dir, at=location).begin() as load:
+        writes = (partial(load.replace, f"{it}_null_keys", violations[it]) for it in required)
         run_together(spark, *writes)
     return by_table({it: checks.null_counts(staged[it], required[it]) for it in required})
 

@@ -14,9 +14,8 @@ from starkeep.jobs.ingest import REJECT_COLUMNS, ingest_files, reload_staging
 from starkeep.operators.relational import union_all
 from starkeep.plans.inputs import read_table, working_warehouse
 from starkeep.retail import PRODUCT_FILES, SALES_FILES, TABLES
-from starkeep.session import new_folder
 from starkeep.sources.landing import FILE_NAME, RAW_TEXT, restore_deliveries
-from starkeep.sources.warehouse import empty_table
+from starkeep.sources.warehouse import Warehouse, empty_table
 from starkeep.spec import REASON, Feed
 
 
@@ -24,25 +23,25 @@ def product_staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace product staging with each delivery; returns what it held after every one."""
     warehouse = working_warehouse(spark, data_dir)
     states = [empty_table(spark, TABLES["stg_products"])]
-    for loaded_at, delivery in _deliveries(spark, data_dir, PRODUCT_FILES).items():
+    for loaded_at, delivery in _deliveries(warehouse, data_dir, PRODUCT_FILES).items():
         reload_staging(spark, delivery, PRODUCT_FILES, warehouse.location, loaded_at)
         states.append(warehouse.read("stg_products"))
     return union_all(states)
 
 
-def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append every sales file to staging; returns the typed rows and the lines set aside."""
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     with warehouse.begin() as load:
         load.declare("stg_sales", {FILE_NAME: "string", **TABLES["stg_sales"]})
         load.declare(SALES_FILES.rejects_table, REJECT_COLUMNS)
-    for loaded_at, delivery in _deliveries(spark, data_dir, SALES_FILES).items():
+    for loaded_at, delivery in _deliveries(warehouse, data_dir, SALES_FILES).items():
         ingest_files(spark, delivery, SALES_FILES, warehouse.location, loaded_at)
     tables = warehouse.snapshot()
     bad = tables.read(SALES_FILES.rejects_table).withColumnRenamed(RAW_TEXT, "rejected_text")
     return union_all([tables.read("stg_sales"), bad.drop(REASON)])
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> dict[datetime, str]:
-    lines = read_table(spark, data_dir, "landed_lines").where(F.col("feed") == feed.name)
-    return restore_deliveries(lines, new_folder(spark, "landing"))
+def _deliveries(warehouse: Warehouse, data_dir: str, feed: Feed) -> dict[datetime, str]:
+    lines = read_table(warehouse.spark, data_dir, "landed_lines").where(F.col("feed") == feed.name)
+    return restore_deliveries(lines, f"{warehouse.location}/_landing/{feed.name}")

@@ -19,11 +19,19 @@ from starkeep.functions.compare import none_null
 from starkeep.functions.money import WIDE_MONEY_SUM
 from starkeep.operators import staging
 from starkeep.operators.relational import lookup, union_all
-from starkeep.plans.facts.star import STAR_STAGING, new_sales_report
-from starkeep.plans.inputs import STAR_DIMENSIONS, open_tables, read_table, working_warehouse
+from starkeep.plans.facts.star import new_sales_report
+from starkeep.plans.inputs import (
+    STAR_DIMENSIONS,
+    STAR_STAGING,
+    STAR_TABLES,
+    open_tables,
+    read_table,
+    working_warehouse,
+)
 from starkeep.retail import AUDITED_PRODUCTS, PRODUCT_HISTORY, SALES
-from starkeep.session import new_folder, run_together
+from starkeep.session import run_together
 from starkeep.sources.inbox import Inbox
+from starkeep.sources.warehouse import Warehouse
 from starkeep.spec import CREATED_AT, MODIFIED_AT, Summary, text
 from starkeep.streaming.dimensions import (
     start_dimension_load,
@@ -46,10 +54,12 @@ DAILY_STORE_SALES = Summary(
 )
 
 
-def stream_scd1_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scd1_products(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep each product's newest staged row; an older row that arrives late changes nothing."""
     spec, tie_break = AUDITED_PRODUCTS, ["price", "product_name", "category", "supplier"]
-    warehouse = working_warehouse(spark, data_dir, spec.table)
+    warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
     with warehouse.begin() as load:
         load.drop_columns(spec.table, spec.surrogate_key, CREATED_AT, MODIFIED_AT)
 
@@ -57,24 +67,26 @@ def stream_scd1_products(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = products.select(*spec.staging_columns)
         return start_latest_wins(rows, spec.table, spec.keys, tie_break, warehouse.location)
 
-    _replay(spark, data_dir, start, "stg_products")
+    _replay(warehouse, data_dir, start, "stg_products")
     return warehouse.read(spec.table)
 
 
-def stream_scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scd2_products(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Build the product history from nothing, merging staged batches as they arrive."""
-    warehouse = working_warehouse(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, at=location)
     start = partial(start_dimension_load, spec=PRODUCT_HISTORY, location=warehouse.location)
-    _replay(spark, data_dir, start, "stg_products")
+    _replay(warehouse, data_dir, start, "stg_products")
     return warehouse.read(PRODUCT_HISTORY.table)
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append each sale exactly once; returns the stored facts and rejects, with `stored_in`."""
     fact = replace(SALES, keep_business_keys=True)
-    warehouse = working_warehouse(spark, data_dir, *STAR_DIMENSIONS)
+    warehouse = working_warehouse(spark, data_dir, *STAR_DIMENSIONS, at=location)
     start = partial(start_fact_load, fact=fact, location=warehouse.location)
-    _replay(spark, data_dir, start, "stg_sales")
+    _replay(warehouse, data_dir, start, "stg_sales")
     tables = warehouse.snapshot()
     facts = tables.read(fact.table).withColumn("stored_in", F.lit("fact"))
     rejects = tables.read(fact.rejects_table).withColumn("stored_in", F.lit("reject"))
@@ -83,9 +95,11 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_store_sales(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep sales totals per store and day live, counting a late sale on its own day."""
-    summary, warehouse = DAILY_STORE_SALES, working_warehouse(spark, data_dir)
+    summary, warehouse = DAILY_STORE_SALES, working_warehouse(spark, data_dir, at=location)
     prices = read_table(spark, data_dir, "dim_products").select("product_id", "price")
 
     def start(sales: DataFrame) -> StreamingQuery:
@@ -100,29 +114,34 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return start_summary_load(rows, summary, warehouse.location)
 
-    _replay(spark, data_dir, start, "stg_sales")
+    _replay(warehouse, data_dir, start, "stg_sales")
     return warehouse.read(summary.table).select("store_id", "sale_date", *summary.sums)
 
 
-def stream_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep each customer's stays in a city to the microsecond, correcting them for late changes."""
-    warehouse, table = working_warehouse(spark, data_dir), "customer_city_stays"
+    warehouse, table = working_warehouse(spark, data_dir, at=location), "customer_city_stays"
 
     def start(log: DataFrame) -> StreamingQuery:
         return start_stay_history(log, table, ["customer_id"], [text("city")], warehouse.location)
 
-    _replay(spark, data_dir, start, "customer_change_log")
+    _replay(warehouse, data_dir, start, "customer_change_log")
     return warehouse.read(table)
 
 
 def stream_sales_await_customer(
-    spark: SparkSession, data_dir: str, patience: timedelta = timedelta(days=30)
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    patience: timedelta = timedelta(days=30),
 ) -> DataFrame:
     """The sales of customers without any version, each with when that customer was first staged.
 
     Only staged rows within `patience` of the sale count.
     """
-    warehouse, table = working_warehouse(spark, data_dir), "sales_awaiting_customer"
+    warehouse, table = working_warehouse(spark, data_dir, at=location), "sales_awaiting_customer"
     keys = ["customer_id"]
     known = read_table(spark, data_dir, "dim_customers").select(*keys).distinct()
 
@@ -130,32 +149,38 @@ def stream_sales_await_customer(
         unknown = lookup(sales.where(none_null(keys)), known, keys, "left_anti")
         return start_await_members(unknown, customers, keys, patience, table, warehouse.location)
 
-    _replay(spark, data_dir, start, "stg_sales", "stg_customers")
+    _replay(warehouse, data_dir, start, "stg_sales", "stg_customers")
     return warehouse.read(table).withColumnRenamed(SEEN_AT, "customer_seen_at")
 
 
-def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Refresh the existing star from its four staging streams; returns the new facts, described."""
-    warehouse = working_warehouse(spark, data_dir, SALES.table, *STAR_DIMENSIONS)
-    before = warehouse.snapshot()
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
+    before = open_tables(spark, data_dir)
 
     def start(*streams: DataFrame) -> StreamingQuery:
         by_table = dict(zip(STAR_STAGING, streams, strict=True))
         return start_star_refresh(by_table, SALES, warehouse.location)
 
-    _replay(spark, data_dir, start, *STAR_STAGING)
+    _replay(warehouse, data_dir, start, *STAR_STAGING)
     return new_sales_report(warehouse.snapshot(), since=before)
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *names: str
+    warehouse: Warehouse, data_dir: str, start: Callable[..., StreamingQuery], *names: str
 ) -> None:
     """Run the query that `start` makes of one stream per named table, in two sittings."""
-    tables, folder = open_tables(spark, data_dir), new_folder(spark, "inbox")
-    staged = {Inbox(spark, f"{folder}/{it}", tables.columns(it)): tables.read(it) for it in names}
+    spark = warehouse.spark
+    tables = open_tables(spark, data_dir)
+    staged = {
+        Inbox(spark, f"{warehouse.location}/_inbox/{name}", tables.columns(name)): tables.read(name)
+        for name in names
+    }
     times = staging.load_times(*staged.values())
     middle = (len(times) + 1) // 2
-    for sitting in (times[:middle], times[middle:]):
-        deliveries = (partial(it.deliver, staging.batch_at(staged[it], *sitting)) for it in staged)
-        run_together(spark, *deliveries)
+    for sitting, due in {"older": times[:middle], "newer": times[middle:]}.items():
+        rows = {inbox: staging.batch_at(staged[inbox], *due) for inbox in staged}
+        run_together(spark, *(partial(inbox.deliver, rows[inbox], sitting) for inbox in staged))
         start(*(inbox.stream() for inbox in staged)).awaitTermination()

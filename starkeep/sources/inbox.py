@@ -20,10 +20,13 @@ class Inbox:
         self._files = Files(spark, folder)
         self._files.make_folder(f"{folder}/delivered")
 
-    def deliver(self, rows: DataFrame) -> None:
-        name = uuid.uuid4().hex
-        rows.select(*self._columns).write.parquet(f"{self._folder}/writing/{name}")
-        self._files.move(f"{self._folder}/writing/{name}", f"{self._folder}/delivered/{name}")
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add `rows`. A delivery with a `name` is made once, however often its producer retries."""
+        attempt = uuid.uuid4().hex
+        target = f"{self._folder}/delivered/{name or attempt}"
+        if not self._files.exists(target):
+            rows.select(*self._columns).write.parquet(f"{self._folder}/writing/{attempt}")
+            self._files.move(f"{self._folder}/writing/{attempt}", target)
 
     def stream(self) -> DataFrame:
         """A stream whose micro-batches are made of whole deliveries."""

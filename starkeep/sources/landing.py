@@ -1,7 +1,12 @@
-"""Delivered text files: reading a delivery, and restoring deliveries from an archive of lines."""
+"""Delivered text files: reading a delivery, and restoring deliveries from an archive of lines.
+
+A delivery is a folder. Each file in it is either a plain file, with any kind of line end, or a
+folder `file_name=<name>` of parts, as `restore_deliveries` writes it.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +18,46 @@ from starkeep.spec import LOADED_AT
 FILE_NAME = "file_name"
 RAW_TEXT = "raw_text"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `raw_text` of every line delivered to `folder`.
 
-    A file is either a plain file, with any kind of line end, or a folder `file_name=<name>` of
-    parts as `restore_deliveries` writes it.
-    """
-    lines = spark.read.schema(f"{RAW_TEXT} string").text(folder)
-    if FILE_NAME not in lines.columns:
-        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        return lines.select(name.alias(FILE_NAME), RAW_TEXT)
-    parts = spark.read.schema(f"{RAW_TEXT} string, {FILE_NAME} string").text(folder, lineSep="\n")
-    # A folder name cannot tell the empty name from null.
-    return parts.select(F.coalesce(FILE_NAME, F.lit("")).alias(FILE_NAME), RAW_TEXT)
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every file delivered to `folder`; none of them is opened."""
+    return _read_named(spark, folder, "binaryFile", _FILE_SCHEMA).select(FILE_NAME).distinct()
+
+
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `raw_text` and `file_name` of every line delivered to `folder`."""
+    return _read_named(spark, folder, "text", f"{RAW_TEXT} string")
 
 
 def restore_deliveries(lines: DataFrame, folder: str) -> dict[datetime, str]:
-    """Write archived lines back as text files, and return each delivery's folder, oldest first.
+    """Write archived lines back as text files, once, and return each delivery's folder.
 
-    A large file is written in several parts, so that it needs no single task.
+    They come oldest first. A large file is written in several parts, so it needs no single task.
     """
-    delivery = F.translate(F.col(LOADED_AT).cast("string"), " -:", "T").alias("delivery")
-    # Readers drop a byte order mark that opens a file; an empty line before it keeps it.
-    line = F.regexp_replace(RAW_TEXT, "^\ufeff", "\n\ufeff").alias(RAW_TEXT)
-    files = lines.select(delivery, FILE_NAME, line).hint("rebalance", "delivery", FILE_NAME)
-    files.write.partitionBy("delivery", FILE_NAME).text(folder, lineSep="\n")
+    files = Files(lines.sparkSession, folder)
+    if not files.exists(folder):
+        delivery = F.translate(F.col(LOADED_AT).cast("string"), " -:", "T").alias("delivery")
+        # Readers drop a byte order mark that opens a file; an empty line before it keeps it.
+        line = F.regexp_replace(RAW_TEXT, f"^{_BYTE_ORDER_MARK}", "\n$0").alias(RAW_TEXT)
+        parts = lines.select(delivery, FILE_NAME, line).hint("rebalance", "delivery", FILE_NAME)
+        attempt = f"{folder}-{uuid.uuid4().hex}"
+        parts.write.partitionBy("delivery", FILE_NAME).text(attempt, lineSep="\n")
+        files.move(attempt, folder)
     return {
         datetime.fromisoformat(name.removeprefix("delivery=")): f"{folder}/{name}"
-        for name in Files(lines.sparkSession, folder).names_in(folder)
+        for name in files.names_in(folder)
     }
+
+
+def _read_named(spark: SparkSession, folder: str, file_format: str, schema: str) -> DataFrame:
+    rows = spark.read.load(folder, file_format, schema)
+    if FILE_NAME not in rows.columns:
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+        return rows.withColumn(FILE_NAME, name)
+    parts = spark.read.load(folder, file_format, f"{schema}, {FILE_NAME} string", lineSep="\n")
+    # A folder name cannot tell the empty name from null.
+    return parts.fillna({FILE_NAME: ""})

@@ -3,7 +3,7 @@
 A load never changes a file. It writes new folders, and then publishes one small manifest that
 lists the folders of every table and the batches taken in so far. Readers follow the newest
 manifest, so they see all tables of a load or none, and what a stopped load left behind is never
-read. Nothing here deletes data; `Warehouse.unused_folders` tells what may go.
+read. Published data is never deleted; `Warehouse.unused_folders` tells what may go.
 
     <location>/_published/0000000007.json
     <location>/<table>/<write>/part-*.parquet
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from typing import NamedTuple, Self
@@ -58,6 +58,14 @@ class Snapshot:
         self.spark = spark
         self._manifest = manifest
 
+    @staticmethod
+    def of_parquet(
+        spark: SparkSession, paths: Mapping[str, str], columns: Mapping[str, Columns]
+    ) -> Snapshot:
+        """Parquet tables that no warehouse has published, under their declared columns."""
+        folders = {table: {path: None} for table, path in paths.items()}
+        return Snapshot(spark, Manifest(0, {it: dict(columns[it]) for it in paths}, folders))
+
     @property
     def tables(self) -> list[str]:
         return sorted(self._manifest.columns)
@@ -91,8 +99,12 @@ class Snapshot:
     def has_batch(self, table: str, loaded_at: datetime) -> bool:
         return as_utc(loaded_at) in self.batches(table)
 
+    def new_batches(self, table: str, load_times: Iterable[datetime]) -> list[datetime]:
+        """Those of `load_times` that `table` has not taken in yet, oldest first."""
+        return sorted(set(map(as_utc, load_times)) - set(self.batches(table)))
+
     def mark(self, name: str) -> int | None:
-        """A number that loads keep, such as the last key given out."""
+        """A number that loads keep, such as the last key given out under a table's name."""
         return self._manifest.marks.get(name)
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
@@ -133,11 +145,14 @@ class Load(Snapshot):
         kept = {name: kind for name, kind in self.columns(table).items() if name not in names}
         self._manifest.columns[table] = kept
 
-    def adopt(self, table: str, columns: Columns, *paths: str) -> None:
-        """Start a missing table from existing Parquet data, which is neither copied nor changed."""
-        if table not in self._manifest.columns:
-            self.declare(table, columns)
-            self._manifest.folders[table] = dict.fromkeys(paths)
+    def adopt(self, source: Snapshot, *tables: str) -> None:
+        """Start the missing ones of `tables` as they are in `source`, by sharing its files."""
+        for table in set(tables) - set(self.tables):
+            self.declare(table, source.columns(table))
+            self._manifest.folders[table] = dict(source._manifest.folders.get(table, {}))
+            self.record_batches(table, source.batches(table))
+            if source.mark(table) is not None:
+                self.set_mark(table, source.mark(table))
 
     def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Add `rows` to `table`, and return them as stored."""

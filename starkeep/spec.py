@@ -153,6 +153,10 @@ class Dimension:
     def changes_table(self) -> str:
         return f"{self.table}_changes"
 
+    @property
+    def log_table(self) -> str:
+        return f"{self.table}_load_log"
+
     def without_widths(self) -> Self:
         """The same dimension, accepting text of any length."""
         unlimited = tuple(replace(attribute, width=None) for attribute in self.attributes)

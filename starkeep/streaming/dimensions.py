@@ -37,17 +37,16 @@ def merge_arrived(
 ) -> None:
     """Merge the new batches among `rows`, and ignore those that are delivered again.
 
-    A batch that is older than the dimension is quarantined, since failing would stall the stream.
+    Failing would stall the stream. So a batch that is older than the dimension is quarantined, and
+    a refused one is only logged.
     """
-    load.declare(spec.table, spec.columns)
-    loaded = load.batches(spec.table)
-    unseen = sorted(set(load_times) - set(loaded))
+    loaded, unseen = load.batches(spec.table), load.new_batches(spec.table, load_times)
     overtaken = [loaded_at for loaded_at in unseen if loaded and loaded_at < loaded[-1]]
     if overtaken:
         late = staging.conform(staging.batch_at(rows, *overtaken), spec.staging_columns)
         load.append(spec.quarantine_table, late.withColumn(REASON, F.lit(OUT_OF_ORDER)))
-    if in_order := unseen[len(overtaken) :]:
-        merge_into(load, staging.batch_at(rows, *in_order), spec, in_order)
+    in_order = unseen[len(overtaken) :]
+    merge_into(load, staging.batch_at(rows, *in_order), spec, in_order)
 
 
 def start_latest_wins(

@@ -11,16 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.compare import none_null
 from starkeep.functions.dates import timestamp
+from starkeep.jobs.tables import WAITING, by_waiting
 from starkeep.operators.relational import lookup
 from starkeep.session import run_together
-from starkeep.sources.warehouse import Load, Partitioning
+from starkeep.sources.warehouse import Load
 from starkeep.spec import LOADED_AT, TIMESTAMP
 from starkeep.streaming.sink import combine, part, start_load
 
 SEEN_AT = "seen_at"
 
-_WAITING = "waiting"
-
 
 def start_await_members(
     facts: DataFrame,
@@ -48,7 +47,7 @@ def start_await_members(
         staged = part(rows, "members").where(none_null(keys))
         load.declare(table, {**dict(arrived.dtypes), SEEN_AT: TIMESTAMP})
         load.declare(sightings, dict(staged.dtypes))
-        waiting = load.read(table, [_WAITING]).drop(SEEN_AT).unionByName(arrived)
+        waiting = load.read(table, [WAITING]).drop(SEEN_AT).unionByName(arrived)
         seen = load.read(sightings).unionByName(staged.distinct())
 
         progress = rows.agg(F.max(f"facts.{LOADED_AT}"), F.max(f"members.{LOADED_AT}")).first()
@@ -58,10 +57,10 @@ def start_await_members(
         )
         matches = _first_sightings(waiting, seen, keys, patience)
         matched = lookup(waiting, matches, [*keys, LOADED_AT])
-        state = F.when(F.isnotnull(SEEN_AT) | passed_by_members, "settled").otherwise(_WAITING)
+        filing = by_waiting(settled=F.isnotnull(SEEN_AT) | passed_by_members)
         run_together(
             load.spark,
-            lambda: load.rewrite(table, [_WAITING], matched, Partitioning("state", state)),
+            lambda: load.rewrite(table, [WAITING], matched, filing),
             lambda: load.replace(sightings, seen.where(~passed_by_facts)),
         )
 

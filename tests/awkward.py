@@ -48,7 +48,8 @@ BATCHES = (
 
 TEXTS = (
     *("Ana Bell", "ANA BELL", "ana bell  ", " Ana Bell", "Ana Bel", "Ana Bäll", "Ana Blel"),
-    *("Жанна", "ЖАННА", "Zoë", "Zoë", "\tAna", "Ana ", "🌿", "🌿🌿", "", "  ", None),
+    *("Жанна", "ЖАННА", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "\tAna", "Ana\N{NO-BREAK SPACE}"),
+    *("🌿", "🌿🌿", "", "  ", None),
 )
 LONG_TEXTS = ("🌿" * 50, "x" * 51, "x" * 100, "x" * 100 + " ")
 PRICES = (None, *map(Decimal, ("0", "0.01", "1.50", "1.50", "19.99", "-3", "50000000")))

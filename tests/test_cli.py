@@ -3,6 +3,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from starkeep.cli import main
+from starkeep.plans.facts.star import star_report
 from starkeep.plans.index import all_plans
 from starkeep.retail import AUDITED_PRODUCTS
 from tests.samples import FIRST_STAR_BATCH, star_batch
@@ -31,7 +32,7 @@ def test_a_dimension_load_reports_its_actions_and_a_refusal_fails(spark, tmp_pat
     assert "repeated_ids=1" in capsys.readouterr().err
 
 
-def test_a_refreshed_star_can_be_listed_and_reported_on(spark, tmp_path, capsys):
+def test_a_star_is_refreshed_reported_on_and_extended_from_files(spark, tmp_path, capsys):
     warehouse, batch, report = (str(tmp_path / name) for name in ("the star", "batch", "report"))
     for name, rows in star_batch(spark, **FIRST_STAR_BATCH).items():
         rows.write.parquet(f"{batch}/{name}.parquet")
@@ -43,3 +44,10 @@ def test_a_refreshed_star_can_be_listed_and_reported_on(spark, tmp_path, capsys)
     assert "fact_sales_rejects" in capsys.readouterr().out
     assert spark.table("from_cli.fact_sales").count() == 3
     assert tuples(spark.read.parquet(report), "total_amount") == [(150,), (500,), (1500,)]
+
+    (tmp_path / "tills").mkdir()
+    (tmp_path / "tills" / "monday.csv").write_text("1,103,201,2025-11-03,2\n")
+    for _ in range(2):
+        assert main(["ingest", warehouse, "sales", str(tmp_path / "tills")]) == 0
+        assert main(["load-sales", warehouse]) == 0
+    assert tuples(star_report(spark, warehouse), "sale_id", "total_amount")[3:] == [(4, 100)]

@@ -58,16 +58,17 @@ def test_product_lines(spark):
 
 
 def test_each_sales_file_is_ingested_once(spark, warehouse, tmp_path):
-    def ingest() -> bool:
-        return ingest_files(spark, str(delivery), SALES_FILES, warehouse.location, T1)
+    def ingest(loaded_at) -> bool:
+        return ingest_files(spark, str(delivery), SALES_FILES, warehouse.location, loaded_at)
 
     delivery = tmp_path / "delivery"
     delivery.mkdir()
     (delivery / "till 1+2.csv").write_text(f"{SALES_FILES.header}\r\n1,,,,1\r\n1,,,,1\r\nbad\r\n")
-    assert ingest()
-    assert not ingest()
+    assert ingest(T1)
+    assert not ingest(T1)
+    assert not ingest(T2)
     (delivery / "late.csv").write_text("2,,,,5")
-    assert ingest()
+    assert ingest(T2)
 
     staged = tuples(warehouse.read("stg_sales"), "file_name", "quantity")
     assert staged == [("late.csv", 5), ("till 1+2.csv", 1), ("till 1+2.csv", 1)]

@@ -39,8 +39,7 @@ def loaded(spark, warehouse, first_state):
     """A warehouse of its own that starts from the star after its first batch."""
     tables = Warehouse(spark, first_state).snapshot()
     with warehouse.begin() as load:
-        for name in tables.tables:
-            load.adopt(name, tables.columns(name), *tables.folders(name))
+        load.adopt(tables, *tables.tables)
     return warehouse
 
 

@@ -6,8 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import ArithmeticException
 
-from starkeep import BatchRefused, load_dimension
-from starkeep.jobs.dimensions import LOAD_LOG
+from starkeep import BatchRefused, load_backlog, load_dimension
 from starkeep.retail import AUDITED_CUSTOMERS, AUDITED_PRODUCTS, CLEANED_PRODUCTS, PRODUCTS
 from tests.samples import ANIL, ANIL_NEW_EMAIL, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3, T4, load
 from tests.support import table, tuples
@@ -81,10 +80,19 @@ def test_a_refused_batch_changes_nothing_and_is_logged(warehouse, faulty, counts
 
     assert tuples(warehouse.read("dim_products"), "product_id", "price") == [(1, 1)]
     columns = ("outcome", "null_id_rows", "repeated_ids", "over_long_rows")
-    logged = tuples(warehouse.read(LOAD_LOG), *columns)
+    logged = tuples(warehouse.read(AUDITED_PRODUCTS.log_table), *columns)
     assert logged == [("committed", 0, 0, 0), ("rolled_back", *counts)]
 
 
+def test_a_refused_batch_does_not_hold_up_the_rest_of_a_backlog(spark, warehouse):
+    rows = [(*product(1, "1"), T1), *[(*product(2, "2"), T2)] * 2, (*product(1, "3"), T3)]
+    staged = table(spark, AUDITED_PRODUCTS.staging_columns, rows)
+    report = load_backlog(staged, AUDITED_PRODUCTS, warehouse.location)
+
+    assert [entry.loaded_at for entry in report.refused] == [T2]
+    assert tuples(warehouse.read("dim_products"), "product_id", "price") == [(1, 3)]
+
+
 def test_a_price_beyond_its_declared_type_fails_the_load(spark, warehouse):
     columns = {**AUDITED_PRODUCTS.member_columns, "price": "double"}
     batch = table(spark, columns, [(1, "Pan", None, 1e8, None)])
