@@ -14,7 +14,7 @@ from starkeep.operators import early, staging
 from starkeep.operators.relational import lookup
 from starkeep.session import checkpointed, run_together
 from starkeep.sources.warehouse import Partitioning, Warehouse
-from starkeep.spec import TIMESTAMP, Dimension, Fact
+from starkeep.spec import LOADED_AT, TIMESTAMP, Dimension, Fact
 
 RELEASED_AT = "released_at"
 
@@ -45,18 +45,17 @@ def hold_until_known(
     with the time of their release once they have one, so none is released twice.
     """
     table, ready = held_table(fact), F.col(early.READY)
-    batch = early.mark_ready(staging.conform(batch, fact.staging_columns, loaded_at), fact, known)
+    now, batch = timestamp(loaded_at), staging.conform(batch, fact.staging_columns, loaded_at)
     with Warehouse(batch.sparkSession, location).begin() as load:
         if not load.has_batch(table, loaded_at):
             load.declare(table, {**fact.staging_columns, RELEASED_AT: TIMESTAMP})
-            waiting = early.mark_ready(load.read(table, [WAITING]).drop(RELEASED_AT), fact, known)
-            held = waiting.unionByName(batch.where(~ready))
-            held = held.withColumn(RELEASED_AT, F.when(ready, timestamp(loaded_at)))
-            filing = by_waiting(settled=F.isnotnull(RELEASED_AT))
-            load.rewrite(table, [WAITING], held.drop(early.READY), filing)
+            rows = load.read(table, [WAITING]).drop(RELEASED_AT).unionByName(batch)
+            held = early.mark_ready(rows, fact, known).where(~ready | (F.col(LOADED_AT) != now))
+            held = held.withColumn(RELEASED_AT, F.when(ready, now)).drop(early.READY)
+            load.rewrite(table, [WAITING], held, by_waiting(settled=F.isnotnull(RELEASED_AT)))
             load.record_batches(table, [loaded_at])
-        released = load.read(table).where(F.col(RELEASED_AT) == timestamp(loaded_at))
-    return batch.where(ready).drop(early.READY).unionByName(released.drop(RELEASED_AT))
+        released = load.read(table).where(F.col(RELEASED_AT) == now).drop(RELEASED_AT)
+    return early.mark_ready(batch, fact, known).where(ready).drop(early.READY).unionByName(released)
 
 
 def infer_members(

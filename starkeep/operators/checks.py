@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starkeep.functions.compare import any_null, none_null, too_long
 from starkeep.functions.money import MONEY_SUM, total
 from starkeep.functions.text import folded
-from starkeep.operators.relational import lookup, union_all
+from starkeep.operators.relational import broadcast_if_small, lookup, union_all
+from starkeep.session import checkpointed
 from starkeep.spec import LOADED_AT, Fact
 
 
@@ -83,22 +84,29 @@ def broken_foreign_keys(
 def surplus_facts_per_day(facts: DataFrame, fact: Fact) -> DataFrame:
     """Per date with copied facts: how many are surplus, their amount and their range of ids.
 
-    Facts are copies if only their id differs, and all but the lowest id of a set are surplus.
+    Facts are copies if only their id differs, and all but the lowest id of a set are surplus. Only
+    the few sets of three or more need a second look at the facts, for their second lowest id.
     """
-    key = fact.surrogate_key
+    key, extra = fact.surrogate_key, F.col("_extra")
     content = [*fact.foreign_keys, fact.date, fact.quantity, fact.amount]
-    copied = (
+    sets = checkpointed(
         facts.groupBy(*content)
-        .agg(F.count("*").alias("_copies"), F.min(key).alias("_original"))
-        .where(F.col("_copies") > 1)
+        .agg(
+            (F.count("*") - 1).alias("_extra"),
+            F.min(key).alias("_original"),
+            F.max(key).alias(key),
+        )
+        .where(extra > 0)
     )
+    large_sets = broadcast_if_small(sets.where(extra > 1).select(*content, "_original"))
+    members = lookup(facts, large_sets, content, "inner", nulls_match=True)
+    more_ids = members.where(F.col(key) > F.col("_original")).select(fact.date, key)
     surplus = (
-        lookup(facts, copied, content, "inner", nulls_match=True)
-        .where(F.col(key) != F.col("_original"))
+        union_all([sets, more_ids])
         .groupBy(fact.date)
         .agg(
-            F.count("*").alias("surplus_rows"),
-            total(fact.amount, MONEY_SUM).alias("surplus_amount"),
+            total(extra).alias("surplus_rows"),
+            total(F.col(fact.amount) * extra, MONEY_SUM).alias("surplus_amount"),
             F.min(key).alias("first_surplus_id"),
             F.max(key).alias("last_surplus_id"),
         )

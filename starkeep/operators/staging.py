@@ -129,5 +129,5 @@ def batch_faults(staged: DataFrame, spec: Dimension) -> DataFrame:
 
 def sound_batches(staged: DataFrame, spec: Dimension) -> DataFrame:
     """The rows of the batches that a strict load would accept."""
-    sound = batch_faults(staged, spec).where("sound").select(LOADED_AT)
-    return lookup(staged.select(*spec.staging_columns), sound, [LOADED_AT], "left_semi")
+    sound = load_times(batch_faults(staged, spec).where("sound"))
+    return batch_at(staged.select(*spec.staging_columns), *sound)

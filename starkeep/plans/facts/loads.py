@@ -156,7 +156,10 @@ def fact_rekey(spark: SparkSession, data_dir: str, location: str | None = None)
 def daily_sales_incremental(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Summarise the fact per day and product once, then fold in each batch of staged sales."""
+    """Summarise the fact per day and product once, then fold in each batch of staged sales.
+
+    The batches that are in the summary are recorded with it, so none can be counted twice.
+    """
     tables = open_tables(spark, data_dir)
     warehouse = working_warehouse(spark, data_dir, at=location)
     old_facts = tables.read(SALES.table).withColumn(LOADED_AT, F.lit(None).cast(TIMESTAMP))

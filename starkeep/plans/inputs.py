@@ -15,10 +15,12 @@ STAR_STAGING = tuple(SALES.by_staging_table)
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """The retail tables of a published warehouse, or else those stored as `<name>.parquet`."""
-    published = Warehouse(spark, data_dir).snapshot()
+    folder = Warehouse(spark, data_dir)
+    published = folder.snapshot()
     if published.tables:
         return published
-    return Snapshot.of_parquet(spark, {it: f"{data_dir}/{it}.parquet" for it in TABLES}, TABLES)
+    paths = {name: f"{folder.location}/{name}.parquet" for name in TABLES}
+    return Snapshot.of_parquet(spark, paths, TABLES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ centred AS (
 SELECT lower(rtrim(coalesce(p.category, ''), ' ')) AS category,
     count(DISTINCT product_id) AS products,
     count(*) AS sale_count,
-    if(count(*) >= 30, sum(x * y) / sum(x * x), NULL) AS elasticity
+    if(count(*) >= 30, round(sum(x * y) / sum(x * x), 12), NULL) AS elasticity
 FROM centred
 JOIN dim_products p USING (product_id)
 GROUP BY 1

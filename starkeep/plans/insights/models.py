@@ -53,6 +53,8 @@ def learned_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
     )
     categories = tables.read("dim_products").withColumn("category", folded("category"))
+    # Rounding drops the last digits, which depend on the order in which tasks finish.
+    slope = F.round(F.try_divide(F.sum("xy"), F.sum("xx")), 12)
     enough = F.sum("sale_count") >= FEWEST_SALES_FOR_ELASTICITY
     return (
         price_response(sales, "product_id")
@@ -61,7 +63,7 @@ def learned_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.sum("sale_count").alias("sale_count"),
-            F.when(enough, F.try_divide(F.sum("xy"), F.sum("xx"))).alias("elasticity"),
+            F.when(enough, slope).alias("elasticity"),
         )
     )
 
@@ -74,7 +76,8 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, days: int = 28)
         .groupBy("category", F.col("sale_date").alias("day"))
         .agg(F.count("*").alias("sales"))
     )
-    first, last = (day or date.today() for day in daily.agg(F.min("day"), F.max("day")).first())
+    # Without any sale there is no series to forecast, and any day will do.
+    first, last = (day or date(2000, 1, 1) for day in daily.agg(F.min("day"), F.max("day")).first())
     forecast = forecast_daily(daily, "category", first, last - timedelta(days), days)
     return forecast.join(daily, ["category", "day"], "left").select(
         "category",

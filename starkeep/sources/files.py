@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,12 @@ class Files:
         """`path` with its scheme, and absolute, so that it means the same to every process."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in `folder`, without the hidden ones that Spark also skips."""
+    def names_in(self, folder: str) -> Iterator[str]:
+        """The names in `folder`, in no order, without the hidden ones that Spark also skips."""
         path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = self._system.listStatus(path) if self._system.exists(path) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

@@ -48,7 +48,7 @@ def restore_deliveries(lines: DataFrame, folder: str) -> dict[datetime, str]:
         files.move(attempt, folder)
     return {
         datetime.fromisoformat(name.removeprefix("delivery=")): f"{folder}/{name}"
-        for name in files.names_in(folder)
+        for name in sorted(files.names_in(folder))
     }
 
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import NamedTuple, Self
 
@@ -27,6 +27,10 @@ from starkeep.functions.dates import as_utc
 from starkeep.sources.files import Files
 from starkeep.spec import Columns, ddl
 
+_PUBLISHED = "_published"
+# A stored manifest names the warehouse's own folders from here, so that it can be moved or copied.
+_HERE = "<warehouse>"
+
 
 class Partitioning(NamedTuple):
     """Files each row of a table under `<name>=<value>`; the value is a short, non-null text."""
@@ -45,6 +49,18 @@ class Manifest:
     batches: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def rebased(self, old: str, new: str) -> Manifest:
+        """The same manifest, with the folders under `old` named as folders under `new`."""
+
+        def renamed(folder: str) -> str:
+            return new + folder.removeprefix(old) if folder.startswith(f"{old}/") else folder
+
+        folders = {
+            table: {renamed(folder): partition for folder, partition in own.items()}
+            for table, own in self.folders.items()
+        }
+        return replace(self, folders=folders)
+
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
@@ -197,13 +213,13 @@ class Load(Snapshot):
         if asdict(self._manifest) == self._at_start:
             return
         self._manifest.number += 1
-        warehouse = self._warehouse
-        draft = f"{warehouse.location}/_published/_{uuid.uuid4().hex}"
-        warehouse.files.write_text(draft, json.dumps(asdict(self._manifest), indent=1))
+        files, location = self._warehouse.files, self._warehouse.location
+        draft = f"{location}/{_PUBLISHED}/_{uuid.uuid4().hex}"
+        files.write_text(draft, json.dumps(asdict(self._manifest.rebased(location, _HERE))))
         try:
-            warehouse.files.move(draft, warehouse.manifest_path(self._manifest.number))
+            files.move(draft, self._warehouse.manifest_path(self._manifest.number))
         except FileExistsError as error:
-            raise ConcurrentLoad(f"Another load has published to {warehouse.location}") from error
+            raise ConcurrentLoad(f"Another load has published to {location}") from error
         self._at_start = asdict(self._manifest)
 
     def _write(self, table: str, rows: DataFrame, by: Partitioning | None) -> dict[str, str | None]:
@@ -242,23 +258,25 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of replaced states and stopped loads, safe to remove while nothing runs."""
-        home, writes = f"{self.location}/{table}", []
-        for name in self.files.names_in(home):
-            folder = f"{home}/{name}"
-            is_partition = "=" in name
-            inner = self.files.names_in(folder) if is_partition else []
-            writes += [f"{folder}/{write}" for write in inner] if is_partition else [folder]
-        return sorted(set(writes) - set(self.snapshot().folders(table)))
+
+        def writes_in(folder: str) -> Iterator[str]:
+            for name in self.files.names_in(folder):
+                yield from writes_in(f"{folder}/{name}") if "=" in name else [f"{folder}/{name}"]
+
+        in_use = set(self.snapshot().folders(table))
+        return [folder for folder in writes_in(f"{self.location}/{table}") if folder not in in_use]
 
     def manifest_path(self, number: int) -> str:
-        return f"{self.location}/_published/{number:010d}.json"
+        return f"{self.location}/{_PUBLISHED}/{number:010d}.json"
 
     def _newest_manifest(self) -> Manifest:
-        """Manifests are numbered without gaps, so a few probes find the last one of thousands."""
-        newest, step = 0, 1
+        """Numbers have no gaps, so from any manifest a few probes find the last of thousands."""
+        name = next(self.files.names_in(f"{self.location}/{_PUBLISHED}"), None)
+        if name is None:
+            return Manifest()
+        newest, step = int(name.removesuffix(".json")), 1
         while step:
             found = self.files.exists(self.manifest_path(newest + step))
             newest, step = (newest + step, step * 2) if found else (newest, step // 2)
-        if not newest:
-            return Manifest()
-        return Manifest(**json.loads(self.files.read_text(self.manifest_path(newest))))
+        stored = json.loads(self.files.read_text(self.manifest_path(newest)))
+        return Manifest(**stored).rebased(_HERE, self.location)

@@ -51,11 +51,17 @@ def test_of_two_loads_from_the_same_state_only_the_first_publishes(spark, wareho
     assert tuples(warehouse.read("a")) == [(1,)]
 
 
-def test_the_newest_of_many_states_is_found(warehouse):
-    for number in range(1, 40):
+def test_a_warehouse_can_be_moved_and_lose_its_old_manifests(spark, warehouse, tmp_path):
+    store(warehouse, "a", NUMBERS, [(1,)])
+    for number in range(12):
         with warehouse.begin() as load:
-            load.set_mark("count", (load.mark("count") or 0) + 1)
-        assert warehouse.snapshot().mark("count") == number
+            load.set_mark("count", number)
+    location = (tmp_path / "warehouse").rename(tmp_path / "elsewhere")
+    min((location / "_published").glob("[0-9]*")).unlink()
+
+    moved = Warehouse(spark, str(location))
+    assert (tuples(moved.read("a")), moved.snapshot().mark("count")) == ([(1,)], 11)
+    assert moved.unused_folders("a") == []
 
 
 def test_rewriting_a_partition_leaves_the_others_on_file(spark, warehouse):
