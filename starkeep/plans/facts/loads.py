@@ -16,7 +16,7 @@ from starkeep.jobs.facts import (
     refile_facts,
     rekey_facts,
 )
-from starkeep.jobs.summaries import add_to_summary, start_summary
+from starkeep.jobs.summaries import add_to_summary, read_summary, start_summary
 from starkeep.jobs.tables import read_dimensions
 from starkeep.operators import staging
 from starkeep.operators.facts import ACCEPTED, AMOUNT_OVERFLOW, bind_as_of, bind_current
@@ -41,6 +41,7 @@ DAILY_PRODUCT_SALES = Summary(
     keys=("product_id",),
     sums={"sale_count": "bigint", "units": "bigint", "revenue": MONEY_SUM},
     latest=("updated_at",),
+    late_share=0.1,
 )
 
 
@@ -170,7 +171,7 @@ def daily_sales_incremental(
     for loaded_at in staging.load_times(staged):
         batch = _as_daily_sales(staging.batch_at(sales, loaded_at))
         add_to_summary(batch, DAILY_PRODUCT_SALES, warehouse.location, loaded_at)
-    return warehouse.read(DAILY_PRODUCT_SALES.table)
+    return read_summary(warehouse.snapshot(), DAILY_PRODUCT_SALES)
 
 
 def _as_daily_sales(facts: DataFrame) -> DataFrame:

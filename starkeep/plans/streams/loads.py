@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.compare import none_null
 from starkeep.functions.money import WIDE_MONEY_SUM
+from starkeep.jobs.summaries import read_summary
 from starkeep.operators import staging
 from starkeep.operators.relational import lookup, union_all
 from starkeep.plans.facts.star import new_sales_report
@@ -115,7 +116,9 @@ def stream_daily_store_sales(
         return start_summary_load(rows, summary, warehouse.location)
 
     _replay(warehouse, data_dir, start, "stg_sales")
-    return warehouse.read(summary.table).select("store_id", "sale_date", *summary.sums)
+    return read_summary(warehouse.snapshot(), summary).select(
+        "store_id", "sale_date", *summary.sums
+    )
 
 
 def stream_city_history(

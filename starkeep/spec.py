@@ -311,7 +311,8 @@ class Feed:
 class Summary:
     """Stored totals per `date` and `keys`, into which new totals can be folded.
 
-    `sums` are added up, and each of the `latest` columns keeps its greatest value.
+    `sums` are added up, and each of the `latest` columns keeps its greatest value. A stored month
+    is rewritten only once the new totals for it number `late_share` of its rows.
     """
 
     table: str
@@ -319,3 +320,8 @@ class Summary:
     keys: tuple[str, ...]
     sums: Columns
     latest: tuple[str, ...] = ()
+    late_share: float = 0.0
+
+    @property
+    def late_table(self) -> str:
+        return f"{self.table}_late"

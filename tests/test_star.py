@@ -12,7 +12,7 @@ from starkeep import BrokenForeignKey, Summary, Warehouse, load_facts, refresh_s
 from starkeep.jobs import star
 from starkeep.jobs.early import held_table, hold_until_known, infer_members
 from starkeep.jobs.facts import refile_facts, rekey_facts
-from starkeep.jobs.summaries import add_to_summary
+from starkeep.jobs.summaries import add_to_summary, read_summary, start_summary
 from starkeep.operators.facts import bind_current
 from starkeep.plans.facts.star import star_report
 from starkeep.retail import CUSTOMERS, SALES
@@ -143,6 +143,25 @@ def test_a_summary_counts_a_batch_once_and_rewrites_only_its_months(spark, wareh
     assert warehouse.snapshot().folders("daily", ["2025-03-01"]) == untouched
 
 
+def test_a_few_late_totals_are_read_at_once_but_merged_only_when_they_add_up(spark, warehouse):
+    def rows(*items: int):
+        columns = {"day": "date", "item": "int", "units": "int"}
+        return table(spark, columns, [(D1, item, 1) for item in items])
+
+    def units() -> list[int]:
+        return [row[2] for row in tuples(read_summary(warehouse.snapshot(), summary))]
+
+    summary = Summary(table="t", date="day", keys=("item",), sums={"units": "int"}, late_share=0.5)
+    start_summary(rows(1, 2, 3, 4, 5), summary, warehouse.location)
+    files = warehouse.snapshot().folders("t")
+    add_to_summary(rows(1, 6), summary, warehouse.location, T1)
+    assert (units(), warehouse.snapshot().folders("t")) == ([2, 1, 1, 1, 1, 1], files)
+
+    add_to_summary(rows(1, 2), summary, warehouse.location, T2)
+    assert units() == [3, 2, 1, 1, 1, 1]
+    assert warehouse.read(summary.late_table).isEmpty()
+
+
 def test_a_held_sale_is_released_once_by_the_batch_that_brings_its_member(spark, warehouse):
     def gate(loaded_at, customers, *rows):
         ids = {"customer": customers, "product": [101], "store": [201]}
