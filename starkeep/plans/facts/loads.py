@@ -24,6 +24,7 @@ from starkeep.operators.keys import assign_keys, largest_key
 from starkeep.operators.relational import labelled, union_all
 from starkeep.plans.inputs import STAR_TABLES, open_tables, read_table, working_warehouse
 from starkeep.retail import CUSTOMERS, PRODUCT_HISTORY, SALES, STORES
+from starkeep.sources.scratch import scratch_tables
 from starkeep.spec import LOADED_AT, TIMESTAMP, Summary
 
 MONTHLY_SALES = replace(SALES, by_month=True)
@@ -168,9 +169,12 @@ def daily_sales_incremental(
 
     staged = tables.read("stg_sales")
     sales = bind_current(staged, SALES, read_dimensions(tables, SALES)).where(ACCEPTED)
-    for loaded_at in staging.load_times(staged):
-        batch = _as_daily_sales(staging.batch_at(sales, loaded_at))
-        add_to_summary(batch, DAILY_PRODUCT_SALES, warehouse.location, loaded_at)
+    with scratch_tables(spark) as keep:
+        # The dimensions do not change from batch to batch, so all are bound in one go.
+        sales = keep(sales.select(LOADED_AT, "sale_date", "product_id", "quantity", "total_amount"))
+        for loaded_at, batch in staging.batches(sales):
+            rows = _as_daily_sales(batch)
+            add_to_summary(rows, DAILY_PRODUCT_SALES, warehouse.location, loaded_at)
     return read_summary(warehouse.snapshot(), DAILY_PRODUCT_SALES)
 
 
