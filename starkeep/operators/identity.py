@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.relational import lookup, union_all
+from starkeep.operators.relational import broadcast_if_small, lookup
 from starkeep.session import checkpointed
 from starkeep.sources.scratch import scratch_tables
 
@@ -70,17 +70,18 @@ def one_edit_apart(texts: DataFrame, key: str, text: str, within: Sequence[str]
     from the longer, makes them equal. So texts meet on a hash of each such variant, and unrelated
     ones are never compared.
     """
-    other, cut, other_cut = f"other_{key}", F.col("cut"), F.col("other_cut")
-    variant = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
-    variants = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(*within, variant).alias("variant"), key, "cut"
-    )
-    replaced = (cut == other_cut) & (F.col(key) < F.col(other))
-    inserted = (cut == 0) & (other_cut > 0)
+    other = f"other_{key}"
+    # Nearly all variants belong to one text only. Alphabet and length bound the sharers of any.
+    sharers = F.count("*").over(Window.partitionBy("variant"))
+    variants = _deletion_variants(texts, key, text, within).withColumn("sharers", sharers)
+    variants = checkpointed(variants.where("sharers > 1").drop("sharers"))
+    same_place = F.expr("first <= other_last AND other_first <= last")
+    replaced = same_place & (F.col(key) < F.col(other))
+    inserted = F.expr("first = 0 AND other_first > 0")
     # Spark's size estimate ignores the explosion, so a broadcast is ruled out by hand.
     candidates = (
         variants.hint("merge")
-        .join(variants.toDF("variant", other, "other_cut"), "variant")
+        .join(variants.toDF("variant", other, "other_first", "other_last"), "variant")
         .where(replaced | inserted)
         .select(key, other)
         .distinct()
@@ -103,17 +104,20 @@ def near_duplicates(rows: DataFrame, member: str, text: str, within: Sequence[st
     rows = checkpointed(rows.select(member, *spelling).dropna())
     groups = rows.groupBy(*spelling).agg(F.min(member).alias("group"), F.count("*").alias("size"))
     groups = checkpointed(groups.withColumn("tiles", F.ceil(F.col("size") / _TILE_MEMBERS)))
-    tile = F.pmod(F.xxhash64(member), F.col("tiles")).alias("tile")
-    members = lookup(rows, groups, spelling, "inner").select("group", tile, member, *within)
-
-    near = one_edit_apart(groups, "group", text, within).withColumn("distance", F.lit(1))
+    near = one_edit_apart(groups, "group", text, within).select("group", "other_group", F.lit(1))
     equal = groups.where("size > 1").selectExpr("group", "group AS other_group", "0 AS distance")
+    group_pairs = checkpointed(equal.union(near))
+
+    paired = group_pairs.select(F.explode(F.array("group", "other_group")).alias("group"))
+    groups = checkpointed(groups.join(paired, "group", "left_semi"))
+    tile = F.pmod(F.xxhash64(member), F.col("tiles")).alias("tile")
+    members = lookup(rows, broadcast_if_small(groups), spelling, "inner")
+    members = members.select("group", tile, member, *within)
     tiles = groups.select("group", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     side, other_side = ["group", "tile"], ["other_group", "other_tile"]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile_pairs = (
-        union_all([near, equal])
-        .join(tiles.toDF(*side), "group")
+        group_pairs.join(tiles.toDF(*side), "group")
         .join(tiles.toDF(*other_side), "other_group")
         .repartition(tasks, *side, *other_side)
     )
@@ -130,6 +134,26 @@ def near_duplicates(rows: DataFrame, member: str, text: str, within: Sequence[st
     )
 
 
+def _deletion_variants(texts: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
+    """A hash of each text without any one of the positions `first` to `last`; 0 for the whole.
+
+    These positions are a run of one character, whose deletions would all give the same variant.
+    """
+    variant = F.expr("IF(first = 0, _text, overlay(_text PLACING '' FROM first FOR 1))")
+    after_run = "trim(LEADING substr(_text, first, 1) FROM substr(_text, first))"
+    return (
+        texts.withColumn("_text", F.col(text))
+        .withColumn("first", F.expr("explode(sequence(0, length(_text)))"))
+        .where("first <= 1 OR substr(_text, first, 1) != substr(_text, first - 1, 1)")
+        .select(
+            F.xxhash64(*within, variant).alias("variant"),
+            key,
+            "first",
+            F.expr(f"IF(first = 0, 0, length(_text) - length({after_run}))").alias("last"),
+        )
+    )
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

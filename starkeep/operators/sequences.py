@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starkeep.operators.relational import lookup
+from starkeep.operators.relational import broadcast_if_small, lookup
 from starkeep.session import checkpointed
 
 HOT_KEY_SETTING = "spark.starkeep.hotKeyRows"
@@ -47,7 +47,7 @@ class Sequences:
         hot_keys = _hot_keys(rows, keys)
         if hot_keys.isEmpty():
             return cls.bounded(rows, keys, order)
-        hot_keys = checkpointed(hot_keys)
+        hot_keys = broadcast_if_small(checkpointed(hot_keys))
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hot = lookup(rows, hot_keys, keys, "left_semi").repartitionByRange(slices, *keys, *order)
         hot = checkpointed(hot.withColumn(_SLICE, F.spark_partition_id()))

@@ -39,7 +39,7 @@ def test_near_duplicates_agree_with_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(identity, "_TILE_MEMBERS", 4)
     draw = random.Random(1)
     people = [
-        (key, draw.choice(["x", "y", None]), "".join(draw.choices("aé🌿", k=draw.randint(1, 5))))
+        (key, draw.choice(["x", "y", None]), "".join(draw.choices("aé🌿 ", k=draw.randint(1, 5))))
         for key in draw.sample(range(999), 250)
     ]
     expected = [
