@@ -12,6 +12,7 @@ from starkeep import BrokenForeignKey, Summary, Warehouse, load_facts, refresh_s
 from starkeep.jobs import star
 from starkeep.jobs.early import held_table, hold_until_known, infer_members
 from starkeep.jobs.facts import refile_facts, rekey_facts
+from starkeep.jobs.maintenance import erase_members
 from starkeep.jobs.summaries import add_to_summary, read_summary, start_summary
 from starkeep.operators.facts import bind_current
 from starkeep.plans.facts.star import star_report
@@ -175,7 +176,7 @@ def test_a_held_sale_is_released_once_by_the_batch_that_brings_its_member(spark,
     assert tuples(warehouse.read(held_table(SALES)), "customer_id", "released_at") == [(2, T2)]
 
 
-def test_a_placeholder_keeps_its_key_when_a_later_run_completes_it(spark, loaded):
+def test_a_placeholder_keeps_its_key_and_is_completed_only_once(spark, loaded):
     def run(sold_at, *customers):
         staged = table(spark, SALES.staging_columns, [(9, 101, 201, D1, 1, it) for it in sold_at])
         members = table(spark, CUSTOMERS.staging_columns, customers)
@@ -187,3 +188,7 @@ def test_a_placeholder_keeps_its_key_when_a_later_run_completes_it(spark, loaded
     assert run([T2, T3, T4], arrival) == [(4, 9, "Noor", "Pune", None, D2, OPEN, True)]
     early = loaded.read("stg_sales_before_customer")
     assert tuples(early, "loaded_at", "customer_sk") == [(T2, 4), (T3, 4)]
+
+    erase_members(early, CUSTOMERS, loaded.location, ["full_name"])
+    assert run([], arrival) == [(4, 9, None, "Pune", None, D2, OPEN, True)]
+    assert tuples(loaded.read("dim_customers_placeholders"), "full_name") == [(None,)]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from starkeep.plans.inputs import read_table
 from starkeep.plans.streams.loads import stream_city_history
 from starkeep.retail import CUSTOMERS, SALES, TABLES
 from starkeep.sources.inbox import Inbox
-from starkeep.spec import text
+from starkeep.spec import OnFault, text
 from starkeep.streaming.dimensions import (
     start_dimension_load,
     start_latest_wins,
@@ -97,6 +98,17 @@ def test_redelivered_batches_are_ignored_and_overtaken_ones_quarantined(warehous
     assert tuples(warehouse.read("dim_customers_quarantine")) == [(*PRIYA, T2, "out_of_order")]
 
 
+def test_a_refused_batch_is_logged_and_does_not_stall_the_stream(warehouse, feeder):
+    strict = replace(CUSTOMERS, on_fault=OnFault.REFUSE)
+    inbox = feeder("customers", strict.staging_columns)
+    inbox.send((*RAVI, T1), (*RAVI, T1), (*PRIYA, T3))
+    start_dimension_load(inbox.stream(), strict, warehouse.location).awaitTermination()
+
+    assert tuples(warehouse.read(strict.table)) == [(1, *PRIYA, D3, OPEN, True)]
+    outcomes = tuples(warehouse.read(strict.log_table), "loaded_at", "outcome")
+    assert outcomes == [(T1, "rolled_back"), (T3, "committed")]
+
+
 def test_stays_come_out_the_same_for_any_split_of_the_log(spark, warehouse, feeder, awkward_dir):
     log = read_table(spark, awkward_dir, "customer_change_log")
     inbox = feeder("log", TABLES["customer_change_log"])
