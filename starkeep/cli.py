@@ -148,8 +148,8 @@ def _show(options: argparse.Namespace) -> None:
 
 def _list_plans(_options: argparse.Namespace) -> None:
     """List the ready-made jobs and reports."""
-    for name, plan in all_plans().items():
-        print(f"{name:35}{inspect.getdoc(plan).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in all_plans().items()}
+    sys.stdout.write("".join(f"{name:35}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _run_plan(options: argparse.Namespace) -> None:
