@@ -61,7 +61,7 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def cut(texts: pa.Array) -> Chunks:
     """Cut texts, none of them null, where the pattern is sure to, whatever comes before or after.
 
-    That is so before the last blank of a run, and between a letter and anything else.
+    That is so before a blank that something else follows, and between a letter and a non-letter.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -73,6 +73,8 @@ def cut(texts: pa.Array) -> Chunks:
     this, following = flags[:-1], flags[1:]
     is_start = np.zeros(len(flags) + 1, bool)
     is_start[:-2] = ((this & _BLANK) > 0) & ((following & _NO_BLANK) > 0)
+    # What follows the last blank of a text belongs to the next text.
+    is_start[offsets - 1] = False
     is_start[1:-1] |= ((this & _LETTER) > 0) & ((following & _NO_LETTER) > 0)
     is_start[offsets] = True
 

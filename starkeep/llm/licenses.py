@@ -67,7 +67,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     - `digest`: the canonical digest of the entire text
     - `is_license`: the entire text is a known licence or notice
-    - `licenses`: all that were found, sorted
+    - `licenses`: that licence, or else all that paragraphs and lines state, sorted
     - `category`: the most restrictive of their categories, an unlisted one above all; null if none
 
     Returns one row per `doc_id` and `digest`, so a repeated row is reported once; a null id is kept.
@@ -86,19 +86,27 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     known = broadcast_if_small(catalog.select(F.col("digest").alias("probe"), "license", "category"))
     is_whole, is_known = F.col("probe") == F.col("digest"), F.col("license").isNotNull()
+    hit = F.struct("license", "category")
     found = (
         lookup(probed, known, ["probe"])
         .where(is_whole | is_known)
         .groupBy("doc_id", "digest")
         .agg(
-            F.bool_or(is_whole & is_known).alias("is_license"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.sort_array(F.collect_set("category")).alias("category"),
+            F.collect_set(F.when(is_known & is_whole, hit)).alias("as_a_whole"),
+            F.collect_set(F.when(is_known, hit)).alias("in_part"),
         )
     )
-    listed = F.lit(list(known_licenses.CATEGORIES))
-    by_strictness = F.array_union(F.array_intersect(listed, "category"), "category")
-    return found.withColumn("category", F.try_element_at(by_strictness, F.lit(-1)))
+    is_license = F.size("as_a_whole") > 0
+    hits = F.when(is_license, F.col("as_a_whole")).otherwise(F.col("in_part"))
+    listed, categories = F.lit(list(known_licenses.CATEGORIES)), F.sort_array(hits["category"])
+    by_strictness = F.array_union(F.array_intersect(listed, categories), categories)
+    return found.select(
+        "doc_id",
+        "digest",
+        is_license.alias("is_license"),
+        F.sort_array(F.array_distinct(hits["license"])).alias("licenses"),
+        F.try_element_at(by_strictness, F.lit(-1)).alias("category"),
+    )
 
 
 def _canonical_lines(text: Column) -> Column:
