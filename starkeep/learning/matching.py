@@ -2,54 +2,70 @@
 
 This is the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969), and needs no
 labelled pairs. Staged rows of known ids show how often each field agrees with a person's own
-history, and how often it agrees with a stranger by chance.
+history, and how often a record agrees with a stranger by chance.
+
+The people who have a version that agrees with a record on some fields form a block. All of a block
+are equally likely matches, so records are joined to blocks and their sizes, never to each of their
+members. Every block counts, however common its name or address is; a large one just says little.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.compare import none_null
 from starkeep.functions.text import match_form
-from starkeep.operators.identity import MOST_HOLDERS, one_edit_apart
+from starkeep.operators.identity import one_edit_apart
 from starkeep.operators.relational import lookup, union_all
 from starkeep.session import checkpointed, run_together
 
-SAME, SIMILAR, DIFFERENT = "same", "similar", "different"
+LEVELS = ("different", "similar", "same")
 EVIDENCE = ("name_agreement", "city_agreement", "email_agreement")
 
-# Every combination of fields on which two records may agree. A city alone suggests nothing.
+# Every combination of fields on which a record and a version may agree.
 _BLOCKINGS = [
     [*name, *city, *email]
     for name, city, email in product([["name"], []], [["city"], []], [["email"], ["mailbox"], []])
-    if name or email
+    if name or city or email
 ]
+# Until the data says more, each further field that agrees makes chance this much less likely.
+_CHANCE_PER_FIELD = 0.1
 
 
 def match_newcomers(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     """For each of `records` whose `key` has no version: the likeliest known person, if any.
 
     Both tables have `full_name`, `city` and `email`; `records` has one row per key. Returns `key`,
-    `matched_<key>`, how each field agrees, and `match_score`: the probability of being that
-    person, given even odds of being known at all. Names are similar if they are one edit apart,
-    and addresses if they are the same before the `@`.
+    `matched_<key>`, how each field agrees with that person's closest version, the number of
+    `lookalikes` who agree just as well, and `match_score`: the probability of being that person,
+    given even odds of being known at all. Ids only choose among lookalikes: the lowest is named.
+
+    Names are compared with their words in order of the alphabet, and are similar if they are one
+    edit apart. Addresses are similar if they are the same before the `@`.
     """
     known = versions.select(key).distinct().withColumn("is_known", F.lit(True))
     records, versions = run_together(
         records.sparkSession,
         lambda: checkpointed(_profiles(records, key).join(known, key, "left")),
-        lambda: checkpointed(_without_placeholders(_profiles(versions, key).distinct(), key)),
+        lambda: checkpointed(_profiles(versions, key).distinct()),
     )
-    pairs = checkpointed(_candidates(records, versions, key))
+    hits = checkpointed(_hits(records, versions, key))
+    odds = _fit_odds(hits.where("is_known"), records.where("is_known").count(), key)
 
-    odds = _fit_odds(pairs.where("is_known"), versions, key)
-    score = (odds / (1 + odds * F.col("lookalikes"))).alias("match_score")
-    verdict = F.struct(F.col("candidate").alias(f"matched_{key}"), *EVIDENCE, score)
     is_new = F.isnull("is_known")
-    best = pairs.where(is_new).groupBy(key).agg(F.min_by(verdict, F.struct(-score, "candidate")))
+    score = odds / (1 + odds) / F.col("lookalikes")
+    verdict = F.struct(
+        F.col("candidate").alias(f"matched_{key}"),
+        *(F.lit(list(LEVELS))[F.col(field)].alias(field) for field in EVIDENCE),
+        "lookalikes",
+        score.alias("match_score"),
+    )
+    preference = F.struct(-score, *(-F.col(field) for field in EVIDENCE), "candidate")
+    best = _closest(hits.where(is_new), key).groupBy(key).agg(F.min_by(verdict, preference))
     return (
         records.where(is_new)
         .join(best.toDF(key, "_best"), key, "left")
@@ -59,58 +75,59 @@ def match_newcomers(records: DataFrame, versions: DataFrame, key: str) -> DataFr
 
 
 def _profiles(rows: DataFrame, key: str) -> DataFrame:
+    words = F.array_remove(F.split(match_form("full_name"), "[ ,]"), "")
+    name = match_form(F.array_join(F.sort_array(words), " "))
     mailbox = match_form(F.substring_index("email", "@", 1))
-    fields = [match_form("full_name"), match_form("city"), match_form("email"), mailbox]
+    fields = [name, match_form("city"), match_form("email"), mailbox]
     return rows.select(key, *fields).toDF(key, "name", "city", "email", "mailbox")
 
 
-def _without_placeholders(profiles: DataFrame, key: str) -> DataFrame:
-    """Null the addresses and mailboxes that so many people hold that they identify nobody."""
-    rows = profiles
-    for field in ("email", "mailbox"):
-        holders = profiles.groupBy(field).agg(F.count_distinct(key).alias("_holders"))
-        rows = lookup(rows, holders.where(F.col("_holders") > MOST_HOLDERS), [field])
-        rows = rows.withColumn(field, F.when(F.isnull("_holders"), F.col(field))).drop("_holders")
-    return rows
-
+def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Each record with every block that it falls in.
 
-def _candidates(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """Pairs of a record and a known `candidate`, with the evidence and how many share it.
-
-    People who agree with a record on the same fields are equally likely matches. So the lowest
-    and highest id of each such block stand for it, one of which is never the record's own, and
-    the strongest agreement is found without listing the pairs of a common name or city.
+    A hit has the place in `LEVELS` that each field reaches at least, the block's size as
+    `lookalikes`, its lowest id as `candidate`, and `own`: 1 if the record's own id is in it.
     """
-    blocks = (
-        _blocked(versions)
-        .groupBy("block")
-        .agg(
-            F.array_distinct(F.array(F.min(key), F.max(key))).alias("candidates"),
-            F.when(F.min(key) == F.max(key), 1).otherwise(F.count("*")).alias("holders"),
-        )
+    members = _blocked(versions).select("block", key).distinct()
+    blocks = members.groupBy("block").agg(
+        F.min(key).alias("candidate"), F.count("*").alias("lookalikes")
     )
 
     def met_on(field: str) -> Column:
         return F.col("blocking").isin([at for at, it in enumerate(_BLOCKINGS) if field in it])
 
-    def agreement(same: Column, similar: Column) -> Column:
-        return F.when(F.bool_or(same), SAME).when(F.bool_or(similar), SIMILAR).otherwise(DIFFERENT)
+    def level(same: Column, similar: Column) -> Column:
+        return F.when(same, 2).when(similar, 1).otherwise(0)
 
-    probes = _blocked(_with_similar_names(records, versions))
     # Spark's size estimate ignores the explosion into blocks, so a broadcast is ruled out by hand.
-    return (
-        lookup(probes, blocks.hint("merge"), ["block"], "inner")
-        .withColumn("candidate", F.explode("candidates"))
-        .groupBy(key, "is_known", "candidate")
-        .agg(
-            agreement(met_on("name") & ~F.col("respelled"), met_on("name")).alias("name_agreement"),
-            agreement(met_on("city"), F.lit(False)).alias("city_agreement"),
-            agreement(met_on("email"), met_on("mailbox")).alias("email_agreement"),
-            F.min("holders").alias("lookalikes"),
-        )
+    probes = _blocked(
+        _with_similar_names(records, versions)
+    ).where(met_on("name") | ~F.col("respelled"))
+    found = lookup(probes, blocks.hint("merge"), ["block"], "inner")
+    return lookup(found, members.withColumn("own", F.lit(1)).hint("merge"), ["block", key]).select(
+        *(key, "is_known", "candidate", "lookalikes"),
+        F.zeroifnull("own").alias("own"),
+        level(met_on("name") & ~F.col("respelled"), met_on("name")).alias("name_agreement"),
+        level(met_on("city"), F.lit(False)).alias("city_agreement"),
+        level(met_on("email"), met_on("mailbox")).alias("email_agreement"),
     )
 
 
+def _closest(hits: DataFrame, key: str) -> DataFrame:
+    """The hits that no other of the record surpasses, so that their members agree no further.
+
+    A city alone suggests nobody.
+    """
+    own = F.struct(*EVIDENCE)
+
+    def surpasses(other: Column) -> Column:
+        return F.least(*(other[field] >= F.col(field) for field in EVIDENCE)) & (other != own)
+
+    suggestive = hits.where("name_agreement + email_agreement > 0")
+    rivals = F.collect_set(own).over(Window.partitionBy(key))
+    return suggestive.withColumn("_rivals", rivals).where(~F.exists("_rivals", surpasses))
+
+
 def _blocked(profiles: DataFrame) -> DataFrame:
     """One row per profile and `blocking` whose fields it has, with their hash as `block`."""
     hashes = (
@@ -133,36 +150,31 @@ def _with_similar_names(records: DataFrame, versions: DataFrame) -> DataFrame:
     return records.withColumn("respelled", F.lit(False)).unionByName(copies.drop("similar"))
 
 
-def _fit_odds(pairs: DataFrame, versions: DataFrame, key: str) -> Column:
-    """The odds that a candidate is the same person, learned from the `pairs` of known ids."""
-    tallies = pairs.groupBy(*EVIDENCE, (F.col(key) == F.col("candidate")).alias("own")).count()
-    tallies, people, same_city = run_together(
-        pairs.sparkSession,
-        tallies.collect,
-        lambda: max(versions.select(key).distinct().count(), 1),
-        lambda: _chance_of_same_city(versions),
+def _fit_odds(hits: DataFrame, examples: int, key: str) -> Column:
+    """The odds that a block holds the record's person, from the `hits` of so many known ids."""
+
+    def situation(people: Column) -> Column:
+        """A number for the levels of a hit and for the order of magnitude of its block."""
+        levels = sum(F.col(field) * len(LEVELS) ** place for place, field in enumerate(EVIDENCE))
+        return F.floor(F.log2(people)) * len(LEVELS) ** len(EVIDENCE) + levels
+
+    strangers = F.col("lookalikes") - F.col("own")
+    by_chance = hits.where(strangers > 0).groupBy(situation(strangers)).agg(F.count_distinct(key))
+    with_own = hits.where("own = 1").groupBy(key).agg(*(F.max(it).alias(it) for it in EVIDENCE))
+    by_chance, with_own = run_together(
+        hits.sparkSession, by_chance.collect, with_own.groupBy(*EVIDENCE).count().collect
     )
 
-    def seen(own: bool, field: str, level: str) -> int:
-        """One more than counted, so that nothing is taken to be impossible."""
-        return 1 + sum(row["count"] for row in tallies if (row.own, row[field]) == (own, level))
-
-    odds = F.lit(1 / people)
-    for field in EVIDENCE:
-        own = {level: seen(True, field, level) for level in (SAME, SIMILAR, DIFFERENT)}
-        examples = sum(own.values())
-        by_chance = {level: seen(False, field, level) / (examples * people) for level in own}
-        # Strangers who share no name or address are never paired, so their rates are set apart.
-        by_chance[DIFFERENT] = 1.0
-        if field == "city_agreement":
-            by_chance |= {SAME: same_city, DIFFERENT: 1 - same_city}
-        ratios = ((level, own[level] / examples / by_chance[level]) for level in own)
-        odds *= F.create_map(*(F.lit(item) for ratio in ratios for item in ratio))[F.col(field)]
-    return odds
-
-
-def _chance_of_same_city(versions: DataFrame) -> float:
-    sizes = versions.where(F.isnotnull("city")).groupBy("city").count()
-    size = F.col("count").cast("decimal(18,0)")
-    alike, located = sizes.agg(F.sum(size * size), F.sum(size)).first()
-    return float(((alike or 0) + 1) / ((located or 0) ** 2 + 2))
+    def own_rate(field: str) -> Column:
+        """One more than counted at each level, so that nothing is taken to be impossible."""
+        agreeing = [sum(row["count"] for row in with_own if row[field] == it) for it in (1, 2)]
+        counts = [examples - sum(agreeing), *agreeing]
+        return F.lit([(it + 1) / (examples + len(LEVELS)) for it in counts])[F.col(field)]
+
+    seen = F.create_map(
+        *(F.lit(item) for entry in by_chance for item in entry)
+    ).cast("map<long,long>")
+    further_fields = sum(F.signum(field) for field in EVIDENCE) - 1
+    coincidences = F.zeroifnull(seen[situation(F.col("lookalikes"))])
+    chance = (coincidences + F.pow(_CHANCE_PER_FIELD, further_fields)) / (examples + 1)
+    return math.prod(map(own_rate, EVIDENCE)) / chance
