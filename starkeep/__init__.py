@@ -3,6 +3,7 @@
 from starkeep.errors import (
     BatchOutOfOrder,
     BatchRefused,
+    BrokenConstraint,
     BrokenForeignKey,
     ConcurrentLoad,
     LoadError,
@@ -30,6 +31,7 @@ __all__ = [
     "Attribute",
     "BatchOutOfOrder",
     "BatchRefused",
+    "BrokenConstraint",
     "BrokenForeignKey",
     "Compare",
     "ConcurrentLoad",

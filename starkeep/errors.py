@@ -8,15 +8,25 @@ class LoadError(Exception):
 
 
 class BatchRefused(LoadError):
-    """A batch has null keys, repeated keys or over-long text, and its dimension allows none."""
+    """A batch has null or repeated keys or oversized values, and its dimension allows none."""
 
 
 class BatchOutOfOrder(LoadError):
     """A batch is older than one that its dimension has already taken in."""
 
 
-class BrokenForeignKey(LoadError):
-    """New facts point at dimension rows that do not exist."""
+class BrokenConstraint(LoadError):
+    """A change would leave null keys, repeated keys or orphans; the message says where."""
+
+    def __init__(
+        self, message: str, null_keys: int = 0, repeated_keys: int = 0, new_orphans: int = 0
+    ) -> None:
+        super().__init__(message)
+        self.null_keys, self.repeated_keys, self.new_orphans = null_keys, repeated_keys, new_orphans
+
+
+class BrokenForeignKey(BrokenConstraint):
+    """The keys are sound, but facts would point at dimension rows that do not exist."""
 
 
 class ConcurrentLoad(LoadError):

@@ -55,6 +55,13 @@ def replaced_from(struct: str, columns: Iterable[str]) -> dict[str, Column]:
     }
 
 
+def fingerprint(columns: Iterable[str]) -> Column:
+    """An aggregate that is equal for groups with the same rows, each as often, in any order."""
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    values = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
+    return F.expr(f"concat(count(*), ':', sum(CAST(xxhash64({values}) AS decimal(28,0))))")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -10,6 +10,8 @@ from starkeep.spec import MONEY
 MONEY_SUM = "decimal(20,2)"
 WIDE_MONEY_SUM = "decimal(38,2)"
 
+DECIMAL_OVERFLOW = "decimal_overflow"
+
 
 def as_money(value: Column) -> Column:
     """`value` to the nearest cent, or null if a stored amount cannot hold it."""

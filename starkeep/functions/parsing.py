@@ -30,6 +30,17 @@ def typed(field: Column, data_type: str) -> Column:
     raise ValueError(f"Fields of type {data_type} cannot be read")
 
 
+def is_oversized(field: Column, data_type: str) -> Column:
+    """Whether `field` is a well-formed number, of any length, that the decimal type cannot hold."""
+    return field.rlike(_DECIMAL_NUMBER) & typed(field, data_type).isNull()
+
+
+def last_field(line: Column) -> Column:
+    """The trimmed text after the last comma, without enclosing quotes, however broken the line."""
+    field = F.substring_index(line, ",", -1)
+    return F.when(line.contains(","), F.trim(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")))
+
+
 def plain_fields(line: Column) -> Column:
     """The trimmed text between the commas of `line`, null where empty. Quotes mean nothing."""
     return F.transform(F.split(line, ",", -1), lambda field: _unless_empty(F.trim(field)))

@@ -6,7 +6,7 @@ Beside the dimension, a load appends to `<table>_changes`, its audit trail, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import BatchOutOfOrder, BatchRefused
 from starkeep.functions.dates import as_utc
-from starkeep.jobs.tables import CURRENT, by_standing, last_key, set_last_key, stage
+from starkeep.jobs.tables import CURRENT, by_standing, last_key, read_standing, set_last_key, stage
 from starkeep.operators import staging, type1, type2
 from starkeep.session import run_together
 from starkeep.sources.scratch import scratch_tables
@@ -37,9 +37,13 @@ LOAD_LOG_COLUMNS = {
     "null_id_rows": "bigint",
     "repeated_ids": "bigint",
     "over_long_rows": "bigint",
+    "decimal_overflow_rows": "bigint",
     "outcome": "string",
 }
 
+# A further change to the current versions, made in the same rewrite as the merge.
+Finish = Callable[[DataFrame], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -68,12 +72,15 @@ def load_dimension(
     """Stage one batch and merge it into the dimension at `location`, which is created if missing.
 
     Raises `BatchRefused` or `BatchOutOfOrder`, and then leaves the dimension as it was and the
-    batch in the staging table, to be looked at.
+    batch in the staging table, to be looked at. A refused batch may be mended and submitted again
+    under its load time; unchanged, it is refused again without being staged or logged.
     """
     warehouse = Warehouse(batch.sparkSession, location)
     with warehouse.begin() as load:
         if load.has_batch(spec.table, loaded_at):
             return LoadReport()
+        batch = staging.conform_members(batch, spec, loaded_at)
+        LoadReport(refused=_refused_before(load, batch, spec, [loaded_at])).raise_if_refused()
         load.declare(spec.table, spec.columns)
         staged = stage(load, batch, spec, loaded_at)
     with warehouse.begin() as load:
@@ -101,67 +108,102 @@ def load_snapshot(
         if load.has_batch(spec.table, loaded_at):
             return LoadReport()
         staged = stage(load, snapshot, spec, loaded_at)
-        report = merge_into(load, staged, spec, [loaded_at])
-        if not report.refused:
-            current = load.read(spec.table, [CURRENT])
-            remaining = type2.retire_absent(current, staged, spec, as_utc(loaded_at).date())
-            load.rewrite(spec.table, [CURRENT], remaining, by_standing())
+        retire = partial(
+            type2.retire_absent, snapshot=staged, spec=spec, day=as_utc(loaded_at).date()
+        )
+        report = merge_into(load, staged, spec, [loaded_at], retire)
     report.raise_if_refused()
     return report
 
 
 def merge_into(
-    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+    load: Load,
+    staged: DataFrame,
+    spec: Dimension,
+    load_times: Sequence[datetime],
+    finish: Finish = None,
 ) -> LoadReport:
-    """Check and merge `staged`, which holds the batches of `load_times`, as part of `load`."""
+    """Check and merge `staged`, which holds the batches of `load_times`, as part of `load`.
+
+    The oldest of them may be a further part of the batch that the dimension took in last.
+    """
     load.declare(spec.table, spec.columns)
     if not load_times:
         return LoadReport()
-    staged = staging.conform(staged, spec.staging_columns)
-    if spec.clean_text:
-        staged = staging.clean_text(staged)
     merge = _merge_sound_batches if spec.on_fault is OnFault.REFUSE else _merge_sound_members
-    return merge(load, staged, spec, [as_utc(loaded_at) for loaded_at in load_times])
+    return merge(
+        load, staging.conform_members(staged, spec), spec, list(map(as_utc, load_times)), finish
+    )
 
 
 def _merge_sound_members(
-    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime], finish: Finish
 ) -> LoadReport:
     _record_in_order(load, spec, load_times)
-    changes, _ = run_together(
-        load.spark,
-        lambda: _merge(load, staging.accepted_rows(staged, spec), spec),
-        lambda: load.append(spec.quarantine_table, staging.quarantined_rows(staged, spec)),
-    )
+    with scratch_tables(load.spark) as keep:
+        accepted, quarantined = staging.screen(_cleaned(staged, spec), spec, keep)
+        changes, _ = run_together(
+            load.spark,
+            lambda: _merge(load, accepted, spec, finish),
+            lambda: load.append(spec.quarantine_table, quarantined),
+        )
     return LoadReport(changes)
 
 
 def _merge_sound_batches(
-    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime], finish: Finish
 ) -> LoadReport:
-    outcome = F.expr("IF(sound, 'committed', 'rolled_back')")
-    entries = staging.batch_faults(staged, spec).withColumn("outcome", outcome)
-    entries = load.append(spec.log_table, entries.select(*LOAD_LOG_COLUMNS))
-    refused = entries.where("outcome = 'rolled_back'").collect()
-    sound = sorted(set(load_times) - {entry[LOADED_AT] for entry in refused})
-    if not sound:
+    def besides(entries: Sequence[Row]) -> list[datetime]:
+        return sorted(set(load_times) - {entry[LOADED_AT] for entry in entries})
+
+    refused = _refused_before(load, staged, spec, load_times)
+    if untried := besides(refused):
+        entries = staging.batch_faults(_cleaned(staging.batch_at(staged, *untried), spec), spec)
+        entries = entries.withColumn("outcome", F.expr("IF(sound, 'committed', 'rolled_back')"))
+        entries = load.append(spec.log_table, entries.select(*LOAD_LOG_COLUMNS))
+        if failed := entries.where("outcome = 'rolled_back'").collect():
+            faulty = staging.batch_at(staged, *(entry[LOADED_AT] for entry in failed))
+            for loaded_at, content in staging.fingerprints(faulty):
+                load.record_receipt(spec.log_table, loaded_at, content)
+            refused += failed
+    if not (sound := besides(refused)):
         return LoadReport(refused=refused)
     _record_in_order(load, spec, sound)
-    accepted = staging.batch_at(staged, *sound) if refused else staged
-    return LoadReport(_merge(load, accepted, spec), refused)
+    accepted = _cleaned(staging.batch_at(staged, *sound), spec).select(*spec.staging_columns)
+    return LoadReport(_merge(load, accepted, spec, finish), refused)
+
+
+def _refused_before(
+    load: Load, staged: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+) -> list[Row]:
+    """The log entries of those batches that have already been refused just as they are now."""
+    tried = [loaded_at for loaded_at in load_times if load.receipts(spec.log_table, loaded_at)]
+    if spec.on_fault is not OnFault.REFUSE or not tried:
+        return []
+    unchanged = (
+        loaded_at
+        for loaded_at, content in staging.fingerprints(staging.batch_at(staged, *tried))
+        if content in load.receipts(spec.log_table, loaded_at)
+    )
+    refusals = load.read(spec.log_table).where("outcome = 'rolled_back'")
+    return staging.batch_at(refusals, *unchanged).collect()
+
+
+def _cleaned(staged: DataFrame, spec: Dimension) -> DataFrame:
+    return staging.clean_text(staged) if spec.clean_text else staged
 
 
 def _record_in_order(load: Load, spec: Dimension, load_times: Sequence[datetime]) -> None:
     oldest, loaded = min(load_times), load.batches(spec.table)
-    if loaded and oldest <= loaded[-1]:
+    if loaded and oldest < loaded[-1]:
         raise BatchOutOfOrder(f"{spec.table} stands at {loaded[-1]} and cannot go back to {oldest}")
     load.record_batches(spec.table, load_times)
 
 
-def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> DataFrame:
+def _merge(load: Load, accepted: DataFrame, spec: Dimension, finish: Finish) -> DataFrame:
     """Find the changes, key them, and then log and apply them; returns them as logged."""
     operators = type1 if isinstance(spec, Type1Dimension) else type2
-    changes = operators.find_changes(load.read(spec.table, [CURRENT]), accepted, spec)
+    changes = operators.find_changes(read_standing(load, spec), accepted, spec)
     with scratch_tables(load.spark) as keep:
         if spec.surrogate_key:
             after = last_key(load, spec)
@@ -173,23 +215,19 @@ def _merge(load: Load, accepted: DataFrame, spec: Dimension) -> DataFrame:
             any_change = not changes.isEmpty()
 
         writes = [partial(load.append, spec.changes_table, changes)]
-        if isinstance(spec, Type2Dimension) and spec.overwritten:
-            writes.append(partial(_apply_to_all_versions, load, changes, accepted, spec))
+        if isinstance(spec, Type2Dimension) and (any_change or finish or spec.overwritten):
+            writes.append(partial(_rewrite_versions, load, changes, accepted, spec, finish))
         elif any_change:
-            writes.append(partial(_apply_to_current_rows, load, changes, spec))
+            merged = type1.apply_changes(load.read(spec.table), changes, spec)
+            writes.append(partial(load.replace, spec.table, merged))
         return run_together(load.spark, *writes)[0]
 
 
-def _apply_to_current_rows(load: Load, changes: DataFrame, spec: Dimension) -> None:
-    if isinstance(spec, Type1Dimension):
-        load.replace(spec.table, type1.apply_changes(load.read(spec.table), changes, spec))
-    else:
-        merged = type2.apply_changes(load.read(spec.table, [CURRENT]), changes, spec)
-        load.rewrite(spec.table, [CURRENT], merged, by_standing())
-
-
-def _apply_to_all_versions(
-    load: Load, changes: DataFrame, accepted: DataFrame, spec: Type2Dimension
+def _rewrite_versions(
+    load: Load, changes: DataFrame, accepted: DataFrame, spec: Type2Dimension, finish: Finish
 ) -> None:
-    merged = type2.apply_changes(load.read(spec.table), changes, spec)
-    load.replace(spec.table, type2.overwrite_untracked(merged, accepted, spec), by_standing())
+    """Write the current versions anew, and closed ones only if they have values to overwrite."""
+    partitions = None if spec.overwritten else [CURRENT]
+    merged = type2.apply_changes(load.read(spec.table, partitions), changes, spec)
+    merged = type2.overwrite_untracked(merged, accepted, spec)
+    load.rewrite(spec.table, partitions, finish(merged) if finish else merged, by_standing())

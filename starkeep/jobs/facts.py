@@ -1,4 +1,8 @@
-"""Appending to a stored fact table, and correcting it."""
+"""Appending to a stored fact table, and repointing or refiling it.
+
+Staged facts have no key of their own. What keeps them from being loaded twice is the warehouse's
+record of batches and of their fingerprints, which jobs and streams share.
+"""
 
 from __future__ import annotations
 
@@ -6,84 +10,128 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starkeep.errors import BrokenForeignKey
+from starkeep.functions.compare import any_of
 from starkeep.jobs.tables import (
     by_month,
-    gathered_by_month,
+    declare_star_keys,
+    gathered,
     last_key,
     read_dimensions,
+    read_standing,
     set_last_key,
 )
 from starkeep.operators import staging
-from starkeep.operators.checks import broken_foreign_keys
-from starkeep.operators.facts import ACCEPTED, bind_current, find_misbound, rebind
-from starkeep.operators.keys import assign_keys
-from starkeep.session import run_together
-from starkeep.sources.scratch import scratch_tables
+from starkeep.operators.facts import (
+    ACCEPTED,
+    as_staged,
+    bind_current,
+    find_misbound,
+    rebind,
+    tell_retired,
+)
+from starkeep.operators.keys import largest_key, with_sparse_keys
+from starkeep.session import checkpointed, run_together
 from starkeep.sources.warehouse import Load, Partitioning, Warehouse
-from starkeep.spec import LOADED_AT, Fact
+from starkeep.spec import Fact
 
 Binder = Callable[[DataFrame, Fact, Mapping[str, DataFrame]], DataFrame]
 
+DELIVERY = "delivery"
+# The receipt of a batch that was submitted as a whole, and not streamed in parts.
+_WHOLE = "whole"
+
 
 def load_facts(
     batch: DataFrame, fact: Fact, location: str, loaded_at: datetime, bind: Binder = bind_current
 ) -> bool:
-    """Append one batch to the fact at `location`; false if it was loaded before.
+    """Append one whole batch to the fact at `location`; false if all of it was loaded before.
 
-    Staged facts have no key of their own, so it is the record of batches that keeps a second
-    submission from doubling them. Rows that cannot be loaded go to `<table>_rejects`.
+    Rows that cannot be loaded go to `<table>_rejects`.
     """
-    with Warehouse(batch.sparkSession, location).begin() as load:
-        if load.has_batch(fact.table, loaded_at):
-            return False
-        append_into(load, staging.conform(batch, fact.staging_columns, loaded_at), fact, bind)
-        load.record_batches(fact.table, [loaded_at])
-        return True
+    staged = staging.conform(batch, fact.staging_columns, loaded_at)
+    return load_fact_backlog(staged, fact, location, bind)
 
 
 def load_fact_backlog(
     staged: DataFrame, fact: Fact, location: str, bind: Binder = bind_current
 ) -> bool:
-    """Append all batches of `staged` not loaded yet in one pass; false if there is none."""
+    """Append what is not loaded yet of the batches in `staged`, in one pass; false if nothing."""
     with Warehouse(staged.sparkSession, location).begin() as load:
-        pending = load.new_batches(fact.table, staging.load_times(staged))
-        load.declare(fact.table, fact.columns)
-        if pending:
-            rows = staging.conform(staging.batch_at(staged, *pending), fact.staging_columns)
-            append_into(load, rows, fact, bind)
-            load.record_batches(fact.table, pending)
-        return bool(pending)
+        return append_unloaded(load, staging.conform(staged, fact.staging_columns), fact, bind)
 
 
-def append_into(load: Load, staged: DataFrame, fact: Fact, bind: Binder = bind_current) -> None:
-    """Append facts and rejects as part of `load`, and check the new facts' foreign keys.
+def append_unloaded(
+    load: Load,
+    staged: DataFrame,
+    fact: Fact,
+    bind: Binder = bind_current,
+    *,
+    skip_redelivered: bool = True,
+) -> bool:
+    """Append the rows that are not stored yet, as part of `load`; false if there are none.
 
-    New facts are numbered by batch and date, which also clusters their files by date.
+    `staged` holds whole batches, unless its column `delivery` divides them into parts. A whole
+    batch that is known gives only the rows that it has in excess of its facts and rejects, and so
+    does a part of a batch that was loaded whole. Any other part is new, except, with
+    `skip_redelivered`, one that equals an earlier part row for row.
     """
     load.declare(fact.table, fact.columns)
-    dimensions = read_dimensions(load, fact)
-    bound, after = bind(staged, fact, dimensions), last_key(load, fact)
-    order = [LOADED_AT, fact.date, *fact.business_keys, fact.quantity]
-    with scratch_tables(load.spark) as keep:
-        rows, last = assign_keys(bound, fact.surrogate_key, order, after, ACCEPTED, keep)
-        set_last_key(load, fact, last)
-        facts = rows.where(ACCEPTED).select(*fact.columns)
-        rejects = rows.where(f"NOT {ACCEPTED}").drop(fact.surrogate_key, ACCEPTED)
-
-        def count_orphans() -> dict[str, int]:
-            orphans = broken_foreign_keys(facts, fact, dimensions)
-            return dict(orphans.groupBy("column_name").count().collect())
-
-        *_, broken = run_together(
+    load.declare(fact.rejects_table, fact.staging_columns)
+    in_parts, new, overlapping = DELIVERY in staged.columns, [], {}
+    for loaded_at, *delivery, content in staging.fingerprints(staged, *[DELIVERY] * in_parts):
+        receipts = load.receipts(fact.table, loaded_at)
+        may_overlap = _WHOLE in receipts or not in_parts
+        if content in receipts and (skip_redelivered or may_overlap):
+            continue
+        is_part = staging.is_loaded_at(loaded_at) & (
+            F.col(DELIVERY).isin(delivery) if in_parts else True
+        )
+        if may_overlap and load.has_batch(fact.table, loaded_at):
+            overlapping[loaded_at] = is_part | overlapping.get(loaded_at, False)
+        else:
+            new.append(is_part)
+        load.record_batches(fact.table, [loaded_at])
+        for receipt in [content] if in_parts else [content, _WHOLE]:
+            load.record_receipt(fact.table, loaded_at, receipt)
+
+    rows = staged.where(any_of(new)).drop(DELIVERY)
+    if overlapping:
+        resubmitted = staged.where(any_of(overlapping.values())).drop(DELIVERY)
+        stored = staging.batch_at(_loaded_rows(load, fact), *overlapping)
+        rows = rows.unionByName(checkpointed(resubmitted.exceptAll(stored)))
+    if not new and (not overlapping or rows.isEmpty()):
+        return False
+    append_into(load, rows, fact, bind)
+    return True
+
+
+def append_into(
+    load: Load, staged: DataFrame, fact: Fact, bind: Binder = bind_current
+) -> DataFrame:
+    """Append facts and rejects as part of `load`, and return the new facts.
+
+    Facts are bound, numbered and written in one pass. Their keys and foreign keys are checked when
+    the load is published. Closed versions are read only to explain rejects, or if `bind` is not
+    the default.
+    """
+    load.declare(fact.table, fact.columns)
+    declare_star_keys(load, fact)
+    dimensions, after = read_dimensions(load, fact), last_key(load, fact)
+    standing = {role: read_standing(load, spec) for role, spec in fact.dimensions.items()}
+    bound = bind(staged, fact, standing if bind is bind_current else dimensions)
+    rows = with_sparse_keys(_gathered(bound, fact), fact.surrogate_key, after)
+    with load.working_folder() as aside:
+        facts, others = load.append_where(fact.table, rows, F.col(ACCEPTED), aside, filing(fact))
+        rejects = tell_retired(others, fact, dimensions).drop(fact.surrogate_key, ACCEPTED)
+        last, _ = run_together(
             load.spark,
-            lambda: load.append(fact.table, facts, _filing(fact)),
+            lambda: largest_key(facts, fact.surrogate_key),
             lambda: load.append(fact.rejects_table, rejects),
-            count_orphans,
         )
-    if broken:
-        raise BrokenForeignKey(f"New rows of {fact.table} point at nothing: {broken}")
+    set_last_key(load, fact, max(after, last))
+    return facts
 
 
 def refile_facts(spark: SparkSession, fact: Fact, location: str) -> None:
@@ -105,10 +153,18 @@ def rekey_facts(spark: SparkSession, fact: Fact, location: str) -> DataFrame:
 
 def replace_facts(load: Load, rows: DataFrame, fact: Fact) -> None:
     """Make `rows` the whole fact table as part of `load`."""
-    if fact.by_month:
-        rows = gathered_by_month(rows, fact.date)
-    load.replace(fact.table, rows, _filing(fact))
+    load.replace(fact.table, _gathered(rows, fact), filing(fact))
 
 
-def _filing(fact: Fact) -> Partitioning | None:
+def filing(fact: Fact) -> Partitioning | None:
     return by_month(fact.date, fact.month) if fact.by_month else None
+
+
+def _gathered(rows: DataFrame, fact: Fact) -> DataFrame:
+    return gathered(rows, filing(fact)) if fact.by_month else rows
+
+
+def _loaded_rows(load: Load, fact: Fact) -> DataFrame:
+    """Every staged row that has become a fact or a reject."""
+    facts = as_staged(load.read(fact.table), fact, read_dimensions(load, fact))
+    return facts.unionByName(load.read(fact.rejects_table).select(*fact.staging_columns))

@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import timestamp
+from starkeep.jobs.facts import append_into
 from starkeep.operators.lines import parse_lines
 from starkeep.operators.relational import lookup
+from starkeep.operators.staging import conform
 from starkeep.session import run_together
 from starkeep.sources.files import Files
 from starkeep.sources.landing import FILE_NAME, RAW_TEXT, delivered_files, delivered_lines
 from starkeep.sources.scratch import Keep, scratch_tables
-from starkeep.sources.warehouse import Warehouse
-from starkeep.spec import LOADED_AT, REASON, TIMESTAMP, Feed
+from starkeep.sources.warehouse import Load, Warehouse
+from starkeep.spec import LOADED_AT, REASON, TIMESTAMP, Fact, Feed
 
 REJECT_COLUMNS = {FILE_NAME: "string", LOADED_AT: TIMESTAMP, RAW_TEXT: "string", REASON: "string"}
 
+# Up to so many new files are picked by name, which leaves the ingested ones unopened.
+_NAMES_IN_A_FILTER = 2000
+
 
 def reload_staging(
     spark: SparkSession, delivery: str, feed: Feed, location: str, loaded_at: datetime
@@ -43,24 +48,51 @@ def ingest_files(
     """Append the files in `delivery` that are not yet ingested to staging; false if there are none.
 
     A file is known by its folder and name, so a folder that keeps filling may be ingested again
-    and again, each time as a new batch.
+    and again, under a new load time or the same one.
     """
+    with Warehouse(spark, location).begin() as load:
+        return _ingest_into(load, delivery, feed, loaded_at) is not None
+
+
+def load_fact_files(
+    spark: SparkSession, delivery: str, feed: Feed, fact: Fact, location: str, loaded_at: datetime
+) -> bool:
+    """`ingest_files`, and append their rows to the fact in the same load; false if none is new.
+
+    So every line of a file ends once as a fact, a reject or a bad line, however files are grouped
+    into runs, and also under a load time that was used before.
+    """
+    with Warehouse(spark, location).begin() as load:
+        staged = _ingest_into(load, delivery, feed, loaded_at)
+        if staged is not None:
+            append_into(load, conform(staged, fact.staging_columns), fact)
+            load.record_batches(fact.table, [loaded_at])
+        return staged is not None
+
+
+def _ingest_into(load: Load, delivery: str, feed: Feed, loaded_at: datetime) -> DataFrame | None:
+    """Stage the new files as part of `load`, and return their good rows if there is any file."""
+    spark = load.spark
     origin = F.lit(Files(spark, delivery).qualified(delivery))
     files = delivered_files(spark, delivery).withColumn("delivery", origin)
-    with Warehouse(spark, location).begin() as load, scratch_tables(spark) as keep:
-        load.declare(feed.files_table, dict(files.dtypes))
+    load.declare(feed.files_table, dict(files.dtypes))
+    with scratch_tables(spark) as keep:
         files = keep(files.join(load.read(feed.files_table), files.columns, "left_anti"))
-        if files.isEmpty():
-            return False
-        lines = lookup(delivered_lines(spark, delivery), files, [FILE_NAME], "left_semi")
+        names = [row[FILE_NAME] for row in files.take(_NAMES_IN_A_FILTER + 1)]
+        if not names:
+            return None
+        lines = delivered_lines(spark, delivery)
+        if len(names) <= _NAMES_IN_A_FILTER:
+            lines = lines.where(F.col(FILE_NAME).isin(names))
+        else:
+            lines = lookup(lines, files, [FILE_NAME], "left_semi")
         good, bad = _sort_lines(lines, feed, loaded_at, keep)
-        run_together(
+        return run_together(
             spark,
             lambda: load.append(feed.staging_table, good),
             lambda: load.append(feed.rejects_table, bad),
             lambda: load.append(feed.files_table, files),
-        )
-        return True
+        )[0]
 
 
 def _sort_lines(

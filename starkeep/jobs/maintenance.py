@@ -39,7 +39,11 @@ def repair_history(spark: SparkSession, spec: Type2Dimension, location: str) ->
 
 
 def undo_loads(spark: SparkSession, spec: Type2Dimension, location: str, day: date) -> DataFrame:
-    """Take the dimension back to the end of `day`. The undone batches can then be loaded again."""
+    """Take the dimension back to the end of `day`. The undone batches can then be loaded again.
+
+    Raises `BrokenForeignKey`, and changes nothing, if facts point at versions that would go. Take
+    their loads out first.
+    """
     with Warehouse(spark, location).begin() as load:
         last_key(load, spec)
         load.forget_batches(spec.table, after=day)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.jobs.dimensions import merge_into
-from starkeep.jobs.facts import append_into
-from starkeep.jobs.tables import stage
+from starkeep.jobs.facts import append_unloaded
+from starkeep.jobs.tables import declare_star_keys, stage
 from starkeep.operators.staging import conform
 from starkeep.session import run_together
 from starkeep.sources.catalog import expose_tables
@@ -19,7 +19,7 @@ from starkeep.spec import Dimension, Fact
 
 
 def set_up_star(spark: SparkSession, fact: Fact, location: str, namespace: str) -> None:
-    """Create the namespace and whichever staging, dimension and fact tables are missing."""
+    """Create the namespace and whichever tables and keys of the star are missing."""
     warehouse = Warehouse(spark, location)
     with warehouse.begin() as load:
         declare_star(load, fact)
@@ -30,6 +30,7 @@ def declare_star(load: Load, fact: Fact) -> None:
     for spec in fact.by_staging_table.values():
         load.declare(spec.staging_table, spec.staging_columns)
         load.declare(spec.table, spec.columns)
+    declare_star_keys(load, fact)
 
 
 def refresh_star(
@@ -45,18 +46,35 @@ def refresh_star(
         raise ValueError(f"A batch holds some of {list(specs)}, not {list(batch)}")
     spark = next(iter(batch.values())).sparkSession
     with Warehouse(spark, location).begin() as load:
-        new = [name for name in batch if not load.has_batch(specs[name].table, loaded_at)]
         declare_star(load, fact)
+        merged = _merge_together(load, batch, fact.dimensions.values(), loaded_at)
+        if fact.staging_table not in batch:
+            return merged
+        # Facts are the bulk of a batch, so they are read where they are, not staged anew.
+        rows = conform(batch[fact.staging_table], fact.staging_columns, loaded_at)
+        return append_unloaded(load, rows, fact) or merged
 
-        def load_members(spec: Dimension) -> None:
-            staged = stage(load, batch[spec.staging_table], spec, loaded_at)
+
+def load_dimensions(
+    batch: Mapping[str, DataFrame], specs: Iterable[Dimension], location: str, loaded_at: datetime
+) -> bool:
+    """Like `refresh_star`, for any dimensions that are to be published together."""
+    with Warehouse(next(iter(batch.values())).sparkSession, location).begin() as load:
+        return _merge_together(load, batch, specs, loaded_at)
+
+
+def _merge_together(
+    load: Load, batch: Mapping[str, DataFrame], specs: Iterable[Dimension], loaded_at: datetime
+) -> bool:
+    """Dimensions are merged at the same time, unless they share a staging table."""
+    due = [
+        it for it in specs if it.staging_table in batch and not load.has_batch(it.table, loaded_at)
+    ]
+
+    def load_members(table: str) -> None:
+        for spec in (spec for spec in due if spec.staging_table == table):
+            staged = stage(load, batch[table], spec, loaded_at)
             merge_into(load, staged, spec, [loaded_at]).raise_if_refused()
 
-        dimensions = [specs[name] for name in new if name != fact.staging_table]
-        run_together(spark, *(partial(load_members, spec) for spec in dimensions))
-        if fact.staging_table in new:
-            # Facts are the bulk of a batch, so they are read where they are, not staged anew.
-            rows = conform(batch[fact.staging_table], fact.staging_columns, loaded_at)
-            append_into(load, rows, fact)
-            load.record_batches(fact.table, [loaded_at])
-        return bool(new)
+    run_together(load.spark, *(partial(load_members, table) for table in batch))
+    return bool(due)

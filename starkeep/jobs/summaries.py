@@ -1,8 +1,6 @@
 """Keeping stored daily totals up to date without reading old facts again.
 
-A summary is filed by month, and a batch rewrites only the months that it reaches. A few late rows
-reach nearly all of them, though. So totals that are few for their month may wait in `<table>_late`
-until enough have gathered (see `Summary.late_share`); `read_summary` always includes them.
+A summary is filed by month, and a batch rewrites only the months that it reaches.
 """
 
 from __future__ import annotations
@@ -13,34 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
-from starkeep.jobs.tables import by_month, gathered_by_month
-from starkeep.operators.relational import lookup
-from starkeep.session import run_together
+from starkeep.jobs.tables import by_month, gathered, partitions_of
 from starkeep.sources.scratch import scratch_tables
-from starkeep.sources.warehouse import Load, Snapshot, Warehouse
+from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import Summary
 
 
-def read_summary(tables: Snapshot, summary: Summary) -> DataFrame:
-    """The totals of everything folded in so far, one row per date and key."""
-    stored, late = tables.read(summary.table), tables.read(summary.late_table)
-    if not tables.folders(summary.late_table):
-        return stored
-    grain = [summary.date, *summary.keys]
-    touched, untouched = (
-        lookup(stored, late.select(*grain), grain, how, nulls_match=True)
-        for how in ("left_semi", "left_anti")
-    )
-    return untouched.unionByName(_totals(touched.unionByName(late), summary))
-
-
 def start_summary(rows: DataFrame, summary: Summary, location: str) -> None:
     """Store the totals of everything loaded so far, unless the summary exists."""
     with Warehouse(rows.sparkSession, location).begin() as load:
         if summary.table not in load.tables:
-            _declare(load, rows, summary)
-            stored = _merge_months(load, rows, summary, months=[])
-            _grow_months(load, _rows_per_month(stored, summary), summary)
+            _store_months(load, _totals(rows, summary), summary, months=[])
 
 
 def add_to_summary(rows: DataFrame, summary: Summary, location: str, loaded_at: datetime) -> bool:
@@ -55,35 +36,24 @@ def add_to_summary(rows: DataFrame, summary: Summary, location: str, loaded_at:
 
 def fold_into(load: Load, rows: DataFrame, summary: Summary) -> None:
     """Add `rows`, which have the summary's columns, as part of `load`."""
-    _declare(load, rows, summary)
-    late = load.read(summary.late_table)
     with scratch_tables(load.spark) as keep:
-        pending = keep(_totals(late.unionByName(rows.select(*late.columns)), summary))
-        reached = _rows_per_month(pending, summary)
-        due = {
-            month: count
-            for month, count in reached.items()
-            if count >= summary.late_share * _month_size(load, month, summary)
-        }
-        is_due = by_month(summary.date).value.isin(list(due))
-        writes = [lambda: _merge_months(load, pending.where(is_due), summary, list(due))]
-        if due != reached or load.folders(summary.late_table):
-            writes.append(lambda: load.replace(summary.late_table, pending.where(~is_due)))
-        run_together(load.spark, *writes)
-    _grow_months(load, due, summary)
-
-
-def _declare(load: Load, rows: DataFrame, summary: Summary) -> None:
-    columns = dict(_totals(rows, summary).dtypes)
-    load.declare(summary.table, columns)
-    load.declare(summary.late_table, columns)
-
-
-def _merge_months(load: Load, rows: DataFrame, summary: Summary, months: list[str]) -> DataFrame:
-    stored = load.read(summary.table, months)
-    merged = _totals(stored.unionByName(rows.select(*stored.columns)), summary)
-    filed = gathered_by_month(merged, summary.date)
-    return load.rewrite(summary.table, months, filed, by_month(summary.date))
+        added = keep(_totals(rows, summary))
+        load.declare(summary.table, dict(added.dtypes))
+        months = partitions_of(added, by_month(summary.date))
+        merged = _totals(load.read(summary.table, months).unionByName(added), summary)
+        _store_months(load, merged, summary, months)
+
+
+def retracted(rows: DataFrame, summary: Summary) -> DataFrame:
+    """The rows that, folded in, take `rows` out of the summary again."""
+    return rows.withColumns({name: -F.col(name).cast(kind) for name, kind in summary.sums.items()})
+
+
+def _store_months(load: Load, totals: DataFrame, summary: Summary, months: list[str]) -> None:
+    if summary.row_count:
+        totals = totals.where(F.col(summary.row_count) != 0)
+    filing = by_month(summary.date)
+    load.rewrite(summary.table, months, gathered(totals, filing), filing)
 
 
 def _totals(rows: DataFrame, summary: Summary) -> DataFrame:
@@ -91,17 +61,3 @@ def _totals(rows: DataFrame, summary: Summary) -> DataFrame:
         *(total(name, data_type).alias(name) for name, data_type in summary.sums.items()),
         *(F.max(name).alias(name) for name in summary.latest),
     )
-
-
-def _rows_per_month(totals: DataFrame, summary: Summary) -> dict[str, int]:
-    return dict(totals.groupBy(by_month(summary.date).value).count().collect())
-
-
-def _month_size(load: Load, month: str, summary: Summary) -> int:
-    """How many totals have been merged into a month, which bounds its number of rows."""
-    return load.mark(f"{summary.table}/{month}") or 0
-
-
-def _grow_months(load: Load, added: dict[str, int], summary: Summary) -> None:
-    for month, count in added.items():
-        load.set_mark(f"{summary.table}/{month}", _month_size(load, month, summary) + count)

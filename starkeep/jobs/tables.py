@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import month_start
 from starkeep.operators.keys import largest_key
-from starkeep.operators.staging import conform
+from starkeep.operators.staging import OVERSIZED, conform, conform_members
 from starkeep.sources.warehouse import Load, Partitioning, Snapshot
-from starkeep.spec import IS_CURRENT, Dimension, Fact
+from starkeep.spec import IS_CURRENT, Dimension, Fact, Type2Dimension
 
 CURRENT = "current"
 WAITING = "waiting"
@@ -32,14 +33,54 @@ def by_month(date: str, name: str = "month") -> Partitioning:
     return Partitioning(name, F.coalesce(month_start(date).cast("string"), F.lit("undated")))
 
 
-def gathered_by_month(rows: DataFrame, date: str) -> DataFrame:
-    """Shuffle so that a small month is written as one file, and a large one by many tasks."""
-    return rows.withColumn("_month", month_start(date)).hint("rebalance", "_month").drop("_month")
+def by_bucket(load: Load, table: str, keys: Sequence[str], buckets: int) -> Partitioning:
+    """Folders by a hash of the key. A table keeps the number of buckets that it is first given."""
+    mark = f"{table}.buckets"
+    load.set_mark(mark, load.mark(mark) or buckets)
+    return Partitioning("bucket", F.pmod(F.xxhash64(*keys), F.lit(load.mark(mark))).cast("string"))
 
 
-def stage(load: Load, batch: DataFrame, spec: Dimension | Fact, loaded_at: datetime) -> DataFrame:
-    """Replace the staging table with `batch`, under its declared schema and with its load time."""
-    return load.replace(spec.staging_table, conform(batch, spec.staging_columns, loaded_at))
+def partitions_of(rows: DataFrame, by: Partitioning) -> list[str]:
+    """The partitions that `rows` belong to."""
+    return [value for (value,) in rows.select(by.value).distinct().collect()]
+
+
+def gathered(rows: DataFrame, by: Partitioning) -> DataFrame:
+    """Shuffle so that a small partition is written as one file, and a large one by many tasks."""
+    return rows.withColumn("_folder", by.value).hint("rebalance", "_folder").drop("_folder")
+
+
+def stage(
+    load: Load, batch: DataFrame, spec: Dimension | Fact, loaded_at: datetime | None
+) -> DataFrame:
+    """Replace the staging table with `batch`, under its declared schema and with its load time.
+
+    Several loaders may share the table. It keeps the columns that `spec` does not use, with the
+    values that `batch` has for them. Returns the stored rows without those columns.
+    """
+    table = spec.staging_table
+    load.declare(table, spec.staging_columns)
+    others = load.columns(table).keys() - {*spec.staging_columns, OVERSIZED}
+    given = {
+        name: kind
+        for name, kind in load.columns(table).items()
+        if name in others & set(batch.columns)
+    }
+    if isinstance(spec, Dimension):
+        rows = conform_members(batch, spec, loaded_at, given)
+    else:
+        rows = conform(batch, {**spec.staging_columns, **given}, loaded_at)
+    return load.rewrite(table, None, rows).select(*(it for it in rows.columns if it not in others))
+
+
+def declare_star_keys(load: Load, fact: Fact) -> None:
+    """Declare the keys of a stored fact and of its stored dimensions, and its foreign keys."""
+    stored = [spec for spec in fact.dimensions.values() if spec.table in load.tables]
+    for spec in stored:
+        surrogate = [(spec.surrogate_key,)] if spec.surrogate_key else []
+        load.declare_keys(spec.table, dict.fromkeys([*surrogate, tuple(spec.primary_key)]), {})
+    references = {spec.table: list(spec.primary_key) for spec in stored}
+    load.declare_keys(fact.table, [[fact.surrogate_key]], references)
 
 
 def last_key(load: Load, spec: Dimension | Fact) -> int:
@@ -61,3 +102,8 @@ def set_last_key(load: Load, spec: Dimension | Fact, key: int) -> None:
 def read_dimensions(tables: Snapshot, fact: Fact) -> dict[str, DataFrame]:
     """The rows of each of the fact's dimensions, by role."""
     return {role: tables.read(spec.table) for role, spec in fact.dimensions.items()}
+
+
+def read_standing(tables: Snapshot, spec: Dimension) -> DataFrame:
+    """A dimension without the folders that hold closed versions only."""
+    return tables.read(spec.table, [CURRENT] if isinstance(spec, Type2Dimension) else None)

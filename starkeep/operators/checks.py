@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, none_null, too_long
+from starkeep.functions.compare import any_null, fingerprint, none_null, too_long
 from starkeep.functions.money import MONEY_SUM, total
 from starkeep.functions.text import folded
 from starkeep.operators.relational import broadcast_if_small, lookup, union_all
+from starkeep.operators.staging import batch_at, load_times
 from starkeep.session import checkpointed
 from starkeep.spec import LOADED_AT, Fact
 
@@ -115,6 +116,35 @@ def surplus_facts_per_day(facts: DataFrame, fact: Fact) -> DataFrame:
     return lookup(per_day, surplus, [fact.date], "inner", nulls_match=True)
 
 
+def repeated_loads(facts: DataFrame, fact: Fact) -> DataFrame:
+    """The loads that hold the same facts as an earlier one, each as often, under other ids.
+
+    Returns `loaded_at`, the earliest such load as `repeat_of`, `removed_rows` and `removed_amount`.
+    One pass fingerprints every load. Only loads with equal fingerprints are read again, to confirm
+    them fact by fact. Facts without a load time belong to no load.
+    """
+    content = [*fact.foreign_keys, fact.date, fact.quantity, fact.amount]
+    alike = Window.partitionBy("fingerprint")
+    suspects = checkpointed(
+        facts.where(F.isnotnull(LOADED_AT))
+        .groupBy(LOADED_AT)
+        .agg(
+            fingerprint(content).alias("fingerprint"),
+            F.count("*").alias("removed_rows"),
+            total(fact.amount, MONEY_SUM).alias("removed_amount"),
+        )
+        .withColumns({"repeat_of": F.min(LOADED_AT).over(alike), "loads": F.count("*").over(alike)})
+        .where("loads > 1")
+    )
+    copies = batch_at(facts, *load_times(suspects)).groupBy(LOADED_AT, *content).count()
+    repeats = suspects.where(F.col(LOADED_AT) > F.col("repeat_of"))
+    originals = copies.withColumnRenamed(LOADED_AT, "repeat_of")
+    claimed = lookup(copies, repeats.select(LOADED_AT, "repeat_of"), [LOADED_AT], "inner")
+    refuted = lookup(claimed, originals, originals.columns, "left_anti", nulls_match=True)
+    confirmed = repeats.join(refuted.select(LOADED_AT).distinct(), LOADED_AT, "left_anti")
+    return confirmed.select(LOADED_AT, "repeat_of", "removed_rows", "removed_amount")
+
+
 def text_profile(staged: DataFrame) -> DataFrame:
     """Per batch and text column: nulls, blanks, padding, different values and the longest one."""
     texts = [name for name, data_type in staged.dtypes if data_type == "string"]

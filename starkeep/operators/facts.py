@@ -15,29 +15,53 @@ from starkeep.functions.compare import any_null, any_of
 from starkeep.functions.money import as_money, overflows
 from starkeep.operators.relational import lookup
 from starkeep.operators.temporal import lookup_as_of
-from starkeep.spec import IS_CURRENT, REASON, Dimension, Fact, Type2Dimension, quoted
+from starkeep.spec import IS_CURRENT, REASON, Dimension, Fact, Type2Dimension
 
 ACCEPTED = "accepted"
 AMOUNT_OVERFLOW = "amount_overflow"
 
 
 def bind_current(staged: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Bind each staged row to the members as they stand, and price it.
+    """Bind each staged row to the members as they stand, and price it. History is not looked at.
 
     Adds the foreign keys, the amount, `amount_overflow`, and `<role>_fault`, which is 'null',
-    'unknown', 'not_current' or null. A row without any of these is `accepted`; the others have
-    all their faults spelled out in `reason`.
+    'unknown' or null. A row without any of these is `accepted`; the others have all their faults
+    spelled out in `reason`.
     """
     rows = staged
     for role, spec in fact.dimensions.items():
         members = _standing_members(dimensions[role], spec, _priced_columns(fact, role))
-        missing = F.when(any_null(spec.keys), "null")
-        unmatched = F.expr("IF(_current IS NULL, 'unknown', IF(_current, NULL, 'not_current'))")
-        rows = lookup(rows, members, spec.keys)
-        rows = rows.withColumn(f"{role}_fault", F.coalesce(missing, unmatched)).drop("_current")
+        fault = F.when(any_null(spec.keys), "null").when(F.isnull("_found"), "unknown")
+        rows = lookup(rows, members.withColumn("_found", F.lit(True)), spec.keys)
+        rows = rows.withColumn(f"{role}_fault", fault).drop("_found")
     return _priced(rows, fact)
 
 
+def tell_retired(rejects: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn the fault 'unknown' into 'not_current' where the member has closed versions.
+
+    `rejects` are read more than once, so they should be stored.
+    """
+    rows = rejects
+    for role, spec in _versioned_roles(fact).items():
+        fault = f"{role}_fault"
+        unknown = rejects.where(F.col(fault) == "unknown").select(*spec.keys).distinct()
+        retired = dimensions[role].select(*spec.keys).join(
+            unknown, spec.keys, "left_semi"
+        ).distinct()
+        rows = lookup(rows, retired.withColumn("_fault", F.lit("not_current")), spec.keys)
+        rows = rows.withColumn(fault, F.coalesce("_fault", fault)).drop("_fault")
+    return _judged(rows, fact)
+
+
+def as_staged(facts: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The staged rows that stored facts were made from."""
+    for role, spec in _versioned_roles(fact).items():
+        members = dimensions[role].select(spec.surrogate_key, *spec.keys)
+        facts = lookup(facts.drop(*spec.keys), members, [spec.surrogate_key])
+    return facts.select(*fact.staging_columns)
+
+
 def bind_as_of(staged: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Like `bind_current`, but to the versions and the price in force on each row's own date.
 
@@ -92,25 +116,23 @@ def _priced_columns(fact: Fact, role: str) -> list[str]:
 
 
 def _standing_members(dimension: DataFrame, spec: Dimension, columns: list[str]) -> DataFrame:
-    """One row per member: whether it is current, and the values of its highest current key."""
+    """One row per current member, with the values of its highest current key."""
     if not isinstance(spec, Type2Dimension):
-        return dimension.select(*spec.keys, *columns, F.expr("true AS _current"))
-    current_key = f"IF({IS_CURRENT}, {quoted(spec.surrogate_key)}, NULL)"
-    wanted = map(quoted, [spec.surrogate_key, *columns])
-    return dimension.groupBy(*spec.keys).agg(
-        *(F.expr(f"max_by({name}, {current_key}) AS {name}") for name in wanted),
-        F.expr(f"bool_or({IS_CURRENT} IS TRUE) AS _current"),
-    )
+        return dimension.select(*spec.keys, *columns)
+    key = spec.surrogate_key
+    values = (F.max_by(name, key).alias(name) for name in columns)
+    return dimension.where(IS_CURRENT).groupBy(*spec.keys).agg(F.max(key).alias(key), *values)
 
 
 def _priced(rows: DataFrame, fact: Fact) -> DataFrame:
     exact = F.try_multiply(fact.quantity, fact.price)
+    rows = rows.withColumns({fact.amount: as_money(exact), AMOUNT_OVERFLOW: overflows(exact)})
+    return _judged(rows.drop(fact.price), fact)
+
+
+def _judged(rows: DataFrame, fact: Fact) -> DataFrame:
     faults = [F.concat(F.lit(f"{role}_"), f"{role}_fault") for role in fact.dimensions]
     faults.append(F.when(F.col(AMOUNT_OVERFLOW), AMOUNT_OVERFLOW))
     first_fault = F.coalesce(*faults)
     reason = F.when(F.isnotnull(first_fault), F.concat_ws(",", *faults))
-    return (
-        rows.withColumns({fact.amount: as_money(exact), AMOUNT_OVERFLOW: overflows(exact)})
-        .withColumns({ACCEPTED: F.isnull(first_fault), REASON: reason})
-        .drop(fact.price)
-    )
+    return rows.withColumns({ACCEPTED: F.isnull(first_fault), REASON: reason})

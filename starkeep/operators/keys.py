@@ -1,4 +1,4 @@
-"""Dense, repeatable numbering of rows without a counter and without a single-task window."""
+"""Numbering rows without a counter and without a single-task window."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from starkeep.sources.scratch import Keep
 # `monotonically_increasing_id` is the partition number followed by 33 bits of row number.
 _RANGE = "int(shiftright(_place, 33))"
 _ROW_IN_RANGE = f"_place % {2**33}"
+_MOST_TASKS = 2**20
 
 
 class Keyed(NamedTuple):
@@ -27,6 +28,19 @@ def largest_key(rows: DataFrame, name: str) -> int:
     return rows.agg(F.max(name)).first()[0] or 0
 
 
+def with_sparse_keys(rows: DataFrame, name: str, after: int) -> DataFrame:
+    """Give rows unique keys above `after`, with gaps, where they are: no sort and no second pass.
+
+    Each partition counts in a lane of its own. Write the result at once: exactly one attempt per
+    partition is committed, so the stored keys are unique however often tasks are retried.
+    """
+    lane = f"IF({_RANGE} < {_MOST_TASKS}, {_RANGE}, raise_error('Too many partitions to number'))"
+    key = F.expr(f"{after + 1}L + {_ROW_IN_RANGE} * {_MOST_TASKS} + {lane}")
+    return rows.withColumn(
+        "_place", F.monotonically_increasing_id()
+    ).withColumn(name, key).drop("_place")
+
+
 def assign_keys(
     rows: DataFrame,
     name: str,

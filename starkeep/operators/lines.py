@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.compare import too_long
-from starkeep.functions.parsing import plain_fields, quoted_fields, typed
+from starkeep.functions.money import DECIMAL_OVERFLOW
+from starkeep.functions.parsing import is_oversized, plain_fields, quoted_fields, typed
 from starkeep.operators.staging import OVER_LONG_TEXT
 from starkeep.spec import REASON, Feed
 
@@ -23,6 +24,8 @@ def parse_lines(lines: DataFrame, feed: Feed, text: str = "raw_text") -> DataFra
     reason = F.when(fields.isNull(), "bad_quoting")
     reason = reason.when(F.size(fields) != len(raw), "wrong_field_count")
     for name, field in raw.items():
+        if feed.fields[name].startswith("decimal"):
+            reason = reason.when(is_oversized(field, feed.fields[name]), DECIMAL_OVERFLOW)
         reason = reason.when(field.isNotNull() & F.col(name).isNull(), f"unreadable_{name}")
     for name in feed.required:
         reason = reason.when(F.col(name).isNull(), f"null_{name}")

@@ -4,28 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.compare import any_null, none_null, too_long
+from starkeep.functions.compare import any_null, fingerprint, none_null, too_long
 from starkeep.functions.dates import timestamp
-from starkeep.functions.money import total
+from starkeep.functions.money import DECIMAL_OVERFLOW, total
 from starkeep.functions.text import cleaned
 from starkeep.operators.relational import lookup, union_all
+from starkeep.sources.scratch import Keep
 from starkeep.spec import LOADED_AT, REASON, Columns, Dimension, quoted
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
 OVER_LONG_TEXT = "over_long_text"
 
+# Staging has this column only if its source has wider decimals than are declared.
+OVERSIZED = "oversized_values"
+
+
+class Screened(NamedTuple):
+    accepted: DataFrame
+    quarantined: DataFrame
+
 
 def conform(rows: DataFrame, columns: Columns, loaded_at: datetime | None = None) -> DataFrame:
-    """Exactly the declared columns, bound by name and cast, stamped with `loaded_at` if given."""
+    """Exactly the declared columns, bound by name and cast, stamped with `loaded_at` if given.
+
+    A value that does not fit its type raises an error, with or without ANSI mode.
+    """
     if loaded_at is not None:
         rows = rows.withColumn(LOADED_AT, timestamp(loaded_at))
-    casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    return rows.selectExpr(*casts)
+    given = dict(rows.dtypes)
+
+    def cast(name: str, kind: str) -> str:
+        column = quoted(name)
+        error = f"raise_error(concat(string({column}), ' does not fit {kind}'))"
+        checked = f"coalesce(TRY_CAST({column} AS {kind}), IF({column} IS NULL, NULL, {error}))"
+        return f"{column if given.get(name) == kind else checked} AS {column}"
+
+    return rows.selectExpr(*(cast(name, kind) for name, kind in columns.items()))
+
+
+def conform_members(
+    rows: DataFrame, spec: Dimension, loaded_at: datetime | None = None, more: Columns | None = None
+) -> DataFrame:
+    """`conform` for a dimension, whose load treats a decimal that does not fit as a fault.
+
+    Such a value moves, as text, to `oversized_values`. `more` are further columns to keep.
+    """
+    given, columns = dict(rows.dtypes), {**spec.staging_columns, **(more or {})}
+    narrowed = {
+        it.name: F.col(it.name).try_cast(it.data_type)
+        for it in spec.attributes
+        if it.data_type.startswith("decimal") and given.get(it.name) != it.data_type
+    }
+    if narrowed:
+        lost = (
+            F.when(value.isNull(), F.concat(F.lit(f"{name}="), F.col(name).cast("string")))
+            for name, value in narrowed.items()
+        )
+        rows = rows.withColumns(
+            {**narrowed, OVERSIZED: F.nullif(F.concat_ws(",", *lost), F.lit(""))}
+        )
+    marker = {OVERSIZED: "string"} if narrowed or OVERSIZED in given else {}
+    return conform(rows, {**columns, **marker}, loaded_at)
 
 
 def clean_text(rows: DataFrame) -> DataFrame:
@@ -39,9 +84,19 @@ def load_times(*staged: DataFrame) -> list[datetime]:
     return sorted(row[LOADED_AT] for row in times.collect())
 
 
+def fingerprints(staged: DataFrame, *within: str) -> list[tuple]:
+    """The load time, the values of `within` and a fingerprint of each such group, oldest first."""
+    content = fingerprint(name for name in staged.columns if name not in within)
+    return sorted(map(tuple, staged.groupBy(LOADED_AT, *within).agg(content).collect()))
+
+
+def is_loaded_at(*times: datetime) -> Column:
+    return F.col(LOADED_AT).isin([timestamp(loaded_at) for loaded_at in times])
+
+
 def batch_at(staged: DataFrame, *times: datetime) -> DataFrame:
     """The rows of the batches with these load times."""
-    return staged.where(F.col(LOADED_AT).isin([timestamp(loaded_at) for loaded_at in times]))
+    return staged.where(is_loaded_at(*times))
 
 
 def oldest_batch(staged: DataFrame) -> DataFrame:
@@ -86,44 +141,57 @@ def latest_members(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def accepted_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
-    """One row per member and batch that is not quarantined; identical rows count once."""
-    members = members_per_batch(staged.select(*spec.staging_columns), spec.keys)
-    sound = members.where("NOT conflicting").where(~too_long(spec.widths))
-    return sound.drop("staged_rows", "conflicting")
-
-
-def quarantined_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
-    """Every staged row that a load sets aside, with its `reason`.
+def screen(staged: DataFrame, spec: Dimension, keep: Keep = lambda rows: rows) -> Screened:
+    """Split staged rows into what a load takes and what it sets aside.
 
-    These are rows without a key, and the rows of a member that disagree within one batch or hold
-    over-long text, since no choice among them would be safe.
+    `accepted` has one row per sound member and batch; identical rows count once. `quarantined` has
+    every other staged row with its `reason`: those without a key, and those of a member whose rows
+    disagree within one batch or hold a value that is too large, since no choice among them would
+    be safe. Both come from one aggregation, which runs once if `keep` stores it.
     """
-    staged, member = staged.select(*spec.staging_columns), [*spec.keys, LOADED_AT]
-    conflicts = members_per_batch(staged, spec.keys).where("conflicting")
+    staged = staged.select(*spec.staging_columns, *({OVERSIZED} & set(staged.columns)))
+    members, member = keep(members_per_batch(staged, spec.keys)), [*spec.keys, LOADED_AT]
     reason = F.coalesce(
         F.when(any_null(spec.keys), NULL_KEY),
         F.when(F.col("conflicting"), CONFLICTING_ROWS),
         F.when(too_long(spec.widths), OVER_LONG_TEXT),
+        F.when(_has_oversized(staged), DECIMAL_OVERFLOW),
+    )
+    judged = lookup(staged, members.where("conflicting").select(*member, "conflicting"), member)
+    return Screened(
+        members.where(reason.isNull()).select(*spec.staging_columns),
+        judged.withColumn(REASON, reason).where(F.isnotnull(REASON)).drop("conflicting"),
     )
-    judged = lookup(staged, conflicts.select(*member, "conflicting"), member)
-    return judged.withColumn(REASON, reason).where(F.isnotnull(REASON)).drop("conflicting")
+
+
+def accepted_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
+    return screen(staged, spec).accepted
+
+
+def quarantined_rows(staged: DataFrame, spec: Dimension) -> DataFrame:
+    return screen(staged, spec).quarantined
 
 
 def batch_faults(staged: DataFrame, spec: Dimension) -> DataFrame:
     """Per batch, its size and what would make a strict load refuse it; `sound` if nothing would."""
     keyless, rows = any_null(spec.keys), F.col("rows")
+    faults = "null_id_rows + repeated_ids + over_long_rows + decimal_overflow_rows"
     return (
         staged.groupBy(LOADED_AT, *spec.keys)
-        .agg(F.count("*").alias("rows"), F.count_if(too_long(spec.widths)).alias("over_long"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(too_long(spec.widths)).alias("over_long"),
+            F.count_if(_has_oversized(staged)).alias("oversized"),
+        )
         .groupBy(LOADED_AT)
         .agg(
             total(rows).alias("staged_rows"),
             total(F.when(keyless, rows)).alias("null_id_rows"),
             F.count_if(~keyless & (rows > 1)).alias("repeated_ids"),
             total("over_long").alias("over_long_rows"),
+            total("oversized").alias("decimal_overflow_rows"),
         )
-        .withColumn("sound", F.expr("null_id_rows + repeated_ids + over_long_rows = 0"))
+        .withColumn("sound", F.expr(f"{faults} = 0"))
     )
 
 
@@ -131,3 +199,7 @@ def sound_batches(staged: DataFrame, spec: Dimension) -> DataFrame:
     """The rows of the batches that a strict load would accept."""
     sound = load_times(batch_faults(staged, spec).where("sound"))
     return batch_at(staged.select(*spec.staging_columns), *sound)
+
+
+def _has_oversized(staged: DataFrame) -> Column:
+    return F.isnotnull(OVERSIZED) if OVERSIZED in staged.columns else F.lit(False)

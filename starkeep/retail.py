@@ -102,6 +102,23 @@ SALES = Fact(
     priced_by="product",
 )
 
+# The named views, over the tables of a namespace.
+
+VIEWS = {
+    "customer_versions": "SELECT * FROM {namespace}.dim_customers",
+    "customer_status": """SELECT *, IF(is_current, 'Current', 'Historical') AS status
+        FROM {namespace}.customer_versions""",
+    "active_products": "SELECT * FROM {namespace}.dim_product_history WHERE is_current",
+    "stg_products_clean": """SELECT product_id,
+            nullif(trim(product_name), '') AS product_name,
+            nullif(trim(category), '') AS category,
+            nullif(trim(brand), '') AS brand,
+            nullif(trim(supplier), '') AS supplier,
+            price,
+            loaded_at
+        FROM {namespace}.stg_products""",
+}
+
 # Delivered files.
 
 # The strictest width that any loader declares for each staged text.
@@ -133,6 +150,8 @@ SALES_FILES = Feed(
     fields={**SALES.business_keys, "sale_date": "date", "quantity": "int"},
 )
 
+SALES_FROM_FILES = replace(SALES, carried={"file_name": "string"})
+
 # The tables of a data folder, each stored as `<name>.parquet`.
 
 TABLES: dict[str, Columns] = {
@@ -145,6 +164,9 @@ TABLES: dict[str, Columns] = {
     "dim_product_history": PRODUCT_HISTORY.columns,
     "dim_stores": STORES.columns,
     "fact_sales": {name: kind for name, kind in SALES.columns.items() if name != LOADED_AT},
+    "fact_lineage": {"sale_id": "bigint", LOADED_AT: TIMESTAMP},
+    "sales_corrections": {**SALES_FILES.fields, "replaces_load": TIMESTAMP, LOADED_AT: TIMESTAMP},
+    "customer_forms": CUSTOMERS.staging_columns,
     "customer_change_log": {
         "change_id": "bigint",
         **CUSTOMERS.member_columns,

@@ -15,7 +15,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A staged value that does not fit its declared type then fails the load instead of vanishing.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A star refresh has more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Facts and rejects, or current and closed versions, are then written apart without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import cache, partial
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from starkeep.session import run_together
-from starkeep.sources.warehouse import Snapshot, Warehouse
 from starkeep.spec import quoted
 
+if TYPE_CHECKING:
+    from starkeep.sources.warehouse import Snapshot, Warehouse
+
 
 def register_view(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace the session's view `name`, and return what it shows."""
@@ -17,34 +22,96 @@ def register_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def expose_tables(warehouse: Warehouse, namespace: str) -> None:
-    """Show what is published now as views `<namespace>.<table>`; call it again after each load.
+def expose_tables(
+    warehouse: Warehouse, namespace: str, views: Mapping[str, str] | None = None
+) -> None:
+    """From now on, show each table as it was last published as the view `<namespace>.<table>`.
+
+    The namespace is a database of Spark's catalog, and is created if it is missing. `views` are
+    further queries to keep in it, by name; they call a table `{namespace}.<table>`.
+    """
+    with warehouse.begin() as load:
+        load.declare_namespace(namespace, views or {})
+
+
+def follow(published: Snapshot, before: Snapshot, location: str) -> None:
+    """Point the warehouse's namespaces at what has just been published.
 
-    The namespace is a database of Spark's catalog, and is created if it is missing.
+    Each view changes in one step, but one after the other. A namespace's comment says which load
+    it shows, so one that missed a load, or that this catalog lacks, is set up in full.
     """
-    spark, snapshot = warehouse.spark, warehouse.snapshot()
-    location = f"{warehouse.location}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION '{location}'")
+    spark = published.spark
 
-    def expose(table: str) -> None:
-        view = quoted(f"{namespace}.{table}")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_stored(snapshot, table)}")
+    def comment(state: Snapshot) -> str:
+        return f"Load {state.number} of {location}"
 
-    run_together(spark, *(partial(expose, table) for table in snapshot.tables))
+    def define(namespace: str, name: str, query: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(f'{namespace}.{name}')} AS {query}")
+
+    def expose(namespace: str, table: str) -> None:
+        define(namespace, table, _select_stored(published, table))
+
+    for namespace, views in published.namespaces.items():
+        home = _literal(f"{location}/_catalog")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {home}")
+        in_step = spark.catalog.getDatabase(quoted(namespace)).description == comment(before)
+        reshaped = [
+            table
+            for table in published.tables
+            if not in_step or table not in before.tables or before.columns(
+                table
+            ) != published.columns(table)
+        ]
+        refilled = [it for it in published.tables if before.folders(it) != published.folders(it)]
+        run_together(
+            spark, *(partial(expose, namespace, table) for table in {*reshaped, *refilled})
+        )
+        if reshaped or views != before.namespaces.get(namespace):
+            for name, query in views.items():
+                define(namespace, name, query.replace("{namespace}", quoted(namespace)))
+        spark.sql(f"COMMENT ON DATABASE {quoted(namespace)} IS {_literal(comment(published))}")
 
 
 def _select_stored(snapshot: Snapshot, table: str) -> str:
-    """SQL for a table's rows. Folders written before a column was added give null for it."""
+    """SQL for a table's rows: one scan for all folders that hold the same columns."""
 
-    def select(present: list[str]) -> str:
+    def select(present: frozenset[str]) -> str:
         return "SELECT " + ", ".join(
             f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
             for name, kind in snapshot.columns(table).items()
         )
 
-    scans = [
-        f"{select(snapshot.spark.read.parquet(folder).columns)} "
-        f"FROM parquet.`{folder.replace('`', '``')}`"
-        for folder in snapshot.folders(table)
-    ]
-    return " UNION ALL ".join(scans) or f"{select([])} WHERE false"
+    scans = defaultdict(list)
+    for folder, present in _stored_columns(snapshot, table):
+        home, own, write = folder.rpartition(f"/{table}/")
+        scans[present, home + own if own else folder].append(write if own else "")
+    branches = (
+        f"{select(present)} FROM parquet.`{_glob(home, writes).replace('`', '``')}`"
+        for (present, home), writes in scans.items()
+    )
+    return " UNION ALL ".join(branches) or f"{select(frozenset())} WHERE false"
+
+
+def _stored_columns(snapshot: Snapshot, table: str) -> Iterator[tuple[str, frozenset[str]]]:
+    """Each folder with the columns that it has. Later ones only gain some, so few are opened."""
+
+    @cache
+    def columns(folder: str) -> frozenset[str]:
+        return frozenset(snapshot.spark.read.parquet(folder).columns) & set(snapshot.columns(table))
+
+    def bisect(folders: list[str]) -> Iterator[tuple[str, frozenset[str]]]:
+        if len(folders) < 2 or columns(folders[0]) == columns(folders[-1]):
+            yield from ((folder, columns(folders[0])) for folder in folders)
+        else:
+            yield from bisect(folders[: len(folders) // 2])
+            yield from bisect(folders[len(folders) // 2 :])
+
+    return bisect(snapshot.folders(table))
+
+
+def _glob(home: str, writes: list[str]) -> str:
+    return home + (writes[0] if len(writes) == 1 else "{" + ",".join(writes) + "}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,6 +5,8 @@ lists the folders of every table and the batches taken in so far. Readers follow
 manifest, so they see all tables of a load or none, and what a stopped load left behind is never
 read. Published data is never deleted; `Warehouse.unused_folders` tells what may go.
 
+The manifest also names the keys that every load must keep, and the SQL namespaces that follow it.
+
     <location>/_published/0000000007.json
     <location>/<table>/<write>/part-*.parquet
     <location>/<table>/<column>=<value>/<write>/part-*.parquet
@@ -14,16 +16,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.errors import ConcurrentLoad
 from starkeep.functions.dates import as_utc
+from starkeep.sources import catalog, constraints
 from starkeep.sources.files import Files
 from starkeep.spec import Columns, ddl
 
@@ -47,7 +53,11 @@ class Manifest:
     columns: dict[str, dict[str, str]] = field(default_factory=dict)
     folders: dict[str, dict[str, str | None]] = field(default_factory=dict)
     batches: dict[str, list[str]] = field(default_factory=dict)
+    receipts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    keys: dict[str, list[list[str]]] = field(default_factory=dict)
+    references: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    namespaces: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def rebased(self, old: str, new: str) -> Manifest:
         """The same manifest, with the folders under `old` named as folders under `new`."""
@@ -86,6 +96,27 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._manifest.columns)
 
+    @property
+    def number(self) -> int:
+        """How many loads have been published."""
+        return self._manifest.number
+
+    @property
+    def namespaces(self) -> Mapping[str, Mapping[str, str]]:
+        """The SQL namespaces that show the tables, each with its further views."""
+        return self._manifest.namespaces
+
+    def keys(self, table: str) -> list[list[str]]:
+        """The sets of columns that are unique and never null, a surrogate key first."""
+        return self._manifest.keys.get(table, [])
+
+    def references(self, table: str) -> Mapping[str, list[str]]:
+        """The tables that `table` points at, each with the key that both have."""
+        return self._manifest.references.get(table, {})
+
+    def referrers(self, table: str) -> list[str]:
+        return [other for other in self.tables if table in self.references(other)]
+
     def columns(self, table: str) -> Columns:
         if table not in self._manifest.columns:
             raise KeyError(f"No table {table!r}; the warehouse has {self.tables}")
@@ -101,12 +132,15 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `table`, or only those in the folders that can hold `partitions`."""
-        return self._scan(table, self.folders(table, partitions))
+        return self.scan(table, self.folders(table, partitions))
 
     def read_added(self, table: str, since: Snapshot) -> DataFrame:
         """The rows written to `table` after the earlier snapshot, without opening older files."""
+        return self.scan(table, self.folders_added(table, since))
+
+    def folders_added(self, table: str, since: Snapshot) -> list[str]:
         known = set(since.folders(table))
-        return self._scan(table, [folder for folder in self.folders(table) if folder not in known])
+        return [folder for folder in self.folders(table) if folder not in known]
 
     def batches(self, table: str) -> list[datetime]:
         """The load times of the batches that `table` has taken in, oldest first."""
@@ -119,11 +153,16 @@ class Snapshot:
         """Those of `load_times` that `table` has not taken in yet, oldest first."""
         return sorted(set(map(as_utc, load_times)) - set(self.batches(table)))
 
+    def receipts(self, table: str, loaded_at: datetime) -> list[str]:
+        """The fingerprints of the deliveries in which `table` has received a batch."""
+        return self._manifest.receipts.get(table, {}).get(as_utc(loaded_at).isoformat(), [])
+
     def mark(self, name: str) -> int | None:
         """A number that loads keep, such as the last key given out under a table's name."""
         return self._manifest.marks.get(name)
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def scan(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows of some folders, under the present columns of `table`."""
         if not folders:
             return empty_table(self.spark, self.columns(table))
         return self.spark.read.schema(ddl(self.columns(table))).parquet(*folders)
@@ -133,13 +172,14 @@ class Load(Snapshot):
     """Changes to any number of tables that become visible together, on `publish`.
 
     A load reads its own writes, and different threads may write different tables. Used in a
-    `with` block, it publishes unless the block raises.
+    `with` block, it publishes unless the block raises. `before` is the state that it changes.
     """
 
     def __init__(self, warehouse: Warehouse, manifest: Manifest) -> None:
         super().__init__(warehouse.spark, manifest)
         self._warehouse = warehouse
-        self._at_start = asdict(manifest)
+        self._published = deepcopy(manifest)
+        self.before = Snapshot(self.spark, deepcopy(manifest))
 
     def __enter__(self) -> Self:
         return self
@@ -156,6 +196,17 @@ class Load(Snapshot):
             raise ValueError(f"{table} stores {retyped} under other types: {stored}")
         self._manifest.columns[table] = {**stored, **columns}
 
+    def declare_keys(
+        self, table: str, keys: Iterable[Sequence[str]], references: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Have this and every later load refused if it breaks `keys` or `references`."""
+        self._manifest.keys[table] = [list(key) for key in keys]
+        for parent, key in references.items():
+            self._manifest.references.setdefault(table, {})[parent] = list(key)
+
+    def declare_namespace(self, namespace: str, views: Mapping[str, str]) -> None:
+        self._manifest.namespaces.setdefault(namespace, {}).update(views)
+
     def drop_columns(self, table: str, *names: str) -> None:
         """Hide columns from readers; the stored files keep them."""
         kept = {name: kind for name, kind in self.columns(table).items() if name not in names}
@@ -166,16 +217,43 @@ class Load(Snapshot):
         for table in set(tables) - set(self.tables):
             self.declare(table, source.columns(table))
             self._manifest.folders[table] = dict(source._manifest.folders.get(table, {}))
+            self._manifest.receipts[table] = deepcopy(source._manifest.receipts.get(table, {}))
             self.record_batches(table, source.batches(table))
             if source.mark(table) is not None:
                 self.set_mark(table, source.mark(table))
+            parents = {it: key for it, key in source.references(table).items() if it in tables}
+            self.declare_keys(table, source.keys(table), parents)
+            # Whatever faults the rows have, they are not this load's doing.
+            self.before._manifest.folders[table] = dict(self._manifest.folders[table])
 
     def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Add `rows` to `table`, and return them as stored."""
         self.declare(table, dict(rows.dtypes))
-        written = self._write(table, rows, by)
-        self._manifest.folders.setdefault(table, {}).update(written)
-        return self._scan(table, list(written))
+        return self._add(table, self._write(table, self._with_all_columns(table, rows), by))
+
+    def append_where(
+        self,
+        table: str,
+        rows: DataFrame,
+        wanted: Column,
+        aside: str,
+        by: Partitioning | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """Compute `rows` once: add the `wanted` ones to a declared table, and set the others aside.
+
+        Returns both as stored. Only the others, which stay in the new folder `aside` on the
+        warehouse's file system, keep their values in the columns that the table lacks.
+        """
+        surplus = [name for name in rows.columns if name not in self.columns(table)]
+        routed = self._with_all_columns(table, rows).withColumns(
+            {"wanted": wanted, **{name: F.when(~wanted, F.col(name)) for name in surplus}}
+        )
+        if by:
+            routed = routed.withColumn(by.name, F.when(wanted, by.value))
+        routed.write.partitionBy("wanted", *([by.name] if by else [])).parquet(aside)
+        folder, files = f"{aside}/wanted=true", self._warehouse.files
+        stored = self._add(table, self._move_in(table, folder, by) if files.exists(folder) else {})
+        return stored, self.spark.read.schema(rows.schema).parquet(aside, recursiveFileLookup=True)
 
     def replace(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Make `rows` the whole of `table`, columns included, and return them as stored."""
@@ -184,58 +262,118 @@ class Load(Snapshot):
         return self.read(table)
 
     def rewrite(
-        self, table: str, partitions: Collection[str], rows: DataFrame, by: Partitioning
+        self, table: str, partitions: Collection[
+            str
+        ] | None, rows: DataFrame, by: Partitioning | None = None
     ) -> DataFrame:
         """Put `rows` in place of what `read(table, partitions)` gives, and return them as stored.
 
         Rows that now belong to another partition are appended there.
         """
-        outdated = self.folders(table, partitions)
-        stored = self.append(table, rows, by)
-        for folder in outdated:
-            del self._manifest.folders[table][folder]
-        return stored
+        return self._exchange(table, self.folders(table, partitions), rows, by)
+
+    def delete(self, table: str, condition: Column, by: Partitioning | None = None) -> DataFrame:
+        """Remove and return the rows that meet `condition`. Only their folders are rewritten."""
+        parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        hits = self.read(table).where(
+            condition
+        ).select(parent).distinct().collect() if self.folders(table) else []
+        qualified = self._warehouse.files.qualified
+        holding = {qualified(unquote(path)) for (path,) in hits}
+        # An adopted table may be a single file.
+        folders = [
+            it for it in self.folders(table) if {qualified(it), qualified(f"{it}/..")} & holding
+        ]
+        rows = self.scan(table, folders)
+        if folders:
+            self._exchange(table, folders, rows.where(~condition.eqNullSafe(True)), by)
+        return rows.where(condition)
 
     def record_batches(self, table: str, load_times: Iterable[datetime]) -> None:
         recorded = self._manifest.batches.setdefault(table, [])
-        recorded.extend(as_utc(loaded_at).isoformat() for loaded_at in load_times)
+        recorded.extend(loaded_at.isoformat() for loaded_at in self.new_batches(table, load_times))
+
+    def record_receipt(self, table: str, loaded_at: datetime, fingerprint: str) -> None:
+        known = self._manifest.receipts.setdefault(table, {})
+        known[as_utc(loaded_at).isoformat()] = sorted(
+            {*self.receipts(table, loaded_at), fingerprint}
+        )
 
     def forget_batches(self, table: str, after: date) -> None:
         """Let the batches loaded after the given day be loaded again."""
-        kept = [loaded_at for loaded_at in self.batches(table) if loaded_at.date() <= after]
-        self._manifest.batches[table] = [loaded_at.isoformat() for loaded_at in kept]
+        kept = [it.isoformat() for it in self.batches(table) if it.date() <= after]
+        receipts = self._manifest.receipts.get(table, {})
+        self._manifest.batches[table] = kept
+        self._manifest.receipts[table] = {it: receipts[it] for it in kept if it in receipts}
 
     def set_mark(self, name: str, value: int) -> None:
         self._manifest.marks[name] = value
 
+    @contextmanager
+    def working_folder(self) -> Iterator[str]:
+        """An unused path on the warehouse's file system, which is removed again afterwards."""
+        folder = f"{self._warehouse.location}/working-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._warehouse.files.remove_own(folder)
+
     def publish(self) -> None:
-        """Make every change visible at once; a load that changed nothing publishes nothing."""
-        if asdict(self._manifest) == self._at_start:
-            return
-        self._manifest.number += 1
+        """Make every change visible at once; a load that changed nothing publishes nothing.
+
+        Raises `BrokenConstraint` or `ConcurrentLoad`, and then changes nothing.
+        """
         files, location = self._warehouse.files, self._warehouse.location
-        draft = f"{location}/{_PUBLISHED}/_{uuid.uuid4().hex}"
-        files.write_text(draft, json.dumps(asdict(self._manifest.rebased(location, _HERE))))
-        try:
-            files.move(draft, self._warehouse.manifest_path(self._manifest.number))
-        except FileExistsError as error:
-            raise ConcurrentLoad(f"Another load has published to {location}") from error
-        self._at_start = asdict(self._manifest)
+        earlier = Snapshot(self.spark, self._published)
+        if self._manifest != self._published:
+            constraints.enforce(self)
+            self._manifest.number += 1
+            draft = f"{location}/{_PUBLISHED}/_{uuid.uuid4().hex}"
+            files.write_text(draft, json.dumps(asdict(self._manifest.rebased(location, _HERE))))
+            try:
+                files.move(draft, self._warehouse.manifest_path(self.number))
+            except FileExistsError as error:
+                raise ConcurrentLoad(f"Another load has published to {location}") from error
+            self._published = deepcopy(self._manifest)
+            self.before = Snapshot(self.spark, deepcopy(self._manifest))
+        catalog.follow(self, earlier, location)
+
+    def _with_all_columns(self, table: str, rows: DataFrame) -> DataFrame:
+        lacking = self.columns(table).keys() - set(rows.columns)
+        return rows.withColumns({it: F.lit(None).cast(self.columns(table)[it]) for it in lacking})
+
+    def _add(self, table: str, written: dict[str, str | None]) -> DataFrame:
+        self._manifest.folders.setdefault(table, {}).update(written)
+        return self.scan(table, list(written))
+
+    def _exchange(
+        self, table: str, outdated: list[str], rows: DataFrame, by: Partitioning | None
+    ) -> DataFrame:
+        stored = self.append(table, rows, by)
+        for folder in outdated:
+            del self._manifest.folders[table][folder]
+        return stored
 
     def _write(self, table: str, rows: DataFrame, by: Partitioning | None) -> dict[str, str | None]:
-        home, write = f"{self._warehouse.location}/{table}", uuid.uuid4().hex
-        folder = f"{home}/{write}"
         if by is None:
+            folder = f"{self._warehouse.location}/{table}/{uuid.uuid4().hex}"
             rows.write.parquet(folder)
             return {folder: None}
         # Spark writes to a folder of its own first: two jobs in one folder spoil each other.
-        rows.withColumn(by.name, by.value).write.partitionBy(by.name).parquet(folder)
-        files, written = self._warehouse.files, {}
-        for partition in files.names_in(folder):
-            files.move(f"{folder}/{partition}", f"{home}/{partition}/{write}")
-            written[f"{home}/{partition}/{write}"] = partition.removeprefix(f"{by.name}=")
-        files.remove_own(folder)
-        return written
+        with self.working_folder() as folder:
+            rows.withColumn(by.name, by.value).write.partitionBy(by.name).parquet(folder)
+            return self._move_in(table, folder, by)
+
+    def _move_in(self, table: str, folder: str, by: Partitioning | None) -> dict[str, str | None]:
+        """Move what has just been written to `folder` to its place among the table's folders."""
+        files = self._warehouse.files
+        home, write = f"{self._warehouse.location}/{table}", uuid.uuid4().hex
+        partitions = {
+            f"/{it}": it.partition("=")[2] for it in files.names_in(folder)
+        } if by else {"": None}
+        for path in partitions:
+            files.move(f"{folder}{path}", f"{home}{path}/{write}")
+        return {f"{home}{path}/{write}": value for path, value in partitions.items()}
 
 
 class Warehouse:

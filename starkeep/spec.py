@@ -46,7 +46,7 @@ class Compare(Enum):
 
 
 class OnFault(Enum):
-    """What a load does about null keys, repeated keys and over-long text."""
+    """What a load does about null keys, repeated keys, over-long text and oversized decimals."""
 
     QUARANTINE = "identical rows count once; faulty members are set aside and the rest loads"
     REFUSE = "any fault, even a repeated identical row, fails the whole batch"
@@ -221,7 +221,8 @@ class Fact:
 
     `dimensions` maps a role, such as "customer", to its dimension; `priced_by` is the role whose
     `price` attribute prices each row. `by_month` stores the table in one folder per month, and
-    `keep_business_keys` stores the source's ids beside the surrogate keys.
+    `keep_business_keys` stores the source's ids beside the surrogate keys. `carried` are further
+    staged columns, such as a file name, that facts and rejects keep.
     """
 
     table: str
@@ -236,6 +237,7 @@ class Fact:
     amount: str = "total_amount"
     by_month: bool = False
     keep_business_keys: bool = False
+    carried: Columns = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         pricing = self.dimensions.get(self.priced_by)
@@ -259,7 +261,8 @@ class Fact:
 
     @property
     def staging_columns(self) -> Columns:
-        return {**self.business_keys, self.date: "date", self.quantity: "int", LOADED_AT: TIMESTAMP}
+        measured = {self.date: "date", self.quantity: "int"}
+        return {**self.business_keys, **measured, LOADED_AT: TIMESTAMP, **self.carried}
 
     @property
     def columns(self) -> Columns:
@@ -272,6 +275,7 @@ class Fact:
             self.quantity: "int",
             self.amount: MONEY,
             LOADED_AT: TIMESTAMP,
+            **self.carried,
         }
 
     @property
@@ -311,8 +315,8 @@ class Feed:
 class Summary:
     """Stored totals per `date` and `keys`, into which new totals can be folded.
 
-    `sums` are added up, and each of the `latest` columns keeps its greatest value. A stored month
-    is rewritten only once the new totals for it number `late_share` of its rows.
+    `sums` are added up, and each of the `latest` columns keeps its greatest value. If `row_count`
+    names one of the sums, a total disappears once all of its rows have been taken out again.
     """
 
     table: str
@@ -320,8 +324,4 @@ class Summary:
     keys: tuple[str, ...]
     sums: Columns
     latest: tuple[str, ...] = ()
-    late_share: float = 0.0
-
-    @property
-    def late_table(self) -> str:
-        return f"{self.table}_late"
+    row_count: str | None = None

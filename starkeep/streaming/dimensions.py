@@ -9,70 +9,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.functions.compare import none_null
+from starkeep.functions.compare import none_null, replaced_from
 from starkeep.jobs.dimensions import merge_into
+from starkeep.jobs.tables import by_bucket, gathered, last_key, partitions_of, set_last_key
 from starkeep.operators import changelog, staging
-from starkeep.operators.relational import greatest_per_key, lookup
+from starkeep.operators.keys import assign_keys
+from starkeep.operators.relational import greatest_per_key, lookup, union_all
 from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load
-from starkeep.spec import LOADED_AT, REASON, Attribute, Dimension
+from starkeep.spec import (
+    CREATED_AT,
+    LOADED_AT,
+    MODIFIED_AT,
+    REASON,
+    Attribute,
+    Dimension,
+    Type1Dimension,
+)
 from starkeep.streaming.sink import start_load
 
 OUT_OF_ORDER = "out_of_order"
 
+# A micro-batch rewrites the buckets that it reaches. Give a large table one per few hundred MB.
+BUCKETS = 16
+
 
 def start_dimension_load(
     stream: DataFrame, spec: Dimension, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream of whole batches into a dimension of either type, as the batch job would."""
+    """Merge a stream of batches into a dimension of either type, as the batch job would."""
 
     def apply(load: Load, rows: DataFrame) -> None:
-        merge_arrived(load, rows, spec, staging.load_times(rows))
+        merge_arrived(load, rows, spec, staging.fingerprints(rows))
 
-    return start_load(stream, spec.table, location, apply, every)
+    return start_load(staging.conform_members(stream, spec), spec.table, location, apply, every)
 
 
 def merge_arrived(
-    load: Load, rows: DataFrame, spec: Dimension, load_times: Sequence[datetime]
+    load: Load, rows: DataFrame, spec: Dimension, fingerprints: Sequence[tuple[datetime, str]]
 ) -> None:
-    """Merge the new batches among `rows`, and ignore those that are delivered again.
+    """Take in the batches among `rows` that have these `staging.fingerprints`.
 
-    Failing would stall the stream. So a batch that is older than the dimension is quarantined, and
-    a refused one is only logged.
+    Only what has been received before, row for row, is ignored. A further part of the newest batch
+    is merged like a batch of the same day. Failing would stall the stream, so rows that are older
+    than the dimension are quarantined, and a refused batch is only logged.
     """
-    loaded, unseen = load.batches(spec.table), load.new_batches(spec.table, load_times)
-    overtaken = [loaded_at for loaded_at in unseen if loaded and loaded_at < loaded[-1]]
-    if overtaken:
-        late = staging.conform(staging.batch_at(rows, *overtaken), spec.staging_columns)
-        load.append(spec.quarantine_table, late.withColumn(REASON, F.lit(OUT_OF_ORDER)))
-    in_order = unseen[len(overtaken) :]
+    arrived = []
+    for loaded_at, content in fingerprints:
+        if content not in load.receipts(spec.table, loaded_at):
+            load.record_receipt(spec.table, loaded_at, content)
+            arrived.append(loaded_at)
+    newest = max(load.batches(spec.table), default=datetime.min)
+    if overtaken := [loaded_at for loaded_at in arrived if loaded_at < newest]:
+        late = staging.batch_at(rows, *overtaken).withColumn(REASON, F.lit(OUT_OF_ORDER))
+        load.append(spec.quarantine_table, late)
+    in_order = [loaded_at for loaded_at in arrived if loaded_at >= newest]
     merge_into(load, staging.batch_at(rows, *in_order), spec, in_order)
 
 
 def start_latest_wins(
     stream: DataFrame,
-    table: str,
-    keys: Sequence[str],
+    spec: Type1Dimension,
     tie_break: Sequence[str],
     location: str,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Keep each key's row with the latest `loaded_at` in `table`, in whatever order rows arrive.
+    """Keep each member's row with the latest `loaded_at`, in whatever order rows arrive.
 
-    Ties go to the greatest row by `tie_break`. Stored rows without a load time lose to any other.
+    Ties go to the greatest row by `tie_break`, and stored rows without a load time lose to any
+    other. Rows without a key are skipped; there is no change test and widths are not checked.
+    Surrogate keys, audit times and undeclared columns are kept up as by the batch job.
     """
-    order = [LOADED_AT, *tie_break]
+    ranked = list(dict.fromkeys([LOADED_AT, *tie_break, *spec.attribute_names]))
+
+    def overwritten(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        rivals = arrived.select(*spec.keys, F.struct(*ranked).alias("_rival"))
+        winner = F.when(F.col("_rival") > F.struct(*ranked), F.col("_rival"))
+        stamp = {MODIFIED_AT: F.coalesce(f"_rival.{LOADED_AT}", MODIFIED_AT)} if spec.audit else {}
+        judged = stored.join(rivals, spec.keys, "left").withColumn("_rival", winner)
+        return judged.withColumns(replaced_from("_rival", ranked) | stamp).drop("_rival")
 
     def apply(load: Load, rows: DataFrame) -> None:
-        load.declare(table, dict(rows.dtypes))
-        rows, stored = rows.where(none_null(keys)), load.read(table)
+        load.declare(spec.table, {**spec.columns, **spec.staging_columns})
+        filing = by_bucket(load, spec.table, spec.keys, buckets)
         with scratch_tables(load.spark) as keep:
-            arrived = keep(greatest_per_key(rows, keys, order))
-            rivals = stored.join(arrived, list(keys), "left_semi").unionByName(arrived)
-            untouched = stored.join(arrived, list(keys), "left_anti").select(*stored.columns)
-            load.replace(table, untouched.unionByName(greatest_per_key(rivals, keys, order)))
-
-    return start_load(stream, table, location, apply, every)
+            arrived = keep(greatest_per_key(rows.where(none_null(spec.keys)), spec.keys, ranked))
+            reached = partitions_of(arrived, filing)
+            stored = load.read(spec.table, reached)
+            new = arrived.join(stored, spec.keys, "left_anti")
+            if spec.audit:
+                new = new.withColumns(dict.fromkeys([CREATED_AT, MODIFIED_AT], F.col(LOADED_AT)))
+            if spec.surrogate_key:
+                after = last_key(load, spec)
+                new, last = assign_keys(new, spec.surrogate_key, spec.keys, after, keep=keep)
+                set_last_key(load, spec, last)
+            merged = union_all([overwritten(stored, arrived), new])
+            load.rewrite(spec.table, reached, gathered(merged, filing), filing)
+
+    staged = staging.conform(stream, spec.staging_columns)
+    return start_load(staged, spec.table, location, apply, every)
 
 
 def start_stay_history(
@@ -82,23 +118,28 @@ def start_stay_history(
     attributes: Sequence[Attribute],
     location: str,
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the exact-time history of `attributes` in `table`, from a stream of change records.
 
     A late record may split or join stays of any age. So all records are kept in `<table>_records`,
-    and the stays of the members that a micro-batch mentions are derived anew.
+    and the stays of the members that a micro-batch mentions are derived anew. Both tables are
+    filed by member, and only the buckets of these members are read.
     """
     names = [attribute.name for attribute in attributes]
     records = f"{table}_records"
 
     def apply(load: Load, rows: DataFrame) -> None:
+        filing = by_bucket(load, table, keys, buckets)
         with scratch_tables(load.spark) as keep:
-            touched = keep(load.append(records, rows).select(*keys).distinct())
-            known = lookup(load.read(records), touched, keys, "left_semi")
+            arrived = load.append(records, gathered(rows, filing), filing)
+            touched = keep(arrived.select(*keys).distinct())
+            reached = partitions_of(touched, filing)
+            known = lookup(load.read(records, reached), touched, keys, "left_semi")
             stays = changelog.exact_stays(known, keys, attributes)
             load.declare(table, dict(stays.dtypes))
-            untouched = lookup(load.read(table), touched, keys, "left_anti")
-            load.replace(table, untouched.unionByName(stays))
+            untouched = lookup(load.read(table, reached), touched, keys, "left_anti")
+            load.rewrite(table, reached, gathered(untouched.unionByName(stays), filing), filing)
 
     narrow = log.select(*keys, *changelog.LOG_ORDER, changelog.IS_DELETED, *names)
     return start_load(narrow, table, location, apply, every)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkeep.jobs.facts import append_into
+from starkeep.jobs.facts import DELIVERY, append_unloaded
 from starkeep.jobs.star import declare_star
 from starkeep.jobs.summaries import fold_into
+from starkeep.jobs.tables import stage
 from starkeep.operators import staging
 from starkeep.session import run_together
 from starkeep.sources.warehouse import Load
@@ -20,11 +23,20 @@ from starkeep.streaming.sink import combine, part, start_load
 
 
 def start_fact_load(
-    stream: DataFrame, fact: Fact, location: str, every: str | None = None
+    stream: DataFrame,
+    fact: Fact,
+    location: str,
+    every: str | None = None,
+    *,
+    skip_redelivered: bool = False,
 ) -> StreamingQuery:
-    """Append each staged row once, as a fact or a reject, against the dimensions as they stand."""
-    staged = staging.conform(stream, fact.staging_columns)
-    return start_load(staged, fact.table, location, partial(append_into, fact=fact), every)
+    """Append each staged row once, as a fact or a reject, against the dimensions as they stand.
+
+    A batch may come in any split, so two deliveries with the same rows are separate sales. If the
+    producer may instead send a delivery again under a new name, set `skip_redelivered`.
+    """
+    apply = partial(append_unloaded, fact=fact, skip_redelivered=skip_redelivered)
+    return start_load(_conformed(stream, fact), fact.table, location, apply, every)
 
 
 def start_summary_load(
@@ -41,26 +53,41 @@ def start_star_refresh(
 
     No stream waits for another: a fact is bound to the versions that are current when it is
     processed. What has arrived together is worked off by load time, dimensions before facts, so
-    that a backlog is not priced at its newest prices, and is published at once.
+    that a backlog is not priced at its newest prices, and is published at once. A batch may come
+    in several deliveries; one that repeats an earlier one row for row is ignored.
     """
     specs = [fact.by_staging_table[name] for name in streams]
 
     def apply(load: Load, rows: DataFrame) -> None:
-        def stage_part(spec: Dimension | Fact) -> list:
-            arrived = staging.conform(part(rows, spec.staging_table), spec.staging_columns)
-            return staging.load_times(load.replace(spec.staging_table, arrived))
+        def arrivals(spec: Dimension | Fact) -> dict[datetime, Callable[[], object]]:
+            """The step that takes in each batch that has come for one table."""
+            staged = part(rows, spec.staging_table)
+            if spec is fact:
+                batches = staging.batches(staged)
+                return {
+                    time: partial(append_unloaded, load, batch, fact) for time, batch in batches
+                }
+            staged = stage(load, staged, spec, None)
+            merge = partial(merge_arrived, load, staged, spec)
+            return {time: partial(merge, [(time, it)]) for time, it in staging.fingerprints(staged)}
 
         declare_star(load, fact)
-        arrivals = run_together(load.spark, *(partial(stage_part, spec) for spec in specs))
-        for loaded_at in sorted(set().union(*arrivals)):
-            due = [spec for spec, times in zip(specs, arrivals, strict=True) if loaded_at in times]
-            merges = (
-                partial(merge_arrived, load, load.read(spec.staging_table), spec, [loaded_at])
-                for spec in due
-                if spec is not fact
-            )
-            run_together(load.spark, *merges)
-            if fact in due:
-                append_into(load, staging.batch_at(load.read(fact.staging_table), loaded_at), fact)
-
-    return start_load(combine(streams), f"{fact.table}_star", location, apply, every)
+        found = run_together(load.spark, *(partial(arrivals, spec) for spec in specs))
+        merges = [steps for spec, steps in zip(specs, found, strict=True) if spec is not fact]
+        appends = [steps for spec, steps in zip(specs, found, strict=True) if spec is fact]
+        for loaded_at in sorted(set().union(*found)):
+            for turn in (merges, appends):
+                run_together(
+                    load.spark, *(steps[loaded_at] for steps in turn if loaded_at in steps)
+                )
+
+    staged = {spec.staging_table: _conformed(streams[spec.staging_table], spec) for spec in specs}
+    return start_load(combine(staged), f"{fact.table}_star", location, apply, every)
+
+
+def _conformed(stream: DataFrame, spec: Dimension | Fact) -> DataFrame:
+    """The declared columns. Facts also get their `delivery`: the folder of their file, if any."""
+    if isinstance(spec, Dimension):
+        return staging.conform_members(stream, spec)
+    folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "")
+    return staging.conform(stream, spec.staging_columns).withColumn(DELIVERY, folder)
