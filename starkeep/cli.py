@@ -12,11 +12,11 @@ from starkeep import retail
 from starkeep.errors import LoadError
 from starkeep.jobs.dimensions import load_backlog, load_dimension
 from starkeep.jobs.facts import load_fact_backlog
-from starkeep.jobs.ingest import ingest_files, reload_staging
+from starkeep.jobs.ingest import ingest_files, load_fact_files, reload_staging
 from starkeep.jobs.star import refresh_star, set_up_star
+from starkeep.plans.dimensions.views import set_up_views
 from starkeep.plans.index import all_plans
 from starkeep.session import build_session
-from starkeep.sources.catalog import expose_tables
 from starkeep.sources.files import Files
 from starkeep.sources.warehouse import Warehouse
 
@@ -70,11 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("dimension", choices=DIMENSIONS)
     load.add_argument("batch", nargs="?", help="Parquet data (default: what has been ingested)")
 
-    command("load-sales", _load_sales, stored)
+    sales = command("load-sales", _load_sales, stored, timed)
+    sales.add_argument("delivery", nargs="?", help="CSV files (default: what has been ingested)")
 
     refresh = command("refresh-star", _refresh_star, stored, timed)
     refresh.add_argument("batch", help="a folder with any of the four stg_*.parquet tables")
-    refresh.add_argument("--namespace", help="also point this namespace's views at the result")
 
     ingest = command("ingest", _ingest, stored, timed)
     ingest.add_argument("feed", choices=FEEDS)
@@ -92,8 +92,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _set_up(options: argparse.Namespace) -> None:
-    """Create the star's tables and its SQL namespace, where they are missing."""
-    set_up_star(build_session(), retail.SALES, options.warehouse, options.namespace)
+    """Create the star's tables and keys, its SQL namespace and the named views, where missing."""
+    spark = build_session()
+    set_up_star(spark, retail.SALES, options.warehouse, options.namespace)
+    set_up_views(Warehouse(spark, options.warehouse), options.namespace)
 
 
 def _load_dimension(options: argparse.Namespace) -> None:
@@ -112,9 +114,15 @@ def _load_dimension(options: argparse.Namespace) -> None:
 
 
 def _load_sales(options: argparse.Namespace) -> None:
-    """Append the ingested sales batches that are not loaded yet to the fact."""
-    ingested = Warehouse(build_session(), options.warehouse).read(retail.SALES.staging_table)
-    _print_outcome(load_fact_backlog(ingested, retail.SALES, options.warehouse))
+    """Append the delivered or ingested sales that are not loaded yet to the fact."""
+    spark, feed, location = build_session(), retail.SALES_FILES, options.warehouse
+    if options.delivery:
+        fact = retail.SALES_FROM_FILES
+        loaded = load_fact_files(spark, options.delivery, feed, fact, location, options.loaded_at)
+    else:
+        ingested = Warehouse(spark, location).read(feed.staging_table)
+        loaded = load_fact_backlog(ingested, retail.SALES, location)
+    _print_outcome(loaded)
 
 
 def _refresh_star(options: argparse.Namespace) -> None:
@@ -126,8 +134,6 @@ def _refresh_star(options: argparse.Namespace) -> None:
     if not batch:
         raise LoadError(f"{options.batch} holds none of {', '.join(paths)}")
     _print_outcome(refresh_star(batch, retail.SALES, options.warehouse, options.loaded_at))
-    if options.namespace:
-        expose_tables(Warehouse(spark, options.warehouse), options.namespace)
 
 
 def _ingest(options: argparse.Namespace) -> None:

@@ -34,7 +34,8 @@ def failed_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
             log.error("Batch refused: %s", refusal)
         size = warehouse.read("dim_products").agg(F.count("*").alias("dimension_rows"))
         sizes.append(size.withColumn(LOADED_AT, timestamp(loaded_at)))
-    return warehouse.read(AUDITED_PRODUCTS.log_table).join(union_all(sizes), LOADED_AT)
+    entries = warehouse.read(AUDITED_PRODUCTS.log_table).drop("decimal_overflow_rows")
+    return entries.join(union_all(sizes), LOADED_AT)
 
 
 def scd2_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

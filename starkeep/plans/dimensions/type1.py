@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,13 +63,13 @@ def scd1_cleaned_upsert(
 def scd1_product_overwrite(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Overwrite a plain product table with every staged row, with no change test."""
-    spec = replace(PRODUCTS, surrogate_key=None, audit=False)
-    warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
-    with warehouse.begin() as load:
-        load.drop_columns(spec.table, *load.columns(spec.table).keys() - spec.columns.keys())
-    load_backlog(read_table(spark, data_dir, "stg_products"), spec, warehouse.location)
-    return warehouse.read(spec.table)
+    """Overwrite the star's products with every staged row, with no change test.
+
+    Returns the columns that the load sets. The stored table keeps all others.
+    """
+    warehouse = working_warehouse(spark, data_dir, PRODUCTS.table, at=location)
+    load_backlog(read_table(spark, data_dir, "stg_products"), PRODUCTS, warehouse.location)
+    return warehouse.read(PRODUCTS.table).select(*PRODUCTS.member_columns)
 
 
 def scd1_action_log(spark: SparkSession, data_dir: str) -> DataFrame:

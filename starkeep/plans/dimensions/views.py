@@ -2,13 +2,68 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.functions.dates import timestamp
+from starkeep.functions.money import MONEY_SUM, total
 from starkeep.jobs.maintenance import export_listing
+from starkeep.jobs.star import load_dimensions
+from starkeep.operators import staging
+from starkeep.operators.relational import union_all
 from starkeep.operators.views import current_rows, version_listing, with_status
 from starkeep.plans.inputs import read_table, working_warehouse
-from starkeep.retail import AUDITED_PRODUCTS, CUSTOMERS, STORES
-from starkeep.sources.catalog import register_view
+from starkeep.retail import AUDITED_PRODUCTS, CUSTOMERS, PRODUCT_HISTORY, STORES, TABLES, VIEWS
+from starkeep.session import checkpointed
+from starkeep.sources.catalog import expose_tables, register_view
+from starkeep.sources.warehouse import Warehouse, empty_table
+from starkeep.spec import LOADED_AT, TIMESTAMP
+
+# What a row of each view adds to the figures that show a warehouse's state.
+_VIEW_FIGURES = {
+    "customer_versions": {"customer_versions": "1"},
+    "customer_status": {"historical_versions": "int(status = 'Historical')"},
+    "active_products": {"active_versions": "1", "active_price_sum": "price"},
+    "stg_products_clean": {"staged_rows": "1", "uncategorised_rows": "int(category IS NULL)"},
+}
+_FIGURE_TYPES = {name: "bigint" for figures in _VIEW_FIGURES.values() for name in figures}
+_FIGURE_TYPES["active_price_sum"] = MONEY_SUM
+
+
+def set_up_views(warehouse: Warehouse, namespace: str) -> None:
+    """Keep `retail.VIEWS` in `namespace`, where they follow every load. Missing tables are made."""
+    with warehouse.begin() as load:
+        for table in (CUSTOMERS.table, PRODUCT_HISTORY.table, PRODUCT_HISTORY.staging_table):
+            load.declare(table, TABLES[table])
+    expose_tables(warehouse, namespace, VIEWS)
+
+
+def live_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the named views once, load customers and products, and read them after each batch."""
+    specs, namespace = (CUSTOMERS, PRODUCT_HISTORY), f"retail_{uuid.uuid4().hex[:12]}"
+    warehouse = working_warehouse(spark, data_dir, *(spec.table for spec in specs))
+    set_up_views(warehouse, namespace)
+
+    staged = {it.staging_table: read_table(spark, data_dir, it.staging_table) for it in specs}
+    readings = [empty_table(spark, {LOADED_AT: TIMESTAMP, **_FIGURE_TYPES})]
+    for loaded_at in staging.load_times(*staged.values()):
+        batch = {name: staging.batch_at(rows, loaded_at) for name, rows in staged.items()}
+        load_dimensions(batch, specs, warehouse.location, loaded_at)
+        readings.append(_view_figures(spark, namespace).withColumn(LOADED_AT, timestamp(loaded_at)))
+    return union_all(readings)
+
+
+def _view_figures(spark: SparkSession, namespace: str) -> DataFrame:
+    rows = union_all(
+        spark.table(f"{namespace}.{view}").selectExpr(
+            *(f"{sql} AS {name}" for name, sql in figures.items())
+        )
+        for view, figures in _VIEW_FIGURES.items()
+    )
+    return checkpointed(
+        rows.agg(*(total(name, kind).alias(name) for name, kind in _FIGURE_TYPES.items()))
+    )
 
 
 def register_product_view(history: DataFrame) -> DataFrame:

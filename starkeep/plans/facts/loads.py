@@ -16,10 +16,16 @@ from starkeep.jobs.facts import (
     refile_facts,
     rekey_facts,
 )
-from starkeep.jobs.summaries import add_to_summary, read_summary, start_summary
+from starkeep.jobs.summaries import add_to_summary, start_summary
 from starkeep.jobs.tables import read_dimensions
 from starkeep.operators import staging
-from starkeep.operators.facts import ACCEPTED, AMOUNT_OVERFLOW, bind_as_of, bind_current
+from starkeep.operators.facts import (
+    ACCEPTED,
+    AMOUNT_OVERFLOW,
+    bind_as_of,
+    bind_current,
+    tell_retired,
+)
 from starkeep.operators.keys import assign_keys, largest_key
 from starkeep.operators.relational import labelled, union_all
 from starkeep.plans.inputs import STAR_TABLES, open_tables, read_table, working_warehouse
@@ -42,7 +48,7 @@ DAILY_PRODUCT_SALES = Summary(
     keys=("product_id",),
     sums={"sale_count": "bigint", "units": "bigint", "revenue": MONEY_SUM},
     latest=("updated_at",),
-    late_share=0.1,
+    row_count="sale_count",
 )
 
 
@@ -68,11 +74,13 @@ def fact_sales_rejects(
 ) -> DataFrame:
     """Store and return the staged sales that the fact load would lose, each with its faults."""
     tables = open_tables(spark, data_dir)
-    bound = bind_current(tables.read("stg_sales"), SALES, read_dimensions(tables, SALES))
-    faults = [f"{role}_fault" for role in SALES.dimensions]
-    rejects = bound.where(~F.col(ACCEPTED)).select(*SALES.staging_columns, *faults, AMOUNT_OVERFLOW)
-    with working_warehouse(spark, data_dir, at=location).begin() as load:
-        return load.replace("unloadable_sales", rejects)
+    dimensions = read_dimensions(tables, SALES)
+    bound = bind_current(tables.read("stg_sales"), SALES, dimensions)
+    faults = [*(f"{role}_fault" for role in SALES.dimensions), AMOUNT_OVERFLOW]
+    warehouse = working_warehouse(spark, data_dir, at=location)
+    with warehouse.begin() as load, scratch_tables(spark) as keep:
+        rejects = tell_retired(keep(bound.where(~F.col(ACCEPTED))), SALES, dimensions)
+        return load.replace("unloadable_sales", rejects.select(*SALES.staging_columns, *faults))
 
 
 def fact_load_point_in_time(
@@ -85,8 +93,6 @@ def fact_load_point_in_time(
     fact = SALES_AS_SOLD
     histories = [spec.table for spec in fact.dimensions.values()]
     warehouse = working_warehouse(spark, data_dir, *histories, at=location)
-    with warehouse.begin() as load:
-        load.declare(fact.rejects_table, fact.staging_columns)
     staged = read_table(spark, data_dir, "stg_sales")
     load_fact_backlog(staged, fact, warehouse.location, bind_as_of)
     facts = warehouse.read(fact.table).withColumn(ACCEPTED, F.lit(True))
@@ -165,7 +171,7 @@ def daily_sales_incremental(
     tables = open_tables(spark, data_dir)
     warehouse = working_warehouse(spark, data_dir, at=location)
     old_facts = tables.read(SALES.table).withColumn(LOADED_AT, F.lit(None).cast(TIMESTAMP))
-    start_summary(_as_daily_sales(old_facts), DAILY_PRODUCT_SALES, warehouse.location)
+    start_summary(as_daily_sales(old_facts), DAILY_PRODUCT_SALES, warehouse.location)
 
     staged = tables.read("stg_sales")
     sales = bind_current(staged, SALES, read_dimensions(tables, SALES)).where(ACCEPTED)
@@ -173,11 +179,12 @@ def daily_sales_incremental(
         # The dimensions do not change from batch to batch, so all are bound in one go.
         sales = keep(sales.select(LOADED_AT, "sale_date", "product_id", "quantity", "total_amount"))
         for loaded_at, batch in staging.batches(sales):
-            rows = _as_daily_sales(batch)
+            rows = as_daily_sales(batch)
             add_to_summary(rows, DAILY_PRODUCT_SALES, warehouse.location, loaded_at)
-    return read_summary(warehouse.snapshot(), DAILY_PRODUCT_SALES)
+    return warehouse.read(DAILY_PRODUCT_SALES.table)
 
 
-def _as_daily_sales(facts: DataFrame) -> DataFrame:
+def as_daily_sales(facts: DataFrame) -> DataFrame:
+    """Facts as rows to fold into `DAILY_PRODUCT_SALES`."""
     renamed = {"quantity": "units", "total_amount": "revenue", LOADED_AT: "updated_at"}
     return facts.withColumnsRenamed(renamed).withColumn("sale_count", F.lit(1))

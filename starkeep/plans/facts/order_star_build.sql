@@ -1,3 +1,4 @@
+-- Without sale_id, which is unique and above the stored ids, but has no fixed value.
 WITH sales AS (
     SELECT o_custkey AS customer_id, l_partkey AS product_id, l_suppkey AS store_id,
         home.n_name AS customer_city, site.n_name AS store_city,
@@ -12,12 +13,7 @@ WITH sales AS (
     LEFT JOIN nation home ON home.n_nationkey = c_nationkey
     LEFT JOIN nation site ON site.n_nationkey = s_nationkey
 )
-SELECT
-    row_number() OVER (
-        ORDER BY sale_date NULLS FIRST, customer_id, product_id, store_id,
-            quantity NULLS FIRST
-    ) AS sale_id,
-    * EXCLUDE (amount),
+SELECT * EXCLUDE (amount),
     TRY_CAST(amount AS DECIMAL(10, 2)) AS total_amount
 FROM sales
 WHERE coalesce(abs(amount) < 100000000, true)

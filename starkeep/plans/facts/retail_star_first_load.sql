@@ -1,3 +1,4 @@
+-- Without sale_id, which is unique and above the stored ids, but has no fixed value.
 WITH first_batch AS (
     SELECT least(
         (SELECT min(loaded_at) FROM stg_customers),
@@ -40,12 +41,7 @@ stores AS (
         AND coalesce(length(store_name), 0) <= 100
         AND coalesce(length(city), 0) <= 100
 )
-SELECT
-    row_number() OVER (
-        ORDER BY sale_date NULLS FIRST, customer_id, product_id, store_id,
-            quantity NULLS FIRST
-    ) AS sale_id,
-    full_name, product_name, store_name, quantity,
+SELECT full_name, product_name, store_name, quantity,
     TRY_CAST(quantity * price::DECIMAL(25, 2) AS DECIMAL(10, 2)) AS total_amount
 FROM stg_sales
 JOIN customers USING (customer_id)

@@ -1,3 +1,4 @@
+-- Without sale_id, which is unique and above the stored ids, but has no fixed value.
 -- Follows the current versions from batch to batch. A new version is its member's only current
 -- one, so it needs no key here.
 WITH RECURSIVE batches AS (
@@ -116,12 +117,7 @@ bound AS (
     ) t USING (step, store_id)
     ASOF JOIN product_states p ON p.product_id = s.product_id AND p.since <= s.loaded_at
 )
-SELECT
-    (SELECT coalesce(max(sale_id), 0) FROM fact_sales) + row_number() OVER (
-        ORDER BY loaded_at, sale_date NULLS FIRST, customer_id, product_id, store_id,
-            quantity NULLS FIRST
-    ) AS sale_id,
-    customer_id, product_id, store_id, sale_date, quantity, loaded_at,
+SELECT customer_id, product_id, store_id, sale_date, quantity, loaded_at,
     full_name, customer_city, product_name, store_name, store_city,
     TRY_CAST(amount AS DECIMAL(10, 2)) AS total_amount
 FROM bound

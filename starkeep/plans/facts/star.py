@@ -16,7 +16,6 @@ from starkeep.operators import staging
 from starkeep.operators.views import star_join
 from starkeep.plans.inputs import STAR_STAGING, STAR_TABLES, open_tables, working_warehouse
 from starkeep.retail import SALES
-from starkeep.sources.catalog import expose_tables
 from starkeep.sources.warehouse import Snapshot
 
 # An order system keeps no history, so its members are loaded as if they had always been so.
@@ -55,7 +54,6 @@ def retail_star_first_load(
         with warehouse.begin() as load:
             batch["stg_sales"] = stage(load, batch["stg_sales"], SALES, loaded_at)
         refresh_star(batch, SALES, warehouse.location, loaded_at)
-        expose_tables(warehouse, namespace)
     return star_report(spark, warehouse.location)
 
 

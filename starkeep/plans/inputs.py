@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.jobs.tables import declare_star_keys
 from starkeep.retail import SALES, TABLES
 from starkeep.session import new_folder
 from starkeep.sources.warehouse import Snapshot, Warehouse
@@ -35,4 +36,6 @@ def working_warehouse(
     warehouse = Warehouse(spark, at or new_folder(spark, "warehouse"))
     with warehouse.begin() as load:
         load.adopt(open_tables(spark, data_dir), *tables)
+        if SALES.table in load.tables:
+            declare_star_keys(load, SALES)
     return warehouse

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.text import match_form
+from starkeep.jobs.dimensions import merge_into
 from starkeep.learning.matching import match_newcomers
 from starkeep.operators.identity import identity_groups, near_duplicates
-from starkeep.operators.staging import latest_members
+from starkeep.operators.relational import lookup
+from starkeep.operators.staging import batch_at, latest_members, load_times
 from starkeep.operators.views import current_members
-from starkeep.plans.inputs import open_tables, read_table
+from starkeep.plans.inputs import open_tables, read_table, working_warehouse
 from starkeep.retail import CUSTOMERS
+from starkeep.session import checkpointed
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +43,33 @@ def learned_customer_matching(
     staged = latest_members(tables.read("stg_customers"), CUSTOMERS.keys)
     suggestions = match_newcomers(staged, tables.read("dim_customers"), "customer_id")
     return suggestions.withColumn("is_match", F.col("match_score") >= threshold)
+
+
+def customer_form_resolution(
+    spark: SparkSession, data_dir: str, location: str | None = None, threshold: float = 0.9
+) -> DataFrame:
+    """Load the hand-typed forms without making a second customer of someone who is already known.
+
+    A form under a new id takes the id of its match if the score reaches `threshold`, unless another
+    form claims that customer too. Returns the stored cross-reference: each new id, its suggestion,
+    and the `resolved_customer_id` under which its forms were merged.
+    """
+    key, resolved, table = "customer_id", "resolved_customer_id", "customer_form_matches"
+    forms = read_table(spark, data_dir, "customer_forms")
+    warehouse = working_warehouse(spark, data_dir, CUSTOMERS.table, at=location)
+    with warehouse.begin() as load:
+        pending = load.new_batches(CUSTOMERS.table, load_times(forms))
+        forms = batch_at(forms, *pending)
+        newest = latest_members(forms, [key])
+        suggestions = checkpointed(match_newcomers(newest, load.read(CUSTOMERS.table), key))
+
+        likely = F.when(F.col("match_score") >= threshold, F.col(f"matched_{key}"))
+        claims = suggestions.withColumn("_claim", likely)
+        rivals = claims.select("_claim").union(newest.select(key)).groupBy("_claim").count()
+        decided = lookup(claims, rivals, ["_claim"]).select(
+            *suggestions.columns,
+            F.when(F.col("count") == 1, F.col("_claim")).otherwise(F.col(key)).alias(resolved),
+        )
+        renamed = lookup(forms, load.append(table, decided).select(key, resolved), [key])
+        merge_into(load, renamed.withColumn(key, F.coalesce(resolved, key)), CUSTOMERS, pending)
+    return warehouse.read(table)

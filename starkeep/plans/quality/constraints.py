@@ -8,14 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.money import DECIMAL_OVERFLOW, overflows
+from starkeep.functions.parsing import is_oversized, last_field
 from starkeep.jobs.tables import read_dimensions
 from starkeep.operators import checks
-from starkeep.operators.relational import labelled, union_all
+from starkeep.operators.facts import AMOUNT_OVERFLOW
+from starkeep.operators.relational import labelled, lookup, union_all
 from starkeep.operators.views import standing_rows
 from starkeep.plans.inputs import open_tables, working_warehouse
-from starkeep.retail import PRODUCT_HISTORY, SALES, STAGING_WIDTHS
+from starkeep.retail import PRODUCT_FILES, PRODUCT_HISTORY, SALES, STAGING_WIDTHS
 from starkeep.session import run_together
-from starkeep.spec import LOADED_AT
+from starkeep.spec import LOADED_AT, MONEY, REASON
 
 STAGED_IDS = {spec.staging_table: spec.keys[0] for spec in SALES.dimensions.values()}
 
@@ -82,3 +85,30 @@ def check_declared_widths(spark: SparkSession, data_dir: str) -> DataFrame:
         return checks.width_violations(tables.read(table), STAGING_WIDTHS[table], row)
 
     return by_table({table: over_long(table) for table in STAGED_IDS})
+
+
+def check_decimal_overflow(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Store and list the landed prices and the staged sale amounts that are too large to be stored.
+
+    Each is stored with the reason under which its load sets it aside.
+    """
+    tables = open_tables(spark, data_dir)
+    lines = tables.read("landed_lines").where(F.col("feed") == PRODUCT_FILES.name)
+    prices = lines.select(
+        LOADED_AT, "file_name", "line_no", last_field(F.col("raw_text")).alias("price_text")
+    )
+    sales = lookup(
+        tables.read(SALES.staging_table), tables.read("dim_products"), ["product_id"], "inner"
+    )
+    amount = F.try_multiply("quantity", "price").alias("amount")
+    amounts = sales.select(LOADED_AT, "product_id", "quantity", amount)
+    findings = {
+        "price": prices.where(is_oversized(F.col("price_text"), MONEY)),
+        "total_amount": amounts.where(overflows(F.col("amount"))),
+    }
+    reason = F.when(F.col("column_name") == "price", DECIMAL_OVERFLOW).otherwise(AMOUNT_OVERFLOW)
+    with working_warehouse(spark, data_dir, at=location).begin() as load:
+        violations = labelled(findings, "column_name").withColumn(REASON, reason)
+        return load.replace("oversized_decimals", violations).drop(REASON)

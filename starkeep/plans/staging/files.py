@@ -1,4 +1,4 @@
-"""From delivered CSV files to typed staging tables.
+"""From delivered CSV files to typed staging tables, and on into the fact.
 
 The input keeps deliveries as a table of lines, so each plan first restores them as text files.
 """
@@ -10,10 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.jobs.ingest import REJECT_COLUMNS, ingest_files, reload_staging
-from starkeep.operators.relational import union_all
-from starkeep.plans.inputs import read_table, working_warehouse
-from starkeep.retail import PRODUCT_FILES, SALES_FILES, TABLES
+from starkeep.functions.money import MONEY_SUM, total
+from starkeep.jobs.ingest import REJECT_COLUMNS, ingest_files, load_fact_files, reload_staging
+from starkeep.operators.relational import labelled, union_all
+from starkeep.plans.inputs import STAR_TABLES, read_table, working_warehouse
+from starkeep.retail import PRODUCT_FILES, SALES_FILES, SALES_FROM_FILES, TABLES
 from starkeep.sources.landing import FILE_NAME, RAW_TEXT, restore_deliveries
 from starkeep.sources.warehouse import Warehouse, empty_table
 from starkeep.spec import REASON, Feed
@@ -42,6 +43,52 @@ def sales_file_ingest(spark: SparkSession, data_dir: str, location: str | None =
     return union_all([tables.read("stg_sales"), bad.drop(REASON)])
 
 
+def sales_files_to_fact(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load sales files into the fact as they land; returns, per file, where its lines ended up.
+
+    One file lands late, under the load time of its delivery, and then all are submitted again.
+    """
+    feed, fact = SALES_FILES, SALES_FROM_FILES
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES, at=location)
+    with warehouse.begin() as load:
+        for table in (feed.files_table, feed.rejects_table, fact.rejects_table, fact.table):
+            load.declare(table, fact.carried)
+
+    lines = _lines(spark, data_dir, feed)
+    is_late = F.col(FILE_NAME) == lines.agg(F.min(FILE_NAME)).first()[0]
+    runs = [
+        run
+        for name, landed in {"sales": ~is_late, "late_sales": is_late}.items()
+        for run in restore_deliveries(
+            lines.where(landed), f"{warehouse.location}/_landing/split/{name}"
+        ).items()
+    ]
+    for loaded_at, delivery in runs * 2:
+        load_fact_files(spark, delivery, feed, fact, warehouse.location, loaded_at)
+
+    tables = warehouse.snapshot()
+    places = {
+        "bad_lines": tables.read(feed.rejects_table).select(FILE_NAME),
+        "rejected_rows": tables.read(fact.rejects_table).select(FILE_NAME),
+        "fact_rows": tables.read(fact.table).select(FILE_NAME, fact.amount),
+    }
+    rows = labelled({**places, "listed": tables.read(feed.files_table)}, "place")
+    return (
+        rows.where(F.isnotnull(FILE_NAME))
+        .groupBy(FILE_NAME)
+        .agg(
+            *(F.count_if(F.col("place") == place).alias(place) for place in places),
+            total(fact.amount, MONEY_SUM).alias(fact.amount),
+        )
+    )
+
+
+def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return read_table(spark, data_dir, "landed_lines").where(F.col("feed") == feed.name)
+
+
 def _deliveries(warehouse: Warehouse, data_dir: str, feed: Feed) -> dict[datetime, str]:
-    lines = read_table(warehouse.spark, data_dir, "landed_lines").where(F.col("feed") == feed.name)
+    lines = _lines(warehouse.spark, data_dir, feed)
     return restore_deliveries(lines, f"{warehouse.location}/_landing/{feed.name}")

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.compare import none_null
 from starkeep.functions.money import WIDE_MONEY_SUM
-from starkeep.jobs.summaries import read_summary
 from starkeep.operators import staging
 from starkeep.operators.relational import lookup, union_all
 from starkeep.plans.facts.star import new_sales_report
@@ -33,7 +32,7 @@ from starkeep.retail import AUDITED_PRODUCTS, PRODUCT_HISTORY, SALES
 from starkeep.session import run_together
 from starkeep.sources.inbox import Inbox
 from starkeep.sources.warehouse import Warehouse
-from starkeep.spec import CREATED_AT, MODIFIED_AT, Summary, text
+from starkeep.spec import Summary, text
 from starkeep.streaming.dimensions import (
     start_dimension_load,
     start_latest_wins,
@@ -61,15 +60,9 @@ def stream_scd1_products(
     """Keep each product's newest staged row; an older row that arrives late changes nothing."""
     spec, tie_break = AUDITED_PRODUCTS, ["price", "product_name", "category", "supplier"]
     warehouse = working_warehouse(spark, data_dir, spec.table, at=location)
-    with warehouse.begin() as load:
-        load.drop_columns(spec.table, spec.surrogate_key, CREATED_AT, MODIFIED_AT)
-
-    def start(products: DataFrame) -> StreamingQuery:
-        rows = products.select(*spec.staging_columns)
-        return start_latest_wins(rows, spec.table, spec.keys, tie_break, warehouse.location)
-
+    start = partial(start_latest_wins, spec=spec, tie_break=tie_break, location=warehouse.location)
     _replay(warehouse, data_dir, start, "stg_products")
-    return warehouse.read(spec.table)
+    return warehouse.read(spec.table).select(*spec.staging_columns)
 
 
 def stream_scd2_products(
@@ -116,9 +109,7 @@ def stream_daily_store_sales(
         return start_summary_load(rows, summary, warehouse.location)
 
     _replay(warehouse, data_dir, start, "stg_sales")
-    return read_summary(warehouse.snapshot(), summary).select(
-        "store_id", "sale_date", *summary.sums
-    )
+    return warehouse.read(summary.table).select("store_id", "sale_date", *summary.sums)
 
 
 def stream_city_history(
