@@ -104,7 +104,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for _ in range(500)
     ]
     sound_products = [(key, *draw.product(4), BATCHES[1]) for key in range(10, 34)]
-    return {
+    tables = {
         "dim_customers": customers,
         "dim_stores": stores,
         "dim_product_history": draw.history(120, draw.product, 3),
@@ -118,6 +118,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "landed_lines": draw.landed_lines(),
         **draw.order_system(),
     }
+    return tables | draw.load_records(tables["fact_sales"])
 
 
 class _Draw(random.Random):
@@ -175,6 +176,27 @@ class _Draw(random.Random):
         keys = (self.rarely([None], self.key(below), 0.04) for below in (36, 28, 30))
         return (*keys, self.sale_day(), self.choice(QUANTITIES), self.choice(BATCHES))
 
+    def load_records(self, facts: list[tuple]) -> dict[str, list[tuple]]:
+        """Loads of which one ran three times, and one was run again in part; and corrections."""
+        times = [datetime(2025, month, 1, 20) for month in range(1, 9)]
+        lineage = [(row[0], self.choice(times[:5])) for row in facts[20:]]
+        first, second = ([row for row in facts if (row[0], it) in lineage] for it in times[:2])
+        facts = list(facts)
+        for rows, loaded_at in zip((first, first, second[1:]), times[5:], strict=True):
+            for row in rows:
+                facts.append((3 * len(facts), *row[1:]))
+                lineage.append((facts[-1][0], loaded_at))
+        named = {BATCHES[0]: times[1:3], BATCHES[1]: [times[2], BATCHES[0]], BATCHES[2]: times[2:4]}
+        sales = (self.staged_sale() for _ in range(150))
+        return {
+            "fact_sales": facts,
+            "fact_lineage": [*lineage, (-1, times[0]), (-2, BATCHES[0])],
+            "sales_corrections": self.repeated(
+                [(*sale[:-1], self.choice(named[sale[-1]]), sale[-1]) for sale in sales]
+            ),
+            "customer_forms": self.staged(self.texts, 3, BATCHES),
+        }
+
     def landed_lines(self) -> list[tuple]:
         layouts = {
             SALES_FILES.name: [*[WHOLE_FIELDS] * 3, DATE_FIELDS, WHOLE_FIELDS],

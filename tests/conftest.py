@@ -8,8 +8,10 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from starkeep import Warehouse, build_session
+from starkeep import Warehouse, build_session, refresh_star, set_up_star
+from starkeep.retail import SALES
 from tests.awkward import awkward_tables, write_tables
+from tests.samples import FIRST_STAR_BATCH, T1, star_batch
 from tests.support import STRAINED, configured
 
 # Every example runs Spark jobs, so there are few, each with many rows, and none is shrunk.
@@ -50,6 +52,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -73,3 +77,20 @@ def strained(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def first_state(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    location = str(tmp_path_factory.mktemp("star"))
+    set_up_star(spark, SALES, location, "first_star")
+    refresh_star(star_batch(spark, **FIRST_STAR_BATCH), SALES, location, T1)
+    return location
+
+
+@pytest.fixture
+def loaded(spark: SparkSession, warehouse: Warehouse, first_state: str) -> Warehouse:
+    """A warehouse of its own that starts from the star after its first batch."""
+    tables = Warehouse(spark, first_state).snapshot()
+    with warehouse.begin() as load:
+        load.adopt(tables, *tables.tables)
+    return warehouse

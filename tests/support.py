@@ -90,10 +90,21 @@ def database(data_dir: Path | str):
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
-    """The same column names and types, and the same rows as often; floats to nine digits."""
+    """The same column names and types, and the same rows as often; floats to nine digits.
+
+    A `sale_id` that the SQL leaves open must be unique, and above all ids of a fact that it
+    extends.
+    """
     connection = database(data_dir)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     types = [(name, _SPARK_NAMES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+    if "sale_id" in result.columns and "sale_id" not in dict(types):
+        (stored,) = connection.execute("SELECT max(sale_id) FROM fact_sales").fetchone()
+        last_old = (stored or 0) if "dim_products" in sql else 0
+        ids = [sale_id for (sale_id,) in result.select("sale_id").collect()]
+        assert result.dtypes[0] == ("sale_id", "bigint")
+        assert len(set(ids)) == len(ids) and all(sale_id > last_old for sale_id in ids)
+        result = result.drop("sale_id")
     assert result.dtypes == types, f"columns {result.dtypes}, expected {types}"
 
     found, expected = _bag(result.collect()), _bag(connection.execute(sql).fetchall())

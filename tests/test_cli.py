@@ -38,7 +38,8 @@ def test_a_star_is_refreshed_reported_on_and_extended_from_files(spark, tmp_path
         rows.write.parquet(f"{batch}/{name}.parquet")
 
     assert main(["refresh-star", warehouse, report]) == 1
-    assert main(["refresh-star", warehouse, batch, "--namespace", "from_cli"]) == 0
+    assert main(["set-up", warehouse, "--namespace", "from_cli"]) == 0
+    assert main(["refresh-star", warehouse, batch]) == 0
     assert main(["show", warehouse]) == 0
     assert main(["run", "star_report", warehouse, "--output", report]) == 0
     assert "fact_sales_rejects" in capsys.readouterr().out
@@ -50,4 +51,8 @@ def test_a_star_is_refreshed_reported_on_and_extended_from_files(spark, tmp_path
     for _ in range(2):
         assert main(["ingest", warehouse, "sales", str(tmp_path / "tills")]) == 0
         assert main(["load-sales", warehouse]) == 0
-    assert tuples(star_report(spark, warehouse), "sale_id", "total_amount")[3:] == [(4, 100)]
+    (tmp_path / "tills" / "tuesday.csv").write_text("1,103,201,2025-11-04,1\n")
+    assert main(["load-sales", warehouse, str(tmp_path / "tills")]) == 0
+    report = tuples(star_report(spark, warehouse), "sale_id", "total_amount")
+    assert [amount for _, amount in report[3:]] == [100, 50]
+    assert spark.table("from_cli.stg_products_clean").count() == 3

@@ -17,7 +17,7 @@ from starkeep.operators.staging import latest_members
 from starkeep.operators.views import current_members
 from starkeep.plans.inputs import read_table, working_warehouse
 from starkeep.plans.insights import models
-from starkeep.plans.insights.duplicates import learned_customer_matching
+from starkeep.plans.insights.duplicates import customer_form_resolution, learned_customer_matching
 from starkeep.plans.reports.estimates import approx_amount_quantiles, approx_distinct_buyers
 from starkeep.retail import CUSTOMERS
 from tests.awkward import write_tables
@@ -26,6 +26,7 @@ from tests.support import OPEN, STRAINED, configured, database, table, tuples
 OPEN_ENDED_PLANS = (
     approx_amount_quantiles,
     approx_distinct_buyers,
+    customer_form_resolution,
     learned_customer_matching,
     models.learned_category_fill,
     models.learned_customer_lapse,
@@ -196,6 +197,34 @@ def test_known_people_under_new_ids_are_matched_and_strangers_are_not(spark, sam
     assert np.mean([match is None for key, match in matches.items() if key > 0]) >= 0.98
 
 
+@pytest.mark.parametrize("own_id", [1, 5])
+def test_evidence_does_not_depend_on_ids_and_common_values_count_for_less(spark, own_id):
+    # All people and addresses are made up for the test.
+    known = [(own_id, "Ana Bell", "Oslo", "ana@example.com"), (2, "Ana Bell", "Oslo", None)]
+    known += [
+        (9, "Ana Bell", "Oslo", None),
+        *((20 + i, None, None, f"jo@{i}.example") for i in range(11)),
+    ]
+    new = [(100, "BELL, ana", "Oslo", "ana@example.com"), (101, None, None, "jo@other.example")]
+    records, versions = (table(spark, CUSTOMERS.member_columns, rows) for rows in (new, known))
+
+    assert tuples(match_newcomers(records, versions, "customer_id")) == [
+        (100, own_id, "same", "same", "same", 1, pytest.approx(100 / 127)),
+        (101, 20, "different", "different", "similar", 11, pytest.approx(1 / 28 / 11)),
+    ]
+
+
+def test_forms_of_known_people_make_no_second_customer(spark, sample_dir, warehouse):
+    decided = customer_form_resolution(spark, sample_dir, warehouse.location).collect()
+    merged = {it.customer_id: it.resolved_customer_id for it in decided if it[0] != it[-1]}
+    known = {key for (key,) in query(sample_dir, "SELECT customer_id FROM dim_customers")}
+
+    assert merged and len(set(merged.values()) & known) == len(merged)
+    assert not merged.keys() & {
+        key for (key,) in tuples(warehouse.read("dim_customers"), "customer_id")
+    }
+
+
 def test_every_new_id_gets_one_suggestion_however_odd_its_rows(spark, awkward_dir):
     sql = """SELECT DISTINCT customer_id FROM stg_customers ANTI JOIN dim_customers
         USING (customer_id) WHERE customer_id IS NOT NULL ORDER BY 1"""

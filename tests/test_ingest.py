@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+from starkeep import load_fact_backlog
 from starkeep.jobs.ingest import ingest_files, reload_staging
 from starkeep.operators.lines import parse_lines
-from starkeep.retail import PRODUCT_FILES, SALES_FILES
+from starkeep.retail import PRODUCT_FILES, SALES, SALES_FILES
 from tests.samples import T1, T2
 from tests.support import table, tuples
 
@@ -29,7 +30,7 @@ SALES_LINES = {
 PRODUCT_LINES = {
     '1,"Pan, 9"" wide", Kitchen ,"",,1.005': (1, 'Pan, 9" wide', " Kitchen ", None, None, "1.01"),
     '" 2 ",,,,,-0.005': (2, None, None, None, None, "-0.01"),
-    "3,,,,,99999999.995": "unreadable_price",
+    "3,,,,,99999999.995": "decimal_overflow",
     "3,,,,, ": "unreadable_price",
     ",Pan,,,,1": "null_product_id",
     '4,9" pan,,,,1': "bad_quoting",
@@ -86,3 +87,16 @@ def test_a_product_delivery_replaces_staging_and_rejects_are_kept(spark, warehou
 
     assert tuples(warehouse.read("stg_products"), "product_name", "loaded_at") == [("Pot", T2)]
     assert tuples(warehouse.read(PRODUCT_FILES.rejects_table), "raw_text") == [("x,,,,,",)]
+
+
+def test_files_that_come_under_a_used_load_time_are_loaded_once(spark, loaded, tmp_path):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    for name in ("first.csv", "second.csv"):
+        (delivery / name).write_text("1,101,201,,7\n9,101,201,,7\n")
+        assert ingest_files(spark, str(delivery), SALES_FILES, loaded.location, T2)
+        assert load_fact_backlog(loaded.read("stg_sales"), SALES, loaded.location)
+        assert not load_fact_backlog(loaded.read("stg_sales"), SALES, loaded.location)
+
+    for name in (SALES.table, SALES.rejects_table):
+        assert loaded.read(name).where("quantity = 7").count() == 2

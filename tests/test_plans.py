@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -22,9 +23,11 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, several at a time: on small tables one leaves most cores idle."""
-    folders = {"sample": str(data_root / "sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = str(request.getfixturevalue("data_root") / "sf0.001")
 
     def compare(name: str, tables: str) -> None:
         session = spark.newSession()
@@ -40,11 +43,13 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir) -> Iterator[d
         if "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compare, *case) for case in selected if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_plan_matches_its_definition(comparisons, name, tables):
+def test_plan_matches_its_definition(request, comparisons, name, tables):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     comparisons[name, tables].result()

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from starkeep import load_facts, load_snapshot
 from starkeep.operators import relational, staging, type2
 from starkeep.operators.facts import bind_current
 from starkeep.operators.sequences import HOT_KEY_SETTING, Sequences
 from starkeep.plans.dimensions.views import active_products_view
 from starkeep.plans.facts.star import star_report
 from starkeep.plans.reports.sales import top_products_by_store_city
-from starkeep.retail import SALES, STORES
+from starkeep.retail import CUSTOMERS, SALES, STORES
 from starkeep.sources.scratch import scratch_tables
-from tests.samples import T1
-from tests.support import configured, table
+from tests.samples import D1, RAVI_MOVED, T1, T2, T3, sales
+from tests.support import configured, table, tuples
 
 ROWS = 60_000
 
@@ -105,3 +108,43 @@ def test_filters_columns_and_limits_are_applied_early(spark, awkward_dir, capsys
     assert "EqualTo(is_current,true)" in plan_of(active_products_view)
     assert "ReadSchema: struct<customer_sk:bigint,full_name:string>" in plan_of(star_report)
     assert "row_number(), 5, Partial" in plan_of(top_products_by_store_city)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[SimpleNamespace]:
+    """The plan and the input files of every Parquet write that a job makes."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        seen.append(SimpleNamespace(plan=plan, files=" ".join(writer._df.inputFiles())))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
+def test_facts_are_written_once_unsorted_against_current_versions_only(spark, loaded, writes):
+    load_snapshot(
+        table(spark, CUSTOMERS.member_columns, [RAVI_MOVED]), CUSTOMERS, loaded.location, T2
+    )
+    writes.clear()
+    load_facts(sales(spark, (1, 101, 201, D1, 1), (2, 101, 201, D1, 1)), SALES, loaded.location, T3)
+
+    facts, rejects = writes
+    assert "monotonically_increasing_id" in facts.plan and "rangepartitioning" not in facts.plan
+    assert "standing=current" in facts.files and "standing=closed" not in facts.files
+    assert "standing=closed" in rejects.files
+    assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_not_current",)]
+
+
+def test_a_snapshot_is_screened_once_and_rewrites_the_current_versions_once(spark, loaded, writes):
+    load_snapshot(
+        table(spark, CUSTOMERS.member_columns, [RAVI_MOVED]), CUSTOMERS, loaded.location, T2
+    )
+
+    assert sum("partial_max(struct(" in write.plan for write in writes) == 1
+    assert sum("AS standing" in write.plan for write in writes) == 1
+    assert not any(
+        step in write.plan for write in writes for step in ("Cartesian", "NestedLoop", "Python")
+    )

@@ -8,51 +8,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep import BrokenForeignKey, Summary, Warehouse, load_facts, refresh_star, set_up_star
+from starkeep import BrokenForeignKey, Summary, load_facts, refresh_star, set_up_star
 from starkeep.jobs import star
 from starkeep.jobs.early import held_table, hold_until_known, infer_members
 from starkeep.jobs.facts import refile_facts, rekey_facts
 from starkeep.jobs.maintenance import erase_members
-from starkeep.jobs.summaries import add_to_summary, read_summary, start_summary
+from starkeep.jobs.summaries import add_to_summary, start_summary
 from starkeep.operators.facts import bind_current
 from starkeep.plans.facts.star import star_report
 from starkeep.retail import CUSTOMERS, SALES
-from tests.samples import D1, D2, FIRST_STAR_BATCH, RAVI_MOVED, T1, T2, T3, T4, star_batch
+from tests.samples import D1, D2, FIRST_STAR_BATCH, RAVI_MOVED, T1, T2, T3, T4, sales, star_batch
 from tests.support import OPEN, table, tuples
 
 FIRST_REPORT = [
-    (1, "Ravi Kumar", "Laptop", "Central Mall", 2, 1500),
-    (2, "Priya Sharma", "Smartphone", "City Plaza", 1, 500),
-    (3, "Anil Reddy", "Headphones", "Sunshine Store", 3, 150),
+    ("Anil Reddy", "Headphones", "Sunshine Store", 3, 150),
+    ("Priya Sharma", "Smartphone", "City Plaza", 1, 500),
+    ("Ravi Kumar", "Laptop", "Central Mall", 2, 1500),
 ]
 
 
-@pytest.fixture(scope="module")
-def first_state(spark, tmp_path_factory):
-    location = str(tmp_path_factory.mktemp("star"))
-    set_up_star(spark, SALES, location, "first_star")
-    refresh_star(star_batch(spark, **FIRST_STAR_BATCH), SALES, location, T1)
-    return location
-
-
-@pytest.fixture
-def loaded(spark, warehouse, first_state):
-    """A warehouse of its own that starts from the star after its first batch."""
-    tables = Warehouse(spark, first_state).snapshot()
-    with warehouse.begin() as load:
-        load.adopt(tables, *tables.tables)
-    return warehouse
-
-
-def sales(spark, *rows: tuple):
-    return star_batch(spark, stg_sales=list(rows))["stg_sales"]
-
-
 def test_the_first_load_gives_the_report_and_survives_a_second_set_up(spark, first_state):
     set_up_star(spark, SALES, first_state, "first_star")
 
     assert not refresh_star(star_batch(spark, **FIRST_STAR_BATCH), SALES, first_state, T1)
-    assert tuples(star_report(spark, first_state)) == FIRST_REPORT
+    assert tuples(star_report(spark, first_state).drop("sale_id")) == FIRST_REPORT
     assert spark.sql("SELECT sum(total_amount) FROM first_star.fact_sales").first()[0] == 2150
 
 
@@ -65,12 +44,13 @@ def test_old_facts_keep_their_customer_and_amount_but_show_the_new_product_name(
     )
     refresh_star(batch, SALES, loaded.location, T2)
 
-    assert tuples(star_report(spark, loaded.location)) == [
-        (1, "Ravi Kumar", "Notebook", "Central Mall", 2, 1500),
-        *FIRST_REPORT[1:],
-        (4, "Ravi K.", "Notebook", "Central Mall", 1, 700),
+    assert tuples(star_report(spark, loaded.location).drop("sale_id")) == [
+        *FIRST_REPORT[:2],
+        ("Ravi K.", "Notebook", "Central Mall", 1, 700),
+        ("Ravi Kumar", "Notebook", "Central Mall", 2, 1500),
     ]
-    assert tuples(rekey_facts(spark, SALES, loaded.location)) == [(4, D1, 4, 1, 1, 1)]
+    newest = max(tuples(loaded.read("fact_sales"), "sale_id"))
+    assert tuples(rekey_facts(spark, SALES, loaded.location)) == [(*newest, D1, 4, 1, 1, 1)]
     assert rekey_facts(spark, SALES, loaded.location).isEmpty()
 
 
@@ -80,13 +60,13 @@ def test_a_refresh_that_stops_at_the_fact_publishes_no_dimension(spark, loaded,
 
     batch = star_batch(spark, stg_customers=[RAVI_MOVED], stg_sales=[(1, 101, 201, D2, 1)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(star, "append_into", stop)
+        patch.setattr(star, "append_unloaded", stop)
         refresh_star(batch, SALES, loaded.location, T2)
     assert loaded.read("dim_customers").count() == 3
 
     assert refresh_star(batch, SALES, loaded.location, T2)
     assert loaded.read("dim_customers").count() == 4
-    assert tuples(loaded.read("fact_sales"), "sale_id", "customer_sk")[3:] == [(4, 4)]
+    assert tuples(loaded.read("fact_sales"), "loaded_at", "customer_sk")[3:] == [(T2, 4)]
 
 
 def test_every_staged_sale_ends_as_one_fact_or_one_reject(spark, loaded):
@@ -97,8 +77,8 @@ def test_every_staged_sale_ends_as_one_fact_or_one_reject(spark, loaded):
     assert load_facts(batch, SALES, loaded.location, T2)
     assert not load_facts(batch, SALES, loaded.location, T2)
 
-    amounts = tuples(loaded.read("fact_sales"), "sale_id", "total_amount")
-    assert amounts[3:] == [(4, None), (5, 750), (6, 750)]
+    amounts = tuples(loaded.read("fact_sales"), "loaded_at", "total_amount")
+    assert amounts[3:] == [(T2, None), (T2, 750), (T2, 750)]
     assert tuples(loaded.read("fact_sales_rejects"), "reason") == [
         ("amount_overflow",),
         ("customer_null,product_unknown",),
@@ -144,23 +124,16 @@ def test_a_summary_counts_a_batch_once_and_rewrites_only_its_months(spark, wareh
     assert warehouse.snapshot().folders("daily", ["2025-03-01"]) == untouched
 
 
-def test_a_few_late_totals_are_read_at_once_but_merged_only_when_they_add_up(spark, warehouse):
+def test_a_single_late_total_is_merged_into_the_stored_summary_at_once(spark, warehouse):
     def rows(*items: int):
         columns = {"day": "date", "item": "int", "units": "int"}
         return table(spark, columns, [(D1, item, 1) for item in items])
 
-    def units() -> list[int]:
-        return [row[2] for row in tuples(read_summary(warehouse.snapshot(), summary))]
-
-    summary = Summary(table="t", date="day", keys=("item",), sums={"units": "int"}, late_share=0.5)
-    start_summary(rows(1, 2, 3, 4, 5), summary, warehouse.location)
-    files = warehouse.snapshot().folders("t")
-    add_to_summary(rows(1, 6), summary, warehouse.location, T1)
-    assert (units(), warehouse.snapshot().folders("t")) == ([2, 1, 1, 1, 1, 1], files)
-
-    add_to_summary(rows(1, 2), summary, warehouse.location, T2)
-    assert units() == [3, 2, 1, 1, 1, 1]
-    assert warehouse.read(summary.late_table).isEmpty()
+    summary = Summary(table="t", date="day", keys=("item",), sums={"units": "int"})
+    start_summary(rows(*range(50)), summary, warehouse.location)
+    add_to_summary(rows(0), summary, warehouse.location, T1)
+    assert tuples(warehouse.read("t")) == [(D1, item, 1 + (item == 0)) for item in range(50)]
+    assert warehouse.snapshot().tables == ["t"]
 
 
 def test_a_held_sale_is_released_once_by_the_batch_that_brings_its_member(spark, warehouse):

@@ -8,25 +8,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starkeep import load_facts
 from starkeep.plans.definitions import sql_definition
 from starkeep.plans.facts.star import star_report
 from starkeep.plans.inputs import read_table
 from starkeep.plans.streams.loads import stream_city_history
 from starkeep.retail import CUSTOMERS, SALES, TABLES
 from starkeep.sources.inbox import Inbox
-from starkeep.spec import OnFault, text
+from starkeep.spec import OnFault, Type1Dimension, text
 from starkeep.streaming.dimensions import (
     start_dimension_load,
     start_latest_wins,
     start_stay_history,
 )
-from starkeep.streaming.facts import start_star_refresh
+from starkeep.streaming.facts import start_fact_load, start_star_refresh
 from starkeep.streaming.sink import start_load
 from starkeep.streaming.waiting import start_await_members
-from tests.samples import D1, D3, FIRST_STAR_BATCH, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3
+from tests.samples import ANIL, D1, D3, FIRST_STAR_BATCH, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3, sales
 from tests.support import OPEN, assert_matches_sql, table, tuples
 
 EVENTS = {"id": "int", "loaded_at": "timestamp_ntz"}
+NAMES = Type1Dimension(
+    table="names", staging_table="new_names", business_key={"id": "int"}, attributes=(text("name"),)
+)
 
 
 class Feeder(Inbox):
@@ -75,7 +79,7 @@ def test_rows_are_stored_once_wherever_the_stream_stops(warehouse, feeder, tmp_p
 def test_a_continuous_stream_takes_in_what_arrives_while_it_runs(warehouse, feeder):
     inbox = feeder("events", {**EVENTS, "name": "string"})
     stream = inbox.stream()
-    query = start_latest_wins(stream, "names", ["id"], ["name"], warehouse.location, "0 seconds")
+    query = start_latest_wins(stream, NAMES, ["name"], warehouse.location, "0 seconds")
     try:
         inbox.send((1, T2, "a"), (2, T1, "b"), (None, T1, "keyless"))
         query.processAllAvailable()
@@ -84,7 +88,7 @@ def test_a_continuous_stream_takes_in_what_arrives_while_it_runs(warehouse, feed
     finally:
         query.stop()
 
-    assert tuples(warehouse.read("names")) == [(1, T2, "a"), (2, T1, "c")]
+    assert tuples(warehouse.read("names")) == [(1, "a", T2), (2, "c", T1)]
 
 
 def test_redelivered_batches_are_ignored_and_overtaken_ones_quarantined(warehouse, feeder):
@@ -160,4 +164,82 @@ def test_a_sale_is_bound_to_the_version_current_when_it_is_processed(spark, ware
     run()
 
     report = star_report(spark, warehouse.location)
-    assert tuples(report, "sale_id", "full_name") == [(1, "Ravi Kumar"), (2, "Ravi K.")]
+    assert [name for _, name in tuples(report, "sale_id", "full_name")] == ["Ravi Kumar", "Ravi K."]
+
+
+def test_every_part_of_a_split_batch_is_loaded_or_quarantined_once(warehouse, feeder):
+    inbox = feeder("customers", CUSTOMERS.staging_columns)
+    for row in [(*RAVI, T1), (*PRIYA, T1), (*RAVI_MOVED, T3), (*ANIL, T1), (*ANIL, T1)]:
+        inbox.send(row)
+        start_dimension_load(inbox.stream(), CUSTOMERS, warehouse.location).awaitTermination()
+
+    assert tuples(
+        warehouse.read("dim_customers"), "customer_id", "start_date"
+    ) == [(1, D1), (1, D3), (2, D1)]
+    assert tuples(warehouse.read("dim_customers_quarantine")) == [(*ANIL, T1, "out_of_order")]
+
+
+def test_streams_and_jobs_load_each_sale_once_between_them(spark, loaded, feeder):
+    def quantities() -> list[int]:
+        stored = (
+            loaded.read(name).where("quantity > 9") for name in (SALES.table, SALES.rejects_table)
+        )
+        return sorted(quantity for rows in stored for (quantity,) in tuples(rows, "quantity"))
+
+    sale, reject, other = (1, 101, 201, D1, 10), (9, 101, 201, D1, 11), (2, 102, 202, D1, 12)
+    inbox = feeder("sales", SALES.staging_columns)
+    for deliveries in ([[sale, reject], [sale, reject]], [[sale, reject], [sale]]):
+        for delivery in deliveries:
+            inbox.send(*((*row, T2) for row in delivery))
+        start_star_refresh({"stg_sales": inbox.stream()}, SALES, loaded.location).awaitTermination()
+    assert quantities() == [10, 10, 11]
+
+    assert not load_facts(sales(spark, sale, sale, reject), SALES, loaded.location, T2)
+    assert load_facts(sales(spark, sale, sale, reject, other), SALES, loaded.location, T2)
+    again = feeder("again", SALES.staging_columns)
+    again.send((*other, T2))
+    for _ in range(2):
+        again.send((*other, T3))
+    start_fact_load(again.stream(), SALES, loaded.location).awaitTermination()
+    assert quantities() == [10, 10, 11, 12, 12, 12]
+
+
+@pytest.mark.parametrize("stored", ["names", "stays"])
+def test_a_micro_batch_neither_reads_nor_replaces_the_other_buckets(warehouse, feeder, stored):
+    def run() -> None:
+        if stored == "names":
+            query = start_latest_wins(inbox.stream(), NAMES, [], warehouse.location)
+        else:
+            query = start_stay_history(
+                inbox.stream(), stored, ["id"], [text("name")], warehouse.location
+            )
+        query.awaitTermination()
+
+    log = {
+        "name": "string",
+        "change_id": "int",
+        "changed_at": "timestamp_ntz",
+        "is_deleted": "boolean",
+    }
+    inbox = feeder("log", {**EVENTS, **log})
+    inbox.send(*((key, T1, "old", key, T1, False) for key in range(40)))
+    run()
+    before = warehouse.snapshot()
+    (own,) = before.read(stored).where("id = 7").select("_metadata.file_path").first()
+    files = (
+        Path(it.removeprefix("file:"))
+        for name in before.tables
+        for it in before.read(name).inputFiles()
+    )
+    others = {file: file.read_bytes() for file in files if file.parts[-3] != Path(own).parts[-3]}
+    for file in others:
+        # Spoilt on purpose for the test, so that any read of it fails.
+        file.write_bytes(b"not Parquet")
+    inbox.send((7, T2, "new", 99, T2, False))
+    run()
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) > 8 and len(before.folders_added(stored, warehouse.snapshot())) == 1
+    assert tuples(warehouse.read(stored).where("name = 'new'"), "id") == [(7,)]
+    assert warehouse.read(stored).select("id").distinct().count() == 40

@@ -4,12 +4,11 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
 
 from starkeep import BatchRefused, load_backlog, load_dimension
 from starkeep.retail import AUDITED_CUSTOMERS, AUDITED_PRODUCTS, CLEANED_PRODUCTS, PRODUCTS
 from tests.samples import ANIL, ANIL_NEW_EMAIL, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3, T4, load
-from tests.support import table, tuples
+from tests.support import configured, table, tuples
 
 
 def product(key: int, price: str | None, name: str | None = "Kettle") -> tuple:
@@ -93,12 +92,36 @@ def test_a_refused_batch_does_not_hold_up_the_rest_of_a_backlog(spark, warehouse
     assert tuples(warehouse.read("dim_products"), "product_id", "price") == [(1, 3)]
 
 
-def test_a_price_beyond_its_declared_type_fails_the_load(spark, warehouse):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_price_beyond_its_type_is_refused_or_quarantined_in_any_session(spark, warehouse, ansi):
     columns = {**AUDITED_PRODUCTS.member_columns, "price": "double"}
-    batch = table(spark, columns, [(1, "Pan", None, 1e8, None)])
-    with pytest.raises(ArithmeticException):
-        load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, T1)
-    assert warehouse.snapshot().tables == []
+    rows = [(1, "Pan", None, 1e8, None), (2, "Pot", None, 99999999.99, None), (3, *[None] * 4)]
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        batch = table(spark, columns, rows)
+        with pytest.raises(BatchRefused, match="decimal_overflow_rows=1"):
+            load_dimension(batch, AUDITED_PRODUCTS, warehouse.location, T1)
+        assert warehouse.read("dim_products").isEmpty()
+        load_dimension(batch, CLEANED_PRODUCTS, warehouse.location, T2)
+
+    stored = tuples(warehouse.read("dim_products"), "product_id", "price")
+    assert stored == [(2, Decimal("99999999.99")), (3, None)]
+    set_aside = tuples(warehouse.read("dim_products_quarantine"), "oversized_values", "reason")
+    assert set_aside == [("price=1.0E8", "decimal_overflow")]
+
+
+def test_a_refused_batch_is_tried_again_only_once_it_is_mended(warehouse):
+    def submit_faulty(loaded_at) -> None:
+        with pytest.raises(BatchRefused):
+            load(warehouse, AUDITED_PRODUCTS, loaded_at, product(None, "1"))
+
+    submit_faulty(T1)
+    load(warehouse, AUDITED_PRODUCTS, T2, product(1, "1"))
+    published = warehouse.snapshot().number
+    submit_faulty(T1)
+    assert warehouse.snapshot().number == published
+
+    submit_faulty(T3)
+    assert load(warehouse, AUDITED_PRODUCTS, T3, product(2, "1")).action_counts() == {"INSERT": 1}
 
 
 def test_without_a_change_test_every_respelling_is_stored(warehouse):
