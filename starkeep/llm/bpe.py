@@ -7,6 +7,7 @@ folded where its document lies. So texts and ids are never shuffled; only word c
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -19,14 +20,17 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from starkeep.llm.chunks import SPLIT_PATTERN, Chunks, cut, small_batches
+from starkeep.llm.chunks import SPLIT_PATTERN, Chunks, cut, places_among, small_batches
 from starkeep.llm.expressions import constant, document_text, let
 from starkeep.session import checkpointed
 
 # With at most one id per byte, a common word takes under 180 bytes of the broadcast.
 _LONGEST_COMMON_WORD = 32
 # Spark searches a map from its first key on, so the rank map is cut into this many small ones.
-_RANK_BUCKETS = 12_289
+_RANK_BUCKETS = 2**14
+# In the fold, an id is one four-byte UTF-8 character. Characters sort as their ids do, and a search
+# for some of them can only match whole ones, so `replace` applies a merge.
+_FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
 
 
 class Vocabulary:
@@ -37,13 +41,13 @@ class Vocabulary:
         ranks = {piece: rank for rank, piece in enumerate(pieces)}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a piece for each of the 256 bytes")
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._rank_buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
-        for piece, rank in ranks.items():
-            if len(piece) > 1:
-                left, right = _halves(piece, ranks)
-                pair = ranks[left] * len(pieces) + ranks[right]
-                self._rank_buckets[pair % _RANK_BUCKETS][pair] = rank
+        symbols = {piece: chr(_FIRST_SYMBOL + rank) for piece, rank in ranks.items()}
+        self._byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
+        # Each pair that merges maps to its rank's symbol, followed by the pair itself.
+        self._rank_map: list[dict[str, str]] = [{} for _ in range(_RANK_BUCKETS)]
+        for piece in (piece for piece in ranks if len(piece) > 1):
+            pair = "".join(symbols[half] for half in _halves(piece, ranks))
+            self._rank_map[zlib.crc32(pair.encode()) % _RANK_BUCKETS][pair] = symbols[piece] + pair
 
     @classmethod
     def from_rank_file(cls, path: str) -> Vocabulary:
@@ -55,24 +59,22 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty binary word.
 
-        Each step of the fold applies the best-ranked merge wherever it fits. A fold cannot stop
-        early, so it is a fold of folds, of which a finished word skips whole ones.
+        Each step of the fold applies the best-ranked merge wherever it fits, from the left. A fold
+        cannot stop early, so it is a fold of folds, of which a finished word skips whole ones.
         """
-        byte_ids = constant(self._byte_ids, "array<int>")
-        unmerged = F.transform(
-            F.sequence(F.lit(1), F.length(word)),
-            lambda i: byte_ids[F.conv(F.hex(F.substring(word, i, 1)), 16, 10).cast("int")],
-        )
+        every_byte = bytes(range(256)).decode("latin-1")
+        unmerged = F.translate(F.decode(word, "ISO-8859-1"), every_byte, self._byte_symbols)
         most_steps = F.least(F.length(word), F.lit(len(self.pieces)))
-        turns = F.sequence(F.lit(1), F.ceil(F.sqrt(most_steps)).cast("int"))
+        turns = F.array_repeat(F.lit(0), F.ceil(F.sqrt(most_steps)).cast("int"))
 
         def step(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(self._merge_best(state["ids"]))
+            return F.when(state["done"], state).otherwise(self._merge_best(state["symbols"]))
 
         def steps(state: Column, _: Column) -> Column:
             return F.when(state["done"], state).otherwise(F.aggregate(turns, state, step))
 
-        return F.aggregate(turns, _state(unmerged, done=False), steps)["ids"]
+        merged = F.aggregate(turns, _state(unmerged, done=False), steps)["symbols"].cast("string")
+        return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD."""
@@ -82,29 +84,24 @@ class Vocabulary:
         """An array of this vocabulary's ids as little-endian 32-bit integers."""
         return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(len(self.pieces))])
 
-    def _merge_best(self, ids: Column) -> Column:
-        buckets = constant(self._rank_buckets, "array<map<string,int>>").cast("array<map<long,int>>")
+    def _merge_best(self, symbols: Column) -> Column:
+        rank_map = constant(self._rank_map, "array<map<string,string>>")
+        rank_map = rank_map.cast("array<map<binary,string>>")
 
-        def rank_with_next(left: Column, i: Column) -> Column:
-            pair = left.cast("long") * len(self.pieces) + F.get(ids, i + 1)
-            return F.try_element_at(buckets[(pair % _RANK_BUCKETS).cast("int")], pair)
+        def ranked(pair: Column) -> Column:
+            return rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1).cast("int")][pair]
 
-        def merge(ranks: Column, best: Column) -> Column:
-            # In a run like "aaa" the pairs overlap. A pattern picks them from the left.
-            fits = F.array_join(F.transform(ranks, lambda it: F.when(it == best, "m").otherwise("k")), "")
-            fates = F.split(F.regexp_replace(fits, "m.", "md"), "")
-            merged = F.zip_with(ids, fates, lambda it, fate: F.when(fate == "k", it).when(fate == "m", best))
-            return F.when(best.isNull(), _state(ids, done=True)).otherwise(
-                _state(F.filter(merged, lambda it: it.isNotNull()), done=False)
-            )
+        def apply(best: Column) -> Column:
+            merged = F.replace(symbols.cast("string"), best.substr(2, 2), best.substr(1, 1))
+            finished = _state(symbols, done=True)
+            return F.when(best.isNull(), finished).otherwise(_state(merged, done=False))
 
-        return let(
-            F.transform(ids, rank_with_next),
-            lambda ranks: let(F.array_min(ranks), lambda best: merge(ranks, best)),
-        )
+        starts = F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
+        merges = F.transform(starts, lambda at: ranked(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
+        return let(F.array_min(merges), apply)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**20) -> DataFrame:
     """`doc_id` and `token_ids` for each row of `docs`, repeated and null ids included.
 
     A word is a match of `SPLIT_PATTERN`; there are no special tokens. Null and empty texts have no
@@ -123,13 +120,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 500_
 
     def fill_gaps(rare_ids: Column) -> Column:
         def run_and_gap(run: Column, gap: Column) -> Column:
-            return F.when(gap.isNull(), run).otherwise(F.concat(run, rare_ids[gap]))
+            return F.when(gap.isNull(), F.array(run)).otherwise(F.array(run, rare_ids[gap]))
 
         return F.flatten(F.zip_with("runs", "gaps", run_and_gap))
 
     columns = "doc_id long, runs array<array<int>>, gaps array<int>, rare_words array<binary>"
     with_gaps = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(look_up, columns)
-    token_ids = let(F.transform("rare_words", vocabulary.encode_word), fill_gaps)
+    token_ids = F.flatten(let(F.transform("rare_words", vocabulary.encode_word), fill_gaps))
     return with_gaps.select("doc_id", token_ids.alias("token_ids"))
 
 
@@ -153,8 +150,8 @@ def _halves(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _state(ids: Column, *, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+def _state(symbols: Column, *, done: bool) -> Column:
+    return F.struct(symbols.cast("binary").alias("symbols"), F.lit(done).alias("done"))
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -173,10 +170,11 @@ def _common_words(texts: DataFrame, most: int) -> DataFrame:
             uses = np.bincount(split.sequence, minlength=len(split.distinct))
             is_short = pc.binary_length(split.distinct).to_numpy() <= _LONGEST_COMMON_WORD
             counted = pa.record_batch({"word": split.distinct.cast(pa.string()), "uses": uses})
-            yield counted.filter(is_short & (uses > 1))
+            yield counted.filter(is_short)
 
-    counts = texts.select("text").mapInArrow(count, "word string, uses long").groupBy("word")
-    graded = checkpointed(counts.agg(F.floor(8 * F.log2(F.sum("uses"))).alias("grade")))
+    counts = texts.select("text").mapInArrow(count, "word string, uses long")
+    recurring = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    graded = checkpointed(recurring.select("word", F.floor(8 * F.log2("uses")).alias("grade")))
     room, first_left_out = most, -1
     for grade, size in sorted(graded.groupBy("grade").count().collect(), reverse=True):
         room -= size
@@ -208,10 +206,10 @@ def _split(texts: pa.Array) -> Chunks:
 def _with_known_ids(batch: pa.RecordBatch, known: pa.Array, known_ids: pa.Array) -> pa.RecordBatch:
     """Each text as `runs` of ids. Between two of them, `gaps` points at one of its `rare_words`."""
     split = _split(batch["text"])
-    places = pc.index_in(split.distinct, value_set=known)
-    ids, id_starts = split.expand(known_ids.take(places))
+    places = places_among(split.distinct, known)
+    ids, id_starts = split.expand(known_ids.take(pa.array(places, mask=places < 0)))
 
-    gaps = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False)[split.sequence])
+    gaps = np.flatnonzero((places < 0)[split.sequence])
     first_gap = np.searchsorted(gaps, split.first)
     rows = np.arange(len(first_gap))
     runs = pa.ListArray.from_arrays(np.sort(id_starts[np.concatenate([split.first, gaps])]), ids)

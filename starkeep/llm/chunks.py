@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 8 * 2**20
 
 _BLANK, _NO_BLANK, _LETTER, _NO_LETTER = 1, 2, 4, 8
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -58,6 +58,14 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, stop - start)
 
 
+def places_among(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each of `values` in `known`, or -1. Only `values`, the fewer, are hashed."""
+    wanted_at = pc.index_in(known, value_set=values).fill_null(-1).to_numpy()
+    places = np.full(len(values), -1)
+    places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+    return places
+
+
 def cut(texts: pa.Array) -> Chunks:
     """Cut texts, none of them null, where the pattern is sure to, whatever comes before or after.
 

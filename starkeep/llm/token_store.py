@@ -24,7 +24,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starkeep.llm import elias_fano
-from starkeep.llm.chunks import cut, small_batches
+from starkeep.llm.chunks import cut, places_among, small_batches
 from starkeep.llm.expressions import document_text
 from starkeep.llm.rows import with_total_before
 from starkeep.session import checkpointed
@@ -177,10 +176,7 @@ class _Encoder:
         return ended, np.diff(bounds) + 1
 
     def _recall(self, chunks: pa.Array) -> pa.Array:
-        # The many known chunks are looked up among the few of this batch, not the other way round.
-        wanted_at = pc.index_in(self._known, value_set=chunks).fill_null(-1).to_numpy()
-        places = np.full(len(chunks), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        places = places_among(chunks, self._known)
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
 
