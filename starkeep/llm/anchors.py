@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.llm.tasks import Batches, map_batches
 from starkeep.operators.relational import broadcast_if_small, lookup
 from starkeep.session import checkpointed
 
@@ -35,13 +36,14 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, tile_rows: int)
     An anchor with over `tile_rows` visitors is shared among tasks in tiles of about that size.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         for rows in _whole_tiles(batches):
             one, other = _close_forest(*(it.to_numpy() for it in rows.columns), max_distance)
             yield pa.record_batch({"one": one, "other": other})
 
     tiles = _tiled(anchor_visits(fingerprints, max_distance), tile_rows)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "one long, other long")
+    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+    return map_batches(by_tile, compare, "one long, other long")
 
 
 def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -107,7 +109,7 @@ def _tiled(visits: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by tile, so that none ends inside a tile."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from starkeep.llm.chunks import SPLIT_PATTERN, Chunks, cut, places_among, small_batches
+from starkeep.llm.chunks import SPLIT_PATTERN, Chunks, cut, places_among
 from starkeep.llm.expressions import constant, document_text, let
+from starkeep.llm.tasks import Batches, map_batches
 from starkeep.session import checkpointed
 
 # With at most one id per byte, a common word takes under 180 bytes of the broadcast.
@@ -108,15 +109,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     ids, and an empty table gives an empty result. Texts and words of any length are encoded whole.
     `max_common_words` bounds the broadcast, and changes the speed only.
     """
-    texts = docs.select("doc_id", document_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     common = _common_words(texts, max_common_words)
     common = common.withColumn("ids", vocabulary.encode_word(F.col("word").cast("binary")))
     shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Batches) -> Batches:
         known, known_ids = (column.combine_chunks() for column in shared.value.columns)
-        for batch in small_batches(batches):
-            yield _with_known_ids(batch, known.cast(pa.large_string()), known_ids)
+        known = known.cast(pa.large_string())
+        return (_with_known_ids(batch, known, known_ids) for batch in batches)
 
     def fill_gaps(rare_ids: Column) -> Column:
         def run_and_gap(run: Column, gap: Column) -> Column:
@@ -125,7 +126,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
         return F.flatten(F.zip_with("runs", "gaps", run_and_gap))
 
     columns = "doc_id long, runs array<array<int>>, gaps array<int>, rare_words array<binary>"
-    with_gaps = texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(look_up, columns)
+    with_gaps = map_batches(texts, look_up, columns)
     token_ids = F.flatten(let(F.transform("rare_words", vocabulary.encode_word), fill_gaps))
     return with_gaps.select("doc_id", token_ids.alias("token_ids"))
 
@@ -164,15 +165,15 @@ def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
 def _common_words(texts: DataFrame, most: int) -> DataFrame:
     """Up to `most` of the short words that recur most. A histogram sets the bar, not a sort."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
             split = _split(batch["text"])
             uses = np.bincount(split.sequence, minlength=len(split.distinct))
             is_short = pc.binary_length(split.distinct).to_numpy() <= _LONGEST_COMMON_WORD
             counted = pa.record_batch({"word": split.distinct.cast(pa.string()), "uses": uses})
             yield counted.filter(is_short)
 
-    counts = texts.select("text").mapInArrow(count, "word string, uses long")
+    counts = map_batches(texts.select("text"), count, "word string, uses long")
     recurring = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
     graded = checkpointed(recurring.select("word", F.floor(8 * F.log2("uses")).alias("grade")))
     room, first_left_out = most, -1

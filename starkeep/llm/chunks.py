@@ -7,8 +7,6 @@ recur all the time, so it pays to find them with array operations and encode eac
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +16,6 @@ import pyarrow.compute as pc
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 8 * 2**20
-
 _BLANK, _NO_BLANK, _LETTER, _NO_LETTER = 1, 2, 4, 8
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _MAY_START_BLANK = b"\xc2\xe1\xe2\xe3"
@@ -49,15 +45,6 @@ class Chunks(NamedTuple):
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a few MB of `text` besides their first row."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _BATCH_BYTES, prepend=-1))
-        for start, stop in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-
 def places_among(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The place of each of `values` in `known`, or -1. Only `values`, the fewer, are hashed."""
     wanted_at = pc.index_in(known, value_set=values).fill_null(-1).to_numpy()

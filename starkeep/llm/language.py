@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.expressions import document_text
+from starkeep.llm.tasks import Batches, map_batches, use_small_batches
 from starkeep.session import checkpointed
 
 UNDETERMINED = "und"
@@ -127,7 +128,7 @@ def fit_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
     have no letters is not learned, and an empty table gives a model without languages.
     """
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bundle(batches: Batches) -> Batches:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
@@ -141,7 +142,7 @@ def fit_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
                 yield pa.record_batch({**columns, "value": profile})
 
     labelled = docs.select(F.col("lang").cast("string"), document_text().alias("text")).dropna()
-    partial = labelled.mapInArrow(bundle, "lang string, place long, value long")
+    partial = map_batches(labelled, bundle, "lang string, place long, value long")
     totals = checkpointed(partial.groupBy("lang", "place").agg(F.sum("value").alias("value")))
     if totals.count() > MOST_LANGUAGES * space.dimensions:
         raise ValueError(f"The column lang names more than {MOST_LANGUAGES} languages")
@@ -157,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     first language. A text that is null or has no letter is `und` with the score 0, as is any text
     under a model without languages. Repeated and null ids pass through. Nothing is shuffled.
     """
-    return docs.select("doc_id", model.predict(document_text()).alias("it")).select("doc_id", "it.*")
+    return docs.select("doc_id", _predicted(docs, model).alias("it")).select("doc_id", "it.*")
 
 
 def keep_languages(
@@ -171,10 +172,15 @@ def keep_languages(
     A document needs `min_score`. A text in an unknown script scores about the noise of the space.
     """
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    found = model.predict(document_text())
+    found = _predicted(docs, model)
     return docs.where(found["lang_pred"].isin(sorted(wanted)) & (found["score"] >= min_score))
 
 
+def _predicted(docs: DataFrame, model: LanguageModel) -> Column:
+    use_small_batches(docs.sparkSession)
+    return model.predict(document_text())
+
+
 def _trigrams(owners: list[int], windows: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The windows' alphabet, space first; each trigram as a number in that base; and its owner."""
     points = np.frombuffer("".join(windows).encode("utf-32-le"), "<u4").astype(np.int64)

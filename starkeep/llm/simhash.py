@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from starkeep.llm.anchors import connecting_links
 from starkeep.llm.expressions import document_text, let, words
 from starkeep.llm.rows import take_copies, text_hash
+from starkeep.llm.tasks import Batches, map_batches
 from starkeep.operators.identity import connected_components
 from starkeep.operators.relational import lookup
 from starkeep.session import checkpointed
@@ -81,7 +81,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         shingles = F.greatest(F.size(split) - shingle_words + 1, F.lit(1))
         return F.transform(F.slice(split, 1, shingles), hashed)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Batches) -> Batches:
         for batch in batches:
             majority = _majority_bits(batch["hashes"])
             yield batch.drop_columns("hashes").append_column("fingerprint", majority)
@@ -89,7 +89,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     lowered = F.translate(document_text(), string.ascii_uppercase, string.ascii_lowercase)
     hashes = let(words(lowered), shingle_hashes).alias("hashes")
     hashed = docs.select(F.col("doc_id").cast("long"), text_hash(), hashes)
-    return hashed.mapInArrow(vote, "doc_id long, text_hash long, fingerprint long")
+    return map_batches(hashed, vote, "doc_id long, text_hash long, fingerprint long")
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:

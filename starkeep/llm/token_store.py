@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import chain
 from pathlib import Path
 from typing import Any
@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starkeep.llm import elias_fano
-from starkeep.llm.chunks import cut, places_among, small_batches
+from starkeep.llm.chunks import cut, places_among
 from starkeep.llm.expressions import document_text
 from starkeep.llm.rows import with_total_before
+from starkeep.llm.tasks import Batches, map_batches
 from starkeep.session import checkpointed
 from starkeep.sources.files import Files
 
@@ -68,8 +69,7 @@ def write_token_store(
     files.make_folder(f"{location}/shards")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = small_batches(batches)
+    def write(batches: Batches) -> Batches:
         if (first := next(batches, None)) is not None:
             encoder = _Encoder(definition.value, end_id)
             yield _write_shard(chain([first], batches), encoder, location)
@@ -79,7 +79,7 @@ def write_token_store(
     ranges = max(math.ceil((size or 0) / shard_text_bytes), spark.sparkContext.defaultParallelism)
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     in_order = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    shards = checkpointed(in_order.mapInArrow(write, _SHARD_COLUMNS))
+    shards = checkpointed(map_batches(in_order, write, _SHARD_COLUMNS))
     with_total_before(shards, "start", "n_tokens", ["shard"]).write.parquet(f"{location}/manifest")
 
 
@@ -95,7 +95,7 @@ def read_token_store(spark: SparkSession, location: str, *, packed: bool = False
     """
     location = Files(spark, location).qualified(location)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             shard = Shard(location, entry)
             for first in range(0, len(shard), _DOCS_PER_READ):
@@ -103,7 +103,8 @@ def read_token_store(spark: SparkSession, location: str, *, packed: bool = False
 
     manifest = read_manifest(spark, location)
     columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(read, columns)
+    one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
+    return map_batches(one_per_task, read, columns)
 
 
 class Shard:
@@ -206,7 +207,7 @@ def _encodes_chunks_alone(definition: Mapping[str, Any]) -> bool:
     )
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], encoder: _Encoder, location: str) -> pa.RecordBatch:
+def _write_shard(batches: Batches, encoder: _Encoder, location: str) -> pa.RecordBatch:
     """Write one sorted range of documents, and return its row for the manifest."""
     number = TaskContext.get().partitionId()
     name = f"{number:06d}-{uuid.uuid4().hex}"
