@@ -34,7 +34,8 @@ class Recipe:
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of `docs`, all columns unchanged, each as often as `plan_mix` says."""
-    return take_copies(docs, plan_mix(docs, weights, recipe), ["doc_id", "source"])
+    plan = plan_mix(docs, weights, recipe).withColumn("rows", F.lit(1))
+    return take_copies(docs, plan, ["doc_id", "source"])
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkeep.operators.relational import lookup
 from starkeep.session import checkpointed
 
+# One task makes at most so many copies of a row in one go.
+_PORTION = 4096
+
 
 def text_hash() -> Column:
     """`text_hash`, which tells rows with one `doc_id` apart without carrying their texts along."""
@@ -16,28 +20,28 @@ def text_hash() -> Column:
 
 
 def take_copies(docs: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The rows of `docs`, each as often as `wanted` says. The texts are shuffled once, by id.
+    """The rows of `docs`, each as often as `wanted` says. The texts are shuffled at most once.
 
-    `wanted` has `keys`, `text_hash` and `copies`; a null key matches a null key. Rows of `docs`
-    that agree on keys and text share the copies that are wanted for them.
+    `wanted` has `keys`, `text_hash`, `rows` and `copies`, and a null key matches a null key. Both
+    numbers are summed for rows of `docs` that agree on keys and text: so many `rows` share so many
+    `copies`. They do so evenly, however many they are, and one of them supplies what is left over.
     """
     on = [*keys, "text_hash"]
-    rows = docs.select(F.struct(*keys, text_hash()).alias("key"), F.struct("*").alias("row"))
-    counts = (
-        wanted.where("copies > 0")
-        .groupBy(F.struct(*on).alias("key"))
-        .agg(F.sum("copies").alias("copies"))
-    )
-    alike = Window.partitionBy("key")
-    others = [name for name in docs.columns if name not in (*keys, "text")]
-    tie_break = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
-    return (
-        rows.join(counts.hint("merge"), "key")
-        .withColumn("sharers", F.count("*").over(alike))
-        .withColumn("turn", F.row_number().over(alike.orderBy(tie_break)))
-        .select("row", F.expr("explode(array_repeat(0, int((copies + sharers - turn) div sharers)))"))
-        .select("row.*")
-    )
+    totals = wanted.groupBy(*on).agg(F.sum("rows").alias("rows"), F.sum("copies").alias("copies"))
+    shares = totals.selectExpr(*on, "copies div rows AS each", "copies % rows AS over")
+    shares = checkpointed(shares.where("each + over > 0"))
+    rows = docs.select(*keys, text_hash(), F.struct("*").alias("row"))
+
+    def with_share(condition: str) -> DataFrame:
+        return lookup(rows, shares.where(condition), on, "inner", nulls_match=True)
+
+    taken = _repeated(with_share("each > 0"), "each")
+    if shares.where("over > 0").isEmpty():
+        return taken
+    one_each = with_share("over > 0").groupBy(*on, "over").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    portions = one_each.withColumn("done", F.expr(f"explode(sequence(0, over - 1, {_PORTION}))"))
+    spread = portions.repartition(*on, "done")
+    return taken.union(_repeated(spread, f"least(over - done, {_PORTION})"))
 
 
 def with_total_before(
@@ -66,3 +70,7 @@ def with_total_before(
 
 def _range_number() -> Column:
     return F.spark_partition_id().alias("range")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    return rows.selectExpr("row", f"explode(sequence(1, {times}))").select("row.*")

@@ -62,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     marked = checkpointed(fingerprints(docs, likeness.shingle_words))
     members = _distinct_with_group(marked, likeness)
     firsts = members.groupBy("group").agg(F.min("first").alias("first"))
-    return take_copies(docs, firsts.selectExpr("first.doc_id", "first.text_hash", "1 AS copies"))
+    kept = firsts.selectExpr("first.doc_id", "first.text_hash", "0 AS rows", "1 AS copies")
+    return take_copies(docs, kept.union(marked.selectExpr("doc_id", "text_hash", "1", "0")))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
