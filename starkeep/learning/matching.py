@@ -2,7 +2,7 @@
 
 This is the model of Fellegi and Sunter, "A Theory for Record Linkage" (1969), and needs no
 labelled pairs. Staged rows of known ids show how often each field agrees with a person's own
-history, and how often a record agrees with a stranger by chance.
+history, and the number of people who hold a value shows how likely it is to agree by chance.
 
 The people who have a version that agrees with a record on some fields form a block. All of a block
 are equally likely matches, so records are joined to blocks and their sizes, never to each of their
@@ -11,7 +11,6 @@ members. Every block counts, however common its name or address is; a large one
 
 from __future__ import annotations
 
-import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +31,8 @@ _BLOCKINGS = [
     for name, city, email in product([["name"], []], [["city"], []], [["email"], ["mailbox"], []])
     if name or city or email
 ]
-# Until the data says more, each further field that agrees makes chance this much less likely.
-_CHANCE_PER_FIELD = 0.1
+# The field whose block tells how common a value is, for each evidence at `similar` and at `same`.
+_AGREES_ON = dict(zip(EVIDENCE, [("name",) * 2, ("city",) * 2, ("mailbox", "email")], strict=True))
 
 
 def match_newcomers(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
@@ -54,10 +53,11 @@ def match_newcomers(records: DataFrame, versions: DataFrame, key: str) -> DataFr
         lambda: checkpointed(_profiles(versions, key).distinct()),
     )
     hits = checkpointed(_hits(records, versions, key))
-    odds = _fit_odds(hits.where("is_known"), records.where("is_known").count(), key)
+    examples, people = records.where("is_known").count(), versions.select(key).distinct().count()
+    odds = _fit_odds(hits.where("is_known"), key, examples, max(people, 1))
 
     is_new = F.isnull("is_known")
-    score = odds / (1 + odds) / F.col("lookalikes")
+    score = odds / (1 + odds * F.col("lookalikes"))
     verdict = F.struct(
         F.col("candidate").alias(f"matched_{key}"),
         *(F.lit(list(LEVELS))[F.col(field)].alias(field) for field in EVIDENCE),
@@ -87,6 +87,7 @@ def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
 
     A hit has the place in `LEVELS` that each field reaches at least, the block's size as
     `lookalikes`, its lowest id as `candidate`, and `own`: 1 if the record's own id is in it.
+    `<field>_holders` is the size of the record's block on that field alone.
     """
     members = _blocked(versions).select("block", key).distinct()
     blocks = members.groupBy("block").agg(
@@ -99,13 +100,19 @@ def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     def level(same: Column, similar: Column) -> Column:
         return F.when(same, 2).when(similar, 1).otherwise(0)
 
+    def holders(field: str) -> Column:
+        alone = F.when(F.col("blocking") == _BLOCKINGS.index([field]), F.col("lookalikes"))
+        return F.max(alone).over(Window.partitionBy(key, field)).alias(f"{field}_holders")
+
     # Spark's size estimate ignores the explosion into blocks, so a broadcast is ruled out by hand.
     probes = _blocked(
         _with_similar_names(records, versions)
     ).where(met_on("name") | ~F.col("respelled"))
     found = lookup(probes, blocks.hint("merge"), ["block"], "inner")
-    return lookup(found, members.withColumn("own", F.lit(1)).hint("merge"), ["block", key]).select(
+    found = lookup(found, members.withColumn("own", F.lit(1)).hint("merge"), ["block", key])
+    return found.repartition(key).select(
         *(key, "is_known", "candidate", "lookalikes"),
+        *map(holders, ("name", "city", "email", "mailbox")),
         F.zeroifnull("own").alias("own"),
         level(met_on("name") & ~F.col("respelled"), met_on("name")).alias("name_agreement"),
         level(met_on("city"), F.lit(False)).alias("city_agreement"),
@@ -150,31 +157,29 @@ def _with_similar_names(records: DataFrame, versions: DataFrame) -> DataFrame:
     return records.withColumn("respelled", F.lit(False)).unionByName(copies.drop("similar"))
 
 
-def _fit_odds(hits: DataFrame, examples: int, key: str) -> Column:
-    """The odds that a block holds the record's person, from the `hits` of so many known ids."""
-
-    def situation(people: Column) -> Column:
-        """A number for the levels of a hit and for the order of magnitude of its block."""
-        levels = sum(F.col(field) * len(LEVELS) ** place for place, field in enumerate(EVIDENCE))
-        return F.floor(F.log2(people)) * len(LEVELS) ** len(EVIDENCE) + levels
-
-    strangers = F.col("lookalikes") - F.col("own")
-    by_chance = hits.where(strangers > 0).groupBy(situation(strangers)).agg(F.count_distinct(key))
-    with_own = hits.where("own = 1").groupBy(key).agg(*(F.max(it).alias(it) for it in EVIDENCE))
-    by_chance, with_own = run_together(
-        hits.sparkSession, by_chance.collect, with_own.groupBy(*EVIDENCE).count().collect
+def _fit_odds(hits: DataFrame, key: str, examples: int, people: int) -> Column:
+    """The odds that a hit's candidate is the same person, from the hits of `examples` known ids."""
+    sides = {"own": F.col("own") == 1, "stranger": F.col("lookalikes") > F.col("own")}
+    reached = hits.groupBy(key).agg(
+        *(
+            F.max(F.when(condition, F.col(field)).otherwise(0)).alias(f"{side}_{field}")
+            for (side, condition), field in product(sides.items(), EVIDENCE)
+        )
     )
-
-    def own_rate(field: str) -> Column:
-        """One more than counted at each level, so that nothing is taken to be impossible."""
-        agreeing = [sum(row["count"] for row in with_own if row[field] == it) for it in (1, 2)]
-        counts = [examples - sum(agreeing), *agreeing]
-        return F.lit([(it + 1) / (examples + len(LEVELS)) for it in counts])[F.col(field)]
-
-    seen = F.create_map(
-        *(F.lit(item) for entry in by_chance for item in entry)
-    ).cast("map<long,long>")
-    further_fields = sum(F.signum(field) for field in EVIDENCE) - 1
-    coincidences = F.zeroifnull(seen[situation(F.col("lookalikes"))])
-    chance = (coincidences + F.pow(_CHANCE_PER_FIELD, further_fields)) / (examples + 1)
-    return math.prod(map(own_rate, EVIDENCE)) / chance
+    tallies = reached.groupBy(reached.columns[1:]).count().collect()
+
+    def rate(side: str, field: str, level: int) -> float:
+        """One more than counted, so that nothing is taken to be impossible."""
+        levels = [(row[f"{side}_{field}"], row["count"]) for row in tallies]
+        levels.append((0, examples - sum(count for _, count in levels)))
+        return (1 + sum(count for it, count in levels if it == level)) / (examples + len(LEVELS))
+
+    odds = F.lit(1 / people)
+    for field in EVIDENCE:
+        ratios = [F.lit(rate("own", field, 0))]
+        for level, source in enumerate(_AGREES_ON[field], start=1):
+            # A value that nobody else holds yet still turns up by chance now and then.
+            strangers = F.col(f"{source}_holders") - 1 + rate("stranger", field, level)
+            ratios.append(rate("own", field, level) * people / strangers)
+        odds *= F.array(*ratios)[F.col(field)]
+    return odds

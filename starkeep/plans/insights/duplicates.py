@@ -50,9 +50,10 @@ def customer_form_resolution(
 ) -> DataFrame:
     """Load the hand-typed forms without making a second customer of someone who is already known.
 
-    A form under a new id takes the id of its match if the score reaches `threshold`, unless another
-    form claims that customer too. Returns the stored cross-reference: each new id, its suggestion,
-    and the `resolved_customer_id` under which its forms were merged.
+    A form under a new id takes the id of its match if the score reaches `threshold`, both name and
+    e-mail agree, and no other form claims that customer. So namesakes and relatives stay apart.
+    Returns the stored cross-reference: each new id, its suggestion, and the `resolved_customer_id`
+    under which its forms were merged.
     """
     key, resolved, table = "customer_id", "resolved_customer_id", "customer_form_matches"
     forms = read_table(spark, data_dir, "customer_forms")
@@ -63,7 +64,8 @@ def customer_form_resolution(
         newest = latest_members(forms, [key])
         suggestions = checkpointed(match_newcomers(newest, load.read(CUSTOMERS.table), key))
 
-        likely = F.when(F.col("match_score") >= threshold, F.col(f"matched_{key}"))
+        agrees = F.expr("'different' NOT IN (name_agreement, email_agreement)")
+        likely = F.when(agrees & (F.col("match_score") >= threshold), F.col(f"matched_{key}"))
         claims = suggestions.withColumn("_claim", likely)
         rivals = claims.select("_claim").union(newest.select(key)).groupBy("_claim").count()
         decided = lookup(claims, rivals, ["_claim"]).select(

@@ -209,8 +209,8 @@ def test_evidence_does_not_depend_on_ids_and_common_values_count_for_less(spark,
     records, versions = (table(spark, CUSTOMERS.member_columns, rows) for rows in (new, known))
 
     assert tuples(match_newcomers(records, versions, "customer_id")) == [
-        (100, own_id, "same", "same", "same", 1, pytest.approx(100 / 127)),
-        (101, 20, "different", "different", "similar", 11, pytest.approx(1 / 28 / 11)),
+        (100, own_id, "same", "same", "same", 1, pytest.approx(4 / 5)),
+        (101, 20, "different", "different", "similar", 11, pytest.approx(1 / 290)),
     ]
 
 
