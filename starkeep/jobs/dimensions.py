@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import BatchOutOfOrder, BatchRefused
 from starkeep.functions.dates import as_utc
-from starkeep.jobs.tables import CURRENT, by_standing, last_key, read_standing, set_last_key, stage
+from starkeep.jobs.tables import by_standing, last_key, read_standing, set_last_key, stage
 from starkeep.operators import staging, type1, type2
 from starkeep.session import run_together
 from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import (
     ACTION,
+    CURRENT,
     LOADED_AT,
     TIMESTAMP,
     Dimension,

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import timestamp
-from starkeep.jobs.tables import CURRENT, WAITING, by_standing, by_waiting, last_key, set_last_key
+from starkeep.jobs.tables import WAITING, by_standing, by_waiting, last_key, set_last_key
 from starkeep.operators import early, staging
 from starkeep.operators.relational import lookup
 from starkeep.session import checkpointed, run_together
 from starkeep.sources.warehouse import Partitioning, Warehouse
-from starkeep.spec import LOADED_AT, TIMESTAMP, Dimension, Fact
+from starkeep.spec import CURRENT, LOADED_AT, TIMESTAMP, Dimension, Fact
 
 RELEASED_AT = "released_at"
 

@@ -23,16 +23,9 @@ from starkeep.jobs.tables import (
     set_last_key,
 )
 from starkeep.operators import staging
-from starkeep.operators.facts import (
-    ACCEPTED,
-    as_staged,
-    bind_current,
-    find_misbound,
-    rebind,
-    tell_retired,
-)
+from starkeep.operators.facts import ACCEPTED, as_staged, bind_current, find_misbound, rebind
 from starkeep.operators.keys import largest_key, with_sparse_keys
-from starkeep.session import checkpointed, run_together
+from starkeep.session import checkpointed
 from starkeep.sources.warehouse import Load, Partitioning, Warehouse
 from starkeep.spec import Fact
 
@@ -85,9 +78,9 @@ def append_unloaded(
         may_overlap = _WHOLE in receipts or not in_parts
         if content in receipts and (skip_redelivered or may_overlap):
             continue
-        is_part = staging.is_loaded_at(loaded_at) & (
-            F.col(DELIVERY).isin(delivery) if in_parts else True
-        )
+        is_part = staging.is_loaded_at(loaded_at)
+        if in_parts:
+            is_part &= F.col(DELIVERY).isin(delivery)
         if may_overlap and load.has_batch(fact.table, loaded_at):
             overlapping[loaded_at] = is_part | overlapping.get(loaded_at, False)
         else:
@@ -112,25 +105,22 @@ def append_into(
 ) -> DataFrame:
     """Append facts and rejects as part of `load`, and return the new facts.
 
-    Facts are bound, numbered and written in one pass. Their keys and foreign keys are checked when
-    the load is published. Closed versions are read only to explain rejects, or if `bind` is not
-    the default.
+    Both are bound and written in one pass. The facts' keys and foreign keys are checked when the
+    load is published. With the default `bind`, closed versions are not read.
     """
+    if bind is bind_current:
+        dimensions = {role: read_standing(load, spec) for role, spec in fact.dimensions.items()}
+    else:
+        dimensions = read_dimensions(load, fact)
+    bound, key = bind(staged, fact, dimensions), fact.surrogate_key
     load.declare(fact.table, fact.columns)
+    load.declare(fact.rejects_table, dict(bound.drop(ACCEPTED).dtypes))
     declare_star_keys(load, fact)
-    dimensions, after = read_dimensions(load, fact), last_key(load, fact)
-    standing = {role: read_standing(load, spec) for role, spec in fact.dimensions.items()}
-    bound = bind(staged, fact, standing if bind is bind_current else dimensions)
-    rows = with_sparse_keys(_gathered(bound, fact), fact.surrogate_key, after)
-    with load.working_folder() as aside:
-        facts, others = load.append_where(fact.table, rows, F.col(ACCEPTED), aside, filing(fact))
-        rejects = tell_retired(others, fact, dimensions).drop(fact.surrogate_key, ACCEPTED)
-        last, _ = run_together(
-            load.spark,
-            lambda: largest_key(facts, fact.surrogate_key),
-            lambda: load.append(fact.rejects_table, rejects),
-        )
-    set_last_key(load, fact, max(after, last))
+
+    after = last_key(load, fact)
+    rows = with_sparse_keys(_gathered(bound, fact), key, after)
+    facts = load.append_either(rows, F.col(ACCEPTED), fact.table, fact.rejects_table, filing(fact))
+    set_last_key(load, fact, max(after, largest_key(facts, key)))
     return facts
 
 

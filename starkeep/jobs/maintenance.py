@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from starkeep.jobs.early import by_completion, placeholders_table
 from starkeep.jobs.facts import replace_facts
-from starkeep.jobs.tables import CURRENT, by_standing, last_key, set_last_key
+from starkeep.jobs.tables import by_standing, last_key, set_last_key
 from starkeep.operators import changelog, history
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.relational import union_all
 from starkeep.session import checkpointed, run_together
 from starkeep.sources.warehouse import Load, Warehouse
-from starkeep.spec import Dimension, Fact, Type2Dimension
+from starkeep.spec import CURRENT, Dimension, Fact, Type2Dimension
 
 
 def archive_table(spec: Dimension) -> str:

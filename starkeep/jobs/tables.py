@@ -12,9 +12,8 @@ from starkeep.functions.dates import month_start
 from starkeep.operators.keys import largest_key
 from starkeep.operators.staging import OVERSIZED, conform, conform_members
 from starkeep.sources.warehouse import Load, Partitioning, Snapshot
-from starkeep.spec import IS_CURRENT, Dimension, Fact, Type2Dimension
+from starkeep.spec import CURRENT, IS_CURRENT, Dimension, Fact, Type2Dimension
 
-CURRENT = "current"
 WAITING = "waiting"
 
 

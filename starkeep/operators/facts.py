@@ -19,38 +19,40 @@ from starkeep.spec import IS_CURRENT, REASON, Dimension, Fact, Type2Dimension
 
 ACCEPTED = "accepted"
 AMOUNT_OVERFLOW = "amount_overflow"
+NO_VERSION = "no_version"
 
 
 def bind_current(staged: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Bind each staged row to the members as they stand, and price it. History is not looked at.
 
     Adds the foreign keys, the amount, `amount_overflow`, and `<role>_fault`, which is 'null',
-    'unknown' or null. A row without any of these is `accepted`; the others have all their faults
-    spelled out in `reason`.
+    'unknown' for Type 1, 'no_version' for Type 2, or null. A row without any of these is
+    `accepted`; the others have all their faults spelled out in `reason`.
     """
     rows = staged
     for role, spec in fact.dimensions.items():
         members = _standing_members(dimensions[role], spec, _priced_columns(fact, role))
-        fault = F.when(any_null(spec.keys), "null").when(F.isnull("_found"), "unknown")
+        unmatched = NO_VERSION if isinstance(spec, Type2Dimension) else "unknown"
+        fault = F.when(any_null(spec.keys), "null").when(F.isnull("_found"), unmatched)
         rows = lookup(rows, members.withColumn("_found", F.lit(True)), spec.keys)
         rows = rows.withColumn(f"{role}_fault", fault).drop("_found")
     return _priced(rows, fact)
 
 
 def tell_retired(rejects: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Turn the fault 'unknown' into 'not_current' where the member has closed versions.
+    """Refine 'no_version' to 'not_current' if the member has closed versions, else 'unknown'.
 
     `rejects` are read more than once, so they should be stored.
     """
     rows = rejects
     for role, spec in _versioned_roles(fact).items():
         fault = f"{role}_fault"
-        unknown = rejects.where(F.col(fault) == "unknown").select(*spec.keys).distinct()
-        retired = dimensions[role].select(*spec.keys).join(
-            unknown, spec.keys, "left_semi"
-        ).distinct()
-        rows = lookup(rows, retired.withColumn("_fault", F.lit("not_current")), spec.keys)
-        rows = rows.withColumn(fault, F.coalesce("_fault", fault)).drop("_fault")
+        unmatched = F.col(fault) == NO_VERSION
+        sought = rejects.where(unmatched).select(*spec.keys).distinct()
+        retired = dimensions[role].select(*spec.keys).join(sought, spec.keys, "left_semi")
+        rows = lookup(rows, retired.distinct().withColumn("_retired", F.lit(True)), spec.keys)
+        refined = F.when(F.col("_retired"), "not_current").when(unmatched, "unknown")
+        rows = rows.withColumn(fault, F.coalesce(refined, fault)).drop("_retired")
     return _judged(rows, fact)
 
 
@@ -71,7 +73,7 @@ def bind_as_of(staged: DataFrame, fact: Fact, dimensions: Mapping[str, DataFrame
     for role, spec in fact.dimensions.items():
         rows = lookup_as_of(rows, dimensions[role], spec, fact.date, _priced_columns(fact, role))
         unmatched = F.col(spec.surrogate_key).isNull()
-        fault = F.when(any_null(spec.keys), "null").when(unmatched, "no_version")
+        fault = F.when(any_null(spec.keys), "null").when(unmatched, NO_VERSION)
         rows = rows.withColumn(f"{role}_fault", fault)
     return _priced(rows, fact)
 

@@ -6,39 +6,40 @@ mended.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starkeep.errors import BrokenConstraint, BrokenForeignKey
 from starkeep.functions.compare import any_null, none_null
 from starkeep.operators.relational import lookup, union_all
+from starkeep.spec import CURRENT
 
 if TYPE_CHECKING:
     from starkeep.sources.warehouse import Load, Snapshot
 
+_MARKS = ("before", "after", "cited")
+
 
 def enforce(load: Load) -> None:
     """Raise `BrokenConstraint` if `load` would add null keys, repeated keys or orphans.
 
-    One aggregation over key columns settles a sound load. An append does not read its table's
-    older rows, and referring tables are searched only if a key is missing.
+    One aggregation over key columns clears an ordinary load, without reading old facts or closed
+    versions. Only if that leaves a doubt are the whole tables examined.
     """
     keys = [(table, key) for table in load.tables for key in load.keys(table)]
     for table, key in keys:
         if set(key) - set(load.columns(table)):
             raise BrokenConstraint(f"{_named(table, key)} would be dropped")
-    parts = [
-        part.withColumn("number", F.lit(number))
-        for number, (table, key) in enumerate(keys)
-        for part in _key_uses(load, table, key)
-    ]
-    if not parts:
-        return
+    tallies = _tallies(load, keys, whole_tables=False)
+    if any(tally["in_doubt"] or tally["missing"] or tally["repeated_keys"] for tally in tallies):
+        tallies = _tallies(load, keys, whole_tables=True)
 
-    faults, counts, incomplete = [], {"null_keys": 0, "repeated_keys": 0, "new_orphans": 0}, set()
-    for tally in _tallies(union_all(parts)).collect():
+    faults, counts, incomplete = [], Counter(), set()
+    for tally in tallies:
         table, key = keys[tally["number"]]
         for fault in ("null_keys", "repeated_keys"):
             if tally[fault]:
@@ -46,71 +47,86 @@ def enforce(load: Load) -> None:
                 faults.append(f"{_named(table, key)}: {fault}={tally[fault]}")
         if tally["missing"]:
             incomplete.update(load.referrers(table))
-        if key == load.keys(table)[0] and None not in (load.mark(table), tally["largest"]):
+        if tally["largest"] is not None:
             load.set_mark(table, max(load.mark(table), tally["largest"]))
 
     error = BrokenConstraint if faults else BrokenForeignKey
     for table in sorted(incomplete):
         rows, parents = _new_orphans(load, table)
-        counts["new_orphans"] += rows
-        references = (f"{_named(table, load.references(table)[it])} -> {it}" for it in parents)
-        faults += [f"{', '.join(references)}: new_orphans={rows}"] if rows else []
+        if rows:
+            counts["new_orphans"] += rows
+            references = (f"{_named(table, load.references(table)[it])} -> {it}" for it in parents)
+            faults.append(f"{', '.join(references)}: new_orphans={rows}")
     if faults:
         raise error("; ".join(faults), **counts)
 
 
-def _key_uses(load: Load, table: str, key: list[str]) -> list[DataFrame]:
-    """The values of one key, marked as stored `before` or `after` the load, or newly `cited`."""
-    before, first_key = load.before, load.keys(table)[0]
-
-    def uses(rows: DataFrame, *marks: str, **more: Column) -> DataFrame:
-        values = (F.col(name).alias(f"key_{table}_{name}") for name in key)
-        counted = (none_null(key).cast("int").alias(mark) for mark in marks)
-        return rows.select(*values, *counted, *(it.alias(name) for name, it in more.items()))
-
+def _tallies(load: Load, keys: list[tuple[str, list[str]]], *, whole_tables: bool) -> list[Row]:
+    """For each of `keys` that the load affects: its `number` in that list, and what is amiss."""
     parts = [
-        uses(load.read_added(child, before), "cited")
-        for child in load.referrers(table)
-        if load.references(child)[table] == key and load.folders_added(child, before)
+        part
+        for number, (table, key) in enumerate(keys)
+        for part in _key_uses(load, number, table, key, whole_tables)
     ]
-    added, removed = load.folders_added(table, before), before.folders_added(table, load)
-    if not (parts or added or removed):
+    if not parts:
         return []
-
-    # A row with several null keys is counted under the first of them.
-    earlier = [name for other in load.keys(table)[: load.keys(table).index(key)] for name in other]
-    new_rows, more = load.scan(table, added), {"lacks_key": any_null(key) & none_null(earlier)}
-    last_given = before.mark(table) if key == first_key else None
-    if key == first_key and load.mark(table) is not None:
-        more["serial"] = F.col(key[0])
-    kept = [folder for folder in load.folders(table) if folder not in added]
-    if kept and last_given is not None and not (parts or removed):
-        # Keys above the last one given out cannot be among the older rows.
-        kept = [] if new_rows.where(F.col(key[0]) <= last_given).isEmpty() else kept
-    return [
-        *parts,
-        uses(new_rows, "after", **more),
-        *([uses(load.scan(table, removed), "before")] if removed else []),
-        *([uses(load.scan(table, kept), "before", "after")] if kept else []),
-    ]
-
-
-def _tallies(uses: DataFrame) -> DataFrame:
-    absent = {"before": 0, "cited": 0, "serial": None}
-    uses = uses.withColumns(
-        {it: F.lit(absent[it]).cast("long") for it in absent.keys() - set(uses.columns)}
-    )
+    uses = union_all(parts)
     per_value = uses.groupBy("number", *(it for it in uses.columns if it.startswith("key_"))).agg(
-        *(F.expr(f"coalesce(sum({mark}), 0) AS {mark}") for mark in ("before", "after", "cited")),
+        *(F.expr(f"count_if({mark}) AS {mark}") for mark in _MARKS),
         F.expr("count_if(lacks_key) AS null_keys"),
         F.expr("max(serial) AS serial"),
+        F.expr("bool_or(maybe_taken) AS maybe_taken"),
     )
-    return per_value.groupBy("number").agg(
+    per_key = per_value.groupBy("number").agg(
         F.expr("sum(null_keys) AS null_keys"),
         F.expr("count_if(after > 1 AND before <= 1) AS repeated_keys"),
         F.expr("bool_or(after = 0 AND before + cited > 0) AS missing"),
+        F.expr("bool_or(maybe_taken AND after > before) AS in_doubt"),
         F.expr("max(serial) AS largest"),
     )
+    return sorted(per_key.collect(), key=lambda tally: tally["number"])
+
+
+def _key_uses(
+    load: Load, number: int, table: str, key: list[str], whole_tables: bool
+) -> Iterator[DataFrame]:
+    """The values of one key, marked as stored `before` or `after` the load, or newly `cited`."""
+
+    def uses(source: str, folders: list[str], *marks: str, **more: Column) -> DataFrame:
+        values = {f"key_{number}_{place}": F.col(name) for place, name in enumerate(key)}
+        marked = {mark: none_null(key) if mark in marks else F.lit(False) for mark in _MARKS}
+        columns = {"number": F.lit(number), **values, **marked, **more}
+        return load.scan(source, folders).select(*(it.alias(name) for name, it in columns.items()))
+
+    before = load.before
+    added, removed = load.folders_added(table, before), before.folders_added(table, load)
+    citing = {
+        child: load.folders_added(child, before)
+        for child in load.referrers(table)
+        if load.references(child)[table] == key and load.folders_added(child, before)
+    }
+    if not (added or removed or citing):
+        return
+
+    # A row with several null keys is counted under the first of them.
+    earlier = [name for other in load.keys(table)[: load.keys(table).index(key)] for name in other]
+    is_serial = not earlier and load.mark(table) is not None
+    # A key above the last one given out cannot be among the rows that stay.
+    skip_old = is_serial and before.mark(table) is not None and not whole_tables
+    yield uses(
+        table,
+        added,
+        "after",
+        lacks_key=any_null(key) & none_null(earlier),
+        serial=F.col(key[0]) if is_serial else F.lit(None).cast("bigint"),
+        maybe_taken=F.col(key[0]) <= before.mark(table) if skip_old else F.lit(False),
+    )
+    yield from (uses(child, folders, "cited") for child, folders in citing.items())
+    if removed:
+        yield uses(table, removed, "before")
+    kept = [it for it in load.folders(table, [CURRENT] if skip_old else None) if it not in added]
+    if kept and (citing or not skip_old):
+        yield uses(table, kept, "before", "after")
 
 
 def _new_orphans(load: Load, table: str) -> tuple[int, list[str]]:

@@ -231,29 +231,27 @@ class Load(Snapshot):
         self.declare(table, dict(rows.dtypes))
         return self._add(table, self._write(table, self._with_all_columns(table, rows), by))
 
-    def append_where(
-        self,
-        table: str,
-        rows: DataFrame,
-        wanted: Column,
-        aside: str,
-        by: Partitioning | None = None,
-    ) -> tuple[DataFrame, DataFrame]:
-        """Compute `rows` once: add the `wanted` ones to a declared table, and set the others aside.
-
-        Returns both as stored. Only the others, which stay in the new folder `aside` on the
-        warehouse's file system, keep their values in the columns that the table lacks.
+    def append_either(
+        self, rows: DataFrame, wanted: Column, table: str, other: str, by: Partitioning | None
+    ) -> DataFrame:
+        """In one write, add the `wanted` rows to `table` and the rest to `other`.
+
+        Both are declared, and each keeps its own columns. Returns the wanted rows as stored.
         """
-        surplus = [name for name in rows.columns if name not in self.columns(table)]
-        routed = self._with_all_columns(table, rows).withColumns(
-            {"wanted": wanted, **{name: F.when(~wanted, F.col(name)) for name in surplus}}
-        )
-        if by:
-            routed = routed.withColumn(by.name, F.when(wanted, by.value))
-        routed.write.partitionBy("wanted", *([by.name] if by else [])).parquet(aside)
-        folder, files = f"{aside}/wanted=true", self._warehouse.files
-        stored = self._add(table, self._move_in(table, folder, by) if files.exists(folder) else {})
-        return stored, self.spark.read.schema(rows.schema).parquet(aside, recursiveFileLookup=True)
+        ours, theirs = self.columns(table), self.columns(other)
+        rows = self._with_all_columns(other, self._with_all_columns(table, rows))
+        values = {name: F.col(name) for name in {**ours, **theirs}}
+        values |= {name: F.when(wanted, values[name]) for name in ours.keys() - theirs.keys()}
+        values |= {name: F.when(~wanted, values[name]) for name in theirs.keys() - ours.keys()}
+        route = {"wanted": wanted, **({by.name: F.when(wanted, by.value)} if by else {})}
+        routed = rows.select(*(value.alias(name) for name, value in (values | route).items()))
+
+        with self._working_folder() as folder:
+            routed.write.partitionBy(*route).parquet(folder)
+            rest = f"{folder}/wanted=false"
+            for name in list(self._warehouse.files.names_in(rest)) if by else [""]:
+                self._add(other, self._move_in(other, f"{rest}/{name}", None))
+            return self._add(table, self._move_in(table, f"{folder}/wanted=true", by))
 
     def replace(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Make `rows` the whole of `table`, columns included, and return them as stored."""
@@ -274,16 +272,7 @@ class Load(Snapshot):
 
     def delete(self, table: str, condition: Column, by: Partitioning | None = None) -> DataFrame:
         """Remove and return the rows that meet `condition`. Only their folders are rewritten."""
-        parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        hits = self.read(table).where(
-            condition
-        ).select(parent).distinct().collect() if self.folders(table) else []
-        qualified = self._warehouse.files.qualified
-        holding = {qualified(unquote(path)) for (path,) in hits}
-        # An adopted table may be a single file.
-        folders = [
-            it for it in self.folders(table) if {qualified(it), qualified(f"{it}/..")} & holding
-        ]
+        folders = self._folders_holding(table, condition)
         rows = self.scan(table, folders)
         if folders:
             self._exchange(table, folders, rows.where(~condition.eqNullSafe(True)), by)
@@ -309,15 +298,6 @@ class Load(Snapshot):
     def set_mark(self, name: str, value: int) -> None:
         self._manifest.marks[name] = value
 
-    @contextmanager
-    def working_folder(self) -> Iterator[str]:
-        """An unused path on the warehouse's file system, which is removed again afterwards."""
-        folder = f"{self._warehouse.location}/working-{uuid.uuid4().hex}"
-        try:
-            yield folder
-        finally:
-            self._warehouse.files.remove_own(folder)
-
     def publish(self) -> None:
         """Make every change visible at once; a load that changed nothing publishes nothing.
 
@@ -338,6 +318,16 @@ class Load(Snapshot):
             self.before = Snapshot(self.spark, deepcopy(self._manifest))
         catalog.follow(self, earlier, location)
 
+    def _folders_holding(self, table: str, condition: Column) -> list[str]:
+        if not self.folders(table):
+            return []
+        qualified = self._warehouse.files.qualified
+        parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        hits = self.read(table).where(condition).select(parent).distinct().collect()
+        found = {qualified(unquote(path)) for (path,) in hits}
+        # An adopted table may be a single file.
+        return [it for it in self.folders(table) if {qualified(it), qualified(f"{it}/..")} & found]
+
     def _with_all_columns(self, table: str, rows: DataFrame) -> DataFrame:
         lacking = self.columns(table).keys() - set(rows.columns)
         return rows.withColumns({it: F.lit(None).cast(self.columns(table)[it]) for it in lacking})
@@ -354,26 +344,36 @@ class Load(Snapshot):
             del self._manifest.folders[table][folder]
         return stored
 
+    @contextmanager
+    def _working_folder(self) -> Iterator[str]:
+        """An unused path on the warehouse's file system, which is removed again afterwards."""
+        folder = f"{self._warehouse.location}/working-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._warehouse.files.remove_own(folder)
+
     def _write(self, table: str, rows: DataFrame, by: Partitioning | None) -> dict[str, str | None]:
         if by is None:
             folder = f"{self._warehouse.location}/{table}/{uuid.uuid4().hex}"
             rows.write.parquet(folder)
             return {folder: None}
         # Spark writes to a folder of its own first: two jobs in one folder spoil each other.
-        with self.working_folder() as folder:
+        with self._working_folder() as folder:
             rows.withColumn(by.name, by.value).write.partitionBy(by.name).parquet(folder)
             return self._move_in(table, folder, by)
 
     def _move_in(self, table: str, folder: str, by: Partitioning | None) -> dict[str, str | None]:
         """Move what has just been written to `folder` to its place among the table's folders."""
-        files = self._warehouse.files
+        files, written = self._warehouse.files, {}
         home, write = f"{self._warehouse.location}/{table}", uuid.uuid4().hex
-        partitions = {
-            f"/{it}": it.partition("=")[2] for it in files.names_in(folder)
-        } if by else {"": None}
-        for path in partitions:
-            files.move(f"{folder}{path}", f"{home}{path}/{write}")
-        return {f"{home}{path}/{write}": value for path, value in partitions.items()}
+        if by is None and files.exists(folder):
+            files.move(folder, f"{home}/{write}")
+            return {f"{home}/{write}": None}
+        for partition in files.names_in(folder):
+            files.move(f"{folder}/{partition}", f"{home}/{partition}/{write}")
+            written[f"{home}/{partition}/{write}"] = partition.partition("=")[2]
+        return written
 
 
 class Warehouse:

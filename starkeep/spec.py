@@ -19,6 +19,9 @@ REASON = "reason"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
+# The partition of a Type 2 table that holds its current versions.
+CURRENT = "current"
+
 MONEY = "decimal(10,2)"
 TIMESTAMP = "timestamp_ntz"
 

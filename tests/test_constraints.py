@@ -78,7 +78,7 @@ def test_a_correction_replaces_one_load_once_and_reuses_no_id(spark, loaded):
     *kept, corrected = tuples(loaded.read("fact_sales"))
     assert kept == before[:3] and set(untouched) < set(loaded.snapshot().folders("fact_sales"))
     assert corrected[0] > before[-1][0] and corrected[1:] == (2, 102, 2, None, 1, 500, T2)
-    assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_unknown",)]
+    assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_no_version",)]
 
 
 def test_only_a_load_with_the_same_facts_equally_often_is_removed(spark, loaded):

@@ -131,11 +131,10 @@ def test_facts_are_written_once_unsorted_against_current_versions_only(spark, lo
     writes.clear()
     load_facts(sales(spark, (1, 101, 201, D1, 1), (2, 101, 201, D1, 1)), SALES, loaded.location, T3)
 
-    facts, rejects = writes
+    (facts,) = writes
     assert "monotonically_increasing_id" in facts.plan and "rangepartitioning" not in facts.plan
     assert "standing=current" in facts.files and "standing=closed" not in facts.files
-    assert "standing=closed" in rejects.files
-    assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_not_current",)]
+    assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_no_version",)]
 
 
 def test_a_snapshot_is_screened_once_and_rewrites_the_current_versions_once(spark, loaded, writes):
