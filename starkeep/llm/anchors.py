@@ -64,7 +64,9 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
     in_code = bits_whose_number_has(width - 1)
     syndrome = " + ".join(
-        f"bit_count(word & {bits_whose_number_has(2**i)}) % 2 * {2**i}" for i in range(syndrome_bits)
+        f"bit_count(word & {bits_whose_number_has(2**i)}) % 2 * {2**i}" for i in range(
+            syndrome_bits
+        )
     )
     return (
         fingerprints.selectExpr("fingerprint", f"explode(sequence(0, {blocks - 1})) AS block")
@@ -82,7 +84,7 @@ def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _tiled(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal visits out to tiles: one per anchor, or a grid of residents by visitors if it is crowded.
+    """Deal visits to tiles: one per anchor, or a grid of residents by visitors if it is crowded.
 
     A visitor goes to its whole column of the grid, and a resident also to its whole row.
     """
@@ -96,7 +98,11 @@ def _tiled(visits: DataFrame, tile_rows: int) -> DataFrame:
     )
     column = "sequence(pmod(xxhash64(fingerprint), width), height * width - 1, width)"
     row = "sequence(own_row * width, own_row * width + width - 1)"
-    cells = f"CASE WHEN width IS NULL THEN array(0L) WHEN is_home THEN array_union({column}, {row}) ELSE {column} END"
+    cells = f"""CASE
+        WHEN width IS NULL THEN array(0L)
+        WHEN is_home THEN array_union({column}, {row})
+        ELSE {column}
+    END"""
     return (
         lookup(visits, broadcast_if_small(checkpointed(crowded)), ["block", "anchor"])
         .selectExpr("*", "pmod(hash(fingerprint), height) AS own_row")

@@ -46,7 +46,9 @@ class Sequence:
 
     def __init__(self, coded: bytes) -> None:
         self._count, self._high_bits, self._low_width = struct.unpack_from(_HEADER, coded)
-        self._samples = np.frombuffer(coded, "<u4", _ceil(self._count, _SAMPLE_EVERY), _HEADER_BYTES)
+        self._samples = np.frombuffer(
+            coded, "<u4", _ceil(self._count, _SAMPLE_EVERY), _HEADER_BYTES
+        )
         bits = np.frombuffer(coded, np.uint8)[_HEADER_BYTES + self._samples.nbytes :]
         self._low, self._high = np.split(bits, [_ceil(self._count * self._low_width, 8)])
 

@@ -40,7 +40,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def reach_further(partial: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(partial, lambda it, i: combine(it, F.coalesce(F.get(partial, i - reach), F.lit(0))))
+        return F.transform(
+            partial, lambda it, i: combine(it, F.coalesce(F.get(partial, i - reach), F.lit(0)))
+        )
 
     def scan(bound: Column) -> Column:
         last_pass = F.floor(F.log2(F.greatest(F.size(bound), F.lit(1)))).cast("int")

@@ -14,7 +14,16 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 CATEGORIES = {
     "public_domain": ("0BSD", "CC0-1.0", "Unlicense"),
     "permissive": ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "ISC", "MIT"),
-    "copyleft": ("AGPL-3.0", "CC-BY-SA-4.0", "GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"),
+    "copyleft": (
+        "AGPL-3.0",
+        "CC-BY-SA-4.0",
+        "GFDL-1.3",
+        "GPL-2.0",
+        "GPL-3.0",
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "MPL-2.0",
+    ),
     "restricted": ("CC-BY-NC-4.0", "CC-BY-NC-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0"),
     "proprietary": (ALL_RIGHTS_RESERVED,),
 }
@@ -119,8 +128,16 @@ _NAMES = {
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International",),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International",),
     "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"),
+    "GPL-2.0": (
+        "GNU General Public License, version 2",
+        "GNU General Public License v2.0",
+        "GPLv2",
+    ),
+    "GPL-3.0": (
+        "GNU General Public License, version 3",
+        "GNU General Public License v3.0",
+        "GPLv3",
+    ),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
@@ -138,6 +155,8 @@ def wordings() -> Iterator[tuple[str, str]]:
             yield license_id, f"{title}\n{reservation}\n{text}"
     for license_id in sorted(set().union(*CATEGORIES.values()) - {ALL_RIGHTS_RESERVED}):
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        for subject, verb, name in product(_SUBJECTS, _VERBS, (license_id, *_NAMES.get(license_id, ()))):
+        for subject, verb, name in product(
+            _SUBJECTS, _VERBS, (license_id, *_NAMES.get(license_id, ()))
+        ):
             for phrase in (name, f"the {name}", f"the {name} License", f"a {name} License"):
                 yield license_id, f"{subject} {verb} under {phrase}."

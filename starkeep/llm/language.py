@@ -2,15 +2,15 @@
 
 The method is that of Joshi, Halseth and Kanerva, "Language Geometry Using Random Indexing" (2016).
 Each letter is a random vector of +1 and -1. A trigram binds its three letters: it multiplies their
-vectors, each rotated by its place. A profile bundles, that is sums, the trigrams of some text, and a
-document gets the language whose profile has the largest cosine with its own.
+vectors, each rotated by its place. A profile bundles, that is sums, the trigrams of some text, and
+a document gets the language whose profile has the largest cosine with its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -132,7 +132,9 @@ def fit_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = batch["lang"].dictionary_encode()
-            texts = zip(languages.indices.to_pylist(), (it.as_py() for it in batch["text"]), strict=True)
+            texts = zip(
+                languages.indices.to_pylist(), (it.as_py() for it in batch["text"]), strict=True
+            )
             profiles = space.profiles(texts, len(languages.dictionary)).astype(np.int64)
             for language, profile in zip(languages.dictionary.to_pylist(), profiles, strict=True):
                 sums[language] = sums.get(language, 0) + profile
@@ -185,7 +187,9 @@ def _trigrams(owners: list[int], windows: list[str]) -> tuple[list[str], np.ndar
     """The windows' alphabet, space first; each trigram as a number in that base; and its owner."""
     points = np.frombuffer("".join(windows).encode("utf-32-le"), "<u4").astype(np.int64)
     present = np.flatnonzero(np.bincount(points))
-    folded = [it.lower()[0] if unicodedata.category(it)[0] in "LM" else " " for it in map(chr, present)]
+    folded = [
+        it.lower()[0] if unicodedata.category(it)[0] in "LM" else " " for it in map(chr, present)
+    ]
     alphabet, numbers = np.unique([" ", *folded], return_inverse=True)
     number_of = np.zeros(present[-1] + 1, np.int64)
     number_of[present] = numbers[1:]

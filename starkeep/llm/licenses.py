@@ -52,11 +52,15 @@ def license_catalog(spark: SparkSession, more: DataFrame | None = None) -> DataF
     stated = spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
     long_ones = constant(known_licenses.LONG_TEXT_DIGESTS, "map<string,string>")
     digested = spark.range(1).select(F.explode(long_ones).alias("license", "digest"))
-    category_of = {it: name for name, members in known_licenses.CATEGORIES.items() for it in members}
+    category_of = {
+        it: name for name, members in known_licenses.CATEGORIES.items() for it in members
+    }
 
     digest = canonical_digest(F.col("text")).alias("digest")
     catalog = stated.select("license", digest).unionByName(digested)
-    catalog = catalog.withColumn("category", constant(category_of, "map<string,string>")[F.col("license")])
+    catalog = catalog.withColumn(
+        "category", constant(category_of, "map<string,string>")[F.col("license")]
+    )
     if more is not None:
         catalog = catalog.unionByName(more.select("license", digest, "category"))
     return checkpointed(catalog.where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
@@ -70,9 +74,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     - `licenses`: that licence, or else all that paragraphs and lines state, sorted
     - `category`: the most restrictive of their categories, an unlisted one above all; null if none
 
-    Returns one row per `doc_id` and `digest`, so a repeated row is reported once; a null id is kept.
-    Null and empty texts have no licence, and an empty table gives an empty result. A catalog of
-    measured small size is broadcast; then only one short row per document is shuffled.
+    Returns one row per `doc_id` and `digest`, so a repeated row is reported once; a null id is
+    kept. Null and empty texts have no licence, and an empty table gives an empty result. A catalog
+    of measured small size is broadcast; then only one short row per document is shuffled.
     """
     canonical = docs.select("doc_id", _canonical_lines(document_text()).alias("lines"))
     whole = _joined(F.col("lines"))
@@ -84,7 +88,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
         .select("doc_id", "digest", F.explode_outer("probes").alias("part"))
         .select("doc_id", "digest", F.coalesce(F.sha2("part", 256), "digest").alias("probe"))
     )
-    known = broadcast_if_small(catalog.select(F.col("digest").alias("probe"), "license", "category"))
+    known = broadcast_if_small(
+        catalog.select(F.col("digest").alias("probe"), "license", "category")
+    )
     is_whole, is_known = F.col("probe") == F.col("digest"), F.col("license").isNotNull()
     hit = F.struct("license", "category")
     found = (

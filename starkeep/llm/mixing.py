@@ -56,7 +56,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     seed = F.lit(recipe.seed)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     expected = lookup(sizes, targets, ["source"], "inner", nulls_match=True).withColumns(
-        {"expected": F.round(rate * _UNIT).cast("long"), "draw": F.xxhash64(seed, "doc_id", "text_hash")}
+        {
+            "expected": F.round(rate * _UNIT).cast("long"),
+            "draw": F.xxhash64(seed, "doc_id", "text_hash"),
+        }
     )
     lined_up = with_total_before(expected, "before", "expected", ["size", "draw"], ["source"])
 

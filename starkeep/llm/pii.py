@@ -47,7 +47,9 @@ class SpanClassifier:
         kinds = F.lit([finder.kind for finder in FINDERS])
 
         def judged(candidate: Column) -> Column:
-            terms = F.zip_with(candidate["features"], weights[candidate["finder"]], lambda x, w: x * w)
+            terms = F.zip_with(
+                candidate["features"], weights[candidate["finder"]], lambda x, w: x * w
+            )
             return F.struct(
                 kinds[candidate["finder"]].alias("kind"),
                 *(candidate[name].alias(name) for name in ("start", "end", "is_base")),
@@ -106,8 +108,9 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns of `docs`, with a tag like `[EMAIL]` in `text` in place of each span.
 
-    Overlapping spans share the tag of the first. A row without spans is unchanged, a null text included.
-    In the others, `length_column`, if `docs` has it, becomes the new number of characters.
+    Overlapping spans share the tag of the first. A row without spans is unchanged, a null text
+    included. In the others, `length_column`, if `docs` has it, becomes the new number of
+    characters.
     """
 
     def redacted(text: Column, spans: Column) -> Column:
@@ -126,11 +129,15 @@ def redact_personal_data(
         rest = F.substr(text, F.array_max(spans["end"]) + 1)
         return F.when(F.size(spans) > 0, F.concat(let(F.split(text, ""), up_to_last_tag), rest))
 
-    cleaned = let(document_text(), lambda it: let(classifier.spans(it), lambda spans: redacted(it, spans)))
+    cleaned = let(
+        document_text(), lambda it: let(classifier.spans(it), lambda spans: redacted(it, spans))
+    )
     row, new_text = F.col("row"), F.col("cleaned")
     updated = row.withField("text", F.coalesce(new_text, row["text"]))
     if length_column in docs.columns:
-        updated = updated.withField(length_column, F.coalesce(F.length(new_text), row[length_column]))
+        updated = updated.withField(
+            length_column, F.coalesce(F.length(new_text), row[length_column])
+        )
     both = docs.select(F.struct("*").alias("row"), cleaned.alias("cleaned"))
     return both.select(updated.alias("row")).select("row.*")
 
@@ -140,7 +147,9 @@ def listed_by_kind(spans: Column) -> Column:
 
     def keyed(span: Column) -> Column:
         entry = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], entry.alias("entry"))
+        return F.struct(
+            F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], entry.alias("entry")
+        )
 
     return F.array_join(F.sort_array(F.transform(spans, keyed))["entry"], ",")
 
@@ -197,7 +206,9 @@ def _along(spans: Column, visit: Callable[[Column, Column], Column]) -> Column:
     """Map spans that are sorted by start, each with the furthest end of those before it."""
     return let(
         running(spans["end"], F.greatest),
-        lambda ends: F.transform(spans, lambda span, i: visit(span, F.coalesce(F.get(ends, i - 1), F.lit(0)))),
+        lambda ends: F.transform(
+            spans, lambda span, i: visit(span, F.coalesce(F.get(ends, i - 1), F.lit(0)))
+        ),
     )
 
 

@@ -16,9 +16,10 @@ from starkeep.llm.label_model import vote
 
 Labeler = Callable[[Column], Column]
 
-# Frequent given and family names of English, German, French and Spanish, one language per line.
+# Frequent given and family names of English, German, French and Spanish, in that order.
 GIVEN_NAMES = """
-    James John Robert Michael William David Richard Mary Patricia Jennifer Linda Elizabeth Sarah Jane
+    James John Robert Michael William David Richard
+    Mary Patricia Jennifer Linda Elizabeth Sarah Jane
     Hans Peter Klaus Jürgen Stefan Thomas Andreas Ursula Monika Petra Sabine Anna Julia
     Jean Pierre Michel Philippe Nicolas François Marie Nathalie Isabelle Sylvie Sophie Camille
     José Juan Antonio Manuel Carlos Luis Javier María Maria Carmen Laura Isabel Lucía
@@ -30,9 +31,13 @@ FAMILY_NAMES = """
     García Garcia Rodríguez González Fernández López Martínez Sánchez Pérez
 """.split()
 
-MAIL_PROVIDERS = "gmail googlemail outlook hotmail live yahoo icloud aol proton gmx web orange".split()
+MAIL_PROVIDERS = """
+    gmail googlemail outlook hotmail live yahoo icloud aol proton gmx web orange
+""".split()
 ROLE_MAILBOXES = "noreply no-reply info support sales admin webmaster postmaster".split()
-STREET_TYPES = "Street St Road Rd Avenue Ave Lane Drive Boulevard Court Place Square Terrace".split()
+STREET_TYPES = """
+    Street St Road Rd Avenue Ave Lane Drive Boulevard Court Place Square Terrace
+""".split()
 # How the credentials of widely used services begin.
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- hf_ sk- sk_live_ xoxb- xoxp-".split()
 # How the numbers of Visa, Mastercard, American Express, Discover and JCB cards begin.
@@ -108,7 +113,9 @@ def _is_ip_address(text: Column) -> Column:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _SPELLED_AT, _SPELLED_DOT = r"[\[(]at[\])]", r"[\[(]dot[\])]"
-_KNOWN_MAIL = _matching(rf"(?i)[@\]) ]{_one_of(MAIL_PROVIDERS)}\b", rf"(?i)^{_one_of(ROLE_MAILBOXES)}\b")
+_KNOWN_MAIL = _matching(
+    rf"(?i)[@\]) ]{_one_of(MAIL_PROVIDERS)}\b", rf"(?i)^{_one_of(ROLE_MAILBOXES)}\b"
+)
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 
 FINDERS = (
@@ -126,7 +133,9 @@ FINDERS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         regex=_deciding(_is_ip_address),
         gazetteer=_matching(no=r"^(?:0|10|127|192\.168|255)\."),
-        context=_cued(["ip", "address", "host", "client", "server"], ["version", "release", "section"]),
+        context=_cued(
+            ["ip", "address", "host", "client", "server"], ["version", "release", "section"]
+        ),
         is_base=True,
     ),
     Finder(
@@ -134,7 +143,9 @@ FINDERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         regex=_deciding(_is_card_number),
         gazetteer=_requiring(f"^{_one_of(CARD_ISSUERS)}"),
-        context=_cued(["card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"], _REFERENCE_CUES),
+        context=_cued(
+            ["card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"], _REFERENCE_CUES
+        ),
         min_length=13,
         is_base=True,
     ),
@@ -149,7 +160,8 @@ FINDERS = (
     ),
     Finder(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++ ?{_SPELLED_AT} ?[\w-]++(?:(?:\.| ?{_SPELLED_DOT} ?)[\w-]++)++",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++ ?{_SPELLED_AT} ?"
+        rf"[\w-]++(?:(?:\.| ?{_SPELLED_DOT} ?)[\w-]++)++",
         regex=_matching(r"[.\]) ][A-Za-z]{2,6}$"),
         gazetteer=_KNOWN_MAIL,
         context=_cued(_MAIL_CUES, ["format", "example"]),
@@ -172,7 +184,9 @@ FINDERS = (
     Finder(
         "secret",
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+",
-        regex=_matching(r"^(?=.*[a-z][A-Z])(?=.*[0-9][A-Za-z])\w{32,}$", r"^[A-Za-z_-]*+[0-9_-]*+$"),
+        regex=_matching(
+            r"^(?=.*[a-z][A-Z])(?=.*[0-9][A-Za-z])\w{32,}$", r"^[A-Za-z_-]*+[0-9_-]*+$"
+        ),
         gazetteer=_matching(f"^{_one_of(KEY_PREFIXES)}"),
         context=_cued(
             ["token", "key", "apikey", "secret", "password", "bearer"],
@@ -184,7 +198,9 @@ FINDERS = (
         rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}",
         regex=_matching(no=r"^(?:0|(?:19|20)[0-9]{2} )"),
         gazetteer=_requiring(rf" {_one_of(STREET_TYPES)}\b"),
-        context=_cued(["lives?", "living", "resides?", "address", "ship", "deliver"], ["copyright", "page"]),
+        context=_cued(
+            ["lives?", "living", "resides?", "address", "ship", "deliver"], ["copyright", "page"]
+        ),
     ),
     Finder(
         "name",
@@ -192,7 +208,19 @@ FINDERS = (
         regex=_matching(no=r"(?:tion|ment|ity|ense|ence|ware)\b"),
         gazetteer=_requiring(f"^{_one_of(GIVEN_NAMES)} | {_one_of(FAMILY_NAMES)}$"),
         context=_cued(
-            ["mrs?", "ms", "dr", "dear", "name is", "signed", "herr", "frau", "madame", "monsieur", "señora?"],
+            [
+                "mrs?",
+                "ms",
+                "dr",
+                "dear",
+                "name is",
+                "signed",
+                "herr",
+                "frau",
+                "madame",
+                "monsieur",
+                "señora?",
+            ],
             ["the", "in"],
             then=r"\W{1,3}$",
         ),

@@ -54,7 +54,9 @@ class RuleEnsemble:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1) and score every row of `docs` by its text.
 
     Returns `doc_id`, `score` and `predicted`, also for repeated and null ids. Null and empty texts
@@ -120,7 +122,7 @@ def _candidate_rules(examples: DataFrame, training: Training) -> list[str]:
 
 
 def _paths(node: JavaObject, so_far: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
-    """The conditions that lead to each node below `node`. MLlib shows nodes on the JVM side only."""
+    """The conditions that lead to each node below `node`. MLlib has nodes only in the JVM."""
     if node.numDescendants() == 0:
         return
     measure, threshold = list(MEASURES)[node.split().featureIndex()], node.split().threshold()

@@ -30,7 +30,11 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_length BETWEEN 3 AND 10", "word_length NOT BETWEEN 2.5 AND 12"),
     Rule("symbols", "symbols_per_word <= 0.05", "symbols_per_word > 0.1"),
-    Rule("sentences", "stops_per_word BETWEEN 0.02 AND 0.3", "stops_per_word NOT BETWEEN 0.005 AND 0.6"),
+    Rule(
+        "sentences",
+        "stops_per_word BETWEEN 0.02 AND 0.3",
+        "stops_per_word NOT BETWEEN 0.005 AND 0.6",
+    ),
     Rule("exclamations", "exclamations_per_word <= 0.05", "exclamations_per_word > 0.2"),
     Rule("letters", "letter_share >= 0.88", "letter_share < 0.75"),
     Rule("capitals", "capital_share <= 0.15", "capital_share > 0.4"),

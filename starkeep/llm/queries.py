@@ -44,11 +44,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write a token store in the shared folder, and report each document as its files hold it."""
     location = new_folder(spark, "tokens")
     tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    token_store.write_token_store(read_corpus_table(spark, data_dir), location, tokenizer, END_OF_DOCUMENT)
+    token_store.write_token_store(
+        read_corpus_table(spark, data_dir), location, tokenizer, END_OF_DOCUMENT
+    )
     stored = token_store.read_token_store(spark, location, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -93,7 +97,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and how restrictive the strictest is."""
-    found = licenses.scan_licenses(read_corpus_table(spark, data_dir), licenses.license_catalog(spark))
+    found = licenses.scan_licenses(
+        read_corpus_table(spark, data_dir), licenses.license_catalog(spark)
+    )
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
@@ -104,7 +110,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     return encoded_with_digests(read_corpus_table(spark, data_dir), tokenizer_dir).drop("token_ids")
 

@@ -68,7 +68,9 @@ def top_inner_products(
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asking, offered.sort_by("vec_id"), k, exclude_own, segment_lengths)
 
-    tiles = _dealt(queries, "query_block", blocks).cogroup(_dealt(candidates, "candidate_block", blocks))
+    tiles = _dealt(queries, "query_block", blocks).cogroup(
+        _dealt(candidates, "candidate_block", blocks)
+    )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         tiles.applyInArrow(search, "query_id long, vec_id long, score long")
@@ -128,7 +130,9 @@ def _search_block(
 
     start = 0
     while start < len(offered) and len(asking):
-        stop = min(start + max(min(start, _PAIRS_AT_ONCE // len(asking)), _FIRST_STRIDE), len(offered))
+        stop = min(
+            start + max(min(start, _PAIRS_AT_ONCE // len(asking)), _FIRST_STRIDE), len(offered)
+        )
         query, candidate = _survivors(queries, candidates, np.arange(start, stop), to_beat)
         scores = _inner_products(queries.vectors, query, candidates.vectors, candidate)
         is_own = exclude_own & (queries.ids[query] == candidates.ids[candidate])
@@ -139,7 +143,9 @@ def _search_block(
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         to_beat[best[0, rank == k]] = best[2, rank == k]
         best, start = best[:, rank <= k], stop
-    return pa.table({"query_id": queries.ids[best[0]], "vec_id": candidates.ids[best[1]], "score": best[2]})
+    return pa.table(
+        {"query_id": queries.ids[best[0]], "vec_id": candidates.ids[best[1]], "score": best[2]}
+    )
 
 
 def _survivors(
@@ -155,12 +161,16 @@ def _survivors(
         allowed_distance = norms * (1 + _ROUNDING) - 2 * (to_beat[rows, None] + 1.0)
         alive &= least_distance <= allowed_distance
         live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-        rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows][:, live_columns]
+        rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows][
+            :, live_columns
+        ]
     row, column = np.nonzero(alive)
     return rows[row], columns[column]
 
 
-def _inner_products(ones: np.ndarray, one: np.ndarray, others: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _inner_products(
+    ones: np.ndarray, one: np.ndarray, others: np.ndarray, other: np.ndarray
+) -> np.ndarray:
     products = np.empty(len(one), np.int64)
     pairs_at_once = max(_COMPONENTS_AT_ONCE // ones.shape[1], 1)
     for start in range(0, len(one), pairs_at_once):

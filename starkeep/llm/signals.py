@@ -34,9 +34,9 @@ MEASURES = {
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """One row of counts for each row of `docs`, with its `doc_id`. A null text has none of anything.
+    """One row of counts for each row of `docs`, with its `doc_id`. A null text counts as empty.
 
-    - `n_words`, `n_distinct_words`, `n_stop_words`, `n_letterless_words`: words between ASCII blanks
+    - `n_words`, `n_distinct_words`, `n_stop_words`, `n_letterless_words`: words, split at blanks
     - `word_chars`, `n_letters`, `n_capitals`: code points in words
     - `n_symbols`, `n_sentence_marks`, `n_exclamations`: characters of `#*$%&|<>`, `.?!` and `!`
     - `n_lines`: lines with a word; `n_dup_lines`: those of them that equal an earlier line

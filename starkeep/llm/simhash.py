@@ -102,7 +102,9 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
         counts = texts.value_lengths().fill_null(0).to_numpy()
         histogram_of = np.repeat(np.arange(len(texts)) * 256, counts)
         ones = [
-            np.bincount(histogram_of + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
+            np.bincount(
+                histogram_of + byte, minlength=len(texts) * 256
+            ).reshape(-1, 256) @ bits_of_byte
             for byte in texts.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8).T
         ]
         majority = np.packbits(2 * np.hstack(ones) > counts[:, None], bitorder="little")
@@ -113,8 +115,12 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 def _distinct_with_group(marked: DataFrame, likeness: Likeness) -> DataFrame:
     """Each `fingerprint` once, with its number of `rows`, the `first` of them, and its `group`."""
     row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_hash")
-    distinct = marked.groupBy("fingerprint").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min(row).alias("first"), F.count("*").alias("rows")
+    )
     distinct = checkpointed(distinct)
     links = connecting_links(distinct, likeness.max_distance, likeness.tile_rows)
     linked = connected_components(links).toDF("fingerprint", "group")
-    return distinct.join(linked, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    return distinct.join(linked, "fingerprint", "left").withColumn(
+        "group", F.coalesce("group", "fingerprint")
+    )

@@ -24,7 +24,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns: str) -> DataFrame:
-    """`mapInArrow` on small batches, on the task's one core, giving freed memory back as it goes."""
+    """`mapInArrow` on small batches, on the task's one core, giving freed memory back."""
 
     def frugal(batches: Batches) -> Batches:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

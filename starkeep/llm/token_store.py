@@ -38,7 +38,9 @@ from starkeep.llm.tasks import Batches, map_batches
 from starkeep.session import checkpointed
 from starkeep.sources.files import Files
 
-_SHARD_COLUMNS = "shard int, name string, id_bytes int, first_doc_id long, n_docs long, n_tokens long"
+_SHARD_COLUMNS = (
+    "shard int, name string, id_bytes int, first_doc_id long, n_docs long, n_tokens long"
+)
 
 _REMEMBERED_BYTES = 48 * 2**20
 _TEXTS_PER_CALL = 1024
@@ -102,7 +104,8 @@ def read_token_store(spark: SparkSession, location: str, *, packed: bool = False
                 yield shard.documents(first, first + _DOCS_PER_READ, packed=packed)
 
     manifest = read_manifest(spark, location)
-    columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    id_type = "binary" if packed else "array<int>"
+    columns = f"doc_id long, start long, n_tokens long, token_ids {id_type}"
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
     return map_batches(one_per_task, read, columns)
 
@@ -191,7 +194,9 @@ class _Encoder:
         ids = [
             encoding.ids
             for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call.to_pylist(), add_special_tokens=False)
+            for encoding in self._tokenizer.encode_batch_fast(
+                call.to_pylist(), add_special_tokens=False
+            )
         ]
         return pa.array(ids, pa.list_(pa.int32()))
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,4 +98,6 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

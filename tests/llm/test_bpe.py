@@ -34,7 +34,9 @@ def vocabulary() -> bpe.Vocabulary:
 
 def assert_round_trip(spark, vocabulary: bpe.Vocabulary, texts: list, **options) -> None:
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = bpe.encode(cluttered(numbered(spark, texts)).coalesce(2), vocabulary, **options)
     for row, text in zip(by_id(bpe.decode(encoded, vocabulary)), texts, strict=True):
         assert row["token_ids"] == library.encode_ordinary(text or "")

@@ -7,14 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
+from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, tokenizer_file
+
+
+@pytest.fixture(autouse=True)
+def needs_a_tokenizer():
+    tokenizer_file("byte_bpe_50k.tiktoken")
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(i, prose(i, 80), "en", f"source{i % 3}") for i in range(30)]
     # The address is made up for the test.
     personal = (30, f"{prose(30, 80)} jo@example.com", None, "source0")
-    dropped = [(31, "1234 !!!", "en", "source0"), (32, None, "en", None), (33, clean[3][1].upper(), "en", None)]
+    dropped = [
+        (31, "1234 !!!", "en", "source0"),
+        (32, None, "en", None),
+        (33, clean[3][1].upper(), "en", None),
+    ]
     docs = documents(spark, [*clean, personal, *dropped]).withColumn("n_chars", F.length("text"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -32,7 +41,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     rows = [(i, text, "en" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
-    rows += [(20, prose(1), "en", "a"), (20, prose(1), "en", "a"), (None, prose(2, 20_000), "en", "a")]
+    rows += [
+        (20, prose(1), "en", "a"),
+        (20, prose(1), "en", "a"),
+        (None, prose(2, 20_000), "en", "a"),
+    ]
     docs = cluttered(documents(spark, rows)).coalesce(2)
     result = stage(spark, docs, "unused")
     assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]

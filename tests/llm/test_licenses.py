@@ -38,12 +38,17 @@ def test_case_layout_copyright_lines_and_spelling_do_not_matter(spark, catalog):
     assert scanned(spark, catalog, variants) == [(True, ["MIT"], "permissive")] * 4
 
     bulleted = FULL_TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)").replace("3.", "-")
-    (found,) = scanned(spark, catalog, [f"Copyright (c) 2020 X\nAll rights reserved.\n\n{bulleted}"])
+    (found,) = scanned(
+        spark, catalog, [f"Copyright (c) 2020 X\nAll rights reserved.\n\n{bulleted}"]
+    )
     assert found == (True, ["BSD-3-Clause"], "permissive")
 
 
 def test_a_changed_term_is_another_text(spark, catalog):
-    changed = [FULL_TEXTS["ISC"].replace("with or without fee", "without fee"), "Not licensed under MIT."]
+    changed = [
+        FULL_TEXTS["ISC"].replace("with or without fee", "without fee"),
+        "Not licensed under MIT.",
+    ]
     assert scanned(spark, catalog, changed) == [(False, [], None)] * 2
 
 
@@ -51,7 +56,7 @@ def test_notices_are_found_anywhere_in_a_document(spark, catalog):
     texts = [
         f"{prose(1, 50_000)}\nLicensed under the Apache License, Version 2.0.",
         f"RELEASED!! UNDER!! THE!! MIT!! LICENSE\n{prose(2)}\nLicensed under CC BY-NC 4.0.",
-        "code()\n\n# This work is licensed under the\n# GNU General Public License, version 3.\n#\nx",
+        "f()\n\n# This work is licensed under the\n# GNU General Public License, version 3.\n#\nx",
         f"{prose(3)}\nAll rights reserved.",
     ]
     assert scanned(spark, catalog, texts) == [
@@ -64,15 +69,22 @@ def test_notices_are_found_anywhere_in_a_document(spark, catalog):
 
 def test_the_digests_of_long_texts_match_the_copies_of_the_system(spark, catalog):
     folder = Path("/usr/share/common-licenses")
-    files = {it: folder / it.replace("GPL-2.0", "GPL-2").replace("-3.0", "-3") for it in LONG_TEXT_DIGESTS}
+    files = {
+        it: folder / it.replace("GPL-2.0", "GPL-2").replace("-3.0", "-3")
+        for it in LONG_TEXT_DIGESTS
+    }
     if not all(file.is_file() for file in files.values()):
         pytest.skip("This system keeps no copies of the common licences")
     found = scanned(spark, catalog, [file.read_text() for file in files.values()])
-    assert [(is_license, licenses) for is_license, licenses, _ in found] == [(True, [it]) for it in files]
+    assert [
+        (is_license, licenses) for is_license, licenses, _ in found
+    ] == [(True, [it]) for it in files]
 
 
 def test_a_catalog_takes_further_licenses(spark):
-    more = spark.sql("VALUES ('House', 'internal', 'Staff only.'), ('Void', 'x', '') t(license, category, text)")
+    more = spark.sql(
+        "VALUES ('House', 'internal', 'Staff only.'), ('Void', 'x', '') t(license, category, text)"
+    )
     found = scanned(spark, license_catalog(spark, more), ["Licensed under MIT\nSTAFF ONLY", ""])
     assert found == [(False, ["House", "MIT"], "internal"), (False, [], None)]
 

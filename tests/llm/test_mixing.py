@@ -64,7 +64,11 @@ def test_each_source_comes_near_its_target_under_any_partitioning(spark):
 
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
     rows = [*uneven_rows(), *[(7, "a repeated row", "en", "hot")] * 9, (None, "no id", None, None)]
-    rows += [(500, None, None, "silent"), (501, "", None, "b"), (502, "long " * 50_000, "en", "hot")]
+    rows += [
+        (500, None, None, "silent"),
+        (501, "", None, "b"),
+        (502, "long " * 50_000, "en", "hot"),
+    ]
     docs = cluttered(documents(spark, rows))
     weights = cyclic_weights(docs, (3, 1, 2))
     planned = Counter()

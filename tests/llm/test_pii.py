@@ -40,11 +40,30 @@ def base_spans(text: str | None) -> str:
 
 def redacted(spark, texts: list) -> list:
     docs = numbered(spark, texts)
-    return [row["text"] for row in by_id(pii.redact_personal_data(docs, pii.fit_span_classifier(docs)))]
+    return [
+        row["text"] for row in by_id(pii.redact_personal_data(docs, pii.fit_span_classifier(docs)))
+    ]
 
 
 def test_base_spans_equal_the_plain_patterns(spark):
-    parts = ["a@b.c", "_d@e.f", "@", ".", "-", " ", " ", "+", "(", ")", "1", "25", "256", "007", "😀", "\n"]
+    parts = [
+        "a@b.c",
+        "_d@e.f",
+        "@",
+        ".",
+        "-",
+        " ",
+        " ",
+        "+",
+        "(",
+        ")",
+        "1",
+        "25",
+        "256",
+        "007",
+        "😀",
+        "\n",
+    ]
     parts += ["1.2.3.4", "4111 1111 1111 1111", "4222222222222", "+1 (555) 010-0199", "é", "x"]
     draw = random.Random(2)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=14)) for _ in range(1500))]

@@ -72,7 +72,9 @@ def test_rules_drop_junk_and_outvote_a_lone_objection(spark):
 
 
 def test_rules_keep_all_of_a_clean_corpus(spark):
-    assert all(row["kept"] for row in judge_quality(numbered(spark, map(prose, range(60)))).collect())
+    assert all(
+        row["kept"] for row in judge_quality(numbered(spark, map(prose, range(60)))).collect()
+    )
 
 
 def test_the_base_test_at_its_limits_and_on_odd_rows(spark):
@@ -116,4 +118,6 @@ def test_without_both_labels_every_odd_row_scores_the_base_rate(spark):
 
 def test_equal_texts_with_opposite_labels_give_no_rule(spark):
     labels = table(spark, LABELS, [(0, 0), (1, 1)])
-    assert tuples(classify_quality(numbered(spark, ["a", "a"]), labels)) == [(0, 0.5, 1), (1, 0.5, 1)]
+    assert tuples(
+        classify_quality(numbered(spark, ["a", "a"]), labels)
+    ) == [(0, 0.5, 1), (1, 0.5, 1)]

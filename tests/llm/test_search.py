@@ -12,13 +12,17 @@ from tests.support import tuples
 
 def vectors(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "vector": pa.list_(pa.int64())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, it)) for it in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, it)) for it in rows], schema)
+    )
 
 
 def brute_force(rows: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
     found = []
     for query in sorted(query_ids):
-        scores = {it: sum(a * b for a, b in zip(rows[query], rows[it])) for it in rows if it != query}
+        scores = {
+            it: sum(a * b for a, b in zip(rows[query], rows[it])) for it in rows if it != query
+        }
         best = sorted(scores, key=lambda it: (-scores[it], it))[:k]
         found += [(query, rank, it, scores[it]) for rank, it in enumerate(best, 1)]
     return found
@@ -27,12 +31,16 @@ def brute_force(rows: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
 @pytest.mark.parametrize(
     ("dimensions", "largest", "block_rows"), [(64, 100, 8192), (5, 1, 8192), (7, 10**9, 20)]
 )
-def test_results_equal_brute_force_with_ties_and_a_hot_vector(spark, dimensions, largest, block_rows):
+def test_results_equal_brute_force_with_ties_and_a_hot_vector(
+    spark, dimensions, largest, block_rows
+):
     matrix = np.random.default_rng(1).integers(-largest, largest + 1, (600, dimensions))
     matrix[::3] = matrix[0]
     rows = dict(zip(range(-100, 500), matrix.tolist()))
     candidates = cluttered(vectors(spark, rows.items()))
-    found = top_inner_products(candidates.where("vec_id % 10 = 0"), candidates, 5, block_rows=block_rows)
+    found = top_inner_products(
+        candidates.where("vec_id % 10 = 0"), candidates, 5, block_rows=block_rows
+    )
     assert tuples(found) == brute_force(rows, range(-100, 500, 10), 5)
 
 
@@ -60,4 +68,11 @@ def test_either_side_may_be_empty(spark):
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     values = F.lit([0.5, -0.001, 0.999, float("nan"), float("-inf"), 1e30]).cast("array<float>")
-    assert spark.range(1).select(quantized(values, 256)).first()[0] == [128, -1, 255, None, None, None]
+    assert spark.range(1).select(quantized(values, 256)).first()[0] == [
+        128,
+        -1,
+        255,
+        None,
+        None,
+        None,
+    ]

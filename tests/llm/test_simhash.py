@@ -38,7 +38,9 @@ def fingerprint_table(spark, values: Iterable[int]):
     return table(spark, {"fingerprint": "bigint"}, [(it,) for it in values])
 
 
-@pytest.mark.parametrize(("max_distance", "tile_rows"), [(0, 99), (1, 99), (3, 999), (3, 7), (6, 50)])
+@pytest.mark.parametrize(
+    ("max_distance", "tile_rows"), [(0, 99), (1, 99), (3, 999), (3, 7), (6, 50)]
+)
 def test_anchors_connect_what_all_pairs_would(spark, max_distance, tile_rows):
     draw, values = random.Random(max_distance), {0, 2**63, 2**64 - 1}
 

@@ -49,13 +49,17 @@ def test_files_hold_the_library_ids_in_order_of_id(spark, tmp_path, name, end_id
     expected = library_ids(name, texts, end_id)
     starts = accumulate(map(len, expected), initial=0)
     found = sorted(map(tuple, read_token_store(spark, str(folder)).collect()))
-    assert found == [(i, start, len(ids), ids) for i, (ids, start) in enumerate(zip(expected, starts))]
+    assert found == [
+        (i, start, len(ids), ids) for i, (ids, start) in enumerate(zip(expected, starts))
+    ]
 
     # A file as a failed attempt would leave it, made up for the test.
     (folder / "shards" / "000000-lost.tokens").write_bytes(b"\xff" * 8)
     manifest = sorted(read_manifest(spark, str(folder)).collect())
     assert len(manifest) > 1
-    flat = [np.fromfile(folder / "shards" / f"{it.name}.tokens", f"<u{it.id_bytes}") for it in manifest]
+    flat = [
+        np.fromfile(folder / "shards" / f"{it.name}.tokens", f"<u{it.id_bytes}") for it in manifest
+    ]
     assert np.concatenate(flat).tolist() == [it for ids in expected for it in ids]
 
     (third,) = Shard(str(folder), manifest[1].asDict()).documents(2, 3).to_pylist()
