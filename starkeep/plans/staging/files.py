@@ -58,12 +58,10 @@ def sales_files_to_fact(
 
     lines = _lines(spark, data_dir, feed)
     is_late = F.col(FILE_NAME) == lines.agg(F.min(FILE_NAME)).first()[0]
+    landing = f"{warehouse.location}/_landing"
     runs = [
-        run
-        for name, landed in {"sales": ~is_late, "late_sales": is_late}.items()
-        for run in restore_deliveries(
-            lines.where(landed), f"{warehouse.location}/_landing/split/{name}"
-        ).items()
+        *restore_deliveries(lines.where(~is_late), f"{landing}/punctual_sales").items(),
+        *restore_deliveries(lines.where(is_late), f"{landing}/late_sales").items(),
     ]
     for loaded_at, delivery in runs * 2:
         load_fact_files(spark, delivery, feed, fact, warehouse.location, loaded_at)

@@ -139,9 +139,9 @@ def stream_sales_await_customer(
     keys = ["customer_id"]
     known = read_table(spark, data_dir, "dim_customers").select(*keys).distinct()
 
-    def start(sales: DataFrame, customers: DataFrame) -> StreamingQuery:
-        unknown = lookup(sales.where(none_null(keys)), known, keys, "left_anti")
-        return start_await_members(unknown, customers, keys, patience, table, warehouse.location)
+    def start(*streams: DataFrame) -> StreamingQuery:
+        unknown = (lookup(it.where(none_null(keys)), known, keys, "left_anti") for it in streams)
+        return start_await_members(*unknown, keys, patience, table, warehouse.location)
 
     _replay(warehouse, data_dir, start, "stg_sales", "stg_customers")
     return warehouse.read(table).withColumnRenamed(SEEN_AT, "customer_seen_at")

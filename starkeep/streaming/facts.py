@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from starkeep.jobs.summaries import fold_into
 from starkeep.jobs.tables import stage
 from starkeep.operators import staging
 from starkeep.session import run_together
+from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.sources.warehouse import Load
 from starkeep.spec import Dimension, Fact, Summary
 from starkeep.streaming.dimensions import merge_arrived
 from starkeep.streaming.sink import combine, part, start_load
 
+# What takes in each batch that has come for one table.
+_Steps = dict[datetime, Callable[[], object]]
+
 
 def start_fact_load(
     stream: DataFrame,
@@ -56,32 +61,33 @@ def start_star_refresh(
     that a backlog is not priced at its newest prices, and is published at once. A batch may come
     in several deliveries; one that repeats an earlier one row for row is ignored.
     """
-    specs = [fact.by_staging_table[name] for name in streams]
+    specs = fact.by_staging_table
+    dimensions = [specs[name] for name in streams if name != fact.staging_table]
+
+    def merges(load: Load, rows: DataFrame, spec: Dimension) -> _Steps:
+        staged = stage(load, part(rows, spec.staging_table), spec, None)
+        merge = partial(merge_arrived, load, staged, spec)
+        return {time: partial(merge, [(time, it)]) for time, it in staging.fingerprints(staged)}
+
+    def appends(load: Load, rows: DataFrame, keep: Keep) -> _Steps:
+        staged = part(rows, fact.staging_table)
+        times = staging.load_times(staged)
+        # A micro-batch can only be read whole. A stored one can be read batch by batch.
+        staged = keep(staged) if len(times) > 1 else staged
+        append = partial(append_unloaded, load, fact=fact)
+        return {time: partial(append, staging.batch_at(staged, time)) for time in times}
 
     def apply(load: Load, rows: DataFrame) -> None:
-        def arrivals(spec: Dimension | Fact) -> dict[datetime, Callable[[], object]]:
-            """The step that takes in each batch that has come for one table."""
-            staged = part(rows, spec.staging_table)
-            if spec is fact:
-                batches = staging.batches(staged)
-                return {
-                    time: partial(append_unloaded, load, batch, fact) for time, batch in batches
-                }
-            staged = stage(load, staged, spec, None)
-            merge = partial(merge_arrived, load, staged, spec)
-            return {time: partial(merge, [(time, it)]) for time, it in staging.fingerprints(staged)}
-
         declare_star(load, fact)
-        found = run_together(load.spark, *(partial(arrivals, spec) for spec in specs))
-        merges = [steps for spec, steps in zip(specs, found, strict=True) if spec is not fact]
-        appends = [steps for spec, steps in zip(specs, found, strict=True) if spec is fact]
-        for loaded_at in sorted(set().union(*found)):
-            for turn in (merges, appends):
-                run_together(
-                    load.spark, *(steps[loaded_at] for steps in turn if loaded_at in steps)
-                )
-
-    staged = {spec.staging_table: _conformed(streams[spec.staging_table], spec) for spec in specs}
+        with scratch_tables(load.spark) as keep:
+            first = run_together(
+                load.spark, *(partial(merges, load, rows, it) for it in dimensions)
+            )
+            then = [appends(load, rows, keep)] if fact.staging_table in streams else []
+            for loaded_at, turn in product(sorted(set().union(*first, *then)), (first, then)):
+                run_together(load.spark, *(it[loaded_at] for it in turn if loaded_at in it))
+
+    staged = {name: _conformed(stream, specs[name]) for name, stream in streams.items()}
     return start_load(combine(staged), f"{fact.table}_star", location, apply, every)
 
 
