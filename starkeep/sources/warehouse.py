@@ -325,8 +325,13 @@ class Load(Snapshot):
         parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         hits = self.read(table).where(condition).select(parent).distinct().collect()
         found = {qualified(unquote(path)) for (path,) in hits}
-        # An adopted table may be a single file.
-        return [it for it in self.folders(table) if {qualified(it), qualified(f"{it}/..")} & found]
+        # An adopted table may be a single file, so what lies around each entry counts as well.
+        places = {
+            it: {qualified(it), qualified(it).rpartition("/")[0]} for it in self.folders(table)
+        }
+        if found.difference(*places.values()):
+            return self.folders(table)
+        return [folder for folder in places if places[folder] & found]
 
     def _with_all_columns(self, table: str, rows: DataFrame) -> DataFrame:
         lacking = self.columns(table).keys() - set(rows.columns)
