@@ -33,7 +33,9 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _DECORATION = r"[^\p{L}\p{N}\n]"
-_COPYRIGHT_LINE = r"(?:copyright:? *+(?:\(c\)|[©<\[]|[0-9]{4})|(?:\(c\)|©) *+[0-9]{4}).*+"
+_COPYRIGHT_SIGN = r"(?:copyright:? *+(?:\(c\)|[©<\[]|[0-9]{4})|(?:\(c\)|©) *+[0-9]{4})"
+# A reservation of rights says something of its own, so it stays even on a copyright line.
+_COPYRIGHT_LINE = rf"{_COPYRIGHT_SIGN}.*?(?=all rights reserved|$)"
 _LIST_MARKER = r"\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?= )"
 _LINE_START = rf"(?md)^[{_DECORATION}&&[^(©]]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 

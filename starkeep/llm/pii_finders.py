@@ -49,6 +49,7 @@ SPECIMEN_NUMBERS = "078-05-1120 219-09-9999 123-45-6789".split()
 
 _MAIL_CUES = "e-?mail mail contact write reach courriel correo".split()
 _PHONE_CUES = "phone tel telephone call mobile cell fax telefon téléphone teléfono".split()
+_TITLES = "mrs? ms dr dear herr frau madame monsieur señora?".split()
 _REFERENCE_CUES = "order invoice isbn serial tracking part item ref reference version".split()
 
 
@@ -207,23 +208,7 @@ FINDERS = (
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ {_CAPITALISED}(?! {_CAPITALISED})",
         regex=_matching(no=r"(?:tion|ment|ity|ense|ence|ware)\b"),
         gazetteer=_requiring(f"^{_one_of(GIVEN_NAMES)} | {_one_of(FAMILY_NAMES)}$"),
-        context=_cued(
-            [
-                "mrs?",
-                "ms",
-                "dr",
-                "dear",
-                "name is",
-                "signed",
-                "herr",
-                "frau",
-                "madame",
-                "monsieur",
-                "señora?",
-            ],
-            ["the", "in"],
-            then=r"\W{1,3}$",
-        ),
+        context=_cued([*_TITLES, "name is", "signed"], ["the", "in"], then=r"\W{1,3}$"),
         needs=" ",
     ),
 )

@@ -38,9 +38,8 @@ def take_copies(docs: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("doc_
     taken = _repeated(with_share("each > 0"), "each")
     if shares.where("over > 0").isEmpty():
         return taken
-    one_each = with_share("over > 0").groupBy(*on, "over").agg(
-        F.min_by("row", F.to_json("row")).alias("row")
-    )
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    one_each = with_share("over > 0").groupBy(*on, "over").agg(first)
     portions = one_each.withColumn("done", F.expr(f"explode(sequence(0, over - 1, {_PORTION}))"))
     spread = portions.repartition(*on, "done")
     return taken.union(_repeated(spread, f"least(over - done, {_PORTION})"))
@@ -56,17 +55,15 @@ def with_total_before(
     """
     ranged = rows.repartitionByRange(*within, *order_by)
     ranged = checkpointed(ranged.withColumn("_part", F.struct(*within, _range_number())))
-    earlier_ranges = Window.partitionBy(
-        F.col("_part").withField("range", F.lit(0))
-    ).orderBy("_part")
+    earlier_ranges = Window.partitionBy(F.col("_part").withField("range", F.lit(0)))
+    earlier_ranges = earlier_ranges.orderBy("_part")
     starts = (
         ranged.groupBy("_part")
         .agg(F.sum(value).alias("total"))
         .select("_part", (F.sum("total").over(earlier_ranges) - F.col("total")).alias("_start"))
     )
-    so_far = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    own_range = Window.partitionBy("_part").orderBy(*order_by)
+    so_far = own_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranged.join(starts, "_part")
         .withColumn(name, F.col("_start") + F.sum(value).over(so_far) - F.col(value))

@@ -101,12 +101,9 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
         texts = hashes[start : start + _TEXTS_AT_ONCE]
         counts = texts.value_lengths().fill_null(0).to_numpy()
         histogram_of = np.repeat(np.arange(len(texts)) * 256, counts)
-        ones = [
-            np.bincount(
-                histogram_of + byte, minlength=len(texts) * 256
-            ).reshape(-1, 256) @ bits_of_byte
-            for byte in texts.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8).T
-        ]
+        each_byte = texts.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8).T
+        histograms = (np.bincount(histogram_of + it, None, len(texts) * 256) for it in each_byte)
+        ones = [histogram.reshape(-1, 256) @ bits_of_byte for histogram in histograms]
         majority = np.packbits(2 * np.hstack(ones) > counts[:, None], bitorder="little")
         fingerprints[start : start + len(texts)] = majority.view("<i8")
     return pa.array(fingerprints)

@@ -30,9 +30,8 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
 
     trigrams = [" ab", "abc", "bc ", " é ", " ab", "ab "]
     expected = sum(vector(a, 2) * vector(b, 1) * vector(c, 0) for a, b, c in trigrams)
-    assert space.profiles(
-        [(0, "ABc, 12 É\nab"), (1, "")], 2
-    ).tolist() == [expected.tolist(), [0] * 128]
+    profiles = space.profiles([(0, "ABc, 12 É\nab"), (1, "")], 2)
+    assert profiles.tolist() == [expected.tolist(), [0] * 128]
 
 
 def test_a_very_long_text_counts_whole():
@@ -68,9 +67,8 @@ def test_odd_rows_are_undetermined_or_rejected(spark, model):
 
 def test_ties_go_to_the_first_language_and_no_training_leaves_all_undetermined(spark):
     twins = documents(spark, [(1, "same", "b"), (2, "same", "a")])
-    assert {
-        tuple(it)[1:] for it in identify_languages(twins, fit_languages(twins)).collect()
-    } == {("a", 1)}
+    found = identify_languages(twins, fit_languages(twins)).collect()
+    assert {tuple(it)[1:] for it in found} == {("a", 1)}
     untrained = fit_languages(numbered(spark, []))
     assert {tuple(it)[1:] for it in identify_languages(twins, untrained).collect()} == {("und", 0)}
     assert identify_languages(numbered(spark, []), untrained).collect() == []

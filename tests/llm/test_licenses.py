@@ -57,7 +57,7 @@ def test_notices_are_found_anywhere_in_a_document(spark, catalog):
         f"{prose(1, 50_000)}\nLicensed under the Apache License, Version 2.0.",
         f"RELEASED!! UNDER!! THE!! MIT!! LICENSE\n{prose(2)}\nLicensed under CC BY-NC 4.0.",
         "f()\n\n# This work is licensed under the\n# GNU General Public License, version 3.\n#\nx",
-        f"{prose(3)}\nAll rights reserved.",
+        f"{prose(3)}\n© 2020 Example Ltd. All rights reserved.",
     ]
     assert scanned(spark, catalog, texts) == [
         (False, ["Apache-2.0"], "permissive"),
@@ -76,9 +76,7 @@ def test_the_digests_of_long_texts_match_the_copies_of_the_system(spark, catalog
     if not all(file.is_file() for file in files.values()):
         pytest.skip("This system keeps no copies of the common licences")
     found = scanned(spark, catalog, [file.read_text() for file in files.values()])
-    assert [
-        (is_license, licenses) for is_license, licenses, _ in found
-    ] == [(True, [it]) for it in files]
+    assert [row[:2] for row in found] == [(True, [it]) for it in files]
 
 
 def test_a_catalog_takes_further_licenses(spark):

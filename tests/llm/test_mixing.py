@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 
 from starkeep.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix, source_targets
-from starkeep.llm.rows import with_total_before
+from starkeep.llm.rows import take_copies, text_hash, with_total_before
 from tests.llm.corpus import cluttered, documents
 from tests.support import STRAINED, configured, table, tuples
 
@@ -92,3 +92,11 @@ def test_a_running_total_carries_across_ranges(spark, strained):
     rows = table(spark, SIZES, [(source, size) for source in ("a", None) for size in range(100)])
     found = tuples(with_total_before(rows, "before", "size", ["size"], ["source"]))
     assert [before for *_, before in found] == list(accumulate(range(99), initial=0)) * 2
+
+
+def test_very_many_repeats_of_one_row_share_their_copies(spark, strained):
+    docs = spark.range(10_000).selectExpr("1 AS doc_id", "'same' AS text", "map(1, 2) AS extra")
+    wanted = docs.limit(1).select("doc_id", text_hash()).selectExpr(
+        "*", "10000 AS rows", "19000 AS copies"
+    )
+    assert take_copies(docs, wanted).count() == 19_000

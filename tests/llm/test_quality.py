@@ -118,6 +118,5 @@ def test_without_both_labels_every_odd_row_scores_the_base_rate(spark):
 
 def test_equal_texts_with_opposite_labels_give_no_rule(spark):
     labels = table(spark, LABELS, [(0, 0), (1, 1)])
-    assert tuples(
-        classify_quality(numbered(spark, ["a", "a"]), labels)
-    ) == [(0, 0.5, 1), (1, 0.5, 1)]
+    found = classify_quality(numbered(spark, ["a", "a"]), labels)
+    assert tuples(found) == [(0, 0.5, 1), (1, 0.5, 1)]

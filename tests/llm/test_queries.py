@@ -58,9 +58,8 @@ def test_the_mix_is_half_again_the_corpus(spark, folder, docs):
     sizes = [len(split_words(doc["text"])) for doc in docs]
     assert [row["size"] for row in found] == sizes
     assert all(row.taken in (0, row["size"], 2 * row["size"]) for row in found)
-    assert sum(
-        {row.source: row.target for row in found}.values()
-    ) == pytest.approx(1.5 * sum(sizes))
+    targets = {row.source: row.target for row in found}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes))
     assert sum(row.taken for row in found) == pytest.approx(1.5 * sum(sizes), rel=0.03)
 
 
