@@ -78,9 +78,7 @@ def correct_loads(
         for summary, as_rows in summaries:
             taken_out = retracted(as_rows(removed.withColumns(now)), summary)
             fold_into(load, union_all([taken_out, as_rows(added.withColumns(now))]), summary)
-        sizes = rows.groupBy(
-            F.col(LOADED_AT).alias(REPLACES_LOAD)
-        ).agg(F.count("*").alias("staged_rows"))
+        sizes = rows.groupBy(LOADED_AT).count().toDF(REPLACES_LOAD, "staged_rows")
         load.append(log, sizes.withColumns(now))
         load.record_batches(log, [loaded_at])
         return True

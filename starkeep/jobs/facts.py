@@ -20,7 +20,6 @@ from starkeep.jobs.tables import (
     last_key,
     read_dimensions,
     read_standing,
-    set_last_key,
 )
 from starkeep.operators import staging
 from starkeep.operators.facts import ACCEPTED, as_staged, bind_current, find_misbound, rebind
@@ -105,8 +104,9 @@ def append_into(
 ) -> DataFrame:
     """Append facts and rejects as part of `load`, and return the new facts.
 
-    Both are bound and written in one pass. The facts' keys and foreign keys are checked when the
-    load is published. With the default `bind`, closed versions are not read.
+    Both are bound and written in one pass. The facts' keys and foreign keys are checked, and their
+    last id is noted, when the load is published. With the default `bind`, closed versions are not
+    read.
     """
     if bind is bind_current:
         dimensions = {role: read_standing(load, spec) for role, spec in fact.dimensions.items()}
@@ -118,10 +118,10 @@ def append_into(
     declare_star_keys(load, fact)
 
     after = last_key(load, fact)
+    if unpublished := load.folders_added(fact.table, load.before):
+        after = max(after, largest_key(load.scan(fact.table, unpublished), key))
     rows = with_sparse_keys(_gathered(bound, fact), key, after)
-    facts = load.append_either(rows, F.col(ACCEPTED), fact.table, fact.rejects_table, filing(fact))
-    set_last_key(load, fact, max(after, largest_key(facts, key)))
-    return facts
+    return load.append_either(rows, F.col(ACCEPTED), fact.table, fact.rejects_table, filing(fact))
 
 
 def refile_facts(spark: SparkSession, fact: Fact, location: str) -> None:

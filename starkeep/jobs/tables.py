@@ -90,7 +90,7 @@ def last_key(load: Load, spec: Dimension | Fact) -> int:
     if load.mark(spec.table) is None:
         stored = load.folders(spec.table)
         largest = largest_key(load.read(spec.table), spec.surrogate_key) if stored else 0
-        set_last_key(load, spec, largest)
+        load.start_mark(spec.table, largest)
     return load.mark(spec.table)
 
 

@@ -104,10 +104,9 @@ def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
         alone = F.when(F.col("blocking") == _BLOCKINGS.index([field]), F.col("lookalikes"))
         return F.max(alone).over(Window.partitionBy(key, field)).alias(f"{field}_holders")
 
+    probes = _blocked(_with_similar_names(records, versions))
+    probes = probes.where(met_on("name") | ~F.col("respelled"))
     # Spark's size estimate ignores the explosion into blocks, so a broadcast is ruled out by hand.
-    probes = _blocked(
-        _with_similar_names(records, versions)
-    ).where(met_on("name") | ~F.col("respelled"))
     found = lookup(probes, blocks.hint("merge"), ["block"], "inner")
     found = lookup(found, members.withColumn("own", F.lit(1)).hint("merge"), ["block", key])
     return found.repartition(key).select(

@@ -36,9 +36,8 @@ def with_sparse_keys(rows: DataFrame, name: str, after: int) -> DataFrame:
     """
     lane = f"IF({_RANGE} < {_MOST_TASKS}, {_RANGE}, raise_error('Too many partitions to number'))"
     key = F.expr(f"{after + 1}L + {_ROW_IN_RANGE} * {_MOST_TASKS} + {lane}")
-    return rows.withColumn(
-        "_place", F.monotonically_increasing_id()
-    ).withColumn(name, key).drop("_place")
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.withColumn(name, key).drop("_place")
 
 
 def assign_keys(

@@ -37,9 +37,8 @@ def enforce_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         (PRODUCTS, _insert_missing_products),
         (SALES, _append_unbound_sales),
     ]
-    warehouse, staged = working_warehouse(
-        spark, data_dir, *STAR_TABLES
-    ), open_tables(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir, *STAR_TABLES)
+    staged = open_tables(spark, data_dir)
     results = []
     for number, (spec, change) in enumerate(changes, start=1):
         faults = dict.fromkeys(_FAULTS, 0)

@@ -55,13 +55,8 @@ def follow(published: Snapshot, before: Snapshot, location: str) -> None:
         home = _literal(f"{location}/_catalog")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {home}")
         in_step = spark.catalog.getDatabase(quoted(namespace)).description == comment(before)
-        reshaped = [
-            table
-            for table in published.tables
-            if not in_step or table not in before.tables or before.columns(
-                table
-            ) != published.columns(table)
-        ]
+        shown = {table: before.columns(table) for table in before.tables if in_step}
+        reshaped = [it for it in published.tables if shown.get(it) != published.columns(it)]
         refilled = [it for it in published.tables if before.folders(it) != published.folders(it)]
         run_together(
             spark, *(partial(expose, namespace, table) for table in {*reshaped, *refilled})

@@ -28,7 +28,8 @@ def enforce(load: Load) -> None:
     """Raise `BrokenConstraint` if `load` would add null keys, repeated keys or orphans.
 
     One aggregation over key columns clears an ordinary load, without reading old facts or closed
-    versions. Only if that leaves a doubt are the whole tables examined.
+    versions. Only if that leaves a doubt are the whole tables examined. The same pass raises each
+    table's mark to its largest new key.
     """
     keys = [(table, key) for table in load.tables for key in load.keys(table)]
     for table, key in keys:

@@ -260,9 +260,11 @@ class Load(Snapshot):
         return self.read(table)
 
     def rewrite(
-        self, table: str, partitions: Collection[
-            str
-        ] | None, rows: DataFrame, by: Partitioning | None = None
+        self,
+        table: str,
+        partitions: Collection[str] | None,
+        rows: DataFrame,
+        by: Partitioning | None = None,
     ) -> DataFrame:
         """Put `rows` in place of what `read(table, partitions)` gives, and return them as stored.
 
@@ -298,6 +300,10 @@ class Load(Snapshot):
     def set_mark(self, name: str, value: int) -> None:
         self._manifest.marks[name] = value
 
+    def start_mark(self, name: str, value: int) -> None:
+        """Set a mark to what the stored rows already imply, so that it holds for `before` too."""
+        self._manifest.marks[name] = self.before._manifest.marks[name] = value
+
     def publish(self) -> None:
         """Make every change visible at once; a load that changed nothing publishes nothing.
 

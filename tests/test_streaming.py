@@ -173,9 +173,8 @@ def test_every_part_of_a_split_batch_is_loaded_or_quarantined_once(warehouse, fe
         inbox.send(row)
         start_dimension_load(inbox.stream(), CUSTOMERS, warehouse.location).awaitTermination()
 
-    assert tuples(
-        warehouse.read("dim_customers"), "customer_id", "start_date"
-    ) == [(1, D1), (1, D3), (2, D1)]
+    versions = tuples(warehouse.read("dim_customers"), "customer_id", "start_date")
+    assert versions == [(1, D1), (1, D3), (2, D1)]
     assert tuples(warehouse.read("dim_customers_quarantine")) == [(*ANIL, T1, "out_of_order")]
 
 
