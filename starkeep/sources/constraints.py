@@ -6,22 +6,32 @@ mended.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starkeep.errors import BrokenConstraint, BrokenForeignKey
-from starkeep.functions.compare import any_null, none_null
+from starkeep.functions.compare import none_null
 from starkeep.operators.relational import lookup, union_all
-from starkeep.spec import CURRENT
+from starkeep.spec import CURRENT, quoted
 
 if TYPE_CHECKING:
     from starkeep.sources.warehouse import Load, Snapshot
 
-_MARKS = ("before", "after", "cited")
+# What a row can say about a key value: that it is stored before the load or after it, that a new
+# row cites it, or that the key is null.
+_MARKS = ("before", "after", "cited", "lacking")
+
+
+class _Key(NamedTuple):
+    table: str
+    columns: list[str]
+
+    def __str__(self) -> str:
+        return f"{self.table}({', '.join(self.columns)})"
 
 
 def enforce(load: Load) -> None:
@@ -31,103 +41,113 @@ def enforce(load: Load) -> None:
     versions. Only if that leaves a doubt are the whole tables examined. The same pass raises each
     table's mark to its largest new key.
     """
-    keys = [(table, key) for table in load.tables for key in load.keys(table)]
-    for table, key in keys:
-        if set(key) - set(load.columns(table)):
-            raise BrokenConstraint(f"{_named(table, key)} would be dropped")
+    keys = [_Key(table, columns) for table in load.tables for columns in load.keys(table)]
+    for key in keys:
+        if set(key.columns) - set(load.columns(key.table)):
+            raise BrokenConstraint(f"{key} would be dropped")
     tallies = _tallies(load, keys, whole_tables=False)
-    if any(tally["in_doubt"] or tally["missing"] or tally["repeated_keys"] for tally in tallies):
+    if any(_leaves_doubt(tally, _last_given(load, key)) for key, tally in tallies):
         tallies = _tallies(load, keys, whole_tables=True)
 
     faults, counts, incomplete = [], Counter(), set()
-    for tally in tallies:
-        table, key = keys[tally["number"]]
+    for key, tally in tallies:
         for fault in ("null_keys", "repeated_keys"):
             if tally[fault]:
                 counts[fault] += tally[fault]
-                faults.append(f"{_named(table, key)}: {fault}={tally[fault]}")
+                faults.append(f"{key}: {fault}={tally[fault]}")
         if tally["missing"]:
-            incomplete.update(load.referrers(table))
-        if tally["largest"] is not None:
-            load.set_mark(table, max(load.mark(table), tally["largest"]))
+            incomplete.update(load.referrers(key.table))
+        if tally["largest_new"] is not None:
+            load.set_mark(key.table, max(load.mark(key.table), tally["largest_new"]))
 
     error = BrokenConstraint if faults else BrokenForeignKey
     for table in sorted(incomplete):
         rows, parents = _new_orphans(load, table)
         if rows:
             counts["new_orphans"] += rows
-            references = (f"{_named(table, load.references(table)[it])} -> {it}" for it in parents)
+            references = (f"{_Key(table, load.references(table)[it])} -> {it}" for it in parents)
             faults.append(f"{', '.join(references)}: new_orphans={rows}")
     if faults:
         raise error("; ".join(faults), **counts)
 
 
-def _tallies(load: Load, keys: list[tuple[str, list[str]]], *, whole_tables: bool) -> list[Row]:
-    """For each of `keys` that the load affects: its `number` in that list, and what is amiss."""
-    parts = [
-        part
-        for number, (table, key) in enumerate(keys)
-        for part in _key_uses(load, number, table, key, whole_tables)
-    ]
-    if not parts:
+def _last_given(load: Load, key: _Key) -> int | None:
+    """For a surrogate key, a value that no row from before the load exceeds, if one is known."""
+    return load.before.mark(key.table) if key.columns == load.keys(key.table)[0] else None
+
+
+def _leaves_doubt(tally: Row, last_given: int | None) -> bool:
+    may_be_taken = tally["smallest_new"] is not None and tally["smallest_new"] <= last_given
+    return may_be_taken or tally["missing"] or tally["repeated_keys"] > 0
+
+
+def _tallies(load: Load, keys: list[_Key], *, whole_tables: bool) -> list[tuple[_Key, Row]]:
+    """What is amiss with each key that the load affects. A folder is read once for all its keys."""
+    slots = {
+        f"key_{number}_{place}": (number, name, load.columns(key.table)[name])
+        for number, key in enumerate(keys)
+        for place, name in enumerate(key.columns)
+    }
+
+    def entry(number: int, marks: dict[str, str]) -> str:
+        is_serial = _last_given(load, keys[number]) is not None
+        values = (
+            f"CAST({quoted(name) if owner == number else 'NULL'} AS {kind}) AS {slot}"
+            for slot, (owner, name, kind) in slots.items()
+        )
+        flags = (f"{marks.get(mark, 'false')} AS {mark}" for mark in _MARKS)
+        serial = f"bigint({quoted(keys[number].columns[0]) if is_serial else 'NULL'}) AS serial"
+        return f"struct({number} AS number, {', '.join([*values, *flags, serial])})"
+
+    scans = defaultdict(list)
+    for number, key in enumerate(keys):
+        for table, folders, marks in _uses(load, key, whole_tables):
+            if folders:
+                scans[table, *folders].append(entry(number, marks))
+    if not scans:
         return []
-    uses = union_all(parts)
-    per_value = uses.groupBy("number", *(it for it in uses.columns if it.startswith("key_"))).agg(
-        *(F.expr(f"count_if({mark}) AS {mark}") for mark in _MARKS),
-        F.expr("count_if(lacks_key) AS null_keys"),
-        F.expr("max(serial) AS serial"),
-        F.expr("bool_or(maybe_taken) AS maybe_taken"),
+    uses = union_all(
+        load.scan(table, folders).selectExpr(f"inline(array({', '.join(entries)}))")
+        for (table, *folders), entries in scans.items()
+    )
+    per_value = uses.groupBy("number", "serial", *slots).agg(
+        *(F.expr(f"count_if({mark}) AS {mark}") for mark in _MARKS)
     )
     per_key = per_value.groupBy("number").agg(
-        F.expr("sum(null_keys) AS null_keys"),
+        F.expr("sum(lacking) AS null_keys"),
         F.expr("count_if(after > 1 AND before <= 1) AS repeated_keys"),
         F.expr("bool_or(after = 0 AND before + cited > 0) AS missing"),
-        F.expr("bool_or(maybe_taken AND after > before) AS in_doubt"),
-        F.expr("max(serial) AS largest"),
+        F.expr("min(serial) FILTER (WHERE after > before) AS smallest_new"),
+        F.expr("max(serial) FILTER (WHERE after > before) AS largest_new"),
     )
-    return sorted(per_key.collect(), key=lambda tally: tally["number"])
+    return [(keys[tally["number"]], tally) for tally in sorted(per_key.collect())]
 
 
-def _key_uses(
-    load: Load, number: int, table: str, key: list[str], whole_tables: bool
-) -> Iterator[DataFrame]:
-    """The values of one key, marked as stored `before` or `after` the load, or newly `cited`."""
+def _uses(load: Load, key: _Key, whole_tables: bool) -> Iterator[tuple[str, list[str], dict]]:
+    """The tables and folders that bear on a key, each with the conditions for its rows' marks."""
 
-    def uses(source: str, folders: list[str], *marks: str, **more: Column) -> DataFrame:
-        values = {f"key_{number}_{place}": F.col(name) for place, name in enumerate(key)}
-        marked = {mark: none_null(key) if mark in marks else F.lit(False) for mark in _MARKS}
-        columns = {"number": F.lit(number), **values, **marked, **more}
-        return load.scan(source, folders).select(*(it.alias(name) for name, it in columns.items()))
+    def filled(columns: list[str]) -> str:
+        return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true"
 
-    before = load.before
+    (table, columns), before = key, load.before
     added, removed = load.folders_added(table, before), before.folders_added(table, load)
-    citing = {
-        child: load.folders_added(child, before)
-        for child in load.referrers(table)
-        if load.references(child)[table] == key and load.folders_added(child, before)
-    }
-    if not (added or removed or citing):
+    children = [it for it in load.referrers(table) if load.references(it)[table] == columns]
+    citing = {child: load.folders_added(child, before) for child in children}
+    if not (added or removed or any(citing.values())):
         return
 
     # A row with several null keys is counted under the first of them.
-    earlier = [name for other in load.keys(table)[: load.keys(table).index(key)] for name in other]
-    is_serial = not earlier and load.mark(table) is not None
-    # A key above the last one given out cannot be among the rows that stay.
-    skip_old = is_serial and before.mark(table) is not None and not whole_tables
-    yield uses(
-        table,
-        added,
-        "after",
-        lacks_key=any_null(key) & none_null(earlier),
-        serial=F.col(key[0]) if is_serial else F.lit(None).cast("bigint"),
-        maybe_taken=F.col(key[0]) <= before.mark(table) if skip_old else F.lit(False),
-    )
-    yield from (uses(child, folders, "cited") for child, folders in citing.items())
-    if removed:
-        yield uses(table, removed, "before")
-    kept = [it for it in load.folders(table, [CURRENT] if skip_old else None) if it not in added]
-    if kept and (citing or not skip_old):
-        yield uses(table, kept, "before", "after")
+    own_keys, has_key = load.keys(table), filled(columns)
+    earlier = [name for other in own_keys[: own_keys.index(columns)] for name in other]
+    yield table, added, {"after": has_key, "lacking": f"NOT ({has_key}) AND {filled(earlier)}"}
+    yield table, removed, {"before": has_key}
+    yield from ((child, folders, {"cited": has_key}) for child, folders in citing.items())
+
+    if whole_tables or _last_given(load, key) is None:
+        standing = load.folders(table)
+    else:
+        standing = load.folders(table, [CURRENT]) if any(citing.values()) else []
+    yield table, [it for it in standing if it not in added], {"before": has_key, "after": has_key}
 
 
 def _new_orphans(load: Load, table: str) -> tuple[int, list[str]]:
@@ -145,7 +165,3 @@ def _new_orphans(load: Load, table: str) -> tuple[int, list[str]]:
         for parent, key in load.references(table).items()
     )
     return found.agg(F.count_distinct("_row"), F.sort_array(F.collect_set("parent"))).first()
-
-
-def _named(table: str, key: list[str]) -> str:
-    return f"{table}({', '.join(key)})"
