@@ -1,20 +1,22 @@
 """Byte-level BPE as Spark expressions: ranked merges are folded over the bytes of distinct words.
 
-The words that recur most are folded once for the whole corpus and broadcast. Every other word is
-folded where its document lies. So texts and ids are never shuffled; only word counts are.
+The words that recur most are folded once for the whole corpus, into a small table in the shared
+folder that every task reads. Any other word is folded where its document lies. So texts and ids are
+never shuffled; only word counts are.
 """
 
 from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
@@ -22,11 +24,13 @@ from tokenizers.pre_tokenizers import Split
 
 from starkeep.llm.chunks import SPLIT_PATTERN, Chunks, cut, places_among
 from starkeep.llm.expressions import constant, document_text, let
-from starkeep.llm.tasks import Batches, map_batches
-from starkeep.session import checkpointed
+from starkeep.llm.tasks import Batches, map_batches, reach
+from starkeep.session import checkpointed, new_folder
+from starkeep.sources.files import Files
 
-# With at most one id per byte, a common word takes under 180 bytes of the broadcast.
+# With at most one id per byte, a common word takes under 180 bytes of their table.
 _LONGEST_COMMON_WORD = 32
+_COMMON_WORDS_PER_FILE = 100_000
 # Spark searches a map from its first key on, so the rank map is cut into this many small ones.
 _RANK_BUCKETS = 2**14
 # In the fold, an id is one four-byte UTF-8 character. Characters sort as their ids do, and a search
@@ -57,7 +61,25 @@ class Vocabulary:
         pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
         return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
-    def encode_word(self, word: Column) -> Column:
+    def encode_words(self, words: Column, then: Callable[[Column], Column] = F.flatten) -> Column:
+        """`then` of an array with the ids of each of the non-empty binary `words`."""
+        literal = constant(self._rank_map, "array<map<string,string>>")
+
+        def with_ranks(rank_map: Column) -> Column:
+            return let(F.transform(words, lambda word: self._fold(word, rank_map)), then)
+
+        # Printing a plan copies a literal once per expression around it, so it stands outermost.
+        return let(literal.cast("array<map<binary,string>>"), with_ranks)
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD."""
+        return _concatenated(ids, self.pieces)
+
+    def pack(self, ids: Column) -> Column:
+        """An array of this vocabulary's ids as little-endian 32-bit integers."""
+        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(len(self.pieces))])
+
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         """The ids of one non-empty binary word.
 
         Each step of the fold applies the best-ranked merge wherever it fits, from the left. A fold
@@ -69,7 +91,7 @@ class Vocabulary:
         turns = F.array_repeat(F.lit(0), F.ceil(F.sqrt(most_steps)).cast("int"))
 
         def step(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(self._merge_best(state["symbols"]))
+            return F.when(state["done"], state).otherwise(_merge_best(state["symbols"], rank_map))
 
         def steps(state: Column, _: Column) -> Column:
             return F.when(state["done"], state).otherwise(F.aggregate(turns, state, step))
@@ -77,46 +99,28 @@ class Vocabulary:
         merged = F.aggregate(turns, _state(unmerged, done=False), steps)["symbols"].cast("string")
         return F.transform(F.split(merged, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD."""
-        return _concatenated(ids, self.pieces)
-
-    def pack(self, ids: Column) -> Column:
-        """An array of this vocabulary's ids as little-endian 32-bit integers."""
-        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(len(self.pieces))])
-
-    def _merge_best(self, symbols: Column) -> Column:
-        rank_map = constant(self._rank_map, "array<map<string,string>>")
-        rank_map = rank_map.cast("array<map<binary,string>>")
-
-        def ranked(pair: Column) -> Column:
-            return rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1).cast("int")][pair]
-
-        def apply(best: Column) -> Column:
-            merged = F.replace(symbols.cast("string"), best.substr(2, 2), best.substr(1, 1))
-            finished = _state(symbols, done=True)
-            return F.when(best.isNull(), finished).otherwise(_state(merged, done=False))
-
-        starts = F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
-        merges = F.transform(starts, lambda at: ranked(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
-        return let(F.array_min(merges), apply)
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**20) -> DataFrame:
     """`doc_id` and `token_ids` for each row of `docs`, repeated and null ids included.
 
     A word is a match of `SPLIT_PATTERN`; there are no special tokens. Null and empty texts have no
     ids, and an empty table gives an empty result. Texts and words of any length are encoded whole.
-    `max_common_words` bounds the broadcast, and changes the speed only.
+    `max_common_words` bounds the table that every task reads, and changes the speed only.
     """
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     common = _common_words(texts, max_common_words)
-    common = common.withColumn("ids", vocabulary.encode_word(F.col("word").cast("binary")))
-    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow())
+    common = common.withColumn(
+        "ids", vocabulary.encode_words(F.array(F.col("word").cast("binary")))
+    )
+    folder = new_folder(docs.sparkSession, "common-words")
+    folder = Files(docs.sparkSession, folder).qualified(folder)
+    common.write.parquet(folder)
 
     def look_up(batches: Batches) -> Batches:
-        known, known_ids = (column.combine_chunks() for column in shared.value.columns)
-        known = known.cast(pa.large_string())
+        system, path = reach(folder)
+        stored = pq.read_table(path, filesystem=system, use_threads=False)
+        known = stored["word"].cast(pa.large_string()).combine_chunks()
+        known_ids = stored["ids"].cast(pa.list_(pa.int32())).combine_chunks()
         return (_with_known_ids(batch, known, known_ids) for batch in batches)
 
     def fill_gaps(rare_ids: Column) -> Column:
@@ -127,7 +131,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
 
     columns = "doc_id long, runs array<array<int>>, gaps array<int>, rare_words array<binary>"
     with_gaps = map_batches(texts, look_up, columns)
-    token_ids = F.flatten(let(F.transform("rare_words", vocabulary.encode_word), fill_gaps))
+    token_ids = F.flatten(vocabulary.encode_words(F.col("rare_words"), fill_gaps))
     return with_gaps.select("doc_id", token_ids.alias("token_ids"))
 
 
@@ -151,6 +155,20 @@ def _halves(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
+def _merge_best(symbols: Column, rank_map: Column) -> Column:
+    def ranked(pair: Column) -> Column:
+        return rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1).cast("int")][pair]
+
+    def apply(best: Column) -> Column:
+        merged = F.replace(symbols.cast("string"), best.substr(2, 2), best.substr(1, 1))
+        finished = _state(symbols, done=True)
+        return F.when(best.isNull(), finished).otherwise(_state(merged, done=False))
+
+    starts = F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
+    merges = F.transform(starts, lambda at: ranked(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
+    return let(F.array_min(merges), apply)
+
+
 def _state(symbols: Column, *, done: bool) -> Column:
     return F.struct(symbols.cast("binary").alias("symbols"), F.lit(done).alias("done"))
 
@@ -176,14 +194,14 @@ def _common_words(texts: DataFrame, most: int) -> DataFrame:
     counts = map_batches(texts.select("text"), count, "word string, uses long")
     recurring = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
     graded = checkpointed(recurring.select("word", F.floor(8 * F.log2("uses")).alias("grade")))
-    room, first_left_out = most, -1
+    taken, first_left_out = 0, -1
     for grade, size in sorted(graded.groupBy("grade").count().collect(), reverse=True):
-        room -= size
-        if room < 0:
+        if taken + size > most:
             first_left_out = grade
             break
+        taken += size
     common = graded.where(F.col("grade") > first_left_out).select("word")
-    return common.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    return checkpointed(common.repartition(1 + taken // _COMMON_WORDS_PER_FILE))
 
 
 def _split(texts: pa.Array) -> Chunks:

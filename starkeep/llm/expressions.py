@@ -29,7 +29,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal of any size, sent to Spark in one piece and folded by the optimiser."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return F.from_json(
+        F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type
+    )
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,6 +36,13 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns
     return rows.mapInArrow(frugal, columns)
 
 
+def reach(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI, which is unescaped and calls S3 `s3a`."""
+    if not location.startswith("/"):
+        location = quote(location.replace("s3a://", "s3://", 1), safe="/:@")
+    return FileSystem.from_uri(location)
+
+
 def _releasing(batches: Batches) -> Batches:
     for batch in batches:
         yield batch

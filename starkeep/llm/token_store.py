@@ -20,11 +20,9 @@ from collections.abc import Mapping
 from itertools import chain
 from pathlib import Path
 from typing import Any
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ from starkeep.llm import elias_fano
 from starkeep.llm.chunks import cut, places_among
 from starkeep.llm.expressions import document_text
 from starkeep.llm.rows import with_total_before
-from starkeep.llm.tasks import Batches, map_batches
+from starkeep.llm.tasks import Batches, map_batches, reach
 from starkeep.session import checkpointed
 from starkeep.sources.files import Files
 
@@ -115,7 +113,7 @@ class Shard:
 
     def __init__(self, location: str, entry: Mapping[str, Any]) -> None:
         self._entry = entry
-        self._system, self._path = _locate(location, entry["name"])
+        self._system, self._path = reach(f"{location}/shards/{entry['name']}")
         self._bounds, self._doc_ids = self._index("bounds"), self._index("docs")
 
     def __len__(self) -> int:
@@ -216,7 +214,7 @@ def _write_shard(batches: Batches, encoder: _Encoder, location: str) -> pa.Recor
     """Write one sorted range of documents, and return its row for the manifest."""
     number = TaskContext.get().partitionId()
     name = f"{number:06d}-{uuid.uuid4().hex}"
-    system, path = _locate(location, name)
+    system, path = reach(f"{location}/shards/{name}")
     doc_ids, lengths = [], []
     with system.open_output_stream(f"{path}.tokens") as file:
         for batch in batches:
@@ -240,11 +238,3 @@ def _write_shard(batches: Batches, encoder: _Encoder, location: str) -> pa.Recor
             "n_tokens": bounds[-1:],
         }
     )
-
-
-def _locate(location: str, name: str) -> tuple[FileSystem, str]:
-    """A shard's file system and path stem. Hadoop leaves URIs unescaped, and calls S3 `s3a`."""
-    if not location.startswith("/"):
-        location = quote(location.replace("s3a://", "s3://", 1), safe="/:@")
-    system, folder = FileSystem.from_uri(location)
-    return system, f"{folder}/shards/{name}"

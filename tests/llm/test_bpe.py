@@ -59,7 +59,7 @@ def test_cutting_changes_no_match_of_the_split_pattern(texts):
 
 
 @pytest.mark.parametrize("max_common_words", [0, 20, 500_000])
-def test_ids_equal_tiktoken_whatever_is_broadcast(spark, vocabulary, max_common_words):
+def test_ids_equal_tiktoken_however_many_words_are_shared(spark, vocabulary, max_common_words):
     runs = " ".join(letter * count for letter in "a0.=é" for count in range(1, 20))
     texts = [*ODD_TEXTS, runs, *tricky_texts(), *(prose(1, 300, it) for it in ("en", "de", "ru"))]
     assert_round_trip(spark, vocabulary, texts, max_common_words=max_common_words)
