@@ -42,7 +42,7 @@ _SHARD_COLUMNS = (
 
 _REMEMBERED_BYTES = 48 * 2**20
 _TEXTS_PER_CALL = 1024
-_DOCS_PER_READ = 1024
+_DOCS_PER_READ, _TOKENS_PER_READ = 1024, 2**21
 
 
 def write_token_store(
@@ -97,9 +97,7 @@ def read_token_store(spark: SparkSession, location: str, *, packed: bool = False
 
     def read(batches: Batches) -> Batches:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            shard = Shard(location, entry)
-            for first in range(0, len(shard), _DOCS_PER_READ):
-                yield shard.documents(first, first + _DOCS_PER_READ, packed=packed)
+            yield from Shard(location, entry).batches(packed=packed)
 
     manifest = read_manifest(spark, location)
     id_type = "binary" if packed else "array<int>"
@@ -146,6 +144,15 @@ class Shard:
             }
         )
 
+    def batches(self, *, packed: bool = False) -> Batches:
+        """All documents in order, a few MB at a time, or one at a time where they are larger."""
+        first = 0
+        while first < len(self):
+            bounds = self._bounds.select(first, first + _DOCS_PER_READ + 1)
+            count = max(int(np.count_nonzero(bounds[1:] - bounds[0] <= _TOKENS_PER_READ)), 1)
+            yield self.documents(first, first + count, packed=packed)
+            first += count
+
     def _index(self, suffix: str) -> elias_fano.Sequence:
         with self._system.open_input_file(f"{self._path}.{suffix}") as file:
             return elias_fano.Sequence(file.read())
