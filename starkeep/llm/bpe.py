@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -61,25 +61,17 @@ class Vocabulary:
         pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
         return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
-    def encode_words(self, words: Column, then: Callable[[Column], Column] = F.flatten) -> Column:
-        """`then` of an array with the ids of each of the non-empty binary `words`."""
-        literal = constant(self._rank_map, "array<map<string,string>>")
+    def rank_map(self, spark: SparkSession) -> Column:
+        """The literal that `fold` looks merges up in.
 
-        def with_ranks(rank_map: Column) -> Column:
-            return let(F.transform(words, lambda word: self._fold(word, rank_map)), then)
-
-        # Printing a plan copies a literal once per expression around it, so it stands outermost.
-        return let(literal.cast("array<map<binary,string>>"), with_ranks)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD."""
-        return _concatenated(ids, self.pieces)
-
-    def pack(self, ids: Column) -> Column:
-        """An array of this vocabulary's ids as little-endian 32-bit integers."""
-        return _concatenated(ids, [rank.to_bytes(4, "little") for rank in range(len(self.pieces))])
+        It is given as a one-row table, since Spark would otherwise spell out its megabytes in every
+        printed plan. A lambda must take it from a column, which is inlined if it is used once.
+        """
+        buckets = [list(bucket.items()) for bucket in self._rank_map]
+        literal = pa.array([buckets], pa.list_(pa.map_(pa.binary(), pa.string())))
+        return spark.createDataFrame(pa.table({"literal": literal})).scalar()
 
-    def _fold(self, word: Column, rank_map: Column) -> Column:
+    def fold(self, word: Column, rank_map: Column) -> Column:
         """The ids of one non-empty binary word.
 
         Each step of the fold applies the best-ranked merge wherever it fits, from the left. A fold
@@ -108,10 +100,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
     `max_common_words` bounds the table that every task reads, and changes the speed only.
     """
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
-    common = _common_words(texts, max_common_words)
-    common = common.withColumn(
-        "ids", vocabulary.encode_words(F.array(F.col("word").cast("binary")))
-    )
+    ranks = {"ranks": vocabulary.rank_map(docs.sparkSession)}
+
+    def folded(word: Column) -> Column:
+        return vocabulary.fold(word, F.col("ranks"))
+
+    common = _common_words(texts, max_common_words).withColumns(ranks)
+    common = common.select("word", folded(F.col("word").cast("binary")).alias("ids"))
     folder = new_folder(docs.sparkSession, "common-words")
     folder = Files(docs.sparkSession, folder).qualified(folder)
     common.write.parquet(folder)
@@ -130,14 +125,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = 2**2
         return F.flatten(F.zip_with("runs", "gaps", run_and_gap))
 
     columns = "doc_id long, runs array<array<int>>, gaps array<int>, rare_words array<binary>"
-    with_gaps = map_batches(texts, look_up, columns)
-    token_ids = F.flatten(vocabulary.encode_words(F.col("rare_words"), fill_gaps))
+    with_gaps = map_batches(texts, look_up, columns).withColumns(ranks)
+    token_ids = F.flatten(let(F.transform("rare_words", folded), fill_gaps))
     return with_gaps.select("doc_id", token_ids.alias("token_ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add, or replace, `decoded`: the bytes of `token_ids`, which are null where those are."""
-    return encoded.withColumn("decoded", vocabulary.decode(F.col("token_ids")))
+    """Add, or replace, `decoded`: the pieces of `token_ids`, concatenated.
+
+    It is null where the ids are, and an unknown or null id gives the bytes of U+FFFD.
+    """
+    coded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
+    # Spark joins only strings in linear time, and leaves their bytes as they are.
+    table = constant(coded, "array<binary>").cast("array<string>")
+    pieces = F.transform("token_ids", lambda it: F.get(table, it))
+    return encoded.withColumn("decoded", F.array_join(pieces, "", "\ufffd").cast("binary"))
 
 
 def _halves(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -173,13 +175,6 @@ def _state(symbols: Column, *, done: bool) -> Column:
     return F.struct(symbols.cast("binary").alias("symbols"), F.lit(done).alias("done"))
 
 
-def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Spark joins only strings in linear time, and leaves their bytes as they are."""
-    coded = [base64.b64encode(piece).decode() for piece in pieces]
-    table = constant(coded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda it: F.get(table, it)), "", "\ufffd").cast("binary")
-
-
 def _common_words(texts: DataFrame, most: int) -> DataFrame:
     """Up to `most` of the short words that recur most. A histogram sets the bar, not a sort."""
 

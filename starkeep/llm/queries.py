@@ -6,8 +6,10 @@ looked for in `tokenizer_dir`, or else in the folder that the variable TOKENIZER
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,12 +126,18 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(vocabulary.pack(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    """The digest of each list as little-endian 32-bit integers."""
+    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+    return pa.array([hashlib.sha256(it).hexdigest() for it in packed], pa.string())
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -82,6 +82,12 @@ def test_repeated_rows_null_ids_and_empty_tables_pass_without_a_shuffle(spark, v
     assert bpe.encode(numbered(spark, []), vocabulary).collect() == []
 
 
+def test_the_rank_map_is_neither_printed_nor_copied_into_rows(spark, vocabulary):
+    encoded = bpe.encode(numbered(spark, ["a"]), vocabulary)
+    assert len(plan_of(encoded)) < 20_000
+    assert " AS ranks#" not in plan_of(bpe.decode(encoded, vocabulary).where("size(token_ids) > 0"))
+
+
 def test_decoding_marks_unknown_ids(spark, vocabulary):
     encoded = spark.sql("VALUES (1, array(64, 99999, -1, NULL)), (2, NULL) AS t(doc_id, token_ids)")
     found = [row["decoded"] for row in by_id(bpe.decode(encoded, vocabulary))]
