@@ -7,7 +7,7 @@ mended.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import BrokenConstraint, BrokenForeignKey
 from starkeep.functions.compare import none_null
-from starkeep.operators.relational import lookup, union_all
+from starkeep.operators.relational import broadcast_if_small, lookup, union_all
+from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.spec import CURRENT, quoted
 
 if TYPE_CHECKING:
-    from starkeep.sources.warehouse import Load, Snapshot
+    from starkeep.sources.warehouse import Load
 
 # What a row can say about a key value: that it is stored before the load or after it, that a new
 # row cites it, or that the key is null.
@@ -56,13 +57,13 @@ def enforce(load: Load) -> None:
                 counts[fault] += tally[fault]
                 faults.append(f"{key}: {fault}={tally[fault]}")
         if tally["missing"]:
-            incomplete.update(load.referrers(key.table))
+            incomplete.add(key.table)
         if tally["largest_new"] is not None:
             load.set_mark(key.table, max(load.mark(key.table), tally["largest_new"]))
 
     error = BrokenConstraint if faults else BrokenForeignKey
-    for table in sorted(incomplete):
-        rows, parents = _new_orphans(load, table)
+    for table in sorted({child for parent in incomplete for child in load.referrers(parent)}):
+        rows, parents = _new_orphans(load, table, incomplete)
         if rows:
             counts["new_orphans"] += rows
             references = (f"{_Key(table, load.references(table)[it])} -> {it}" for it in parents)
@@ -150,18 +151,49 @@ def _uses(load: Load, key: _Key, whole_tables: bool) -> Iterator[tuple[str, list
     yield table, [it for it in standing if it not in added], {"before": has_key, "after": has_key}
 
 
-def _new_orphans(load: Load, table: str) -> tuple[int, list[str]]:
-    """How many rows have a reference that is unmatched only after the load, and to which tables."""
-    row = F.struct(*load.keys(table)[0]).alias("_row")
+def _new_orphans(load: Load, table: str, incomplete: Collection[str]) -> tuple[int, list[str]]:
+    """How many rows have a reference that is unmatched only after the load, and to which tables.
 
-    def unmatched(state: Snapshot, parent: str, key: list[str]) -> DataFrame:
-        rows = load.scan(table, state.folders(table)).where(none_null(key)).select(row, *key)
-        return lookup(rows, load.scan(parent, state.folders(parent)).select(*key), key, "left_anti")
+    The declared keys of all tables but the `incomplete` are known to hold every value in use.
+    """
+    with scratch_tables(load.spark) as keep:
+        suspects = (
+            (parent, keep(rows.select("_row")))
+            for parent, key in load.references(table).items()
+            if parent in incomplete or key not in load.keys(parent)
+            for rows in _newly_unmatched(load, table, parent, keep)
+        )
+        found = [(parent, rows) for parent, rows in suspects if not rows.isEmpty()]
+        if not found:
+            return 0, []
+        orphans = union_all(rows for _, rows in found).distinct()
+        return orphans.count(), sorted({parent for parent, _ in found})
 
-    found = union_all(
-        unmatched(load, parent, key)
-        .exceptAll(unmatched(load.before, parent, key))
-        .select("_row", F.lit(parent).alias("parent"))
-        for parent, key in load.references(table).items()
-    )
-    return found.agg(F.count_distinct("_row"), F.sort_array(F.collect_set("parent"))).first()
+
+def _newly_unmatched(load: Load, table: str, parent: str, keep: Keep) -> Iterator[DataFrame]:
+    """The rows that cite a value which `parent` has lost, and new rows that cite one it never had.
+
+    The faulty values are found among the distinct ones first. Rows are sought only if there are
+    any, and are not shuffled while there are few.
+    """
+    before, key = load.before, load.references(table)[parent]
+    row = F.struct(*load.keys(table)[0]).alias("_row")
+
+    def values(name: str, folders: list[str]) -> DataFrame:
+        return load.scan(name, folders).where(none_null(key)).select(*key)
+
+    def citing(folders: list[str], faulty: DataFrame) -> DataFrame:
+        return lookup(load.scan(table, folders).select(row, *key), faulty, key, "left_semi")
+
+    standing, dropped = load.folders(parent), before.folders_added(parent, load)
+    if dropped:
+        gone = lookup(values(parent, dropped), values(parent, standing), key, "left_anti")
+        lost = keep(lookup(values(table, load.folders(table)).distinct(), gone, key, "left_semi"))
+        if not lost.isEmpty():
+            yield citing(load.folders(table), broadcast_if_small(lost))
+    if added := load.folders_added(table, before):
+        known = values(parent, [*standing, *dropped])
+        unknown = keep(lookup(values(table, added).distinct(), known, key, "left_anti"))
+        if not unknown.isEmpty():
+            unknown, removed = broadcast_if_small(unknown), before.folders_added(table, load)
+            yield citing(added, unknown).exceptAll(citing(removed, unknown))
