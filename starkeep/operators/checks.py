@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.compare import any_null, fingerprint, none_null, too_long
 from starkeep.functions.money import MONEY_SUM, total
 from starkeep.functions.text import folded
-from starkeep.operators.relational import broadcast_if_small, lookup, union_all
+from starkeep.operators.relational import broadcast_if_small, evenly_by_key, lookup, union_all
 from starkeep.operators.staging import batch_at, load_times
 from starkeep.session import checkpointed
 from starkeep.spec import LOADED_AT, Fact
@@ -35,15 +35,18 @@ def null_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Non-null keys that occur more than once; `conflicting` unless their rows are identical."""
-    return (
-        rows.where(none_null(keys))
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-        .withColumn("conflicting", F.col("distinct_rows") > 1)
-    )
+
+    def repeated(keyed: DataFrame) -> DataFrame:
+        return (
+            keyed.groupBy(*rows.columns)
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(*keys)
+            .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+            .where(F.col("row_count") > 1)
+        )
+
+    found = evenly_by_key(rows.where(none_null(keys)), keys, repeated)
+    return found.withColumn("conflicting", F.col("distinct_rows") > 1)
 
 
 def width_violations(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.compare import none_null
@@ -13,6 +14,11 @@ from starkeep.spec import quoted
 
 BROADCAST_BYTES = 16 * 2**20
 
+TASK_ROWS_SETTING = "spark.starkeep.taskRows"
+TASK_ROWS = 500_000
+
+_SIGHTINGS_PER_TASK = 50
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
@@ -69,3 +75,46 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return greatest.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks should hold `size` rows: at most `spark.starkeep.taskRows` in each.
+
+    While cores would be idle, a task may have as little as a tenth of that.
+    """
+    full = size / _task_rows(spark)
+    return max(1, ceil(full), min(spark.sparkContext.defaultParallelism, int(10 * full)))
+
+
+def evenly_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame], DataFrame],
+    *,
+    weight: int = 1,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """`work(rows)` in tasks of bounded size, for a reduction that treats each key on its own.
+
+    Where keys seldom repeat, reducing on the map side only fills memory. Adaptive execution then
+    sizes tasks by compressed bytes, a small fraction of what keys take in a hash table. So rows are
+    dealt out by their number, each counting `weight` times, before they are reduced. Keys that
+    would fill a task alone are left to be reduced on the map side.
+
+    `rows` are counted and sampled first, or else a table `like` them that is cheaper to read. That
+    only picks the plan; results never depend on it.
+    """
+    spark, probe = rows.sparkSession, rows if like is None else like
+    size, code = weight * probe.count(), F.xxhash64(*keys)
+    if size <= _task_rows(spark):
+        return work(rows)
+    share = min(1.0, weight * _SIGHTINGS_PER_TASK / _task_rows(spark))
+    sightings = probe.select(*keys).sample(share, seed=0).groupBy(code).count()
+    hot = [it for it, _ in sightings.where(F.col("count") > _SIGHTINGS_PER_TASK).collect()]
+    ordinary = rows.where(~code.isin(hot)) if hot else rows
+    done = work(ordinary.repartition(tasks_for(spark, size), *keys))
+    return done.unionByName(work(rows.where(code.isin(hot)))) if hot else done
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep import Warehouse
+from starkeep.operators.relational import TASK_ROWS_SETTING
 from starkeep.operators.sequences import HOT_KEY_SETTING
 from starkeep.spec import Columns, ddl
 
@@ -21,6 +22,7 @@ OPEN = date(9999, 12, 31)
 
 STRAINED = {
     HOT_KEY_SETTING: 4,
+    TASK_ROWS_SETTING: 200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 3,

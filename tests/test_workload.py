@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 from starkeep import Warehouse
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
+from starkeep.operators.checks import duplicate_keys
 from starkeep.retail import CUSTOMERS, SALES
 from tests.samples import D1
-from tests.support import configured
+from tests.support import configured, tuples
 
 FACTS = 60_000
+TASK_ROWS = 5_000
 SCALED_DOWN = {
+    "spark.starkeep.taskRows": TASK_ROWS,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -88,3 +91,12 @@ def test_versions_are_archived_without_shuffling_the_facts(spark, star):
         live = archive_versions(spark, CUSTOMERS, [SALES], star.location, D1)
     assert live.count() == 70
     assert work.rows_shuffled < FACTS / 10
+
+
+def test_repeated_keys_are_found_by_small_tasks_even_beside_a_hot_key(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id = 2 THEN 1 WHEN id > 5 OR id = 1 THEN id END AS key"
+    rows = spark.range(0, FACTS, 1, 4).selectExpr(key, "id = 2 AS value")
+    with measured(spark) as work:
+        found = tuples(duplicate_keys(rows, ["key"]))
+    assert found == [(0, FACTS // 3, 1, False), (1, 2, 2, True)]
+    assert work.most_rows_sent_to_a_task < 2 * TASK_ROWS
