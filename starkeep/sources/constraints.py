@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import BrokenConstraint, BrokenForeignKey
 from starkeep.functions.compare import none_null
-from starkeep.operators.relational import broadcast_if_small, lookup, union_all
+from starkeep.operators.relational import broadcast_if_small, evenly_by_key, lookup, union_all
 from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.spec import CURRENT, quoted
 
@@ -39,16 +39,18 @@ def enforce(load: Load) -> None:
     """Raise `BrokenConstraint` if `load` would add null keys, repeated keys or orphans.
 
     One aggregation over key columns clears an ordinary load, without reading old facts or closed
-    versions. Only if that leaves a doubt are the whole tables examined. The same pass raises each
-    table's mark to its largest new key.
+    versions. Only a key that this leaves in doubt is examined over its whole table. The same pass
+    raises each table's mark to its largest new key.
     """
     keys = [_Key(table, columns) for table in load.tables for columns in load.keys(table)]
     for key in keys:
         if set(key.columns) - set(load.columns(key.table)):
             raise BrokenConstraint(f"{key} would be dropped")
     tallies = _tallies(load, keys, whole_tables=False)
-    if any(_leaves_doubt(tally, _last_given(load, key)) for key, tally in tallies):
-        tallies = _tallies(load, keys, whole_tables=True)
+    doubtful = [key for key, tally in tallies if _leaves_doubt(load, key, tally)]
+    tallies = [(key, tally) for key, tally in tallies if key not in doubtful]
+    tallies += _tallies(load, doubtful, whole_tables=True)
+    tallies.sort(key=lambda it: keys.index(it[0]))
 
     faults, counts, incomplete = [], Counter(), set()
     for key, tally in tallies:
@@ -77,7 +79,11 @@ def _last_given(load: Load, key: _Key) -> int | None:
     return load.before.mark(key.table) if key.columns == load.keys(key.table)[0] else None
 
 
-def _leaves_doubt(tally: Row, last_given: int | None) -> bool:
+def _leaves_doubt(load: Load, key: _Key, tally: Row) -> bool:
+    """Whether the folders that `tally` has left out could change the verdict on `key`."""
+    if list(_uses(load, key, whole_tables=True)) == list(_uses(load, key, whole_tables=False)):
+        return False
+    last_given = _last_given(load, key)
     may_be_taken = tally["smallest_new"] is not None and tally["smallest_new"] <= last_given
     return may_be_taken or tally["missing"] or tally["repeated_keys"] > 0
 
@@ -166,7 +172,8 @@ def _new_orphans(load: Load, table: str, incomplete: Collection[str]) -> tuple[i
         found = [(parent, rows) for parent, rows in suspects if not rows.isEmpty()]
         if not found:
             return 0, []
-        orphans = union_all(rows for _, rows in found).distinct()
+        unmatched = union_all(rows for _, rows in found)
+        orphans = evenly_by_key(unmatched, ["_row"], lambda rows: rows.distinct())
         return orphans.count(), sorted({parent for parent, _ in found})
 
 

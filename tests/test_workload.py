@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from starkeep import Warehouse
+from starkeep import BrokenConstraint, Warehouse
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
 from starkeep.operators.checks import duplicate_keys
@@ -100,3 +101,13 @@ def test_repeated_keys_are_found_by_small_tasks_even_beside_a_hot_key(spark):
         found = tuples(duplicate_keys(rows, ["key"]))
     assert found == [(0, FACTS // 3, 1, False), (1, 2, 2, True)]
     assert work.most_rows_sent_to_a_task < 2 * TASK_ROWS
+
+
+def test_a_refusal_counts_each_new_orphan_once_in_small_tasks(spark, star):
+    strays = spark.range(FACTS, FACTS + 3).selectExpr("id AS sale_id", "777L AS customer_sk")
+    with measured(spark) as work, pytest.raises(BrokenConstraint) as refusal, star.begin() as load:
+        load.delete("dim_stores", F.col("store_sk") % 2 == 1)
+        load.delete("dim_customers", F.col("customer_sk").isin(1, 2))
+        load.append(SALES.table, strays)
+    assert refusal.value.new_orphans == FACTS // 2 + FACTS // 40 + 3
+    assert work.most_rows_sent_to_a_task < 2 * TASK_ROWS
