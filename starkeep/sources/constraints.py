@@ -24,7 +24,7 @@ if TYPE_CHECKING:
 
 # What a row can say about a key value: that it is stored before the load or after it, that a new
 # row cites it, or that the key is null.
-_MARKS = ("before", "after", "cited", "lacking")
+_MARKS = {"before": 1, "after": 2, "cited": 4, "lacking": 8}
 
 
 class _Key(NamedTuple):
@@ -89,37 +89,51 @@ def _leaves_doubt(load: Load, key: _Key, tally: Row) -> bool:
 
 
 def _tallies(load: Load, keys: list[_Key], *, whole_tables: bool) -> list[tuple[_Key, Row]]:
-    """What is amiss with each key that the load affects. A folder is read once for all its keys."""
-    slots = {
-        f"key_{number}_{place}": (number, name, load.columns(key.table)[name])
-        for number, key in enumerate(keys)
-        for place, name in enumerate(key.columns)
-    }
+    """What is amiss with each key that the load affects.
 
-    def entry(number: int, marks: dict[str, str]) -> str:
-        is_serial = _last_given(load, keys[number]) is not None
-        values = (
-            f"CAST({quoted(name) if owner == number else 'NULL'} AS {kind}) AS {slot}"
-            for slot, (owner, name, kind) in slots.items()
-        )
-        flags = (f"{marks.get(mark, 'false')} AS {mark}" for mark in _MARKS)
-        serial = f"bigint({quoted(keys[number].columns[0]) if is_serial else 'NULL'}) AS serial"
-        return f"struct({number} AS number, {', '.join([*values, *flags, serial])})"
+    All keys are tallied together, in rows of the key's number, its value and one bit per mark.
+    Cited values repeat, and are made distinct first; a table's own values seldom do.
+    """
+    # Keys share the slot of each place and type, so that the rows do not widen with every key.
+    places = [
+        {(place, load.columns(key.table)[name]): name for place, name in enumerate(key.columns)}
+        for key in keys
+    ]
+    slots = {it: f"slot_{at}" for at, it in enumerate(sorted(set().union(*places)))}
 
-    scans = defaultdict(list)
+    def entry(number: int, marks: dict[str, str]) -> str:
+        own = {it: quoted(name) for it, name in places[number].items()}
+        values = (f"CAST({own.get(it, 'NULL')} AS {it[1]}) AS {slot}" for it, slot in slots.items())
+        bits = (f"IF({condition}, {_MARKS[mark]}, 0)" for mark, condition in marks.items())
+        return f"struct({number} AS number, {', '.join(values)}, {' + '.join(bits)} AS marks)"
+
+    def read(scans: dict[tuple[str, ...], list[str]]) -> list[DataFrame]:
+        return [
+            load.scan(table, folders).selectExpr(f"inline(array({', '.join(entries)}))")
+            for (table, *folders), entries in scans.items()
+        ]
+
+    held, cited = defaultdict(list), defaultdict(list)
     for number, key in enumerate(keys):
         for table, folders, marks in _uses(load, key, whole_tables):
             if folders:
-                scans[table, *folders].append(entry(number, marks))
-    if not scans:
+                (cited if "cited" in marks else held)[table, *folders].append(entry(number, marks))
+    if not (held or cited):
         return []
-    uses = union_all(
-        load.scan(table, folders).selectExpr(f"inline(array({', '.join(entries)}))")
-        for (table, *folders), entries in scans.items()
-    )
-    per_value = uses.groupBy("number", "serial", *slots).agg(
-        *(F.expr(f"count_if({mark}) AS {mark}") for mark in _MARKS)
+    holdings, citations = read(held), [union_all(read(cited)).distinct()] if cited else []
+    value = ["number", *slots.values()]
+    counts = [F.expr(f"count_if((marks & {bit}) > 0) AS {mark}") for mark, bit in _MARKS.items()]
+    serials = (
+        "NULL" if _last_given(load, key) is None else slots[min(own)]
+        for key, own in zip(keys, places, strict=True)
     )
+    serial = " ".join(f"WHEN {number} THEN bigint({it})" for number, it in enumerate(serials))
+    per_value = evenly_by_key(
+        union_all([*holdings, *citations]),
+        value,
+        lambda uses: uses.groupBy(*value).agg(*counts),
+        like=union_all(holdings or citations),
+    ).withColumn("serial", F.expr(f"CASE number {serial} END"))
     per_key = per_value.groupBy("number").agg(
         F.expr("sum(lacking) AS null_keys"),
         F.expr("count_if(after > 1 AND before <= 1) AS repeated_keys"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starkeep import BrokenConstraint, Warehouse
+from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
 from starkeep.operators.checks import duplicate_keys
@@ -111,3 +112,13 @@ def test_a_refusal_counts_each_new_orphan_once_in_small_tasks(spark, star):
         load.append(SALES.table, strays)
     assert refusal.value.new_orphans == FACTS // 2 + FACTS // 40 + 3
     assert work.most_rows_sent_to_a_task < 2 * TASK_ROWS
+
+
+def test_the_keys_of_refiled_facts_are_checked_once_and_in_small_tasks(spark, star):
+    with measured(spark) as work:
+        refile_facts(spark, SALES, star.location)
+    assert work.most_rows_sent_to_a_task < 2 * TASK_ROWS
+    with measured(spark) as work:
+        refile_facts(spark, replace(SALES, by_month=True), star.location)
+    assert star.snapshot().read(SALES.table, ["2024-06-01"]).count() == FACTS
+    assert work.rows_shuffled < 3.2 * FACTS
