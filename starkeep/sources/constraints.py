@@ -85,7 +85,8 @@ def _leaves_doubt(load: Load, key: _Key, tally: Row) -> bool:
         return False
     last_given = _last_given(load, key)
     may_be_taken = tally["smallest_new"] is not None and tally["smallest_new"] <= last_given
-    return may_be_taken or tally["missing"] or tally["repeated_keys"] > 0
+    may_be_missed = tally["missing"] and bool(load.referrers(key.table))
+    return may_be_taken or may_be_missed or tally["repeated_keys"] > 0
 
 
 def _tallies(load: Load, keys: list[_Key], *, whole_tables: bool) -> list[tuple[_Key, Row]]:

@@ -122,3 +122,12 @@ def test_the_keys_of_refiled_facts_are_checked_once_and_in_small_tasks(spark, st
         refile_facts(spark, replace(SALES, by_month=True), star.location)
     assert star.snapshot().read(SALES.table, ["2024-06-01"]).count() == FACTS
     assert work.rows_shuffled < 3.2 * FACTS
+
+
+def test_removing_a_load_does_not_shuffle_the_keys_of_all_other_facts(spark, star):
+    with star.begin() as load:
+        load.append(SALES.table, spark.range(FACTS, FACTS + 10).toDF("sale_id"))
+    with measured(spark) as work, star.begin() as load:
+        load.delete(SALES.table, F.col("sale_id") >= FACTS + 5)
+    assert star.read(SALES.table).count() == FACTS + 5
+    assert work.rows_shuffled < FACTS / 10
