@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import first_invalid_day
-from starkeep.operators.relational import broadcast_if_small, greatest_per_key, lookup
+from starkeep.operators.relational import broadcast_if_small, greatest_per_key, lookup, tasks_for
 from starkeep.spec import START_DATE, Type2Dimension
 
 VALID_FROM = "valid_from"
@@ -41,8 +41,11 @@ def timeline(dimension: DataFrame, spec: Type2Dimension, columns: Sequence[str]
     """
     keys = spec.keys
     by_day = Window.partitionBy(*keys).orderBy("_day")
+    # Adaptive execution cannot know that each version becomes two rows, and each is sorted twice.
+    tasks = tasks_for(dimension.sparkSession, 4 * dimension.count())
     ranked = (
         _contenders(dimension, spec, columns)
+        .repartition(tasks, *keys)
         .withColumn("_day", F.explode(F.array(START_DATE, "_stop")))
         .withColumn("_rank", F.dense_rank().over(by_day))
         .groupBy(*keys, START_DATE, "_stop", spec.surrogate_key, *columns)

@@ -16,6 +16,7 @@ from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
 from starkeep.operators.checks import duplicate_keys
+from starkeep.operators.temporal import timeline
 from starkeep.retail import CUSTOMERS, SALES
 from tests.samples import D1
 from tests.support import configured, tuples
@@ -131,3 +132,17 @@ def test_removing_a_load_does_not_shuffle_the_keys_of_all_other_facts(spark, sta
         load.delete(SALES.table, F.col("sale_id") >= FACTS + 5)
     assert star.read(SALES.table).count() == FACTS + 5
     assert work.rows_shuffled < FACTS / 10
+
+
+def test_the_timeline_of_many_members_is_worked_out_by_small_tasks(spark):
+    versions = spark.range(0, 2 * TASK_ROWS, 1, 4).selectExpr(
+        "id AS customer_sk",
+        "id div 2 AS customer_id",
+        "DATE '2024-01-01' + int(id % 2) AS start_date",
+        "DATE '2024-01-02' + int(id % 2) AS end_date",
+    )
+    with configured(spark, SCALED_DOWN):
+        placed = timeline(versions, CUSTOMERS).withColumn("task", F.spark_partition_id())
+        periods = placed.groupBy("task").count().collect()
+    assert sum(count for _, count in periods) == 2 * TASK_ROWS
+    assert max(count for _, count in periods) < TASK_ROWS / 2
