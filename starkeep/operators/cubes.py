@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.compare import any_of
 from starkeep.functions.money import total
+from starkeep.operators.relational import evenly_by_key
+from starkeep.session import checkpointed
+from starkeep.sources.scratch import scratch_tables
 
 
 def cube_with_members(
@@ -20,8 +23,9 @@ def cube_with_members(
     row in every grouping is flagged, and the flags are added up like any other sum. The three
     rotations of the axes are enough for that, as every subset is a prefix of one. A member has at
     most one row per cell by then, however many it had before.
+
+    `rows` are stored for the length of the call, so that members can be dealt out by their sizes.
     """
-    cells = rows.groupBy(member, *axes).agg(*(F.sum(sums[name][0]).alias(name) for name in sums))
     flags = {}
     for turn in range(len(axes)):
         order = axes[turn:] + axes[:turn]
@@ -32,11 +36,15 @@ def cube_with_members(
             grouping_id = sum(2**at for at, axis in enumerate(axes[::-1]) if axis in order[depth:])
             flags.setdefault(f"_first_{grouping_id}", any_of([is_first, *differs[:depth]]))
 
+    def per_cell(some: DataFrame) -> DataFrame:
+        added = [F.sum(name).alias(name) for name in sums]
+        flagged = some.groupBy(member, *axes).agg(*added).withColumns(flags)
+        return flagged.groupBy(*axes).agg(*added, *(F.count_if(it).alias(it) for it in flags))
+
+    with scratch_tables(rows.sparkSession) as keep:
+        stored = keep(rows.select(member, *axes, *(sums[name][0].alias(name) for name in sums)))
+        cells = checkpointed(evenly_by_key(stored, [member], per_cell, weight=len(axes)))
     members = F.get(F.array(*map(F.sum, sorted(flags))), F.grouping_id().cast("int"))
-    return (
-        cells.withColumns(flags)
-        .groupBy(*axes)
-        .agg(*(F.sum(it).alias(it) for it in sums), *(F.count_if(it).alias(it) for it in flags))
-        .cube(*axes)
-        .agg(*(total(name, sums[name][1]).alias(name) for name in sums), members.alias("members"))
+    return cells.cube(*axes).agg(
+        *(total(name, sums[name][1]).alias(name) for name in sums), members.alias("members")
     )

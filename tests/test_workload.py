@@ -16,6 +16,7 @@ from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
 from starkeep.operators.checks import duplicate_keys
+from starkeep.operators.cubes import cube_with_members
 from starkeep.operators.temporal import timeline
 from starkeep.retail import CUSTOMERS, SALES
 from tests.samples import D1
@@ -146,3 +147,14 @@ def test_the_timeline_of_many_members_is_worked_out_by_small_tasks(spark):
         periods = placed.groupBy("task").count().collect()
     assert sum(count for _, count in periods) == 2 * TASK_ROWS
     assert max(count for _, count in periods) < TASK_ROWS / 2
+
+
+def test_a_cube_counts_its_members_in_small_tasks_even_beside_a_hot_one(spark):
+    rows = spark.range(0, FACTS, 1, 4).selectExpr(
+        "IF(id % 7 < 2, -1, id div 4) AS member", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "id"
+    )
+    sums = {"total": (F.col("id"), "bigint")}
+    with measured(spark) as work:
+        cube = tuples(cube_with_members(rows, ("a", "b", "c"), sums, "member"))
+    assert cube == tuples(rows.cube("a", "b", "c").agg(F.sum("id"), F.count_distinct("member")))
+    assert work.most_rows_sent_to_a_task < TASK_ROWS
