@@ -25,7 +25,7 @@ from starkeep.operators import staging
 from starkeep.operators.facts import ACCEPTED, as_staged, bind_current, find_misbound, rebind
 from starkeep.operators.keys import largest_key, with_sparse_keys
 from starkeep.session import checkpointed
-from starkeep.sources.warehouse import Load, Partitioning, Warehouse
+from starkeep.sources.warehouse import Load, Partitioning, Snapshot, Warehouse
 from starkeep.spec import Fact
 
 Binder = Callable[[DataFrame, Fact, Mapping[str, DataFrame]], DataFrame]
@@ -61,13 +61,15 @@ def append_unloaded(
     bind: Binder = bind_current,
     *,
     skip_redelivered: bool = True,
+    against: Snapshot | None = None,
 ) -> bool:
     """Append the rows that are not stored yet, as part of `load`; false if there are none.
 
     `staged` holds whole batches, unless its column `delivery` divides them into parts. A whole
     batch that is known gives only the rows that it has in excess of its facts and rejects, and so
     does a part of a batch that was loaded whole. Any other part is new, except, with
-    `skip_redelivered`, one that equals an earlier part row for row.
+    `skip_redelivered`, one that equals an earlier part row for row. For `against`, see
+    `append_into`.
     """
     load.declare(fact.table, fact.columns)
     load.declare(fact.rejects_table, fact.staging_columns)
@@ -95,23 +97,29 @@ def append_unloaded(
         rows = rows.unionByName(checkpointed(resubmitted.exceptAll(stored)))
     if not new and (not overlapping or rows.isEmpty()):
         return False
-    append_into(load, rows, fact, bind)
+    append_into(load, rows, fact, bind, against=against)
     return True
 
 
 def append_into(
-    load: Load, staged: DataFrame, fact: Fact, bind: Binder = bind_current
+    load: Load,
+    staged: DataFrame,
+    fact: Fact,
+    bind: Binder = bind_current,
+    *,
+    against: Snapshot | None = None,
 ) -> DataFrame:
     """Append facts and rejects as part of `load`, and return the new facts.
 
     Both are bound and written in one pass. The facts' keys and foreign keys are checked, and their
     last id is noted, when the load is published. With the default `bind`, closed versions are not
-    read.
+    read. The dimensions are those of `against`, if given, and else the load's own.
     """
+    tables = against or load
     if bind is bind_current:
-        dimensions = {role: read_standing(load, spec) for role, spec in fact.dimensions.items()}
+        dimensions = {role: read_standing(tables, spec) for role, spec in fact.dimensions.items()}
     else:
-        dimensions = read_dimensions(load, fact)
+        dimensions = read_dimensions(tables, fact)
     bound, key = bind(staged, fact, dimensions), fact.surrogate_key
     load.declare(fact.table, fact.columns)
     load.declare(fact.rejects_table, dict(bound.drop(ACCEPTED).dtypes))

@@ -188,6 +188,10 @@ class Load(Snapshot):
         if error_type is None:
             self.publish()
 
+    def so_far(self) -> Snapshot:
+        """All tables with this load's changes until now, and without those that follow."""
+        return Snapshot(self.spark, deepcopy(self._manifest))
+
     def declare(self, table: str, columns: Columns) -> None:
         """Create `table` if it is missing, and add the columns it lacks, null in stored rows."""
         stored = self._manifest.columns.get(table, {})

@@ -17,14 +17,14 @@ from starkeep.jobs.summaries import fold_into
 from starkeep.jobs.tables import stage
 from starkeep.operators import staging
 from starkeep.session import run_together
-from starkeep.sources.scratch import Keep, scratch_tables
+from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load
 from starkeep.spec import Dimension, Fact, Summary
 from starkeep.streaming.dimensions import merge_arrived
 from starkeep.streaming.sink import combine, part, start_load
 
 # What takes in each batch that has come for one table.
-_Steps = dict[datetime, Callable[[], object]]
+_Steps = dict[datetime, Callable[..., object]]
 
 
 def start_fact_load(
@@ -69,23 +69,28 @@ def start_star_refresh(
         merge = partial(merge_arrived, load, staged, spec)
         return {time: partial(merge, [(time, it)]) for time, it in staging.fingerprints(staged)}
 
-    def appends(load: Load, rows: DataFrame, keep: Keep) -> _Steps:
-        staged = part(rows, fact.staging_table)
-        times = staging.load_times(staged)
-        # A micro-batch can only be read whole. A stored one can be read batch by batch.
-        staged = keep(staged) if len(times) > 1 else staged
-        append = partial(append_unloaded, load, fact=fact)
-        return {time: partial(append, staging.batch_at(staged, time)) for time in times}
+    def appends(load: Load, rows: DataFrame) -> _Steps:
+        if fact.staging_table not in streams:
+            return {}
+        staged, append = part(rows, fact.staging_table), partial(append_unloaded, load, fact=fact)
+        return {time: partial(append, batch) for time, batch in staging.batches(staged)}
 
     def apply(load: Load, rows: DataFrame) -> None:
         declare_star(load, fact)
         with scratch_tables(load.spark) as keep:
-            first = run_together(
-                load.spark, *(partial(merges, load, rows, it) for it in dimensions)
+            # A micro-batch can only be read whole. A stored one can be read stream by stream.
+            rows = keep(rows)
+            *first, then = run_together(
+                load.spark,
+                *(partial(merges, load, rows, it) for it in dimensions),
+                partial(appends, load, rows),
             )
-            then = [appends(load, rows, keep)] if fact.staging_table in streams else []
-            for loaded_at, turn in product(sorted(set().union(*first, *then)), (first, then)):
-                run_together(load.spark, *(it[loaded_at] for it in turn if loaded_at in it))
+            # Files never change, so a batch's facts are bound while the next batch is merged.
+            due = []
+            for time in sorted(set().union(*first, then)):
+                run_together(load.spark, *(it[time] for it in first if time in it), *due)
+                due = [partial(then[time], against=load.so_far())] if time in then else []
+            run_together(load.spark, *due)
 
     staged = {name: _conformed(stream, specs[name]) for name, stream in streams.items()}
     return start_load(combine(staged), f"{fact.table}_star", location, apply, every)
@@ -95,5 +100,8 @@ def _conformed(stream: DataFrame, spec: Dimension | Fact) -> DataFrame:
     """The declared columns. Facts also get their `delivery`: the folder of their file, if any."""
     if isinstance(spec, Dimension):
         return staging.conform_members(stream, spec)
-    folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "")
-    return staging.conform(stream, spec.staging_columns).withColumn(DELIVERY, folder)
+    # A regular expression would take longer than reading the row does.
+    path = F.input_file_name()
+    name_bytes = F.octet_length(F.substring_index(path, "/", -1))
+    folder = F.substring(path.cast("binary"), 1, F.octet_length(path) - name_bytes - 1)
+    return staging.conform(stream, spec.staging_columns).withColumn(DELIVERY, folder.cast("string"))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from starkeep import BrokenConstraint, Warehouse
+from starkeep.functions.dates import timestamp
 from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.tables import declare_star_keys
@@ -19,7 +20,9 @@ from starkeep.operators.checks import duplicate_keys
 from starkeep.operators.cubes import cube_with_members
 from starkeep.operators.temporal import timeline
 from starkeep.retail import CUSTOMERS, SALES
-from tests.samples import D1
+from starkeep.sources.inbox import Inbox
+from starkeep.streaming.facts import start_star_refresh
+from tests.samples import D1, FIRST_STAR_BATCH, T1, star_batch
 from tests.support import configured, tuples
 
 FACTS = 60_000
@@ -158,3 +161,17 @@ def test_a_cube_counts_its_members_in_small_tasks_even_beside_a_hot_one(spark):
         cube = tuples(cube_with_members(rows, ("a", "b", "c"), sums, "member"))
     assert cube == tuples(rows.cube("a", "b", "c").agg(F.sum("id"), F.count_distinct("member")))
     assert work.most_rows_sent_to_a_task < TASK_ROWS
+
+
+def test_a_star_refresh_reads_what_has_arrived_only_once(spark, warehouse, tmp_path):
+    streams = {}
+    for name, rows in star_batch(spark, **FIRST_STAR_BATCH).items():
+        inbox = Inbox(spark, str(tmp_path / name), SALES.by_staging_table[name].staging_columns)
+        inbox.deliver(rows.withColumn("loaded_at", timestamp(T1)))
+        streams[name] = inbox.stream()
+    query = start_star_refresh(streams, SALES, warehouse.location)
+    query.awaitTermination()
+
+    assert tuples(warehouse.read(SALES.table), "total_amount") == [(150,), (500,), (1500,)]
+    arrived = sum(map(len, FIRST_STAR_BATCH.values()))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == arrived
