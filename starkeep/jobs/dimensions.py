@@ -18,6 +18,7 @@ from starkeep.errors import BatchOutOfOrder, BatchRefused
 from starkeep.functions.dates import as_utc
 from starkeep.jobs.tables import by_standing, last_key, read_standing, set_last_key, stage
 from starkeep.operators import staging, type1, type2
+from starkeep.operators.relational import sift, tasks_for, union_all
 from starkeep.session import run_together
 from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
@@ -229,6 +230,10 @@ def _rewrite_versions(
 ) -> None:
     """Write the current versions anew, and closed ones only if they have values to overwrite."""
     partitions = None if spec.overwritten else [CURRENT]
-    merged = type2.apply_changes(load.read(spec.table, partitions), changes, spec)
+    reached, untouched = load.read(spec.table, partitions), []
+    # Few changes are broadcast. Joining many would shuffle every version, changed or not.
+    if tasks_for(load.spark, changes.count()) > 1:
+        reached, *untouched = sift(reached, changes, spec.keys)
+    merged = union_all([type2.apply_changes(reached, changes, spec), *untouched])
     merged = type2.overwrite_untracked(merged, accepted, spec)
     load.rewrite(spec.table, partitions, finish(merged) if finish else merged, by_standing())

@@ -18,6 +18,8 @@ TASK_ROWS_SETTING = "spark.starkeep.taskRows"
 TASK_ROWS = 500_000
 
 _SIGHTINGS_PER_TASK = 50
+# The words of 64 bits in a sieve. With their numbers, they take 8 MB at most.
+_SIEVE_WORDS = 2**19
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +69,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows.hint("merge")
 
 
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the `rows` whose key may be in `table`, and the others.
+
+    This is a Bloom filter with one hash, so its broadcast is bounded however large `table` is.
+    The more keys that has, the more rows pass in vain, for an exact join to sort out.
+    """
+    kinds = dict(rows.dtypes)
+    code = f"xxhash64({', '.join(f'TRY_CAST({quoted(name)} AS {kinds[name]})' for name in on)})"
+    word = f"pmod(shiftright({code}, 6), {_SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int({code} & 63))"
+    sieve = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    sieved = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word"), "left")
+    passes = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")
+    return sieved.where(passes).drop(*sieve.columns), sieved.where(~passes).drop(*sieve.columns)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`, nulls lowest; the other columns settle any tie.
 

@@ -79,8 +79,9 @@ def new_sales_report(tables: Snapshot, since: Snapshot) -> DataFrame:
         tables.read_added(SALES.table, since),
         SALES,
         read_dimensions(tables, SALES),
-        customer=["customer_id", "full_name", F.col("city").alias("customer_city")],
+        # Products come first, so that the customers' longer texts are not shuffled with every sale.
         product=["product_name"],
+        customer=["customer_id", "full_name", F.col("city").alias("customer_city")],
         store=["store_id", "store_name", F.col("city").alias("store_city")],
     )
     names = ["full_name", "customer_city", "product_name", "store_name", "store_city"]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from starkeep import BrokenConstraint, Warehouse
+from starkeep import BrokenConstraint, Warehouse, load_dimension
 from starkeep.functions.dates import timestamp
 from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
@@ -22,7 +22,7 @@ from starkeep.operators.temporal import timeline
 from starkeep.retail import CUSTOMERS, SALES
 from starkeep.sources.inbox import Inbox
 from starkeep.streaming.facts import start_star_refresh
-from tests.samples import D1, FIRST_STAR_BATCH, T1, star_batch
+from tests.samples import D1, FIRST_STAR_BATCH, T1, T2, star_batch
 from tests.support import configured, tuples
 
 FACTS = 60_000
@@ -175,3 +175,17 @@ def test_a_star_refresh_reads_what_has_arrived_only_once(spark, warehouse, tmp_p
     assert tuples(warehouse.read(SALES.table), "total_amount") == [(150,), (500,), (1500,)]
     arrived = sum(map(len, FIRST_STAR_BATCH.values()))
     assert sum(progress.numInputRows for progress in query.recentProgress) == arrived
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_versions_it_reaches(spark, warehouse):
+    members = spark.range(0, FACTS, 1, 4).selectExpr(
+        "id AS customer_id", "string(id) AS full_name", "'Oslo' AS city", "'' AS email"
+    )
+    load_dimension(members, CUSTOMERS, warehouse.location, T1)
+    moved = members.where("customer_id % 30 = 0").withColumn("city", F.lit("Bergen"))
+    with measured(spark) as work:
+        load_dimension(moved, CUSTOMERS, warehouse.location, T2)
+
+    versions = tuples(warehouse.read(CUSTOMERS.table).groupBy("city", "is_current").count())
+    assert versions == [("Bergen", True, 2000), ("Oslo", False, 2000), ("Oslo", True, 58_000)]
+    assert work.rows_shuffled < FACTS / 2
