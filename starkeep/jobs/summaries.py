@@ -1,17 +1,20 @@
 """Keeping stored daily totals up to date without reading old facts again.
 
-A summary is filed by month, and a batch rewrites only the months that it reaches.
+A summary is filed by month, and a batch rewrites only the months that it reaches. Rows are totalled
+in ranges of days, so each task writes to few months, and filing them takes no second shuffle.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
-from starkeep.jobs.tables import by_month, gathered, partitions_of
+from starkeep.jobs.tables import by_month, partitions_of
+from starkeep.operators.relational import evenly_by_key, tasks_for
 from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import Summary
@@ -21,7 +24,9 @@ def start_summary(rows: DataFrame, summary: Summary, location: str) -> None:
     """Store the totals of everything loaded so far, unless the summary exists."""
     with Warehouse(rows.sparkSession, location).begin() as load:
         if summary.table not in load.tables:
-            _store_months(load, _totals(rows, summary), summary, months=[])
+            keys, add_up = [summary.date, *summary.keys], partial(_totals, summary=summary)
+            totals = evenly_by_key(rows, keys, add_up, in_ranges=True)
+            _store_months(load, totals, summary, months=[])
 
 
 def add_to_summary(rows: DataFrame, summary: Summary, location: str, loaded_at: datetime) -> bool:
@@ -40,8 +45,11 @@ def fold_into(load: Load, rows: DataFrame, summary: Summary) -> None:
         added = keep(_totals(rows, summary))
         load.declare(summary.table, dict(added.dtypes))
         months = partitions_of(added, by_month(summary.date))
-        merged = _totals(load.read(summary.table, months).unionByName(added), summary)
-        _store_months(load, merged, summary, months)
+        both = load.read(summary.table, months).unionByName(added)
+        # No key is hot, as each has two rows at most.
+        tasks = tasks_for(load.spark, both.count())
+        ranged = both.repartitionByRange(tasks, summary.date, *summary.keys)
+        _store_months(load, _totals(ranged, summary), summary, months)
 
 
 def retracted(rows: DataFrame, summary: Summary) -> DataFrame:
@@ -52,8 +60,7 @@ def retracted(rows: DataFrame, summary: Summary) -> DataFrame:
 def _store_months(load: Load, totals: DataFrame, summary: Summary, months: list[str]) -> None:
     if summary.row_count:
         totals = totals.where(F.col(summary.row_count) != 0)
-    filing = by_month(summary.date)
-    load.rewrite(summary.table, months, gathered(totals, filing), filing)
+    load.rewrite(summary.table, months, totals, by_month(summary.date))
 
 
 def _totals(rows: DataFrame, summary: Summary) -> DataFrame:

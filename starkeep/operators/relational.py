@@ -111,26 +111,29 @@ def evenly_by_key(
     *,
     weight: int = 1,
     like: DataFrame | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """`work(rows)` in tasks of bounded size, for a reduction that treats each key on its own.
 
     Where keys seldom repeat, reducing on the map side only fills memory. Adaptive execution then
     sizes tasks by compressed bytes, a small fraction of what keys take in a hash table. So rows are
     dealt out by their number, each counting `weight` times, before they are reduced. Keys that
-    would fill a task alone are left to be reduced on the map side.
+    would fill a task alone are left to be reduced on the map side. With `in_ranges`, each task
+    gets neighbouring keys.
 
     `rows` are counted and sampled first, or else a table `like` them that is cheaper to read. That
     only picks the plan; results never depend on it.
     """
     spark, probe = rows.sparkSession, rows if like is None else like
     size, code = weight * probe.count(), F.xxhash64(*keys)
-    if size <= _task_rows(spark):
+    if size <= _task_rows(spark) and not in_ranges:
         return work(rows)
     share = min(1.0, weight * _SIGHTINGS_PER_TASK / _task_rows(spark))
     sightings = probe.select(*keys).sample(share, seed=0).groupBy(code).count()
     hot = [it for it, _ in sightings.where(F.col("count") > _SIGHTINGS_PER_TASK).collect()]
     ordinary = rows.where(~code.isin(hot)) if hot else rows
-    done = work(ordinary.repartition(tasks_for(spark, size), *keys))
+    deal = ordinary.repartitionByRange if in_ranges else ordinary.repartition
+    done = work(deal(tasks_for(spark, size), *keys))
     return done.unionByName(work(rows.where(code.isin(hot)))) if hot else done
 
 

@@ -15,12 +15,14 @@ from starkeep import BrokenConstraint, Warehouse, load_dimension
 from starkeep.functions.dates import timestamp
 from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
+from starkeep.jobs.summaries import add_to_summary, start_summary
 from starkeep.jobs.tables import declare_star_keys
 from starkeep.operators.checks import duplicate_keys
 from starkeep.operators.cubes import cube_with_members
 from starkeep.operators.temporal import timeline
 from starkeep.retail import CUSTOMERS, SALES
 from starkeep.sources.inbox import Inbox
+from starkeep.spec import Summary
 from starkeep.streaming.facts import start_star_refresh
 from tests.samples import D1, FIRST_STAR_BATCH, T1, T2, star_batch
 from tests.support import configured, tuples
@@ -189,3 +191,18 @@ def test_a_batch_too_large_to_broadcast_shuffles_only_the_versions_it_reaches(sp
     versions = tuples(warehouse.read(CUSTOMERS.table).groupBy("city", "is_current").count())
     assert versions == [("Bergen", True, 2000), ("Oslo", False, 2000), ("Oslo", True, 58_000)]
     assert work.rows_shuffled < FACTS / 2
+
+
+def test_a_summary_is_totalled_and_filed_with_one_shuffle(spark, warehouse):
+    summary = Summary(table="totals", date="day", keys=("item",), sums={"units": "bigint"})
+    rows = spark.range(0, FACTS, 1, 4).selectExpr(
+        "DATE '2025-01-01' + int(id % 90) AS day", "id div 90 AS item", "1 AS units"
+    )
+    with measured(spark) as work:
+        start_summary(rows, summary, warehouse.location)
+        add_to_summary(rows.where("item = 0"), summary, warehouse.location, T1)
+
+    stored = warehouse.read(summary.table)
+    assert tuples(stored.groupBy("units").count()) == [(1, FACTS - 90), (2, 90)]
+    assert len(stored.inputFiles()) <= max(13, spark.sparkContext.defaultParallelism) + 2
+    assert work.rows_shuffled < 2.1 * FACTS
