@@ -102,10 +102,14 @@ def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
 
     def holders(field: str) -> Column:
         alone = F.when(F.col("blocking") == _BLOCKINGS.index([field]), F.col("lookalikes"))
-        return F.max(alone).over(Window.partitionBy(key, field)).alias(f"{field}_holders")
+        same_value = [key, "respelling"] if field == "name" else [key]
+        return F.max(alone).over(Window.partitionBy(*same_value)).alias(f"{field}_holders")
 
     probes = _blocked(_with_similar_names(records, versions))
+    # A record's copies differ only in the name, so its hash is all that is shuffled of their texts.
+    respelling = F.when(F.col("respelled"), F.xxhash64("name")).alias("respelling")
     probes = probes.where(met_on("name") | ~F.col("respelled"))
+    probes = probes.select(key, "is_known", "blocking", "block", respelling)
     # Spark's size estimate ignores the explosion into blocks, so a broadcast is ruled out by hand.
     found = lookup(probes, blocks.hint("merge"), ["block"], "inner")
     found = lookup(found, members.withColumn("own", F.lit(1)).hint("merge"), ["block", key])
@@ -113,7 +117,7 @@ def _hits(records: DataFrame, versions: DataFrame, key: str) -> DataFrame:
         *(key, "is_known", "candidate", "lookalikes"),
         *map(holders, ("name", "city", "email", "mailbox")),
         F.zeroifnull("own").alias("own"),
-        level(met_on("name") & ~F.col("respelled"), met_on("name")).alias("name_agreement"),
+        level(met_on("name") & F.isnull("respelling"), met_on("name")).alias("name_agreement"),
         level(met_on("city"), F.lit(False)).alias("city_agreement"),
         level(met_on("email"), met_on("mailbox")).alias("email_agreement"),
     )

@@ -17,6 +17,7 @@ from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.summaries import add_to_summary, start_summary
 from starkeep.jobs.tables import declare_star_keys
+from starkeep.learning.matching import match_newcomers
 from starkeep.operators.checks import duplicate_keys
 from starkeep.operators.cubes import cube_with_members
 from starkeep.operators.temporal import timeline
@@ -206,3 +207,19 @@ def test_a_summary_is_totalled_and_filed_with_one_shuffle(spark, warehouse):
     assert tuples(stored.groupBy("units").count()) == [(1, FACTS - 90), (2, 90)]
     assert len(stored.inputFiles()) <= max(13, spark.sparkContext.defaultParallelism) + 2
     assert work.rows_shuffled < 2.1 * FACTS
+
+
+def test_matching_does_not_shuffle_a_record_s_texts_once_per_block(spark):
+    people, address_bytes = 500, 1280
+    noise = ", ".join(f"sha2(string(id * 10 + {at}), 512)" for at in range(address_bytes // 128))
+    versions = spark.range(0, people, 1, 2).selectExpr(
+        "id AS customer_id",
+        "left(md5(string(id)), 8) AS full_name",
+        "'Oslo' AS city",
+        f"concat({noise}, '@example.com') AS email",
+    )
+    records = versions.withColumn("customer_id", F.expr("IF(customer_id = 7, -7, customer_id)"))
+    with measured(spark) as work:
+        matches = match_newcomers(records, versions, "customer_id")
+        assert tuples(matches, "customer_id", "matched_customer_id") == [(-7, 7)]
+    assert work.bytes_shuffled < 8 * people * address_bytes
