@@ -131,10 +131,12 @@ def test_lapse_scores_rank_lapsed_customers_higher_without_seeing_the_future(spa
     lapsed, stayed = (np.array([row[3] for row in rows if row[2] == it]) for it in (True, False))
     assert (np.sign(lapsed[:, None] - stayed).mean() + 1) / 2 >= 0.75
 
-    past = working_warehouse(spark, sample_dir, "fact_sales", "dim_customers")
+    # Some earlier sales are bound to later versions, so the past is stored without foreign keys.
+    past = working_warehouse(spark, sample_dir)
     with past.begin() as load:
         for name, day in {"fact_sales": "sale_date", "dim_customers": "start_date"}.items():
-            load.replace(name, load.read(name).where(f"{day} < '2025-04-01'").repartition(3))
+            earlier = read_table(spark, sample_dir, name).where(f"{day} < '2025-04-01'")
+            load.replace(name, earlier.repartition(3))
     again = models.learned_customer_lapse(spark, past.location)
     scores = {row[0]: row[3] for row in rows}
     assert dict(tuples(again, "customer_id", "lapse_score")).items() <= scores.items()
