@@ -17,7 +17,7 @@ from starkeep.jobs.summaries import fold_into
 from starkeep.jobs.tables import stage
 from starkeep.operators import staging
 from starkeep.session import run_together
-from starkeep.sources.scratch import scratch_tables
+from starkeep.sources.scratch import Keep, scratch_tables
 from starkeep.sources.warehouse import Load
 from starkeep.spec import Dimension, Fact, Summary
 from starkeep.streaming.dimensions import merge_arrived
@@ -69,11 +69,15 @@ def start_star_refresh(
         merge = partial(merge_arrived, load, staged, spec)
         return {time: partial(merge, [(time, it)]) for time, it in staging.fingerprints(staged)}
 
-    def appends(load: Load, rows: DataFrame) -> _Steps:
+    def appends(load: Load, rows: DataFrame, keep: Keep) -> _Steps:
         if fact.staging_table not in streams:
             return {}
-        staged, append = part(rows, fact.staging_table), partial(append_unloaded, load, fact=fact)
-        return {time: partial(append, batch) for time, batch in staging.batches(staged)}
+        staged = part(rows, fact.staging_table)
+        times = staging.load_times(staged)
+        # A backlog is scanned for every batch, so its facts get files of their own.
+        staged = keep(staged) if len(times) > 1 else staged
+        append = partial(append_unloaded, load, fact=fact)
+        return {time: partial(append, staging.batch_at(staged, time)) for time in times}
 
     def apply(load: Load, rows: DataFrame) -> None:
         declare_star(load, fact)
@@ -83,7 +87,7 @@ def start_star_refresh(
             *first, then = run_together(
                 load.spark,
                 *(partial(merges, load, rows, it) for it in dimensions),
-                partial(appends, load, rows),
+                partial(appends, load, rows, keep),
             )
             # Files never change, so a batch's facts are bound while the next batch is merged.
             due = []
