@@ -1,7 +1,7 @@
 """Keeping stored daily totals up to date without reading old facts again.
 
 A summary is filed by month, and a batch rewrites only the months that it reaches. Rows are totalled
-in ranges of days, so each task writes to few months, and filing them takes no second shuffle.
+in tasks that each hold one month or few, so filing them takes no second shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
-from starkeep.jobs.tables import by_month, partitions_of
-from starkeep.operators.relational import evenly_by_key, tasks_for
+from starkeep.jobs.tables import TASK, by_month, dealt, partitions_of
+from starkeep.operators.relational import evenly_by_key
 from starkeep.sources.scratch import scratch_tables
 from starkeep.sources.warehouse import Load, Warehouse
 from starkeep.spec import Summary
@@ -40,16 +40,26 @@ def add_to_summary(rows: DataFrame, summary: Summary, location: str, loaded_at:
 
 
 def fold_into(load: Load, rows: DataFrame, summary: Summary) -> None:
-    """Add `rows`, which have the summary's columns, as part of `load`."""
+    """Add `rows`, which have the summary's columns, as part of `load`.
+
+    The stored months are scanned once; the sizes that decide on their tasks come from footers.
+    """
+    table, filing = summary.table, by_month(summary.date)
     with scratch_tables(load.spark) as keep:
         added = keep(_totals(rows, summary))
-        load.declare(summary.table, dict(added.dtypes))
-        months = partitions_of(added, by_month(summary.date))
-        both = load.read(summary.table, months).unionByName(added)
+        load.declare(table, dict(added.dtypes))
+        # Adopted totals may not be filed by month yet, and are then counted with the new ones.
+        unfiled = load.folders(table, partitions=[])
+        sizes = partitions_of(load.scan(table, unfiled).unionByName(added), filing)
+        if not (months := list(sizes)):
+            return
+        for month in months:
+            filed = [it for it in load.folders(table, [month]) if it not in unfiled]
+            sizes[month] += load.count(table, filed)
+        both = load.read(table, months).unionByName(added)
         # No key is hot, as each has two rows at most.
-        tasks = tasks_for(load.spark, both.count())
-        ranged = both.repartitionByRange(tasks, summary.date, *summary.keys)
-        _store_months(load, _totals(ranged, summary), summary, months)
+        both = dealt(both, filing, sizes, [summary.date, *summary.keys])
+        _store_months(load, _totals(both, summary, TASK).drop(TASK), summary, months)
 
 
 def retracted(rows: DataFrame, summary: Summary) -> DataFrame:
@@ -63,8 +73,8 @@ def _store_months(load: Load, totals: DataFrame, summary: Summary, months: list[
     load.rewrite(summary.table, months, totals, by_month(summary.date))
 
 
-def _totals(rows: DataFrame, summary: Summary) -> DataFrame:
-    return rows.groupBy(summary.date, *summary.keys).agg(
+def _totals(rows: DataFrame, summary: Summary, *within: str) -> DataFrame:
+    return rows.groupBy(*within, summary.date, *summary.keys).agg(
         *(total(name, data_type).alias(name) for name, data_type in summary.sums.items()),
         *(F.max(name).alias(name) for name in summary.latest),
     )

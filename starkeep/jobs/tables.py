@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import month_start
 from starkeep.operators.keys import largest_key
+from starkeep.operators.relational import tasks_for
 from starkeep.operators.staging import OVERSIZED, conform, conform_members
 from starkeep.sources.warehouse import Load, Partitioning, Snapshot
 from starkeep.spec import CURRENT, IS_CURRENT, Dimension, Fact, Type2Dimension
 
 WAITING = "waiting"
+TASK = "_task"
 
 
 def by_standing() -> Partitioning:
@@ -39,9 +43,26 @@ def by_bucket(load: Load, table: str, keys: Sequence[str], buckets: int) -> Part
     return Partitioning("bucket", F.pmod(F.xxhash64(*keys), F.lit(load.mark(mark))).cast("string"))
 
 
-def partitions_of(rows: DataFrame, by: Partitioning) -> list[str]:
-    """The partitions that `rows` belong to."""
-    return [value for (value,) in rows.select(by.value).distinct().collect()]
+def partitions_of(rows: DataFrame, by: Partitioning) -> dict[str, int]:
+    """The partitions that `rows` belong to, each with its number of rows."""
+    return dict(rows.groupBy(by.value).count().collect())
+
+
+def dealt(
+    rows: DataFrame, by: Partitioning, sizes: Mapping[str, int], keys: Sequence[str]
+) -> DataFrame:
+    """Shuffle by `keys` into tasks of bounded size, each of which holds rows of one partition.
+
+    `sizes` has the number of rows in every partition, so `rows` are neither counted nor sampled.
+    The task's number is added as `_task`; a grouping that includes it takes no further shuffle.
+    """
+    size = sum(sizes.values())
+    tasks = tasks_for(rows.sparkSession, size)
+    shares = [ceil(tasks * it / size) for it in sizes.values()]
+    firsts, partitions = list(accumulate(shares[:-1], initial=0)), F.lit(list(sizes))
+    first, share = (F.map_from_arrays(partitions, F.lit(it))[by.value] for it in (firsts, shares))
+    numbered = rows.withColumn(TASK, first + F.pmod(F.xxhash64(*keys), share).cast("int"))
+    return numbered.repartitionById(sum(shares), TASK)
 
 
 def gathered(rows: DataFrame, by: Partitioning) -> DataFrame:

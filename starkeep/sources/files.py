@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """How many rows these Parquet files hold, as their footers state. No Spark job is started."""
+    java, settings = partial(getattr, spark._jvm), spark._jsc.hadoopConfiguration()
+    path, uri = java("org.apache.hadoop.fs.Path"), java("java.net.URI")
+    source = java("org.apache.parquet.hadoop.util.HadoopInputFile")
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+
+    def rows_in(name: str) -> int:
+        with closing(reader.open(source.fromPath(path(uri(name)), settings), options)) as file:
+            return file.getRecordCount()
+
+    return sum(map(rows_in, uris))
+
+
 class Files:
     """The Hadoop file system that holds `location`. It is meant for names and small texts."""
 

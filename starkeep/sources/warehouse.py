@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starkeep.errors import ConcurrentLoad
 from starkeep.functions.dates import as_utc
 from starkeep.sources import catalog, constraints
-from starkeep.sources.files import Files
+from starkeep.sources.files import Files, parquet_rows
 from starkeep.spec import Columns, ddl
 
 _PUBLISHED = "_published"
@@ -167,6 +167,10 @@ class Snapshot:
             return empty_table(self.spark, self.columns(table))
         return self.spark.read.schema(ddl(self.columns(table))).parquet(*folders)
 
+    def count(self, table: str, folders: list[str]) -> int:
+        """How many rows some folders hold, without scanning them."""
+        return parquet_rows(self.spark, self.scan(table, folders).inputFiles()) if folders else 0
+
 
 class Load(Snapshot):
     """Changes to any number of tables that become visible together, on `publish`.

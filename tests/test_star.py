@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep import BrokenForeignKey, Summary, load_facts, refresh_star, set_up_star
+from starkeep import BrokenForeignKey, Summary, Warehouse, load_facts, refresh_star, set_up_star
 from starkeep.jobs import star
 from starkeep.jobs.early import held_table, hold_until_known, infer_members
 from starkeep.jobs.facts import refile_facts, rekey_facts
@@ -18,7 +18,7 @@ from starkeep.operators.facts import bind_current
 from starkeep.plans.facts.star import star_report
 from starkeep.retail import CUSTOMERS, SALES
 from tests.samples import D1, D2, FIRST_STAR_BATCH, RAVI_MOVED, T1, T2, T3, T4, sales, star_batch
-from tests.support import OPEN, table, tuples
+from tests.support import OPEN, store, table, tuples
 
 FIRST_REPORT = [
     ("Anil Reddy", "Headphones", "Sunshine Store", 3, 150),
@@ -136,6 +136,21 @@ def test_a_single_late_total_is_merged_into_the_stored_summary_at_once(spark, wa
     assert warehouse.snapshot().tables == ["t"]
 
 
+def test_unfiled_totals_take_in_null_keys_repeated_rows_and_an_empty_batch(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "100% of it"))
+    summary = Summary(table="t", date="day", keys=("item",), sums={"units": "int"})
+    march, columns = date(2025, 3, 1), {"day": "date", "item": "int", "units": "int"}
+    store(warehouse, "t", columns, [(D1, None, 1), (None, None, 2), (march, 1, 4)])
+    batch = [(D1, None, 8), (D1, None, 8), (None, None, 16), (None, 1, None)]
+
+    for loaded_at, rows in {T1: batch, T2: [], T3: batch}.items():
+        assert add_to_summary(table(spark, columns, rows), summary, warehouse.location, loaded_at)
+    totals = [(None, None, 34), (None, 1, 0), (D1, None, 33), (march, 1, 4)]
+    assert tuples(warehouse.read("t")) == totals
+    assert warehouse.snapshot().batches("t") == [T1, T2, T3]
+    assert not warehouse.snapshot().folders("t", partitions=[])
+
+
 def test_a_held_sale_is_released_once_by_the_batch_that_brings_its_member(spark, warehouse):
     def gate(loaded_at, customers, *rows):
         ids = {"customer": customers, "product": [101], "store": [201]}

@@ -209,6 +209,22 @@ def test_a_summary_is_totalled_and_filed_with_one_shuffle(spark, warehouse):
     assert work.rows_shuffled < 2.1 * FACTS
 
 
+def test_stored_totals_are_read_once_and_by_small_tasks_even_on_a_hot_day(spark, warehouse):
+    summary = Summary(table="totals", date="day", keys=("item",), sums={"units": "bigint"})
+    rows = spark.range(0, FACTS, 1, 4).selectExpr(
+        "DATE '2025-01-01' + int(IF(id % 4 = 0, 0, id % 89)) AS day", "id AS item", "1 AS units"
+    )
+    start_summary(rows, summary, warehouse.location)
+    late = warehouse.begin().append("late", rows.where("item < 90"))
+    with measured(spark) as work:
+        add_to_summary(late, summary, warehouse.location, T1)
+
+    stored = warehouse.read(summary.table)
+    assert tuples(stored.groupBy("units").count()) == [(1, FACTS - 90), (2, 90)]
+    assert work.rows_read < 1.1 * FACTS and work.rows_shuffled < 1.1 * FACTS
+    assert work.most_rows_sent_to_a_task < TASK_ROWS
+
+
 def test_matching_does_not_shuffle_a_record_s_texts_once_per_block(spark):
     people, address_bytes = 500, 1280
     noise = ", ".join(f"sha2(string(id * 10 + {at}), 512)" for at in range(address_bytes // 128))
