fact_batch_reversal: stop rereading facts that stay as they are

Symptom: Facts that a change left alone were read again and again: all were searched for each replaced load, and every copied fact had its id and foreign keys checked anew.
Evidence: At sf0.1 the query read 12,773,680 rows for 362,865 facts, in 184 scans and 228 stages; the passes over key columns and the search for orphans made up most of it.
Fix: A correction searches only the months of its loads, and copied facts count as already stored, unless the lineage repeats an id, a key is null or another table points at the fact. New facts are validated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 1021 s, shuffle 5.82 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 3.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7913 -> 4540 s, shuffle 37.82 -> 30.06 GB, spill 0.00 -> 0.00 GB, read 47.16 -> 18.77 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1684 -> 1186 s, shuffle 5.50 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 2.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,12 +14,14 @@ from starkeep.jobs.facts import append_into, filing
 from starkeep.jobs.summaries import fold_into, retracted
 from starkeep.jobs.tables import by_month, gathered, last_key
 from starkeep.operators import staging
-from starkeep.operators.checks import repeated_loads
+from starkeep.operators.checks import null_violations, repeated_loads
 from starkeep.operators.relational import union_all
 from starkeep.sources.warehouse import Load, Partitioning, Warehouse
 from starkeep.spec import LOADED_AT, Fact, Summary
 
 REPLACES_LOAD = "replaces_load"
+# What tells a month of loads from a month of the fact's own date, among its partitions.
+_LOADS_OF = "of-"
 
 # A summary of the fact, and how facts become its rows. Their `loaded_at` is the time of the change.
 Summarised = tuple[Summary, Callable[[DataFrame], DataFrame]]
@@ -45,7 +47,11 @@ def attach_lineage(lineage: DataFrame, fact: Fact, location: str) -> None:
             times = lineage.select(fact.surrogate_key, F.col(LOADED_AT).alias("_known"))
             facts = load.read(fact.table).join(times, fact.surrogate_key, "left")
             facts = facts.withColumn(LOADED_AT, F.coalesce(LOADED_AT, "_known")).drop("_known")
+            size = load.count(fact.table, load.folders(fact.table))
             load.replace(fact.table, gathered(facts, _by_load(fact)), _by_load(fact))
+            # The fact grows if `lineage` repeats an id, and is then checked like any new rows.
+            if load.count(fact.table, load.folders(fact.table)) == size:
+                _carry_over(load, fact)
             load.set_mark(mark, 1)
 
 
@@ -97,8 +103,26 @@ def _remove_loads(load: Load, fact: Fact, load_times: Sequence[datetime]) -> Dat
     load.declare(fact.table, fact.columns)
     # The last id is noted first, so that those of the removed facts are never given out again.
     last_key(load, fact)
-    return load.delete(fact.table, staging.is_loaded_at(*load_times), _by_load(fact))
+    months = {f"{_LOADS_OF}{as_utc(it).date().replace(day=1)}" for it in load_times}
+    others = {it for it in load.partitions(fact.table) if not it.startswith(_LOADS_OF)}
+    is_replaced = staging.is_loaded_at(*load_times)
+    removed = load.delete(fact.table, is_replaced, _by_load(fact), months | others)
+    _carry_over(load, fact)
+    return removed
+
+
+def _carry_over(load: Load, fact: Fact) -> None:
+    """Spare the facts that `load` has copied a check for repeated ids and orphans; they add none.
+
+    Publishing still judges them if one lacks a key, or if another table points at the fact.
+    """
+    keys = sorted({fact.surrogate_key}.union(*load.keys(fact.table)))
+    copies = load.read_added(fact.table, load.before)
+    # Parquet's null counts answer this, so no row is read unless one does lack a key.
+    if not load.referrers(fact.table) and null_violations(copies, keys).isEmpty():
+        load.carry_over(fact.table)
 
 
 def _by_load(fact: Fact) -> Partitioning:
-    return filing(fact) or Partitioning("loads", F.concat(F.lit("of-"), by_month(LOADED_AT).value))
+    month = F.concat(F.lit(_LOADS_OF), by_month(LOADED_AT).value)
+    return filing(fact) or Partitioning("loads", month)

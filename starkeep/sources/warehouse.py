@@ -130,6 +130,9 @@ class Snapshot:
             if partitions is None or partition is None or partition in partitions
         ]
 
+    def partitions(self, table: str) -> set[str]:
+        return set(self._manifest.folders.get(table, {}).values()) - {None}
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of `table`, or only those in the folders that can hold `partitions`."""
         return self.scan(table, self.folders(table, partitions))
@@ -234,6 +237,13 @@ class Load(Snapshot):
             # Whatever faults the rows have, they are not this load's doing.
             self.before._manifest.folders[table] = dict(self._manifest.folders[table])
 
+    def carry_over(self, table: str) -> None:
+        """Have the present rows of `table` count as stored before the load, and so not be checked.
+
+        This is for rows that were only copied: each at most once, with its keys and foreign keys.
+        """
+        self.before._manifest.folders[table] = dict(self._manifest.folders.get(table, {}))
+
     def append(self, table: str, rows: DataFrame, by: Partitioning | None = None) -> DataFrame:
         """Add `rows` to `table`, and return them as stored."""
         self.declare(table, dict(rows.dtypes))
@@ -280,9 +290,18 @@ class Load(Snapshot):
         """
         return self._exchange(table, self.folders(table, partitions), rows, by)
 
-    def delete(self, table: str, condition: Column, by: Partitioning | None = None) -> DataFrame:
-        """Remove and return the rows that meet `condition`. Only their folders are rewritten."""
-        folders = self._folders_holding(table, condition)
+    def delete(
+        self,
+        table: str,
+        condition: Column,
+        by: Partitioning | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Remove and return the rows that meet `condition`. Only their folders are rewritten.
+
+        If they are known to lie in certain `partitions`, no others are searched.
+        """
+        folders = self._folders_holding(table, condition, self.folders(table, partitions))
         rows = self.scan(table, folders)
         if folders:
             self._exchange(table, folders, rows.where(~condition.eqNullSafe(True)), by)
@@ -332,19 +351,17 @@ class Load(Snapshot):
             self.before = Snapshot(self.spark, deepcopy(self._manifest))
         catalog.follow(self, earlier, location)
 
-    def _folders_holding(self, table: str, condition: Column) -> list[str]:
-        if not self.folders(table):
+    def _folders_holding(self, table: str, condition: Column, among: list[str]) -> list[str]:
+        if not among:
             return []
         qualified = self._warehouse.files.qualified
         parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        hits = self.read(table).where(condition).select(parent).distinct().collect()
+        hits = self.scan(table, among).where(condition).select(parent).distinct().collect()
         found = {qualified(unquote(path)) for (path,) in hits}
         # An adopted table may be a single file, so what lies around each entry counts as well.
-        places = {
-            it: {qualified(it), qualified(it).rpartition("/")[0]} for it in self.folders(table)
-        }
+        places = {it: {qualified(it), qualified(it).rpartition("/")[0]} for it in among}
         if found.difference(*places.values()):
-            return self.folders(table)
+            return among
         return [folder for folder in places if places[folder] & found]
 
     def _with_all_columns(self, table: str, rows: DataFrame) -> DataFrame:

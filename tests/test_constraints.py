@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
 from starkeep import BatchOutOfOrder, BrokenConstraint, BrokenForeignKey, load_facts
 from starkeep.functions.dates import timestamp
-from starkeep.jobs.corrections import correct_loads, remove_repeated_loads
+from starkeep.jobs.corrections import attach_lineage, correct_loads, remove_repeated_loads
 from starkeep.jobs.maintenance import erase_members, undo_loads
+from starkeep.jobs.tables import by_month
 from starkeep.plans.dimensions.type1 import scd1_product_overwrite
 from starkeep.plans.dimensions.views import set_up_views
 from starkeep.plans.inputs import read_table
@@ -16,7 +19,7 @@ from starkeep.plans.streams.loads import stream_scd1_products
 from starkeep.retail import CUSTOMERS, SALES
 from starkeep.sources import catalog
 from tests.samples import D1, PRIYA, RAVI, RAVI_MOVED, T1, T2, T3, T4, load, sales
-from tests.support import store, table, tuples
+from tests.support import in_order, store, table, tuples
 
 SALE, OTHER_SALE = (1, 101, 201, D1, 1), (2, 102, 202, None, 1)
 
@@ -81,6 +84,37 @@ def test_a_correction_replaces_one_load_once_and_reuses_no_id(spark, loaded):
     assert tuples(loaded.read(SALES.rejects_table), "reason") == [("customer_no_version",)]
 
 
+@pytest.mark.parametrize(
+    ("fact_ids", "lineage_ids", "fault"),
+    [
+        ([1, 2], [1, 1], "repeated_keys=1"),
+        ([1, None], [1], "null_keys=1"),
+        ([1, 1, 2], [1, None, 9, 9], None),
+        ([], [1], None),
+    ],
+)
+def test_lineage_is_refused_for_null_and_newly_repeated_ids_only(
+    spark, warehouse, fact_ids, lineage_ids, fault
+):
+    ids = {"sale_id": "bigint"}
+    store(warehouse, SALES.table, ids, zip(fact_ids))
+    with warehouse.begin() as change:
+        change.declare_keys(SALES.table, [["sale_id"]], {})
+    lineage = table(spark, ids, zip(lineage_ids)).withColumn("loaded_at", timestamp(T1))
+
+    with pytest.raises(BrokenConstraint, match=fault) if fault else nullcontext():
+        attach_lineage(lineage, SALES, warehouse.location)
+    assert tuples(warehouse.read(SALES.table), "sale_id") == in_order(zip(fact_ids))
+
+
+def test_a_repeated_load_is_found_in_facts_filed_by_their_own_date(spark, warehouse):
+    facts = [(1, 1, 101, 1, None, 1, None, T1), (2, 1, 101, 1, None, 1, None, T2)]
+    with warehouse.begin() as change:
+        change.append(SALES.table, table(spark, SALES.columns, facts), by_month(SALES.date))
+    remove_repeated_loads(spark, SALES, warehouse.location)
+    assert tuples(warehouse.read(SALES.table)) == facts[:1]
+
+
 def test_only_a_load_with_the_same_facts_equally_often_is_removed(spark, loaded):
     loads = {
         T2: [SALE, SALE, OTHER_SALE],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starkeep import BrokenConstraint, Warehouse, load_dimension
 from starkeep.functions.dates import timestamp
+from starkeep.jobs.corrections import attach_lineage, correct_loads
 from starkeep.jobs.facts import refile_facts
 from starkeep.jobs.maintenance import archive_versions
 from starkeep.jobs.summaries import add_to_summary, start_summary
@@ -25,7 +26,7 @@ from starkeep.retail import CUSTOMERS, SALES
 from starkeep.sources.inbox import Inbox
 from starkeep.spec import Summary
 from starkeep.streaming.facts import start_star_refresh
-from tests.samples import D1, FIRST_STAR_BATCH, T1, T2, star_batch
+from tests.samples import D1, FIRST_STAR_BATCH, T1, T2, sales, star_batch
 from tests.support import configured, tuples
 
 FACTS = 60_000
@@ -141,6 +142,22 @@ def test_removing_a_load_does_not_shuffle_the_keys_of_all_other_facts(spark, sta
     assert work.rows_shuffled < FACTS / 10
 
 
+def test_facts_get_their_lineage_in_one_pass_and_a_correction_reads_only_its_month(spark, star):
+    time = timestamp(T1) - F.expr("make_ym_interval(0, int(id % 20))")
+    lineage = spark.range(0, FACTS, 1, 2).withColumn("loaded_at", time).toDF("sale_id", "loaded_at")
+    with measured(spark) as attaching:
+        attach_lineage(lineage, SALES, star.location)
+    with star.begin() as load:
+        load.declare("dim_products", {"price": "decimal(10,2)"})
+    delivery = sales(spark, (1, 1, 1, D1, 1)).withColumn("replaces_load", timestamp(T1))
+    with measured(spark) as correcting:
+        assert correct_loads(delivery, SALES, star.location, T2)
+
+    assert star.read(SALES.table).count() == FACTS - FACTS // 20 + 1
+    assert attaching.rows_read == 2 * FACTS
+    assert correcting.rows_read < FACTS / 5
+
+
 def test_the_timeline_of_many_members_is_worked_out_by_small_tasks(spark):
     versions = spark.range(0, 2 * TASK_ROWS, 1, 4).selectExpr(
         "id AS customer_sk",
